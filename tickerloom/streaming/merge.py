@@ -1,0 +1,30 @@
+"""Merging deliveries into a table so that their order of arrival does not matter."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickerloom.warehouse.table import CHANGES, Table
+
+
+def merge_versions(
+    table: Table, rows: DataFrame, order: Sequence[str], *, keep_earliest: bool = False
+) -> DataFrame:
+    """Upsert the rows that no stored row of their key outranks, and return them as written.
+
+    The greater ``order`` outranks, or the lesser with ``keep_earliest``. A row that is already
+    stored is written again, so a repeated batch returns the same rows for the work that follows.
+    """
+    key = list(table.spec.key)
+    version = F.struct(*order)
+    if table.batches():
+        # A batch's keys are few enough to broadcast, which spares the table a shuffle.
+        rivals = table.read().join(rows.select(*key), key, "left_semi")
+        rows = rows.join(rivals.select(*key, version.alias("_stored")), key, "left")
+        outranked = F.col("_stored") < version if keep_earliest else F.col("_stored") > version
+        rows = rows.where(~outranked.eqNullSafe(True))
+    written = table.upsert(rows)
+    return table.read_batches(table.batches(CHANGES)[-1:] if written else [])
