@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import growth
-from tickerloom.operators.ranking import with_rank
+from tickerloom.operators.ranking import with_position
 from tickerloom.periods import DEFAULT_DATES, RunDates
 from tickerloom.plans.bars import by_date
 from tickerloom.plans.market import Market
@@ -68,8 +68,7 @@ def worst_falls(closes: DataFrame) -> DataFrame:
 def numbered_panel(stocks: DataFrame, proxies: DataFrame) -> DataFrame:
     """Stock and proxy bars in one frame, with a gapless ``position`` by ticker, date and kind."""
     panel = proxies.unionByName(stocks.withColumn("kind", F.lit("stock")))
-    ranked = with_rank(panel, group=[], order=["ticker", "date", "kind"])
-    return ranked.select(*panel.columns, F.col("rank").alias("position"))
+    return with_position(panel, ["ticker", "date", "kind"])
 
 
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,29 +7,34 @@ fine for one ticker's history, but a sector, an industry or a date grows with th
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.session import checkpointed
+from tickerloom.session import checkpointed, small_frame
+
+
+def with_position(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``position``, counting all rows from 1 in ``order``, without gaps."""
+    placed = _in_slices(frame, order)
+    # One row per partition, which bounds both the collect and the broadcast.
+    slices = sorted(placed.groupBy("_slice").agg(F.count("*"), F.max("_place")).collect())
+    last_positions = accumulate(rows for _, rows, _ in slices)
+    shifts = [(number, end - place) for (number, _, place), end in zip(slices, last_positions)]
+    offsets = F.broadcast(small_frame(frame.sparkSession, shifts, "_slice int, _offset bigint"))
+    position = (F.col("_place") + F.col("_offset")).alias("position")
+    return placed.join(offsets, "_slice").select(*frame.columns, position)
 
 
 def with_rank(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``rank``, counting a group's rows from 1 in ``order``, and ``group_size``.
 
-    A range sort cuts the rows into even slices, so a large group spans many of them. A rank is
-    the row's place in its slice plus the group's rows in earlier slices. End ``order`` with a
-    unique column: it settles ties and lets equal values spread over slices too. Null is a group
-    like any other, and an empty ``group`` ranks the whole frame.
-
-    The slices come from a sample, so they are checkpointed: a retry cannot cut them differently.
+    A large group spans many slices of the sort. A rank is the row's place in its slice plus the
+    group's rows in earlier slices. End ``order`` with a unique column: it settles ties and lets
+    equal values spread over slices too. Null is a group like any other.
     """
-    in_order = frame.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    placed = checkpointed(
-        in_order.withColumns(
-            {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    )
+    placed = _in_slices(frame, [*group, *order])
     pieces = placed.groupBy(*group, "_slice").agg(
         F.count("*").alias("_rows"), F.max("_place").alias("_last_place")
     )
@@ -59,3 +64,13 @@ def ranked_median(column: str) -> Column:
     """Aggregate: the exact median of a group that :func:`with_rank` ordered by ``column``."""
     in_the_middle = F.abs(2 * F.col("rank") - F.col("group_size") - 1) <= 1
     return F.avg(F.when(in_the_middle, F.col(column)))
+
+
+def _in_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Range-sort the rows into even slices, with consecutive ``_place`` numbers in each ``_slice``.
+
+    The cuts come from a sample, so the slices are checkpointed: no retry can cut them differently.
+    """
+    in_order = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return checkpointed(in_order.withColumns(places))

@@ -5,5 +5,5 @@ SELECT
     count(*) FILTER (readable AND coalesce(json_kind, 'NULL') = 'NULL') AS absent,
     count(value) AS valid,
     count(*) FILTER (json_kind <> 'NULL' AND value IS NULL) AS ill_typed
-FROM ({profile_values})
+FROM ({profile_keys}) LEFT JOIN ({profile_values}) USING (field)
 GROUP BY field

@@ -1,20 +1,10 @@
 -- Per delivery and profile key: its JSON type, and its text if that suits the column.
-WITH fields AS (
-    SELECT 'string' AS kind, unnest([
-        'longName', 'sector', 'industry', 'country', 'exchange', 'exchangeTimezoneName', 'region',
-        'financialCurrency', 'quoteType', 'recommendationKey']) AS field
-    UNION ALL SELECT 'double', unnest([
-        'recommendationMean', 'currentPrice', 'targetHighPrice', 'targetLowPrice',
-        'targetMeanPrice', 'targetMedianPrice', 'trailingPE'])
-    UNION ALL SELECT 'bigint', 'marketCap'
-    UNION ALL SELECT 'int', unnest([
-        'auditRisk', 'boardRisk', 'compensationRisk', 'shareHolderRightsRisk', 'overallRisk'])
-), found AS (
+WITH found AS (
     SELECT
         profile_id, ticker, fetched_at, document IS NOT NULL AS readable, field, kind,
         json_type(document, '$.' || field) AS json_kind,
         json_extract_string(document, '$.' || field) AS raw
-    FROM ({profile_documents}), fields
+    FROM ({profile_documents}), ({profile_keys})
 )
 SELECT * EXCLUDE (kind, raw),
     CASE WHEN CASE kind
