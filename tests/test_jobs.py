@@ -144,7 +144,17 @@ def test_a_repair_covers_just_the_rows_that_a_bar_reaches(spark, derivation, fir
     changed = prices.where((F.col("ticker") == "A") & (F.col("date") == DAYS[100]))
     reached = (F.col("ticker") == "A") & F.col("date").between(DAYS[first], DAYS[last])
     expected = derivation.annotate(prices).where(reached)
-    assert_same_rows(derivation.repairs(prices, changed), expected)
+    assert_same_rows(derivation.repairs(prices.transform, changed), expected)
+
+
+@pytest.mark.parametrize("derivation", [FEATURE_ROWS, TARGET_ROWS])
+def test_a_repair_reaches_across_long_outages(spark, derivation):
+    day = F.col("date")
+    history = closes(spark, A=[10 + step * step % 7 for step in range(700)])
+    prices = history.where((day < DAYS[90]) | (day == DAYS[350]) | (day > DAYS[610]))
+    repaired = derivation.repairs(prices.transform, prices.where(day == DAYS[350]))
+    assert repaired.count() == derivation.rows_back + derivation.rows_ahead + 1
+    assert repaired.exceptAll(derivation.annotate(prices)).isEmpty()
 
 
 def test_every_delivery_is_either_accepted_or_quarantined(spark, awkward_dir, warehouse):
@@ -154,7 +164,7 @@ def test_every_delivery_is_either_accepted_or_quarantined(spark, awkward_dir, wa
 
 
 def test_crowded_bars_get_the_same_versions(spark, awkward_dir):
-    versions = bar_versions(Landing(spark, awkward_dir).read("price_bars"), crowded_from=2)
+    versions = bar_versions(Landing(spark, awkward_dir).read("price_bars"), crowded_rows=2)
     assert_same_rows(versions, run_sql(awkward_dir, definition("bar_revision_history")))
 
 

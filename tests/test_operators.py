@@ -17,6 +17,7 @@ from tickerloom.operators.components import component_roots
 from tickerloom.operators.ranking import ranked_median, with_mean_rank, with_position, with_rank
 from tickerloom.operators.rolling import Covariance, Mean, variance, with_rolling
 from tickerloom.operators.runs import with_run
+from tickerloom.operators.spearman import spearman
 from tickerloom.operators.versions import earliest, latest
 from tickerloom.plans.bars import by_date
 from tickerloom.session import small_frame
@@ -97,16 +98,16 @@ def test_runs_treat_nulls_as_equal(spark):
         max_size=120,
     )
 )
-def test_ranks_and_medians_of_groups_that_span_slices(sliced, pairs):
+def test_ranks_and_medians_of_small_groups_and_of_those_that_span_slices(sliced, pairs):
     rows = [(number, group, float(value)) for number, (group, value) in enumerate(pairs)]
     frame = small_frame(sliced, rows, "id int, group string, value double")
-    ranked = with_rank(frame, ["group"], ["value", "id"])
+    ranked = with_rank(frame, ["group"], ["value", "id"], crowded_rows=15)
     got = in_pandas(ranked, "id")
     values = got.groupby("group", dropna=False)["value"]
     assert got["rank"].tolist() == values.rank(method="first").tolist()
     assert got["group_size"].tolist() == values.transform("size").tolist()
 
-    shared = in_pandas(with_mean_rank(frame, ["group"], "value", spread_by="id"), "id")
+    shared = in_pandas(with_mean_rank(frame, ["group"], "value", "id", crowded_rows=15), "id")
     assert shared["rank"].tolist() == values.rank(method="average").tolist()
 
     assert dict(tuples(ranked.groupBy("group").agg(ranked_median("value")))) == {
@@ -115,6 +116,22 @@ def test_ranks_and_medians_of_groups_that_span_slices(sliced, pairs):
     }
 
 
+@pytest.mark.parametrize("crowded_rows", [1, 100, 10_000])
+def test_spearman_with_ties_on_either_route(sliced, crowded_rows):
+    values = np.random.default_rng(6).integers(-2, 3, (300, 2)).astype(float).tolist()
+    groups = ["hot"] * 250 + [None] * 49 + ["single"]
+    rows = [(group, x, 7.0, -y, y) for group, (x, y) in zip(groups, values)]
+    schema = "g string, noise double, flat double, mirror double, y double"
+    frame = small_frame(sliced, rows, schema)
+    ranks = in_pandas(frame, "y").fillna("null").groupby("g")
+    found = spearman(frame, "g", ["noise", "flat", "mirror"], "y", crowded_rows).collect()
+    assert len(found) == 9
+    for group, column, size, correlation in found:
+        own = ranks.get_group(group or "null").rank()
+        expected = own[column].corr(own.y) if own[column].nunique() > 1 else None
+        assert (size, correlation) == (len(own), pytest.approx(expected))
+
+
 def test_positions_number_the_whole_frame(sliced):
     numbered = with_position(sliced.range(1000), [F.desc("id")])
     assert tuples(numbered) == [(number, 1000 - number) for number in range(1000)]

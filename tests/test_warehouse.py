@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -109,6 +110,17 @@ def test_upserts_deletes_and_compaction(warehouse, notes, monkeypatch):
     assert tuples(before) == [("A", "1"), ("B", "1"), ("C", "1")]
 
 
+@pytest.mark.parametrize(("keep_earliest", "winners"), [(False, "79"), (True, "13")])
+def test_precedence_outweighs_the_order_of_writing(warehouse, notes, keep_earliest, winners):
+    table = warehouse.table(replace(NOTES, precedence=("note",), keep_earliest=keep_earliest))
+    table.upsert(notes(("A", "7"), ("B", "3"), ("C", "5")))
+    table.compact()
+    table.upsert(notes(("A", "1"), ("B", "9")))
+    table.upsert(notes(("A", "4"), ("B", "4")))
+    assert tuples(table.read()) == [("A", winners[0]), ("B", winners[1]), ("C", "5")]
+    assert tuples(table.read(lambda rows: rows.where("ticker = 'B'"))) == [("B", winners[1])]
+
+
 def test_a_restore_takes_the_newest_record_of_each_key(warehouse, notes):
     table = warehouse.table(NOTES)
     for rows in (notes(("A", "old"), ("B", "only")), notes(("A", "new"))):

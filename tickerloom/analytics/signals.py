@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import clip, rounded
+from tickerloom.functions.numbers import rounded
 from tickerloom.operators.asof import asof_join
-from tickerloom.operators.ranking import with_mean_rank, with_rank
 from tickerloom.operators.runs import with_run
+from tickerloom.operators.skew import CROWDED_ROWS
+from tickerloom.operators.spearman import spearman
 from tickerloom.periods import DEFAULT_DATES, RunDates
 from tickerloom.plans.bars import BAR_KEY, by_date, is_surge
 from tickerloom.plans.companies import is_small_cap
 from tickerloom.plans.indicators import INDICATORS, PRICE_NOISE
 from tickerloom.plans.market import Market
-from tickerloom.session import checkpointed
 
 # A close must pass a band by more than float noise to count as outside it.
 BAND_NOISE = 1e-9
 
 RSI_BUCKET = 10
 MIN_RANKED_STOCKS = 3
+
+# Values that agree to this many decimals are ranked as a tie.
 RANK_DECIMALS = 8
 
 
@@ -68,36 +70,14 @@ def outcomes_by_rsi(labelled: DataFrame) -> DataFrame:
     )
 
 
-def rank_correlations(labelled: DataFrame) -> DataFrame:
-    """Per date and indicator, Spearman's correlation with the five-session return across stocks.
-
-    Outcomes are ranked once, before each row fans out into its twelve indicators. Ranks are
-    centred on their known mean, and equal values are pooled into one row with their mean rank.
-    """
-    centred_rank = F.col("rank") - (F.col("group_size") + 1) / 2
-    outcome = rounded("future_return_5d", RANK_DECIMALS).alias("outcome")
-    rows = labelled.select("date", F.hash("ticker").alias("spread"), outcome, *INDICATORS)
-    readings = (
-        with_mean_rank(checkpointed(rows), ["date"], "outcome", spread_by="spread")
-        .where(F.col("group_size") >= MIN_RANKED_STOCKS)
-        .withColumn("y", centred_rank)
-        .select("date", "y", "spread", F.posexplode(F.array(*INDICATORS)).alias("place", "value"))
-        .withColumn("value", rounded("value", RANK_DECIMALS))
-    )
-    ties = (
-        with_rank(readings, ["date", "place"], ["value", "spread"])
-        .groupBy("date", "place", "value")
-        .agg(
-            F.avg(centred_rank).alias("x"),
-            F.count("*").alias("stocks"),
-            F.sum("y").alias("y"),
-            F.sum(F.col("y") * F.col("y")).alias("yy"),
-        )
-    )
-    correlation = F.expr("try_divide(sum(x * y), sqrt(sum(stocks * x * x) * sum(yy)))")
-    indicator = F.get(F.lit(list(INDICATORS)), "place")
-    return ties.groupBy("date", indicator.alias("indicator")).agg(
-        F.sum("stocks").alias("stocks"), clip(correlation, -1, 1).alias("rank_correlation")
+def rank_correlations(labelled: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """Per date and indicator, Spearman's correlation with the five-session return across stocks."""
+    outcome = "future_return_5d"
+    levelled = {name: rounded(name, RANK_DECIMALS) for name in (*INDICATORS, outcome)}
+    return (
+        spearman(labelled.withColumns(levelled), "date", INDICATORS, outcome, crowded_rows)
+        .toDF("date", "indicator", "stocks", "rank_correlation")
+        .where(F.col("stocks") >= MIN_RANKED_STOCKS)
     )
 
 

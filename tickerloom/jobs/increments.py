@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,33 +12,27 @@ from tickerloom.periods import DEFAULT_DATES, RunDates
 from tickerloom.plans.bars import BAR_KEY, bars_for
 from tickerloom.plans.labels import LABELS
 from tickerloom.plans.repairs import FEATURE_ROWS, TARGET_ROWS, Derivation
-from tickerloom.session import checkpointed, side_by_side
 from tickerloom.warehouse import specs
 from tickerloom.warehouse.table import Table, TableSpec
 
-log = logging.getLogger(__name__)
-
 DEFAULT_CUTOFF = date(2023, 7, 1)
 
 # A restatement scales all closes alike, which moves returns only by floating-point noise.
 RETURN_NOISE = 1e-11
 
 
-def repair(table: Table, derivation: Derivation, prices: DataFrame, changed: DataFrame) -> int:
+def repair(table: Table, derivation: Derivation, prices: Table, changed: DataFrame) -> None:
     """Insert, correct and remove the rows of ``table`` that the ``changed`` bars reach."""
-    written = table.upsert(derivation.repairs(prices, changed), deleted=~F.col("present"))
-    log.info("%s: %d rows repaired", table.spec.name, written)
-    return written
+    table.upsert(derivation.repairs(prices.read, changed), deleted=~F.col("present"))
 
 
 def apply_increment(prices: Table, table: Table, derivation: Derivation, bars: DataFrame) -> None:
-    """Upsert newer bars into ``prices`` and repair a table that is derived from it.
+    """Upsert bars into ``prices`` and repair a table that is derived from it.
 
     The repair follows from the increment and not from what the upsert changed. So if a run stops
     between the two writes, applying the same increment again completes it.
     """
-    prices.upsert(bars)
-    repair(table, derivation, prices.read(), bars)
+    repair(table, derivation, prices, changed=prices.upsert(bars))
 
 
 def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -107,14 +99,10 @@ def _catch_up(
         deliveries = landing.read("price_bars").where(fetched)
         return bars_for(deliveries, landing.read("watchlist"), loader.market.dates.study)
 
-    def stored_state() -> DataFrame:
-        if not prices.batches():
-            prices.replace(bars(is_old))
-        if not table.batches():
-            table.replace(derivation.annotate(loader.stored_prices()).where("present"))
-        return table.read()
-
-    new_bars = partial(checkpointed, bars(~is_old))
-    old, increment = side_by_side(landing.spark, [stored_state, new_bars])
-    apply_increment(prices, table, derivation, increment)
+    if not prices.batches():
+        prices.replace(bars(is_old))
+    if not table.batches():
+        table.replace(derivation.annotate(loader.stored_prices()).where("present"))
+    old = table.read()
+    apply_increment(prices, table, derivation, bars(~is_old))
     return old, table.read()

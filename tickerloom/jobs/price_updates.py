@@ -64,8 +64,7 @@ def merge_bars(prices: Table, bars: DataFrame) -> DataFrame:
     )
     compared = bars.join(stored, list(BAR_KEY), "left").withColumn("action", action)
     compared = checkpointed(compared.drop("stored"))
-    written = prices.upsert(compared.where("action != 'unchanged'"))
-    log.info("%s: %d rows inserted or updated", prices.spec.name, written)
+    prices.upsert(compared.where("action != 'unchanged'"))
     return compared.select(*BAR_KEY, "action")
 
 

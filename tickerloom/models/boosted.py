@@ -7,7 +7,6 @@ table, and the dozens of passes that boosting makes never touch the table itself
 
 from __future__ import annotations
 
-import math
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -41,8 +40,8 @@ LEARNING_RATE = 0.25
 _BIN_COLUMNS = [f"{name}_bin" for name in INPUTS]
 _CELL_PARTITIONS = 4
 
-# Bins are cut on a grid that is even in asinh(value): steps of about 3% for all but tiny values.
-_GRID_STEP = 1 / 32
+# Bins are cut on a signed logarithmic grid, with steps of about 3% for all but tiny values.
+_GRID_STEP = "int(32 * signum({0}) * log1p(abs({0})))"
 
 
 class Boosted(NamedTuple):
@@ -117,19 +116,22 @@ def _fit_binner(training: DataFrame) -> SQLTransformer:
     grid = (
         training.unpivot([], list(INPUTS), "input", "value")
         .dropna()
-        .groupBy("input", F.floor(F.asinh("value") / _GRID_STEP).alias("step"))
+        .groupBy("input", F.expr(_GRID_STEP.format("value")).alias("step"))
         .count()
         .collect()
     )
 
     def bin_of(name: str) -> str:
-        steps = sorted((row["step"], row["count"]) for row in grid if row["input"] == name)
-        rows_through = np.cumsum([count for _, count in steps])
-        wanted = np.arange(1, BINS) / BINS * sum(count for _, count in steps)
-        firsts = np.unique(np.searchsorted(rows_through, wanted) + 1)
-        cuts = [math.sinh(steps[first][0] * _GRID_STEP) for first in firsts if first < len(steps)]
-        passed = "".join(f" + int({name} >= {cut!r}D)" for cut in cuts)
-        return f"if({name} IS NULL, 0, 1{passed}) AS {name}_bin"
+        counts = dict(sorted((step, rows) for source, step, rows in grid if source == name))
+        shares = np.cumsum([0, *counts.values()])[1:] / sum(counts.values())
+        ends = np.searchsorted(shares, np.arange(1, BINS) / BINS)
+        last_steps = np.unique(np.array([*counts, 0])[ends])
+        # Looking the bin up keeps the generated code short enough for the JIT compiler.
+        low, high = last_steps[0], last_steps[-1] + 1
+        bins = np.searchsorted(last_steps, np.arange(low, high + 1)) + 1
+        table = f"array({', '.join(f'{number}Y' for number in bins)})"
+        place = f"greatest(least({_GRID_STEP.format(name)}, {high}), {low}) - ({low})"
+        return f"if({name} IS NULL, 0Y, get({table}, {place})) AS {name}_bin"
 
     return SQLTransformer(statement=f"SELECT *, {', '.join(map(bin_of, INPUTS))} FROM __THIS__")
 

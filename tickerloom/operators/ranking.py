@@ -1,21 +1,27 @@
 """Exact ranks and medians in groups of any size.
 
 A window function brings a whole group to one task, and ``median`` holds it in memory. That is
-fine for one ticker's history, but a sector, an industry or a date grows with the market.
+fine for one ticker's history, but a sector, an industry or a date grows with the market. Crowded
+groups are therefore range-sorted into even slices: a rank is the row's place in its slice plus
+the group's rows in earlier slices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.operators.skew import CROWDED_ROWS, broadcast_if_small, by_group_size
 from tickerloom.session import checkpointed, small_frame
 
+Order = Sequence[Column | str]
 
-def with_position(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+
+def with_position(frame: DataFrame, order: Order) -> DataFrame:
     """Add ``position``, counting all rows from 1 in ``order``, without gaps."""
     placed = _in_slices(frame, order)
     # One row per partition, which bounds both the collect and the broadcast.
@@ -27,46 +33,70 @@ def with_position(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return placed.join(offsets, "_slice").select(*frame.columns, position)
 
 
-def with_rank(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def with_rank(
+    frame: DataFrame, group: Sequence[str], order: Order, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
     """Add ``rank``, counting a group's rows from 1 in ``order``, and ``group_size``.
 
-    A large group spans many slices of the sort. A rank is the row's place in its slice plus the
-    group's rows in earlier slices. End ``order`` with a unique column: it settles ties and lets
-    equal values spread over slices too. Null is a group like any other.
+    End ``order`` with a unique column: it settles ties, and lets equal values spread over slices.
+    Null is a group like any other.
+    """
+    ordinary = partial(_rank_in_window, group=group, order=order)
+    crowded = partial(rank_in_slices, group=group, order=order)
+    return by_group_size(checkpointed(frame), group, ordinary, crowded, crowded_rows)
+
+
+def with_mean_rank(
+    frame: DataFrame,
+    group: Sequence[str],
+    value: str,
+    spread_by: str,
+    crowded_rows: int = CROWDED_ROWS,
+) -> DataFrame:
+    """Like :func:`with_rank` by ``value``, but equal values share the mean of their ranks.
+
+    ``spread_by`` is any column with many values, by which a large tie is spread over tasks.
     """
+    ranked = with_rank(frame, group, [value, spread_by], crowded_rows)
+    ties = ranked.groupBy(*group, value).agg(F.avg("rank").alias("rank"))
+    tie = F.struct(*group, value)
+    joined = ranked.drop("rank").join(ties.select(tie.alias("_tie"), "rank"), tie == F.col("_tie"))
+    return joined.select(*frame.columns, "rank", "group_size")
+
+
+def ranked_median(column: str) -> Column:
+    """Aggregate: the exact median of a group that :func:`with_rank` ordered by ``column``."""
+    in_the_middle = F.abs(2 * F.col("rank") - F.col("group_size") - 1) <= 1
+    return F.avg(F.when(in_the_middle, F.col(column)))
+
+
+def rank_in_slices(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """:func:`with_rank` for groups that are already known to be crowded."""
     placed = _in_slices(frame, [*group, *order])
     pieces = placed.groupBy(*group, "_slice").agg(
         F.count("*").alias("_rows"), F.max("_place").alias("_last_place")
     )
     pieces_of_group = Window.partitionBy(*group)
     last_rank = F.sum("_rows").over(pieces_of_group.orderBy("_slice"))
+    piece = F.struct(*group, "_slice")
     offsets = pieces.select(
-        F.struct(*group, "_slice").alias("_piece"),
+        piece.alias("_piece"),
         (last_rank - F.col("_last_place")).alias("_offset"),
         F.sum("_rows").over(pieces_of_group).alias("group_size"),
     )
-    same_piece = [F.col(name).eqNullSafe(F.col("_piece")[name]) for name in ("_slice", *group)]
+    joined = placed.join(broadcast_if_small(checkpointed(offsets)), piece == F.col("_piece"))
     rank = (F.col("_place") + F.col("_offset")).alias("rank")
-    return placed.join(offsets, same_piece).select(*frame.columns, rank, "group_size")
-
-
-def with_mean_rank(frame: DataFrame, group: Sequence[str], value: str, spread_by: str) -> DataFrame:
-    """Like :func:`with_rank` by ``value``, but equal values share the mean of their ranks.
+    return joined.select(*frame.columns, rank, "group_size")
 
-    ``spread_by`` is any column with many values, by which a large tie is spread over tasks.
-    """
-    ranked = with_rank(frame, group, [value, spread_by]).withColumn("_tie", F.struct(*group, value))
-    ties = ranked.groupBy("_tie").agg(F.avg("rank").alias("rank"))
-    return ranked.drop("rank").join(ties, "_tie").select(*frame.columns, "rank", "group_size")
 
-
-def ranked_median(column: str) -> Column:
-    """Aggregate: the exact median of a group that :func:`with_rank` ordered by ``column``."""
-    in_the_middle = F.abs(2 * F.col("rank") - F.col("group_size") - 1) <= 1
-    return F.avg(F.when(in_the_middle, F.col(column)))
+def _rank_in_window(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rank = F.row_number().over(in_order).cast("bigint")
+    return frame.withColumns({"rank": rank, "group_size": F.count("*").over(whole)})
 
 
-def _in_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _in_slices(frame: DataFrame, order: Order) -> DataFrame:
     """Range-sort the rows into even slices, with consecutive ``_place`` numbers in each ``_slice``.
 
     The cuts come from a sample, so the slices are checkpointed: no retry can cut them differently.

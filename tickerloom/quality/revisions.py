@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerloom.operators.ranking import with_rank
+from tickerloom.operators.ranking import rank_in_slices
 from tickerloom.operators.runs import starts_run
+from tickerloom.operators.skew import CROWDED_ROWS, by_group_size
 from tickerloom.plans.bars import BAR_KEY, DELIVERY_ORDER, has_key, with_finite_values
-from tickerloom.session import checkpointed
 from tickerloom.sources.landing import BAR_VALUES, Landing
 from tickerloom.warehouse.store import Warehouse
 from tickerloom.warehouse.table import TableSpec
@@ -20,26 +20,15 @@ BAR_VERSIONS = TableSpec(
     (*BAR_KEY, "version"),
 )
 
-CROWDED_DELIVERIES = 100_000
-_SAMPLED_PER_CROWD = 100
 
-
-def bar_versions(deliveries: DataFrame, crowded_from: int = CROWDED_DELIVERIES) -> DataFrame:
+def bar_versions(deliveries: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """One row per change of a bar's values, valid from its delivery until the next change.
 
-    Most bars have a handful of deliveries, which a window compares. Those with about
-    ``crowded_from`` or more take a costlier route that spreads one bar over many tasks. A sample
-    picks the route; the rows are the same on both.
+    Most bars have a handful of deliveries, which a window compares. A constantly polled one is
+    spread over many tasks instead.
     """
-    deliveries = with_finite_values(deliveries.where(has_key()))
-    share = min(1.0, _SAMPLED_PER_CROWD / crowded_from)
-    sizes = deliveries.select(*BAR_KEY).sample(share, seed=0).groupBy(*BAR_KEY).count()
-    crowded = checkpointed(sizes.where(F.col("count") >= crowded_from * share))
-    if crowded.isEmpty():
-        return _versions_by_window(deliveries)
-    quiet = deliveries.join(crowded, list(BAR_KEY), "left_anti")
-    busy = deliveries.join(crowded, list(BAR_KEY), "left_semi")
-    return _versions_by_window(quiet).union(_versions_by_rank(busy))
+    keyed = with_finite_values(deliveries.where(has_key()))
+    return by_group_size(keyed, BAR_KEY, _versions_by_window, _versions_by_rank, crowded_rows)
 
 
 def bar_revision_history(
@@ -67,10 +56,10 @@ def _versions_by_rank(deliveries: DataFrame) -> DataFrame:
     """The same, with each row meeting its neighbour in a join on consecutive ranks."""
     place = [*BAR_KEY, "rank"]
     values = F.struct(*BAR_VALUES)
-    ranked = with_rank(deliveries.dropDuplicates(["bar_id"]), BAR_KEY, DELIVERY_ORDER)
+    ranked = rank_in_slices(deliveries.dropDuplicates(["bar_id"]), BAR_KEY, DELIVERY_ORDER)
     before = ranked.select(*BAR_KEY, (F.col("rank") + 1).alias("rank"), values.alias("before"))
     changes = ranked.join(before, place, "left").where(~values.eqNullSafe(F.col("before")))
-    versions = with_rank(changes.select(*deliveries.columns), BAR_KEY, DELIVERY_ORDER)
+    versions = rank_in_slices(changes.select(*deliveries.columns), BAR_KEY, DELIVERY_ORDER)
     after = versions.select(
         *BAR_KEY, (F.col("rank") - 1).alias("rank"), F.col("fetched_at").alias("valid_to")
     )

@@ -8,21 +8,23 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs.increments import repair
+from tickerloom.jobs.increments import apply_increment
 from tickerloom.periods import DEFAULT_DATES, RunDates
 from tickerloom.plans.bars import BAR_KEY, DELIVERY_ORDER, has_key, latest_deliveries, listed_in
 from tickerloom.plans.market import Market
 from tickerloom.plans.repairs import FEATURE_ROWS, TARGET_ROWS, Derivation
 from tickerloom.session import side_by_side
 from tickerloom.sources.landing import BAR_SCHEMA
-from tickerloom.streaming.merge import merge_versions
 from tickerloom.streaming.runner import StreamJob
 from tickerloom.warehouse import specs
 from tickerloom.warehouse.store import Warehouse
 from tickerloom.warehouse.table import TableSpec
 
 LIVE_PRICES = TableSpec(
-    "live_prices", f"{BAR_SCHEMA}, fetched_at timestamp_ntz, bar_id bigint", BAR_KEY
+    "live_prices",
+    f"{BAR_SCHEMA}, fetched_at timestamp_ntz, bar_id bigint",
+    BAR_KEY,
+    precedence=DELIVERY_ORDER,
 )
 LIVE_KEYLESS_BARS = replace(specs.KEYLESS_BARS, name="quarantined_live_bars")
 
@@ -37,7 +39,7 @@ class PriceStream(StreamJob):
         side_by_side(
             self.warehouse.spark,
             [
-                partial(merge_versions, self.table, bars, DELIVERY_ORDER),
+                partial(self.table.upsert, bars),
                 partial(self.warehouse.quarantine, LIVE_KEYLESS_BARS, keyless.distinct()),
             ],
         )
@@ -55,8 +57,7 @@ class DerivedStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         in_period = latest_deliveries(batch.where(has_key() & self.market.dates.study.holds()))
         watched = listed_in(in_period, self.market.landing.read("watchlist"))
-        changed = merge_versions(self._bars, watched, DELIVERY_ORDER)
-        repair(self.table, self.derivation, self._bars.read(), changed)
+        apply_increment(self._bars, self.table, self.derivation, watched)
 
 
 class FeatureStream(DerivedStream):

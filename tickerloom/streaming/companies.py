@@ -11,7 +11,6 @@ from tickerloom.plans.companies import versioned_assets
 from tickerloom.plans.market import Market
 from tickerloom.session import side_by_side
 from tickerloom.sources.profiles import PROFILE_ORDER, readable_profiles, unreadable_profiles
-from tickerloom.streaming.merge import merge_versions
 from tickerloom.streaming.runner import StreamJob
 from tickerloom.warehouse import specs
 from tickerloom.warehouse.store import Warehouse
@@ -28,6 +27,7 @@ class AssetStream(StreamJob):
         "live_assets",
         f"{specs.ASSETS.schema}, fetched_at timestamp_ntz, profile_id bigint",
         specs.ASSETS.key,
+        precedence=PROFILE_ORDER,
     )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -37,7 +37,7 @@ class AssetStream(StreamJob):
         side_by_side(
             self.warehouse.spark,
             [
-                partial(merge_versions, self.table, assets, PROFILE_ORDER),
+                partial(self.table.upsert, assets),
                 partial(self.warehouse.quarantine, LIVE_UNREADABLE_PROFILES, unreadable),
             ],
         )

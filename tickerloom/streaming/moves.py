@@ -15,7 +15,6 @@ from tickerloom.plans.companies import is_small_cap
 from tickerloom.plans.market import Market
 from tickerloom.plans.proxies import MARKET, paired_with_index
 from tickerloom.session import checkpointed, side_by_side
-from tickerloom.streaming.merge import merge_versions
 from tickerloom.streaming.runner import StreamJob
 from tickerloom.warehouse.store import Warehouse
 from tickerloom.warehouse.table import TableSpec
@@ -24,6 +23,7 @@ STOCK_MOVES = TableSpec(
     "live_stock_moves",
     "ticker string, date date, move double, fetched_at timestamp_ntz, bar_id bigint",
     BAR_KEY,
+    precedence=DELIVERY_ORDER,
 )
 INDEX_MOVES = replace(STOCK_MOVES, name="live_index_moves")
 
@@ -41,6 +41,8 @@ class SurgeAlerts(StreamJob):
         "ticker string, date date, alerted_at timestamp_ntz, open double, close double, "
         "gain double, small_cap boolean, bar_id bigint",
         BAR_KEY,
+        precedence=("alerted_at", "bar_id"),
+        keep_earliest=True,
     )
 
     def __init__(self, market: Market, warehouse: Warehouse) -> None:
@@ -49,11 +51,9 @@ class SurgeAlerts(StreamJob):
         self._sizes = checkpointed(sizes)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        order = ("alerted_at", "bar_id")
         gains = batch.withColumns({"gain": intraday_move(), "alerted_at": F.col("fetched_at")})
-        first = earliest(gains.where(has_key() & is_surge("gain")), BAR_KEY, order)
-        alerts = first.join(self._sizes, "ticker", "left")
-        merge_versions(self.table, alerts, order, keep_earliest=True)
+        first = earliest(gains.where(has_key() & is_surge("gain")), BAR_KEY, self.output.precedence)
+        self.table.upsert(first.join(self._sizes, "ticker", "left"))
 
 
 class MarketRelative(StreamJob):
@@ -84,8 +84,7 @@ class MarketRelative(StreamJob):
     def _merge(self, batch: DataFrame, feed: str) -> DataFrame:
         deliveries = batch.where(has_key() & (F.col("feed") == feed))
         moves = deliveries.select(*BAR_KEY, intraday_move().alias("move"), *DELIVERY_ORDER)
-        current = latest(moves, BAR_KEY, DELIVERY_ORDER)
-        return merge_versions(self._moves[feed], current, DELIVERY_ORDER)
+        return self._moves[feed].upsert(latest(moves, BAR_KEY, DELIVERY_ORDER))
 
     def _matched(self, stocks: DataFrame, indices: DataFrame) -> DataFrame:
         pairs = paired_with_index(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.folders import Folder
-from tickerloom.operators.versions import latest
+from tickerloom.operators.versions import earliest, latest
+
+log = logging.getLogger(__name__)
 
 APPEND = "append"
 CHANGES = "changes"
@@ -37,12 +41,17 @@ class TableSpec:
 
     Without ``schema`` the table takes that of its first non-empty batch. Without ``key`` it
     accepts every row. Rows appended to a ``mirrored`` table also go to a CSV mirror.
+
+    Among upserts of a key the last one counts. If ``precedence`` names columns, the row that is
+    greatest in them counts, or the least with ``keep_earliest``, whenever it was written.
     """
 
     name: str
     schema: str | None = None
     key: tuple[str, ...] = ()
     mirrored: bool = False
+    precedence: tuple[str, ...] = ()
+    keep_earliest: bool = False
 
 
 class Table:
@@ -80,17 +89,30 @@ class Table:
         snapshots = [place for place, name in enumerate(names) if name.endswith(SNAPSHOT)]
         return [name for name in names[max(snapshots, default=0) :] if name.endswith(kind or "")]
 
-    def read(self) -> DataFrame:
-        """The table as it is now."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as it is now.
+
+        ``narrow`` may pick rows by their key. It runs on the scans, before changes are merged.
+        """
         batches = self.batches()
-        changes = [place for place, name in enumerate(batches) if name.endswith(CHANGES)]
-        if not changes:
-            return self.read_batches(batches)
-        key = list(self.spec.key)
-        flagged = self._scan(batches[changes[0] :], self.schema().add(DELETED, "boolean"))
-        newest = latest(flagged.withColumn("_batch", batch_number()), key, ["_batch"])
-        untouched = self.read_batches(batches[: changes[0]]).join(flagged, key, "left_anti")
-        current = newest.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, "_batch")
+        first_change = next((at for at, name in enumerate(batches) if name.endswith(CHANGES)), None)
+        settled = narrow(self.read_batches(batches[:first_change]))
+        if first_change is None:
+            return settled
+
+        def flagged(names: list[str]) -> DataFrame:
+            rows = self._scan(names, self.schema().add(DELETED, "boolean"))
+            return narrow(rows.withColumn("_batch", batch_number()))
+
+        key, rivals = list(self.spec.key), flagged(batches[first_change:])
+        untouched = settled.join(rivals, key, "left_anti")
+        if self.spec.precedence:
+            rivals = rivals.unionByName(flagged(batches[:first_change]).join(rivals, key, "semi"))
+        # A key has one row per batch at most. Partitioning by its first column, the ticker, lets
+        # the windows that usually follow reuse this shuffle.
+        pick = earliest if self.spec.keep_earliest else latest
+        winners = pick(rivals.repartition(key[0]), key, self.spec.precedence or ["_batch"])
+        current = winners.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, "_batch")
         return current.unionByName(untouched)
 
     def read_batches(self, names: list[str]) -> DataFrame:
@@ -104,14 +126,19 @@ class Table:
             rows = rows.join(self.read(), list(self.spec.key), "left_anti").select(rows.columns)
         return self._publish(APPEND, rows)
 
-    def upsert(self, rows: DataFrame, deleted: Column | None = None) -> int:
-        """Insert or replace rows by key, remove those that are ``deleted``, and count them all."""
+    def upsert(self, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
+        """Insert or replace rows by key, and remove those that are ``deleted``.
+
+        Returns the batch as written, so that further work need not compute it again.
+        """
         if not self.spec.key:
             raise ValueError(f"table {self.spec.name} has no key to upsert by")
         if len(self.batches(CHANGES)) >= MAX_CHANGE_BATCHES:
             self.compact()
         flag = F.lit(False) if deleted is None else deleted
-        return self._publish(CHANGES, self._conform(rows.withColumn(DELETED, flag), DELETED))
+        written = self._publish(CHANGES, self._conform(rows.withColumn(DELETED, flag), DELETED))
+        log.info("%s: %d rows upserted", self.spec.name, written)
+        return self.read_batches(self.batches()[-1:] if written else [])
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, and return their number."""
