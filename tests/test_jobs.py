@@ -27,7 +27,7 @@ from tickerloom.sources.landing import Landing
 from tickerloom.warehouse import specs
 from tickerloom.warehouse.mirror import Mirror
 
-NOT_ON_LANDED_TABLES = ("read_macro_files", "read_lookup_files", "restore_assets")
+NOT_ON_LANDED_TABLES = ("land_downloads", "read_macro_files", "read_lookup_files", "restore_assets")
 
 
 class Stop(BaseException):

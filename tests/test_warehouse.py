@@ -94,7 +94,7 @@ def test_a_keyless_table_takes_its_schema_from_its_first_rows(warehouse, notes):
 
 
 def test_upserts_deletes_and_compaction(warehouse, notes, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_CHANGE_BATCHES", 2)
+    monkeypatch.setattr(table_module, "FEW_BATCHES", 3)
     table, is_blank = warehouse.table(NOTES), F.col("note") == ""
     table.append(notes(("A", "1"), ("B", "1"), ("C", "1")))
     before = table.read()

@@ -11,7 +11,7 @@ from tickerloom.periods import DEFAULT_DATES, RunDates
 from tickerloom.plans.bars import BAR_KEY, by_date, current_bars
 from tickerloom.plans.indicators import features
 from tickerloom.plans.market import Market
-from tickerloom.plans.proxies import PROXY_KINDS, by_calendar_day, with_proxy_values
+from tickerloom.plans.proxies import PROXY_KINDS, ProxyKind, by_calendar_day, with_proxy_values
 from tickerloom.session import checkpointed
 
 PROXY_INDICATORS = ("return", "volatility", "rsi_14", "bb_position")
@@ -62,6 +62,30 @@ def rolling_betas(pairs: DataFrame, sessions: int = BETA_SESSIONS) -> DataFrame:
     )
 
 
+def tracking(returns: DataFrame, assets: DataFrame, proxy_returns: DataFrame) -> DataFrame:
+    """Per company and kind of proxy with enough common days: how closely their returns agree."""
+    own = F.col("day_return")
+
+    def agreement(kind: ProxyKind) -> Column:
+        theirs = F.col(f"{kind.name}_day_return")
+        spread = F.sqrt(F.regr_sxx(own, theirs) * F.regr_syy(own, theirs))
+        return F.struct(
+            F.lit(kind.name).alias("kind"),
+            F.col(kind.symbol_column).alias("symbol"),
+            F.count(theirs).alias("common_days"),
+            F.try_divide(F.regr_sxy(own, theirs), spread).alias("correlation"),
+            F.stddev_samp(own - theirs).alias("tracking_error"),
+        )
+
+    return (
+        with_proxy_values(returns, assets, proxy_returns.select(*BAR_KEY, own), how="inner")
+        .groupBy("ticker", *[kind.symbol_column for kind in PROXY_KINDS])
+        .agg(F.array(*map(agreement, PROXY_KINDS)).alias("kinds"))
+        .select("ticker", F.inline("kinds"))
+        .where(F.col("common_days") >= BETA_SESSIONS)
+    )
+
+
 def features_with_proxies(
     spark: SparkSession, data_dir: str, dates: RunDates = DEFAULT_DATES
 ) -> DataFrame:
@@ -83,3 +107,11 @@ def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each stock's sensitivity to its country index over a moving 60 sessions."""
     return rolling_betas(Market.at(spark, data_dir).paired_returns())
+
+
+def proxy_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well each stock tracks its three proxies, to find poor lines in the lookups."""
+    market = Market.at(spark, data_dir)
+    return tracking(
+        market.daily_returns(), market.proxies(*PROXY_KINDS), market.daily_returns("proxy_bars")
+    )

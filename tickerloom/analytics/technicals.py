@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickerloom.functions.numbers import growth
 from tickerloom.operators.rolling import Mean, Statistic, variance, with_rolling
 from tickerloom.periods import DEFAULT_DATES, Period, RunDates
 from tickerloom.plans.bars import BAR_KEY, bars_for, by_date
@@ -22,6 +23,7 @@ from tickerloom.sources.landing import Landing
 
 BAND_LENGTHS = (20, 50, 200)
 RSI_LENGTHS = (7, 14, 28)
+MOMENTUM_LENGTHS = (5, 10, 60)
 HORIZONS = (2, 5, 20, 252)
 RECENT_ROWS = 10
 
@@ -43,6 +45,27 @@ def rsi(bars: DataFrame, lengths: Sequence[int] = RSI_LENGTHS) -> DataFrame:
     return rolled.select(*BAR_KEY, "window_rows", "avg_gain", "avg_loss", index.alias("rsi"))
 
 
+def momentum(bars: DataFrame, lengths: Sequence[int] = MOMENTUM_LENGTHS) -> DataFrame:
+    """Per bar and length: the close that far back, the change since, and the volatility between."""
+    returns = bars.withColumn("return", growth("close", F.lag("close").over(by_date())))
+    rolled = with_rolling(returns, {f"variance_{n}": variance("return", n) for n in lengths})
+    windows = [
+        F.struct(
+            F.lit(n).alias("window_rows"),
+            F.lag("close", n).over(by_date()).alias("close_lag"),
+            F.sqrt(f"variance_{n}").alias("volatility"),
+        )
+        for n in lengths
+    ]
+    return (
+        rolled.withColumn("windows", F.array(*windows))
+        .select(*BAR_KEY, "close", F.inline("windows"))
+        .withColumn("momentum", F.col("close") - F.col("close_lag"))
+        .withColumn("period_return", growth("close", "close_lag"))
+        .drop("close")
+    )
+
+
 def forward_returns(bars: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """One row per bar and horizon whose return is known, with its end date and direction."""
     outcomes = [
@@ -95,6 +118,11 @@ def rsi_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return rsi(Market.at(spark, data_dir).current_bars(("close",)))
 
 
+def momentum_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute lagged close, momentum, return and volatility over 5, 10 and 60 sessions."""
+    return momentum(Market.at(spark, data_dir).current_bars(("close",)))
+
+
 def forward_returns_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every bar's return and direction from two sessions to a year ahead."""
     return forward_returns(Market.at(spark, data_dir).current_bars(("close",)))

@@ -21,6 +21,7 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "data_dir": ("--data", {"help": "folder of the input"}),
     "warehouse_dir": ("--warehouse", {"help": "warehouse folder; a new one if left out"}),
+    "landing_dir": ("--landing", {"help": "landing folder to create"}),
     "kinds": ("--kinds", {"nargs": "+", "help": "any of sector, industry and market"}),
     "sql": ("--sql", {"help": "a query over prices, targets and assets"}),
     "cutoff": ("--cutoff", {**_DAY, "help": "first fetch day of the increment"}),

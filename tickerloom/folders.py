@@ -32,6 +32,10 @@ class Folder:
         names = [entry.getPath().getName() for entry in entries]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make(self) -> None:
         """Create the folder and its parents, if absent."""
         self._files.mkdirs(self._path)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tickerloom.functions.text import parse_day, parse_decimal
 from tickerloom.plans.macro import undated_lines
 from tickerloom.plans.proxies import resolve_lookup, stack_kinds
-from tickerloom.session import side_by_side
+from tickerloom.session import side_by_side, small_frame
 from tickerloom.sources.bar_files import parse_lines
-from tickerloom.sources.landing import BAR_SCHEMA, Landing
+from tickerloom.sources.downloads import read_downloads
+from tickerloom.sources.landing import BAR_SCHEMA, BAR_VALUES, Landing
 from tickerloom.sources.lookup_files import read_lookup_lines
 from tickerloom.sources.macro_files import RECORD_SCHEMA, read_series_records
 from tickerloom.warehouse import specs
@@ -30,6 +31,19 @@ BAD_FILE_LINES = TableSpec(
 UNDATED_RECORDS = TableSpec("quarantined_series_records", f"series_id string, {RECORD_SCHEMA}")
 
 
+def land_downloads(spark: SparkSession, data_dir: str, landing_dir: str) -> DataFrame:
+    """Turn a folder of CSV and JSON downloads into a new landing folder, and count its rows."""
+    landing = Landing(spark, landing_dir)
+
+    def land(name: str, rows: DataFrame) -> tuple[str, int]:
+        rows.write.parquet(landing.path(name))
+        return name, landing.read(name).count()
+
+    tables = read_downloads(spark, data_dir)
+    counts = side_by_side(spark, [partial(land, *table) for table in tables.items()])
+    return small_frame(spark, counts, "table_name string, row_count bigint")
+
+
 def parse_bar_files(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -49,7 +63,7 @@ def parse_bar_files(
     )
     good = warehouse.read(FILE_BARS).withColumn("status", F.lit("ok"))
     stored = good.unionByName(warehouse.read(BAD_FILE_LINES), allowMissingColumns=True)
-    return stored.select(*lines.columns).drop("raw_text")
+    return stored.select("file_id", "line_no", "ticker", "status", "date", *BAR_VALUES)
 
 
 def read_macro_files(
@@ -60,7 +74,7 @@ def read_macro_files(
     Revisions and repeats all stay. Records without a real date are left out, and replace the
     previous run's in the quarantine.
     """
-    records = read_series_records(spark, data_dir)
+    records = read_series_records(spark, data_dir).drop("fetched_at")
     Warehouse(spark, warehouse_dir).quarantine(UNDATED_RECORDS, undated_lines(records))
     typed = records.withColumns({"date": parse_day("date"), "value": parse_decimal("value")})
     return typed.where(F.col("date").isNotNull())

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickerloom.functions.numbers import positive
 from tickerloom.operators.ranking import rank_in_slices
 from tickerloom.operators.runs import starts_run
 from tickerloom.operators.skew import CROWDED_ROWS, by_group_size
+from tickerloom.operators.versions import latest
 from tickerloom.plans.bars import BAR_KEY, DELIVERY_ORDER, has_key, with_finite_values
 from tickerloom.sources.landing import BAR_VALUES, Landing
 from tickerloom.warehouse.store import Warehouse
@@ -20,6 +22,9 @@ BAR_VERSIONS = TableSpec(
     (*BAR_KEY, "version"),
 )
 
+# Fewer changed closes in one day's downloads are corrections, not a restated history.
+RESTATED_BARS = 20
+
 
 def bar_versions(deliveries: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """One row per change of a bar's values, valid from its delivery until the next change.
@@ -31,6 +36,37 @@ def bar_versions(deliveries: DataFrame, crowded_rows: int = CROWDED_ROWS) -> Dat
     return by_group_size(keyed, BAR_KEY, _versions_by_window, _versions_by_rank, crowded_rows)
 
 
+def restatements(deliveries: DataFrame, min_bars: int = RESTATED_BARS) -> DataFrame:
+    """The days on which many past closes of a ticker changed, and the typical ``factor``.
+
+    Each bar is first reduced to its last close of each fetch day, so the calendar bounds both the
+    window over a bar and the median over a day.
+    """
+    fetches = deliveries.where(has_key()).select(
+        *BAR_KEY, "close", *DELIVERY_ORDER, F.col("fetched_at").cast("date").alias("restated_on")
+    )
+    close = positive("close")
+    before = F.lag(close).over(Window.partitionBy(*BAR_KEY).orderBy("restated_on"))
+    return (
+        latest(fetches, (*BAR_KEY, "restated_on"), DELIVERY_ORDER)
+        .withColumn("factor", close / before)
+        .where(F.col("factor") != 1)
+        .groupBy("ticker", "restated_on")
+        .agg(
+            F.count("*").alias("bars"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.median("factor").alias("factor"),
+        )
+        .where(F.col("bars") >= min_bars)
+    )
+
+
+def restated_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the splits and dividends that rewrote a stock's past, which a refresh would skip."""
+    return restatements(Landing(spark, data_dir).read("price_bars"))
+
+
 def bar_revision_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

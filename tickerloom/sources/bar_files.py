@@ -13,12 +13,13 @@ HEADER_CONTINUATIONS = ("Ticker", "Date")
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
-    """One row per data line of each file: its ``status``, its typed bar and its ``raw_text``.
+    """One row per data line of each ``content``: its ``status``, typed bar and ``raw_text``.
 
     The date is the first field; the others are found by their name in line 1, in any case and
     order. A line is ``bad_fields`` if its field count is not that of line 1, and ``bad_date`` if
     it does not start with a real day. An unreadable number is just null.
     """
+    carried = files.drop("content").columns
     lines = F.split(F.regexp_replace("content", "\\A\ufeff", ""), "\r?\n")
     names = F.transform(F.split(F.get("lines", 0), ","), lambda name: F.lower(F.trim(name)))
     value_names = F.slice("names", 2, F.size("names"))
@@ -26,8 +27,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
         files.withColumn("lines", lines)
         .withColumn("names", names)
         .select(
-            "file_id",
-            "ticker",
+            *carried,
             "lines",
             F.size("names").alias("width"),
             *[F.array_position(value_names, name).alias(f"{name}_at") for name in BAR_VALUES],
@@ -54,9 +54,8 @@ def parse_lines(files: DataFrame) -> DataFrame:
         return F.when(is_ok & (place > 0), parse_decimal(F.get("fields", place))).alias(name)
 
     return data_lines.withColumn("status", status).select(
-        "file_id",
+        *carried,
         (F.col("line_index") + 1).alias("line_no"),
-        "ticker",
         "status",
         F.when(is_ok, F.col("date")).alias("date"),
         *map(number, BAR_VALUES),

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.folders import Folder
+from tickerloom.functions.files import file_stem, modified_at
 
 RECORD_SCHEMA = "date string, value string"
 
 
 def read_series_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``series_id``, ``date`` and ``value`` text of every record in a folder.
+    """Every record in a folder: ``series_id``, ``date`` and ``value`` as text, ``fetched_at``.
 
     A series is either one file, ``<series>.csv``, or a subfolder ``series_id=<series>`` of part
     files. Publishers rename their headers now and then, so columns are taken by position.
@@ -21,8 +22,9 @@ def read_series_records(spark: SparkSession, folder: str) -> DataFrame:
         records = reader.schema(f"{RECORD_SCHEMA}, series_id string").csv(folder)
         series_id = F.coalesce("series_id", F.lit(""))
     else:
-        records = reader.schema(RECORD_SCHEMA).csv(folder, pathGlobFilter="*.csv")
-        # File names come percent-encoded, but with plus signs left as they are.
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        series_id = F.regexp_replace(file_name, r"\.csv\z", "")
-    return records.select(series_id.alias("series_id"), "date", "value")
+        records = reader.schema(RECORD_SCHEMA).csv(
+            folder, pathGlobFilter="*.csv", recursiveFileLookup=True
+        )
+        series_id = file_stem()
+    fetched_at = modified_at().alias("fetched_at")
+    return records.select(series_id.alias("series_id"), "date", "value", fetched_at)

@@ -59,10 +59,13 @@ class FeedMonitor(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         ledger = self.own_table(FEED_LEDGER)
+        ledger.compact_if_due()
         ledger.append(ledger_entries(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         entries = ledger.read()
-        touched = entries.where(F.col("batch_id") == batch_id).select("hour_start").distinct()
-        self.table.upsert(hourly_counts(entries.join(touched, "hour_start", "left_semi")))
+        # A year has 8,760 hours. Broadcasting them keeps a busy one from landing in a single task.
+        hours = entries.where(F.col("batch_id") == batch_id).select("hour_start").distinct()
+        touched = entries.join(F.broadcast(hours), "hour_start", "left_semi")
+        self.table.upsert(hourly_counts(touched))
 
 
 def stream_feed_monitor(

@@ -22,7 +22,10 @@ CHANGES = "changes"
 SNAPSHOT = "snapshot"
 
 DELETED = "_deleted"
-MAX_CHANGE_BATCHES = 16
+
+# Between these numbers of batches, a table is compacted once it has grown by half.
+FEW_BATCHES = 16
+MANY_BATCHES = 512
 
 _SCHEMA_FILE = "_schema.json"
 
@@ -133,8 +136,7 @@ class Table:
         """
         if not self.spec.key:
             raise ValueError(f"table {self.spec.name} has no key to upsert by")
-        if len(self.batches(CHANGES)) >= MAX_CHANGE_BATCHES:
-            self.compact()
+        self.compact_if_due()
         flag = F.lit(False) if deleted is None else deleted
         written = self._publish(CHANGES, self._conform(rows.withColumn(DELETED, flag), DELETED))
         log.info("%s: %d rows upserted", self.spec.name, written)
@@ -148,6 +150,14 @@ class Table:
         """Rewrite the table as one batch, so that reads have no changes to merge."""
         self.replace(self.read())
 
+    def compact_if_due(self) -> None:
+        """Compact a table of many batches, but never a large one for the sake of a few changes."""
+        batches = self.batches()
+        if len(batches) > FEW_BATCHES:
+            first, *later = [(self.folder / name).size() for name in batches]
+            if 2 * sum(later) >= first or len(batches) > MANY_BATCHES:
+                self.compact()
+
     def truncate(self) -> None:
         """Empty the table."""
         self.create()
