@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,19 +27,21 @@ def recall_of_setups(examples, stretch: int) -> float:
     """Check every match against brute force, and give the share that is among the true ten."""
     found = in_pandas(similar_setups(examples, stretch=stretch), "ticker", "match_rank")
     rows = in_pandas(examples, "ticker", "date")
-    points = rows[["bb_position", "rsi_14", "return", "volatility"]] * [1, 0.01, 10, 10]
+    rows["row"] = rows.index
+    points = rows[["bb_position", "rsi_14", "return", "volatility"]].to_numpy() * [1, 0.01, 10, 10]
+    matches = pd.MultiIndex.from_frame(found[["match_ticker", "match_date"]])
+    found["row"] = rows.set_index(["ticker", "date"]).row.loc[matches].to_numpy()
     hits = 0
-    for place, probe in rows.groupby("ticker").tail(1).iterrows():
-        rows["distance"] = np.linalg.norm(points - points.loc[place], axis=1)
+    for probe in rows.groupby("ticker").tail(1).itertuples():
+        distances = np.linalg.norm(points - points[probe.row], axis=1)
         allowed = (rows.ticker != probe.ticker) & (rows.date < probe.date) & rows.target_5d.notna()
-        candidates = rows[allowed].set_index(["ticker", "date"])
-        own = found[found.ticker == probe.ticker].set_index(["match_ticker", "match_date"])
-        assert own.match_rank.tolist() == list(range(1, min(len(candidates), 10) + 1))
-        assert own.index.is_unique and own.distance.is_monotonic_increasing
-        assert (own.date == probe.date).all()
-        for column in ("distance", "future_return_20d"):
-            np.testing.assert_allclose(own[column], candidates[column].loc[own.index], atol=1e-10)
-        hits += (own.distance <= candidates.distance.nsmallest(10).max() + 1e-12).sum()
+        own = found[found.ticker == probe.ticker]
+        assert own.match_rank.tolist() == list(range(1, min(allowed.sum(), 10) + 1))
+        assert own.row.is_unique and allowed[own.row].all() and (own.date == probe.date).all()
+        assert own.distance.is_monotonic_increasing
+        np.testing.assert_allclose(own.distance, distances[own.row], atol=1e-10)
+        np.testing.assert_allclose(own.future_return_20d, rows.future_return_20d[own.row])
+        hits += (own.distance <= np.sort(distances[allowed])[:10].max(initial=0) + 1e-12).sum()
     return hits / len(found)
 
 

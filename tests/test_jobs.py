@@ -8,6 +8,7 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,10 +16,11 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.frames import DAYS, closes, tuples
 from tickerloom.catalog import all_jobs
 from tickerloom.definitions import definition, has_definition
-from tickerloom.jobs import increments, ingest, loads, price_updates
+from tickerloom.jobs import exports, increments, ingest, loads, price_updates
 from tickerloom.jobs.loader import Loader
 from tickerloom.jobs.refresh import RefreshFailed, rebuild, refresh
 from tickerloom.periods import RunDates
+from tickerloom.plans.datasets import TRAINING_COLUMNS
 from tickerloom.plans.market import Market
 from tickerloom.plans.repairs import FEATURE_ROWS, TARGET_ROWS
 from tickerloom.quality.deliveries import ACCEPTED_BARS, QUARANTINED_BARS, bar_quarantine
@@ -27,14 +29,21 @@ from tickerloom.sources.landing import Landing
 from tickerloom.warehouse import specs
 from tickerloom.warehouse.mirror import Mirror
 
-NOT_ON_LANDED_TABLES = ("land_downloads", "read_macro_files", "read_lookup_files", "restore_assets")
+NOT_ON_LANDED_TABLES = (
+    "land_downloads",
+    "read_macro_files",
+    "read_lookup_files",
+    "restore_assets",
+    "export_datasets",
+    "query_warehouse",
+)
 
 
 class Stop(BaseException):
     """Stands for the process being killed: no handler of ordinary errors catches it."""
 
 
-def stop(*_):
+def stop(*_, **__):
     raise Stop
 
 
@@ -74,6 +83,20 @@ def test_a_mirror_that_lags_behind_its_table_is_completed(spark, small_dir, ware
     assert_same_rows(warehouse.mirror(specs.TARGETS).read(), table)
 
 
+def test_exports_and_queries_need_only_the_warehouse(spark, small_dir, warehouse):
+    path = warehouse.root.path
+    rows = exports.training_dataset(spark, small_dir, path).count()
+    assert exports.query_warehouse(spark, path, "SELECT * FROM features").count() == rows
+    assert tuples(exports.export_datasets(spark, path)) == [
+        (f"{path}/exports/model_dataset", len(run_sql(small_dir, definition("model_dataset"))), 7),
+        (f"{path}/exports/training_dataset", rows, 23),
+    ]
+    parts = sorted(Path(path, "exports/training_dataset").glob("*.csv"))
+    exported = pd.concat(pd.read_csv(part, dtype=str) for part in parts)
+    assert (tuple(exported.columns), len(exported)) == (TRAINING_COLUMNS, rows)
+    assert exported.set_index(["ticker", "date"]).index.is_monotonic_increasing
+
+
 def test_a_failed_rebuild_exports_nothing(spark, empty_dir, warehouse):
     with pytest.raises(RefreshFailed, match="macro"):
         rebuild(without_proxy_bars(spark, empty_dir, warehouse))

@@ -13,11 +13,12 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.frames import in_pandas, tuples
 from tickerloom.definitions import definition, with_includes
 from tickerloom.models.boosted import boost, model_dataset_classifier, with_probability
-from tickerloom.models.direction import direction_model_5d, fit_before, walk_forward_20d
+from tickerloom.models.direction import direction_model_5d, fit_before
 from tickerloom.models.growth import forecast_growth, growth_ranking_48h
 from tickerloom.models.outlook import backtest, outlook_examples, price_forecast_12m
 from tickerloom.models.records import load_model, metrics_table
 from tickerloom.models.styles import TRAITS, assign_styles, stock_style_clusters
+from tickerloom.models.walk_forward import walk_forward, walk_forward_20d
 from tickerloom.plans.datasets import features_with_labels
 from tickerloom.plans.market import Market
 from tickerloom.session import checkpointed, small_frame
@@ -86,6 +87,19 @@ def test_walk_forward(spark, medium_dir, warehouse, examples, label_dates):
     assert dict(tuples(reported)) == pytest.approx(areas, abs=1e-4)
 
 
+def test_a_quarters_model_knows_no_label_of_that_quarter_or_later(examples):
+    labelled, starts = examples.dropna(), [date(2020, 4, 1), CUTOFF]
+    label = F.col("target_20d")
+    flipped = F.when(F.col("labelled_on") >= CUTOFF, 1 - label).otherwise(label)
+    honest, tempted = (
+        walk_forward(rows, starts).drop("target_20d")
+        for rows in (labelled, labelled.withColumn("target_20d", flipped))
+    )
+    assert_same_rows(tempted, honest)
+    untrained = honest.where(F.col("quarter_start") == starts[0])
+    assert tuples(untrained.select("train_rows", "probability").distinct()) == [(0, 0.5)]
+
+
 def test_growth_ranking(spark, medium_dir, warehouse, prices):
     ranked = in_pandas(growth_ranking_48h(spark, medium_dir, warehouse.root.path), "date", "ticker")
     bars = in_pandas(prices, "ticker", "date")

@@ -23,7 +23,7 @@ _OPTIONS = {
     "warehouse_dir": ("--warehouse", {"help": "warehouse folder; a new one if left out"}),
     "landing_dir": ("--landing", {"help": "landing folder to create"}),
     "kinds": ("--kinds", {"nargs": "+", "help": "any of sector, industry and market"}),
-    "sql": ("--sql", {"help": "a query over prices, targets and assets"}),
+    "sql": ("--sql", {"help": "a Spark SQL query over the stored tables"}),
     "cutoff": ("--cutoff", {**_DAY, "help": "first fetch day of the increment"}),
     "run_dates": ("--run-dates", {**_DAY, "nargs": "+", "help": "the runs to append"}),
     "favoured_sectors": ("--favoured-sectors", {"nargs": "+", "help": "sectors to prefer"}),

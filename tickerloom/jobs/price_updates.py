@@ -22,9 +22,10 @@ log = logging.getLogger(__name__)
 
 
 def adopt_stored_prices(landing: Landing, warehouse: Warehouse) -> Table:
-    """The prices table; if it was never written, it starts as the landed ``stored_prices``."""
+    """The prices table; if it was never written, it starts as any landed ``stored_prices``."""
     prices = warehouse.table(specs.PRICES)
-    if not prices.batches():
+    prices.create()
+    if not prices.batches() and landing.has("stored_prices"):
         prices.append(with_finite_values(landing.read("stored_prices")))
     return prices
 

@@ -1,4 +1,4 @@
-"""Will the stock be higher in five sessions, or in twenty?
+"""Will the stock be higher in five sessions?
 
 A row is learnt from only if the last bar behind its labels lies before the scored period. Its own
 date would not do: a label from December already knows January's prices.
@@ -6,9 +6,8 @@ date would not do: a label from December already knows January's prices.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +22,6 @@ from tickerloom.plans.market import Market
 from tickerloom.session import checkpointed, side_by_side
 from tickerloom.warehouse.store import Warehouse
 
-WALK_FORWARD_YEARS = 2
-
 
 def fit_before(examples: DataFrame, label: str, cutoff: date) -> tuple[PipelineModel, int]:
     """A classifier of the rows whose labels were known before ``cutoff``, and their number."""
@@ -44,24 +41,6 @@ def score_holdout(examples: DataFrame, cutoff: date) -> tuple[PipelineModel, Dat
     )
 
 
-def walk_forward(labelled: DataFrame, quarter_starts: Sequence[date]) -> DataFrame:
-    """Score each quarter's rows with a twenty-session model fitted at the quarter's start."""
-
-    def score(start: date) -> DataFrame:
-        model, train_rows = fit_before(labelled, "target_20d", start)
-        quarter = labelled.where(F.trunc("date", "quarter") == start)
-        return model.transform(quarter).select(
-            *BAR_KEY,
-            F.lit(start).alias("quarter_start"),
-            F.lit(train_rows).cast("bigint").alias("train_rows"),
-            "target_20d",
-            "probability",
-        )
-
-    fits = [partial(score, start) for start in quarter_starts]
-    return reduce(DataFrame.union, side_by_side(labelled.sparkSession, fits))
-
-
 def direction_model_5d(
     spark: SparkSession,
     data_dir: str,
@@ -84,20 +63,3 @@ def direction_model_5d(
         ],
     )
     return scored
-
-
-def walk_forward_20d(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    dates: RunDates = DEFAULT_DATES,
-) -> DataFrame:
-    """Refit the twenty-session model for each quarter of the last two years, on its past alone."""
-    last_year = dates.study.last.year
-    years = range(last_year - WALK_FORWARD_YEARS + 1, last_year + 1)
-    quarter_starts = [date(year, month, 1) for year in years for month in (1, 4, 7, 10)]
-    labelled = checkpointed(Market.at(spark, data_dir, dates).labelled_examples())
-    scored = checkpointed(walk_forward(labelled, quarter_starts))
-    metrics = classifier_metrics(scored, "target_20d", ["quarter_start"])
-    report_metrics(Warehouse(spark, warehouse_dir), "walk_forward_20d", metrics)
-    return scored

@@ -29,8 +29,8 @@ _TIER_GROWTH = 4
 _ROWS_PER_TASK = 100_000
 _ROWS_AT_ONCE = 500_000
 
-# Shifts and masks that move the 15 bits of a grid coordinate four places apart.
-_GRID_CELLS = 2**15
+# Shifts and masks that move the bits of a grid coordinate four places apart.
+_GRID_BITS = 14
 _BIT_SPREAD = (
     (24, 0x000000FF000000FF),
     (12, 0x000F000F000F000F),
@@ -64,7 +64,7 @@ def nearest_earlier(
         int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")),
     )
     # The hash mingles probes with candidates where many points coincide.
-    order = ("lane", "z", F.xxhash64("ticker", "date"))
+    order = ("z", F.xxhash64("ticker", "date"))
     lanes = _along_curves(points, _tier_ends(daily, stretch))
     in_order = lanes.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("z")
 
@@ -116,7 +116,10 @@ def _tier_ends(daily_counts: list[tuple[date, int]], stretch: int) -> list[date]
 
 
 def _along_curves(points: DataFrame, tier_ends: list[date]) -> DataFrame:
-    """Each point once per ``lane``, a tier on a curve, with its position ``z`` on that curve."""
+    """Each point once per ``lane``, a tier on a curve, and ``z`` to sort by.
+
+    ``z`` holds the lane above the position on the curve: one number sorts faster than two.
+    """
     is_probe = F.col("is_probe")
     newest_needed = F.date_sub("date", is_probe.cast("int"))
     depth = sum(((newest_needed < end).cast("int") for end in tier_ends), F.lit(0))
@@ -128,14 +131,15 @@ def _along_curves(points: DataFrame, tier_ends: list[date]) -> DataFrame:
     for axis, prime in zip(AXES, (2, 3, 5, 7)):
         shift = ((F.col("lane") % CURVES + 1) * math.sqrt(prime)) % 1
         share = F.atan((F.col(axis) - shift) / 2) / math.pi + 0.5
-        cells[f"{axis}_bits"] = F.floor(share * (_GRID_CELLS - 1))
+        cells[f"{axis}_bits"] = F.floor(share * (2**_GRID_BITS - 1))
     lanes = lanes.withColumns(cells)
     for places, mask in _BIT_SPREAD:
         lanes = lanes.withColumns(
             {name: F.expr(f"({name} | shiftleft({name}, {places})) & {mask}L") for name in cells}
         )
     z = sum(F.shiftleft(name, place) for place, name in enumerate(cells))
-    return lanes.withColumn("z", z).drop(*cells)
+    lane = F.shiftleft(F.col("lane").cast("bigint"), len(AXES) * _GRID_BITS)
+    return lanes.withColumn("z", lane + z).drop(*cells)
 
 
 def _lane_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

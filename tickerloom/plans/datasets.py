@@ -11,6 +11,7 @@ from tickerloom.plans.companies import FUNDAMENTALS
 from tickerloom.plans.indicators import INDICATORS, with_indicators
 from tickerloom.plans.labels import LABELS, with_labels
 from tickerloom.plans.macro import MACRO_VALUES, with_macro
+from tickerloom.sources.landing import BAR_VALUES
 
 TRAINING_COLUMNS = (*BAR_KEY, *INDICATORS, *FUNDAMENTALS, *MACRO_VALUES, *LABELS)
 MODEL_COLUMNS = (*BAR_KEY, "close", "volume", *FUNDAMENTALS, "target_5d")
@@ -19,10 +20,12 @@ MODEL_COLUMNS = (*BAR_KEY, "close", "volume", *FUNDAMENTALS, "target_5d")
 def features_with_labels(bars: DataFrame) -> DataFrame:
     """Feature rows with their close, labels and ``labelled_on``; unlabelled rows stay.
 
-    This equals joining features to targets, but both come from one sort of the bars.
+    This equals joining features to targets, but both come from one sort of the bars. Columns that
+    were added to the bars stay.
     """
     rows = with_labels(with_indicators(bars)).where("has_features")
-    return rows.select(*BAR_KEY, "close", *INDICATORS, *LABELS, "labelled_on")
+    carried = bars.drop(*BAR_VALUES).columns
+    return rows.select(*carried, "close", *INDICATORS, *LABELS, "labelled_on")
 
 
 def join_labels(features: DataFrame, targets: DataFrame) -> DataFrame:
@@ -41,11 +44,12 @@ def training_table(examples: DataFrame, fundamentals: DataFrame, macro: DataFram
 
 
 def point_in_time_table(
-    examples: DataFrame, fundamentals: DataFrame, daily_macro: DataFrame
+    prices: DataFrame, fundamentals: DataFrame, daily_macro: DataFrame
 ) -> DataFrame:
     """Features and labels with the latest fundamentals and macro values known on their date."""
     snapshots = fundamentals.withColumn("fundamentals_date", F.col("date"))
-    joined = asof_join(examples, snapshots)
+    # Matching the snapshots first lets the windows reuse the as-of join's shuffle and sort.
+    joined = features_with_labels(asof_join(prices, snapshots))
     return with_macro(joined, daily_macro).select(*TRAINING_COLUMNS, "fundamentals_date")
 
 

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.folders import Folder
+
 BAR_VALUES = ("open", "high", "low", "close", "volume")
 BAR_SCHEMA = ", ".join(["ticker string", "date date", *[f"{name} double" for name in BAR_VALUES]])
 DELIVERY_SCHEMA = f"bar_id bigint, {BAR_SCHEMA}, fetched_at timestamp_ntz"
@@ -39,6 +41,10 @@ class Landing:
         """The Parquet file or folder of a table."""
         return self.elsewhere.get(name, f"{self.folder}/{name}.parquet")
 
+    def has(self, name: str) -> bool:
+        """Whether a table has landed."""
+        return Folder(self.spark, self.path(name)).exists()
+
     def read(self, name: str) -> DataFrame:
         """A landed table, as delivered."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))

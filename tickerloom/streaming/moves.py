@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import growth, positive
+from tickerloom.operators.skew import broadcast_if_small
 from tickerloom.operators.versions import earliest, latest
 from tickerloom.plans.bars import BAR_KEY, DELIVERY_ORDER, has_key, is_surge
 from tickerloom.plans.companies import is_small_cap
@@ -17,7 +18,7 @@ from tickerloom.plans.proxies import MARKET, paired_with_index
 from tickerloom.session import checkpointed, side_by_side
 from tickerloom.streaming.runner import StreamJob
 from tickerloom.warehouse.store import Warehouse
-from tickerloom.warehouse.table import TableSpec
+from tickerloom.warehouse.table import Table, TableSpec
 
 STOCK_MOVES = TableSpec(
     "live_stock_moves",
@@ -69,30 +70,38 @@ class MarketRelative(StreamJob):
 
     def __init__(self, market: Market, warehouse: Warehouse) -> None:
         super().__init__(market, warehouse)
-        self._assets = checkpointed(market.proxies(MARKET))
-        self._moves = dict(zip(self.feeds, map(self.own_table, (STOCK_MOVES, INDEX_MOVES))))
+        indexed = market.proxies(MARKET).select("ticker", "market_index").dropna()
+        self._assets = broadcast_if_small(checkpointed(indexed))
+        self._stocks, self._indices = self.own_table(STOCK_MOVES), self.own_table(INDEX_MOVES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new_stocks, new_indices = side_by_side(
-            self.warehouse.spark, [partial(self._merge, batch, feed) for feed in self.feeds]
+        stock_keys, index_keys = side_by_side(
+            self.warehouse.spark,
+            [
+                partial(_store_moves, table, batch.where(F.col("feed") == feed))
+                for table, feed in zip((self._stocks, self._indices), self.feeds)
+            ],
         )
-        stocks, indices = (table.read() for table in self._moves.values())
-        by_stock = self._matched(new_stocks, indices)
-        by_index = self._matched(stocks, new_indices).join(new_stocks, list(BAR_KEY), "left_anti")
-        self.table.upsert(by_stock.unionByName(by_index), deleted=F.col("excess_move").isNull())
 
-    def _merge(self, batch: DataFrame, feed: str) -> DataFrame:
-        deliveries = batch.where(has_key() & (F.col("feed") == feed))
-        moves = deliveries.select(*BAR_KEY, intraday_move().alias("move"), *DELIVERY_ORDER)
-        return self._moves[feed].upsert(latest(moves, BAR_KEY, DELIVERY_ORDER))
-
-    def _matched(self, stocks: DataFrame, indices: DataFrame) -> DataFrame:
+        def reached(stocks: DataFrame) -> DataFrame:
+            index_key = ["market_index", "date"]
+            new_indices = index_keys.toDF(*index_key).withColumn("by_index", F.lit(True))
+            return (
+                stocks.join(self._assets, "ticker")
+                .join(stock_keys.withColumn("by_stock", F.lit(True)), list(BAR_KEY), "left")
+                .join(new_indices, index_key, "left")
+                .where("by_stock OR by_index")
+                .select(*stocks.columns)
+            )
+
+        # Both sides are read back, as a row of the batch may be older than the stored one.
         pairs = paired_with_index(
-            stocks.selectExpr(*BAR_KEY, "move AS stock_move"),
-            indices.selectExpr(*BAR_KEY, "move AS market_move"),
+            self._stocks.read(reached).selectExpr(*BAR_KEY, "move AS stock_move"),
+            self._indices.read().selectExpr(*BAR_KEY, "move AS market_move"),
             self._assets,
         )
-        return pairs.withColumn("excess_move", F.col("stock_move") - F.col("market_move"))
+        excess = F.col("stock_move") - F.col("market_move")
+        self.table.upsert(pairs.withColumn("excess_move", excess), deleted=excess.isNull())
 
 
 def stream_surge_alerts(
@@ -108,3 +117,10 @@ def stream_market_relative(
 ) -> DataFrame:
     """Match the live stock and index feeds to show each stock's move against its market's."""
     return MarketRelative(Market.at(spark, data_dir), Warehouse(spark, warehouse_dir)).backfill()
+
+
+def _store_moves(table: Table, deliveries: DataFrame) -> DataFrame:
+    """Upsert the move of each bar's latest delivery, and return the keys of those bars."""
+    keyed = deliveries.where(has_key())
+    moves = keyed.select(*BAR_KEY, intraday_move().alias("move"), *DELIVERY_ORDER)
+    return table.upsert(latest(moves, BAR_KEY, DELIVERY_ORDER)).select(*BAR_KEY)

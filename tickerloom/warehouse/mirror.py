@@ -25,7 +25,8 @@ class Mirror:
     def pending(self) -> list[str]:
         """The table's appended batches that the mirror lacks."""
         copied = set(self.folder.names())
-        return [name for name in self._table.batches(APPEND) if name not in copied]
+        written = self._table.folder.names()
+        return [name for name in written if name.endswith(APPEND) and name not in copied]
 
     def catch_up(self) -> None:
         """Copy the pending batches, leaving earlier records untouched."""

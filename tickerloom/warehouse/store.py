@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -45,6 +45,10 @@ class Warehouse:
         """The table of that declaration, which need not exist yet."""
         return Table(spec, self.root / f"tables/{spec.name}", self.staging)
 
+    def existing(self, specs: Iterable[TableSpec]) -> list[TableSpec]:
+        """Those of the tables that have been created."""
+        return [spec for spec in specs if self.table(spec).exists()]
+
     def mirror(self, spec: TableSpec) -> Mirror:
         """The CSV mirror of a table."""
         return Mirror(self.table(spec), self.root / f"mirrors/{spec.name}", self.staging)

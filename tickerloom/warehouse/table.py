@@ -86,11 +86,11 @@ class Table:
             raise FileNotFoundError(f"table {self.spec.name} has not been created")
         return StructType.fromJson(json.loads(self.folder.read_text(_SCHEMA_FILE)))
 
-    def batches(self, kind: str | None = None) -> list[str]:
+    def batches(self) -> list[str]:
         """The batches that make up the table, oldest first: its last snapshot and all after it."""
         names = self.folder.names()
         snapshots = [place for place, name in enumerate(names) if name.endswith(SNAPSHOT)]
-        return [name for name in names[max(snapshots, default=0) :] if name.endswith(kind or "")]
+        return names[max(snapshots, default=0) :]
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table as it is now.
