@@ -11,12 +11,6 @@ from tickerloom.plans.companies import in_sectors
 from tickerloom.plans.market import Market
 from tickerloom.sources.landing import Landing
 
-# Levels of the volatility index at which markets turn tense and then stressed.
-TENSE_VIX = 20
-STRESSED_VIX = 30
-
-RATE_NOISE = 1e-9
-
 
 def returns_by_regime(
     targets: DataFrame, companies: DataFrame, macro_by_day: DataFrame
@@ -34,14 +28,9 @@ def returns_by_regime(
             F.sum("target_20d").alias("rises"),
         )
     )
-    vix = F.col("vix")
-    band = F.when(vix < TENSE_VIX, "calm").when(vix < STRESSED_VIX, "tense").otherwise("stressed")
-    real_rate_positive = F.col("interest_rate") - F.col("inflation") > RATE_NOISE
     return (
-        macro.complete_dates(macro.with_macro(sector_days, macro_by_day))
-        .groupBy(
-            "market_sector", band.alias("vix_band"), real_rate_positive.alias("real_rate_positive")
-        )
+        macro.with_regime(macro.with_macro(sector_days, macro_by_day))
+        .groupBy("market_sector", *macro.REGIME)
         .agg(
             F.sum("stocks").alias("row_count"),
             F.count("*").alias("days"),

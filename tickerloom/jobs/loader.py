@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,7 +82,7 @@ class Loader:
 
     def proxy_prices(self, kind: ProxyKind) -> int:
         """Store the bars of the proxies that the stored companies map to."""
-        rows = self._of_stored_proxies(proxies.proxy_prices)(kind)
+        rows = self._of_stored_proxies(proxies.proxy_prices, kind)
         return self.warehouse.append(specs.PROXY_PRICES[kind], rows)
 
     def proxy_features(self, kind: ProxyKind) -> int:
@@ -94,7 +93,7 @@ class Loader:
 
     def proxy_indicators(self, kind: ProxyKind) -> DataFrame:
         """The rows that :meth:`proxy_features` offers to its table."""
-        return self._of_stored_proxies(proxies.proxy_indicators)(kind)
+        return self._of_stored_proxies(proxies.proxy_indicators, kind)
 
     def keyless_bars(self) -> int:
         """Quarantine the bar deliveries that lack a ticker or a date."""
@@ -111,7 +110,6 @@ class Loader:
         undated = macro.undated_lines(self.market.landing.read("macro_series"))
         return self.warehouse.quarantine(specs.UNDATED_OBSERVATIONS, undated)
 
-    def _of_stored_proxies(self, plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    def _of_stored_proxies(self, plan: Callable[..., DataFrame], kind: ProxyKind) -> DataFrame:
         deliveries = self.market.landing.read("proxy_bars")
-        assets = self.warehouse.read(specs.ASSETS)
-        return partial(plan, deliveries, assets, period=self.market.dates.proxies)
+        return plan(deliveries, self.warehouse.read(specs.ASSETS), kind, self.market.dates.proxies)

@@ -110,8 +110,8 @@ def model_dataset_classifier(
 def _fit_binner(training: DataFrame) -> SQLTransformer:
     """A stage that puts each input in one of about equally full bins, and null in bin 0.
 
-    The cuts come from exact counts on a fixed grid. A quantile sketch would depend on how the
-    rows are partitioned, and thereby on rows outside the training set.
+    The cuts come from exact counts on a fixed grid, which covers all doubles in 46,000 steps. A
+    quantile sketch would depend on the partitioning, and thereby on rows outside the training set.
     """
     grid = (
         training.unpivot([], list(INPUTS), "input", "value")
@@ -120,20 +120,26 @@ def _fit_binner(training: DataFrame) -> SQLTransformer:
         .count()
         .collect()
     )
+    bins = [
+        _bin_formula(name, {step: rows for source, step, rows in grid if source == name})
+        for name in INPUTS
+    ]
+    return SQLTransformer(statement=f"SELECT *, {', '.join(bins)} FROM __THIS__")
+
 
-    def bin_of(name: str) -> str:
-        counts = dict(sorted((step, rows) for source, step, rows in grid if source == name))
-        shares = np.cumsum([0, *counts.values()])[1:] / sum(counts.values())
-        ends = np.searchsorted(shares, np.arange(1, BINS) / BINS)
-        last_steps = np.unique(np.array([*counts, 0])[ends])
-        # Looking the bin up keeps the generated code short enough for the JIT compiler.
-        low, high = last_steps[0], last_steps[-1] + 1
-        bins = np.searchsorted(last_steps, np.arange(low, high + 1)) + 1
-        table = f"array({', '.join(f'{number}Y' for number in bins)})"
-        place = f"greatest(least({_GRID_STEP.format(name)}, {high}), {low}) - ({low})"
-        return f"if({name} IS NULL, 0Y, get({table}, {place})) AS {name}_bin"
-
-    return SQLTransformer(statement=f"SELECT *, {', '.join(map(bin_of, INPUTS))} FROM __THIS__")
+def _bin_formula(name: str, rows_by_step: dict[int, int]) -> str:
+    """SQL that looks an input's bin up by its grid step.
+
+    A chain of comparisons would make the generated code too long for the JIT compiler.
+    """
+    steps, rows = np.array(sorted(rows_by_step.items()) or [(0, 1)]).T
+    shares = np.cumsum(rows) / rows.sum()
+    last_steps = np.unique(steps[np.searchsorted(shares, np.arange(1, BINS) / BINS)])
+    low, high = last_steps[0], last_steps[-1] + 1
+    bins = np.searchsorted(last_steps, np.arange(low, high + 1)) + 1
+    table = f"array({', '.join(f'{number}Y' for number in bins)})"
+    place = f"greatest(least({_GRID_STEP.format(name)}, {high}), {low}) - ({low})"
+    return f"if({name} IS NULL, 0Y, get({table}, {place})) AS {name}_bin"
 
 
 def _fit_trees(cells: DataFrame) -> PipelineModel:

@@ -37,6 +37,7 @@ def assign_styles(traits: DataFrame) -> DataFrame:
         points, dimensions = _standardised(traits)
         styled = _best_division(points, dimensions).transform(points)
     names = styled.groupBy("style").agg(F.min("ticker").alias("cluster_id"))
+    # There are four names at most.
     return styled.join(F.broadcast(names), "style").select(*traits.columns, "cluster_id")
 
 

@@ -34,6 +34,7 @@ def walk_forward(labelled: DataFrame, quarter_starts: Sequence[date]) -> DataFra
     terms = [f"{term} AS {name}" for name, term in _TERMS.items()]
     rows = checkpointed(labelled.selectExpr(*BAR_KEY, "target_20d", "labelled_on", *terms))
     products = ", ".join(f"sum(x{left} * x{right})" for left, right in zip(*_PAIRS))
+    # Two rows per calendar quarter are collected, and one per scored quarter is broadcast.
     quarters = (
         rows.groupBy(F.trunc("labelled_on", "quarter").alias("known_in"), "target_20d")
         .agg(F.expr(f"array({products})").alias("products"))

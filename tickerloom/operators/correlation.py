@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.operators.series import dense_matrix, packed_series
+from tickerloom.operators.series import dense_matrix, packed_series, shared_days
 from tickerloom.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -122,7 +122,7 @@ def _per_tile(
 
 def _correlate(members: pa.Table, min_days: int) -> _Tile:
     members = members.sort_by("ticker")
-    values = dense_matrix(members, fill=np.nan)
+    values = dense_matrix(members, shared_days(members), fill=np.nan)
     block = members["block"].to_numpy()
     left, right = (np.flatnonzero(block == members[side][0].as_py()) for side in ("low", "high"))
     correlation = np.full((len(block), len(block)), np.nan)
@@ -159,7 +159,7 @@ def _centred(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     A constant row becomes exactly zero, so all its correlations are 0/0.
     """
     known = ~np.isnan(values)
-    middle = np.take_along_axis(np.sort(values, axis=1), known.sum(axis=1)[:, None] // 2, axis=1)
+    middle = [[np.median(row[has]) if has.any() else 0.0] for row, has in zip(values, known)]
     return np.where(known, values - middle, 0.0), known.astype(float)
 
 

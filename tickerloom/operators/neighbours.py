@@ -53,6 +53,7 @@ def nearest_earlier(
     unit; candidates also carry an ``outcome``, and should be cheap to read again. A probe gets
     ``matches`` distinct rows, or all that qualify if there are fewer, with true distances.
     """
+    # Only a count per calendar day and the small reserve leave the cluster.
     daily = candidates.groupBy("date").count().orderBy("date").collect()
     reserve = _reserve(candidates, matches)
     points = candidates.withColumn("is_probe", F.lit(False)).unionByName(

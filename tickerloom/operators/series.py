@@ -24,17 +24,19 @@ def packed_series(rows: DataFrame, value: str, *summaries: Column) -> DataFrame:
     return packed.withColumns(arrays).drop("points")
 
 
+def shared_days(series: pa.Table) -> np.ndarray:
+    """The sorted days that at least two of the packed series have."""
+    days, owners = np.unique(np.asarray(pc.list_flatten(series["days"])), return_counts=True)
+    return days[owners > 1]
+
+
 def dense_matrix(
-    series: pa.Table | pa.RecordBatch, fill: float, calendar: np.ndarray | None = None
+    series: pa.Table | pa.RecordBatch, calendar: np.ndarray, fill: float
 ) -> np.ndarray:
-    """Packed series as a matrix with one row each and a column per day of the sorted calendar.
-
-    The calendar defaults to the days that occur in ``series``.
-    """
-    days = np.asarray(pc.list_flatten(series["days"]))
-    if calendar is None:
-        calendar = np.unique(days)
+    """Packed series as a matrix with one row each and a column per day of the sorted calendar."""
+    days, values = (np.asarray(pc.list_flatten(series[name])) for name in ("days", "values"))
     owners = np.repeat(np.arange(series.num_rows), np.asarray(pc.list_value_length(series["days"])))
+    wanted = np.isin(days, calendar)
     matrix = np.full((series.num_rows, len(calendar)), fill, dtype=float)
-    matrix[owners, np.searchsorted(calendar, days)] = np.asarray(pc.list_flatten(series["values"]))
+    matrix[owners[wanted], np.searchsorted(calendar, days[wanted])] = values[wanted]
     return matrix

@@ -106,4 +106,4 @@ def _matrices(
         step = max(_CELLS_AT_ONCE // len(calendar), 1)
         for start in range(0, batch.num_rows, step):
             chunk = batch.slice(start, step)
-            yield chunk, dense_matrix(chunk, fill=0.0, calendar=calendar)
+            yield chunk, dense_matrix(chunk, calendar, fill=0.0)

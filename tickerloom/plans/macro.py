@@ -26,6 +26,15 @@ MACRO_VALUES = ("inflation", "interest_rate", "vix")
 OBSERVATIONS_PER_YEAR = 12
 PUBLICATION_LAG_DAYS = 45
 
+REGIME = ("vix_band", "real_rate_positive")
+
+# Levels of the volatility index at which markets turn tense and then stressed.
+TENSE_VIX = 20
+STRESSED_VIX = 30
+
+# The rate must exceed inflation by more than float noise for the real rate to be positive.
+RATE_NOISE = 1e-9
+
 
 def observations(lines: DataFrame) -> DataFrame:
     """The latest ``value`` of each series and readable date; an unreadable value is null."""
@@ -109,5 +118,13 @@ def with_macro(frame: DataFrame, macro: DataFrame) -> DataFrame:
     return frame.join(F.broadcast(macro), "date", "left").select(*frame.columns, *MACRO_VALUES)
 
 
+def with_regime(frame: DataFrame) -> DataFrame:
+    """The rows that have all three macro values, with the two columns of their ``REGIME``."""
+    vix = F.col("vix")
+    band = F.when(vix < TENSE_VIX, "calm").when(vix < STRESSED_VIX, "tense").otherwise("stressed")
+    real_rate_positive = F.col("interest_rate") - F.col("inflation") > RATE_NOISE
+    return complete_dates(frame).withColumns(dict(zip(REGIME, (band, real_rate_positive))))
+
+
 def _value_of(series: str) -> Column:
     return F.max(F.when(F.col("series") == series, F.col("value"))).alias(series)

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ MANY_BATCHES = 512
 
 _SCHEMA_FILE = "_schema.json"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class KeyViolation(ValueError):
     """A batch held a null or repeated key, so none of it reached the table."""
@@ -92,31 +95,22 @@ class Table:
         snapshots = [place for place, name in enumerate(names) if name.endswith(SNAPSHOT)]
         return names[max(snapshots, default=0) :]
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
         """The table as it is now.
 
         ``narrow`` may pick rows by their key. It runs on the scans, before changes are merged.
         """
         batches = self.batches()
-        first_change = next((at for at, name in enumerate(batches) if name.endswith(CHANGES)), None)
-        settled = narrow(self.read_batches(batches[:first_change]))
-        if first_change is None:
-            return settled
-
-        def flagged(names: list[str]) -> DataFrame:
-            rows = self._scan(names, self.schema().add(DELETED, "boolean"))
-            return narrow(rows.withColumn("_batch", batch_number()))
-
-        key, rivals = list(self.spec.key), flagged(batches[first_change:])
-        untouched = settled.join(rivals, key, "left_anti")
-        if self.spec.precedence:
-            rivals = rivals.unionByName(flagged(batches[:first_change]).join(rivals, key, "semi"))
-        # A key has one row per batch at most. Partitioning by its first column, the ticker, lets
-        # the windows that usually follow reuse this shuffle.
-        pick = earliest if self.spec.keep_earliest else latest
-        winners = pick(rivals.repartition(key[0]), key, self.spec.precedence or ["_batch"])
-        current = winners.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, "_batch")
-        return current.unionByName(untouched)
+        settled = list(takewhile(lambda name: not name.endswith(CHANGES), batches))
+        if settled == batches:
+            return narrow(self.read_batches(batches))
+        schema = self.schema().add(DELETED, "boolean")
+        older, newer = (
+            narrow(self._scan(names, schema).withColumn("_batch", batch_number()))
+            for names in (settled, batches[len(settled) :])
+        )
+        merged = self._merge(older, newer)
+        return merged.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, "_batch")
 
     def read_batches(self, names: list[str]) -> DataFrame:
         """The rows of some batches, as written."""
@@ -164,6 +158,17 @@ class Table:
         if self.batches():
             self._next_batch(SNAPSHOT).make()
 
+    def _merge(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
+        """The row that counts for each key. While changes are few, they alone are shuffled."""
+        key, rivals = list(self.spec.key), changes
+        if self.spec.precedence:
+            rivals = changes.unionByName(settled.join(changes, key, "left_semi"))
+        # A key has one row per batch at most. Partitioning by its first column, the ticker, lets
+        # the windows that usually follow reuse this shuffle.
+        pick = earliest if self.spec.keep_earliest else latest
+        winners = pick(rivals.repartition(key[0]), key, self.spec.precedence or ["_batch"])
+        return winners.unionByName(settled.join(changes, key, "left_anti"))
+
     def _publish(self, kind: str, rows: DataFrame) -> int:
         """Write, audit and publish a batch; the audit rides along with the write."""
         audit = Observation()
@@ -183,7 +188,7 @@ class Table:
         return counts["rows"]
 
     def _has_bad_key(self) -> Column:
-        """Batches arrive partitioned and sorted by their key, so this costs no shuffle."""
+        """Most batches arrive partitioned by their key or ticker; then this needs no shuffle."""
         if not self.spec.key:
             return F.lit(False)
         repeated = F.count("*").over(Window.partitionBy(*self.spec.key)) > 1
