@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tickerloom.folders import Folder
 from tickerloom.operators.versions import earliest, latest
+from tickerloom.session import small_frame
 
 log = logging.getLogger(__name__)
 
@@ -104,17 +105,13 @@ class Table:
         settled = list(takewhile(lambda name: not name.endswith(CHANGES), batches))
         if settled == batches:
             return narrow(self.read_batches(batches))
-        schema = self.schema().add(DELETED, "boolean")
-        older, newer = (
-            narrow(self._scan(names, schema).withColumn("_batch", batch_number()))
-            for names in (settled, batches[len(settled) :])
-        )
+        older, newer = (narrow(self._scan(names)) for names in (settled, batches[len(settled) :]))
         merged = self._merge(older, newer)
         return merged.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, "_batch")
 
     def read_batches(self, names: list[str]) -> DataFrame:
         """The rows of some batches, as written."""
-        return self._scan(names, self.schema())
+        return self._scan(names).drop(DELETED, "_batch")
 
     def append(self, rows: DataFrame) -> int:
         """Add the rows whose keys are not stored yet, and return their number."""
@@ -222,10 +219,13 @@ class Table:
         numbers = [int(name.split("-")[0]) for name in self.folder.names()]
         return self.folder / f"{max(numbers, default=0) + 1:08d}-{kind}"
 
-    def _scan(self, batches: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, batches: list[str]) -> DataFrame:
+        """The rows of some batches, with their deletion mark and the number of their batch."""
+        schema = self.schema().add(DELETED, "boolean")
+        if not batches:
+            return small_frame(self._spark, [], schema.add("_batch", "integer"))
         paths = [f"{self.folder.path}/{name}" for name in batches]
-        rows = self._spark.read.schema(schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        return self._spark.read.schema(schema).parquet(*paths).withColumn("_batch", batch_number())
 
 
 def batch_number() -> Column:
