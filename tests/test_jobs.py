@@ -36,6 +36,7 @@ NOT_ON_LANDED_TABLES = (
     "restore_assets",
     "export_datasets",
     "query_warehouse",
+    "follow_feeds",
 )
 
 

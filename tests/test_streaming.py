@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,22 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows, run_sql
+from tests.markets import awkward_market, write_landing
 from tickerloom.definitions import definition
 from tickerloom.plans.market import Market
-from tickerloom.streaming.bars import LIVE_KEYLESS_BARS, FeatureStream, PriceStream, TargetStream
-from tickerloom.streaming.companies import LIVE_UNREADABLE_PROFILES, AssetStream
+from tickerloom.streaming.bars import LIVE_KEYLESS_BARS, PriceStream
+from tickerloom.streaming.companies import LIVE_UNREADABLE_PROFILES
+from tickerloom.streaming.live import STREAMS, follow_feeds
 from tickerloom.streaming.monitor import FeedMonitor
-from tickerloom.streaming.moves import MarketRelative, SurgeAlerts
-
-STREAMS = {
-    "stream_prices": PriceStream,
-    "stream_features": FeatureStream,
-    "stream_targets": TargetStream,
-    "stream_assets": AssetStream,
-    "stream_feed_monitor": FeedMonitor,
-    "stream_surge_alerts": SurgeAlerts,
-    "stream_market_relative": MarketRelative,
-}
+from tickerloom.warehouse import table as table_module
+
 QUARANTINED = {
     "stream_prices": (LIVE_KEYLESS_BARS, 4),
     "stream_assets": (LIVE_UNREADABLE_PROFILES, 8),
@@ -96,3 +90,23 @@ def test_a_running_query_picks_up_files_as_they_land(spark, awkward_dir, warehou
     finally:
         query.stop()
     assert_same_rows(job.table.read(), run_sql(awkward_dir, definition("stream_prices")))
+
+
+def test_a_live_feed_carries_on_from_a_compacted_backfill(
+    spark, awkward_dir, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(table_module, "FEW_BATCHES", 1)
+    tables = awkward_market()
+    earlier, later = tables["price_bars"][::2], tables["price_bars"][1::2]
+    landing = write_landing(tmp_path, **tables | {"price_bars": earlier})
+    STREAMS["stream_features"](Market.at(spark, landing), warehouse).backfill(waves=2)
+
+    write_landing(tmp_path, **tables | {"price_bars": later})
+    delayed = tmp_path / "inbox/price_bars/delayed.parquet"
+    delayed.parent.mkdir(parents=True)
+    delayed.write_bytes((tmp_path / "price_bars.parquet").read_bytes())
+    os.utime(delayed, (1, 1))
+    inbox = str(tmp_path / "inbox")
+    table = follow_feeds(spark, landing, warehouse.root.path, "stream_features", inbox)
+    assert_same_rows(table, run_sql(awkward_dir, definition("stream_features")))
+    assert "00000003-snapshot" in (warehouse.root / "tables/live_features_bars").names()

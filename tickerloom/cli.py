@@ -26,6 +26,9 @@ _OPTIONS = {
     "sql": ("--sql", {"help": "a Spark SQL query over the stored tables"}),
     "cutoff": ("--cutoff", {**_DAY, "help": "first fetch day of the increment"}),
     "run_dates": ("--run-dates", {**_DAY, "nargs": "+", "help": "the runs to append"}),
+    "stream": ("--stream", {"help": "the stream's backfill job, such as stream_features"}),
+    "inbox_dir": ("--inbox", {"help": "folder with a subfolder of Parquet files per feed"}),
+    "interval": ("--interval", {"help": "time between micro-batches, such as '1 minute'"}),
     "favoured_sectors": ("--favoured-sectors", {"nargs": "+", "help": "sectors to prefer"}),
 }
 _DATE_HELP = {

@@ -20,6 +20,9 @@ from tickerloom.warehouse.table import Table, TableSpec
 
 BACKFILL_WAVES = 3
 
+# By default Spark skips a file that is a week older than the newest one. No bar is too late.
+MAX_FILE_AGE = "36500d"
+
 
 class StreamJob(ABC):
     """Keeps the table ``output`` current from the landed tables named in ``feeds``.
@@ -61,6 +64,7 @@ class StreamJob(ABC):
 
         def stream(feed: str) -> DataFrame:
             reader = self.warehouse.spark.readStream.schema(SCHEMAS[feed])
+            reader = reader.option("maxFileAge", MAX_FILE_AGE)
             if files_per_batch:
                 reader = reader.option("maxFilesPerTrigger", files_per_batch)
             rows = reader.parquet(inboxes[feed], recursiveFileLookup=True)

@@ -71,6 +71,7 @@ class Warehouse:
         With a key only new rows are written; without one they replace those of the last run.
         """
         table = self.table(spec)
+        table.compact_if_due()
         added = table.append(rows) if spec.key else table.replace(rows)
         if added:
             log.warning("%s: %d rows set aside", spec.name, added)
