@@ -84,9 +84,11 @@ def test_a_mirror_that_lags_behind_its_table_is_completed(spark, small_dir, ware
     assert_same_rows(warehouse.mirror(specs.TARGETS).read(), table)
 
 
-def test_exports_and_queries_need_only_the_warehouse(spark, small_dir, warehouse):
+def test_exports_and_queries_need_only_the_warehouse(spark, small_dir, warehouse, caplog):
+    caplog.set_level("INFO", "tickerloom")
     path = warehouse.root.path
     rows = exports.training_dataset(spark, small_dir, path).count()
+    assert f"training table: {rows} rows and 23 columns" in caplog.messages
     assert exports.query_warehouse(spark, path, "SELECT * FROM features").count() == rows
     assert tuples(exports.export_datasets(spark, path)) == [
         (f"{path}/exports/model_dataset", len(run_sql(small_dir, definition("model_dataset"))), 7),

@@ -59,7 +59,7 @@ def test_stored_keys_are_skipped_and_an_empty_batch_leaves_no_trace(warehouse, n
 def test_a_null_or_repeated_key_keeps_the_whole_batch_out(warehouse, notes, write, offender):
     table = warehouse.table(NOTES)
     table.append(notes(("A", "kept")))
-    with pytest.raises(KeyViolation):
+    with pytest.raises(KeyViolation, match=f"notes: .{offender or 'null'}"):
         getattr(table, write)(notes(("B", "fine"), (offender, "not fine")))
     assert tuples(table.read()) == [("A", "kept")]
 
@@ -146,7 +146,7 @@ def test_an_export_replaces_the_last_one_and_keeps_its_order(spark, warehouse):
     rows = spark.range(300).repartitionByRange(3, "id").sortWithinPartitions("id")
     export = warehouse.export_csv("numbers", rows)
     files = csv_records(export.path)
-    assert (export.row_count, export.column_count) == (300, 1)
+    assert tuples(export.rows) == tuples(rows)
     assert [records[0] for records in files] == [["id"]] * 3
     assert [int(value) for records in files for (value,) in records[1:]] == list(range(300))
     assert (warehouse.root / "archive/exports/numbers").names() == ["00000001"]

@@ -1,7 +1,10 @@
 -- The runs of feature rows outside the same band.
 WITH runs AS (
     SELECT *,
-        CASE WHEN bb_position - 1 > 1e-9 THEN 'above' WHEN bb_position < -1e-9 THEN 'below' END AS side,
+        CASE
+            WHEN bb_position - 1 > 1e-9 THEN 'above'
+            WHEN bb_position < -1e-9 THEN 'below'
+        END AS side,
         row_number() OVER (PARTITION BY ticker ORDER BY date)
             - row_number() OVER (PARTITION BY ticker, side ORDER BY date) AS run
     FROM ({stock_features})

@@ -5,7 +5,8 @@ WITH marked AS (
         class IS DISTINCT FROM lag(class) OVER (PARTITION BY ticker ORDER BY date) AS starts
     FROM ({profile_history})
 ), dated AS (
-    SELECT *, max(date) FILTER (starts) OVER (PARTITION BY ticker ORDER BY date) AS valid_from FROM marked
+    SELECT *, max(date) FILTER (starts) OVER (PARTITION BY ticker ORDER BY date) AS valid_from
+    FROM marked
 )
 SELECT
     ticker, valid_from,

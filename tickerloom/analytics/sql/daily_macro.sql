@@ -5,7 +5,8 @@ SELECT
     arg_max(interest_rate, s.date) FILTER (s.date <= d.date - 45) AS interest_rate,
     arg_max(vix, s.date) AS vix
 FROM (
-    SELECT unnest(generate_series(DATE '2019-02-01', DATE '2024-02-01', INTERVAL 1 DAY))::DATE AS date
+    SELECT unnest(generate_series(DATE '2019-02-01', DATE '2024-02-01', INTERVAL 1 DAY))::DATE
+        AS date
 ) d
 LEFT JOIN ({align_macro_series}) s ON s.date <= d.date
 GROUP BY d.date

@@ -1,6 +1,7 @@
 -- Each bar paired with the one 2, 5, 20 and 252 rows later.
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS place FROM ({current_stock_bars})
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS place
+    FROM ({current_stock_bars})
 )
 SELECT
     a.ticker, a.date, horizon,

@@ -16,5 +16,6 @@ WITH quarters AS (
 SELECT s.*, s.cap_share - p.cap_share AS share_change
 FROM shares s
 LEFT JOIN shares p
-    ON p.ticker = s.ticker AND p.industry = s.industry AND p.financial_currency = s.financial_currency
+    ON p.ticker = s.ticker AND p.industry = s.industry
+        AND p.financial_currency = s.financial_currency
     AND p.quarter_end = date_trunc('quarter', s.quarter_end)::DATE - 1

@@ -16,7 +16,8 @@ WITH spans AS (
             THEN stock_return - (e.close / b.close - 1)
         END AS excess
     FROM (
-        SELECT *, unnest([1, 2, 3]) AS kind, unnest([sector_etf, industry_etf, market_index]) AS symbol
+        SELECT *, unnest([1, 2, 3]) AS kind,
+            unnest([sector_etf, industry_etf, market_index]) AS symbol
         FROM spans
     ) s
     ASOF LEFT JOIN closes b ON b.ticker = symbol AND b.date <= s.start_date

@@ -5,8 +5,10 @@ WITH changes AS (
 )
 SELECT
     ticker, date, window_rows,
-    CASE WHEN count(change) OVER w = window_rows THEN avg(greatest(change, 0)) OVER w END AS avg_gain,
-    CASE WHEN count(change) OVER w = window_rows THEN avg(greatest(-change, 0)) OVER w END AS avg_loss,
+    CASE WHEN count(change) OVER w = window_rows
+        THEN avg(greatest(change, 0)) OVER w END AS avg_gain,
+    CASE WHEN count(change) OVER w = window_rows
+        THEN avg(greatest(-change, 0)) OVER w END AS avg_loss,
     100 * avg_gain / nullif(avg_gain + avg_loss, 0) AS rsi
 FROM (SELECT *, unnest([7, 14, 28]) AS window_rows FROM changes)
 WINDOW w AS (PARTITION BY ticker, window_rows ORDER BY date ROWS window_rows - 1 PRECEDING)

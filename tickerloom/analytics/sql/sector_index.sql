@@ -3,7 +3,8 @@ SELECT
     market_sector, financial_currency, r.date,
     count(*) AS stocks,
     sum(day_return * market_cap) / sum(market_cap) AS index_return,
-    100 * product(1 + index_return) OVER (PARTITION BY market_sector, financial_currency ORDER BY r.date)
+    100 * product(1 + index_return)
+        OVER (PARTITION BY market_sector, financial_currency ORDER BY r.date)
         AS index_level
 FROM ({daily_returns}) r
 ASOF JOIN ({profile_history}) p ON p.ticker = r.ticker AND p.date < r.date

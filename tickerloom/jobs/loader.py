@@ -20,6 +20,8 @@ from tickerloom.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+Step = Callable[[], int]
+
 
 @dataclass(frozen=True)
 class Loader:
@@ -43,7 +45,7 @@ class Loader:
         """A loader from a landing folder into a warehouse folder."""
         return cls(Market.at(spark, data_dir, dates), Warehouse(spark, warehouse_dir))
 
-    def run(self, *steps: Callable[[], int]) -> list[int]:
+    def run(self, *steps: Step) -> list[int]:
         """Run steps that do not depend on each other."""
         return side_by_side(self.warehouse.spark, steps)
 

@@ -1,6 +1,7 @@
 -- Every data line of the CSV downloads, with its status and typed values.
 WITH files AS (
-    SELECT file_id, ticker, regexp_split_to_array(regexp_replace(content, '^' || chr(65279), ''), '\r?\n') AS lines
+    SELECT file_id, ticker,
+        regexp_split_to_array(regexp_replace(content, '^' || chr(65279), ''), '\r?\n') AS lines
     FROM bar_files
 ), numbered AS (
     SELECT
@@ -22,7 +23,8 @@ WITH files AS (
     WHERE line_no > 1 AND line <> ''
 ), typed AS (
     SELECT *, [
-        CASE WHEN status = 'ok' AND regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+        CASE WHEN status = 'ok'
+            AND regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             AND isfinite(try_cast(field AS DOUBLE)) THEN try_cast(field AS DOUBLE)
         END FOR field IN fields[2:]] AS numbers
     FROM judged

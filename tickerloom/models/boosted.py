@@ -157,7 +157,7 @@ def _fit_trees(cells: DataFrame) -> PipelineModel:
     ]
     *fitted, calibration = Pipeline(stages=stages).fit(cells).stages
     # A fresh logistic model carries a training summary, and in it the session, which cannot be
-    # sent to tasks once it has observed a write. A reloaded one has no summary.
+    # sent to tasks if its owner has ever used an Observation. A reloaded one has no summary.
     path = fresh_folder(cells.sparkSession, "calibration")
     calibration.save(path)
     return PipelineModel([*fitted, LogisticRegressionModel.load(path)])

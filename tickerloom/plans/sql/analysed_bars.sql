@@ -12,8 +12,10 @@ WITH steps AS (
     SELECT *,
         CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS ma20,
         CASE WHEN count(close) OVER w50 = 50 THEN avg(close) OVER w50 END AS ma50,
-        CASE WHEN min(close) OVER w20 < max(close) OVER w20 THEN stddev_samp(close) OVER w20 END AS sd,
-        CASE WHEN count("return") OVER w10 = 10 THEN stddev_samp("return") OVER w10 END AS volatility,
+        CASE WHEN min(close) OVER w20 < max(close) OVER w20
+            THEN stddev_samp(close) OVER w20 END AS sd,
+        CASE WHEN count("return") OVER w10 = 10
+            THEN stddev_samp("return") OVER w10 END AS volatility,
         CASE WHEN count(change) OVER w14 = 14
             THEN 100 * sum(greatest(change, 0)) OVER w14 / nullif(sum(abs(change)) OVER w14, 0)
         END AS rsi_14

@@ -1,2 +1,3 @@
 -- The current bar of each stock and date.
-SELECT ticker, date, open, high, low, close, volume FROM ({current_deliveries}) WHERE feed = 'stocks'
+SELECT ticker, date, open, high, low, close, volume
+FROM ({current_deliveries}) WHERE feed = 'stocks'

@@ -3,7 +3,8 @@ WITH changes AS (
     SELECT *, [open, high, low, close, volume] AS bar
     FROM ({clean_deliveries})
     WHERE feed = 'stocks' AND ticker IS NOT NULL AND date IS NOT NULL
-    QUALIFY bar IS DISTINCT FROM lag(bar) OVER (PARTITION BY ticker, date ORDER BY fetched_at, bar_id)
+    QUALIFY bar IS DISTINCT FROM
+        lag(bar) OVER (PARTITION BY ticker, date ORDER BY fetched_at, bar_id)
 )
 SELECT
     ticker, date,

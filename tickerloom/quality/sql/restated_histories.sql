@@ -1,6 +1,7 @@
 -- The fetch days on which at least twenty closes of a ticker changed.
 WITH daily AS (
-    SELECT ticker, date, CAST(fetched_at AS DATE) AS restated_on, if(close > 0, close, NULL) AS price
+    SELECT ticker, date, CAST(fetched_at AS DATE) AS restated_on,
+        if(close > 0, close, NULL) AS price
     FROM ({clean_deliveries})
     WHERE feed = 'stocks' AND ticker IS NOT NULL AND date IS NOT NULL
     QUALIFY row_number() OVER (

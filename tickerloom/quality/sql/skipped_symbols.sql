@@ -7,7 +7,9 @@ WITH sought AS (
     SELECT kind, symbol, date BETWEEN DATE '2021-02-01' AND DATE '2024-02-01'
     FROM ({proxy_symbols}) LEFT JOIN proxy_bars ON ticker = symbol
 )
-SELECT kind, symbol, CASE WHEN count(in_period) > 0 THEN 'outside_period' ELSE 'no_bars' END AS reason
+SELECT
+    kind, symbol,
+    CASE WHEN count(in_period) > 0 THEN 'outside_period' ELSE 'no_bars' END AS reason
 FROM sought
 GROUP BY kind, symbol
 HAVING count(*) FILTER (in_period) = 0

@@ -9,8 +9,10 @@ WITH found AS (
 SELECT * EXCLUDE (kind, raw),
     CASE WHEN CASE kind
         WHEN 'string' THEN json_kind = 'VARCHAR'
-        WHEN 'double' THEN json_kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(try_cast(raw AS DOUBLE))
-        WHEN 'bigint' THEN json_kind IN ('BIGINT', 'UBIGINT') AND try_cast(raw AS BIGINT) IS NOT NULL
+        WHEN 'double' THEN json_kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            AND isfinite(try_cast(raw AS DOUBLE))
+        WHEN 'bigint' THEN json_kind IN ('BIGINT', 'UBIGINT')
+            AND try_cast(raw AS BIGINT) IS NOT NULL
         WHEN 'int' THEN json_kind IN ('BIGINT', 'UBIGINT') AND try_cast(raw AS INTEGER) IS NOT NULL
     END THEN raw END AS value
 FROM found

@@ -7,8 +7,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.folders import Folder
 from tickerloom.session import fresh_folder
@@ -21,11 +20,9 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Export:
-    """A CSV that was just written: where it lies, its shape, and its rows as read back."""
+    """A CSV that was just written: where it lies, and its rows as read back."""
 
     path: str
-    row_count: int
-    column_count: int
     rows: DataFrame
 
 
@@ -85,15 +82,12 @@ class Warehouse:
 
     def export_csv(self, name: str, rows: DataFrame) -> Export:
         """Overwrite ``exports/<name>`` with CSV part files, each with a header."""
-        written = Observation()
         with self.overwriting(f"exports/{name}") as draft:
-            write_csv(rows.observe(written, F.count("*").alias("rows")), draft.path, header=True)
+            write_csv(rows, draft.path, header=True)
         path = f"{self.root.path}/exports/{name}"
+        log.info("%s written", path)
         key = [column for column in rows.columns if column == "ticker"]
-        read_back = read_csv(self.spark, [path], rows.schema, header=True, key=key)
-        export = Export(path, written.get["rows"], len(rows.columns), read_back)
-        log.info("%s: %d rows and %d columns", path, export.row_count, export.column_count)
-        return export
+        return Export(path, read_csv(self.spark, [path], rows.schema, header=True, key=key))
 
     @contextmanager
     def overwriting(self, name: str) -> Iterator[Folder]:

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -167,29 +168,34 @@ class Table:
         return winners.unionByName(settled.join(changes, key, "left_anti"))
 
     def _publish(self, kind: str, rows: DataFrame) -> int:
-        """Write, audit and publish a batch; the audit rides along with the write."""
-        audit = Observation()
-        audited = rows.withColumn("_bad_key", self._has_bad_key()).observe(
-            audit, F.count("*").alias("rows"), F.count_if("_bad_key").alias("bad_keys")
-        )
+        """Write a draft and make it the next batch; its rows are counted from the file footers."""
         with self._staging.draft() as draft:
-            audited.drop("_bad_key").write.parquet(draft.path)
-            counts = audit.get
-            if counts["bad_keys"]:
-                raise KeyViolation(
-                    f"{counts['bad_keys']} rows for {self.spec.name} have a null or repeated key"
-                )
-            if counts["rows"] or kind == SNAPSHOT:
+            try:
+                self._with_key_check(rows).write.parquet(draft.path)
+            except SparkRuntimeException as error:
+                if error.getCondition() != "USER_RAISED_EXCEPTION":
+                    raise
+                raise KeyViolation(error.getMessageParameters()["errorMessage"]) from None
+            written = self._spark.read.schema(rows.schema).parquet(draft.path).count()
+            if written or kind == SNAPSHOT:
                 self._declare(rows.drop(DELETED).schema)
                 draft.move_to(self._next_batch(kind))
-        return counts["rows"]
+        return written
 
-    def _has_bad_key(self) -> Column:
-        """Most batches arrive partitioned by their key or ticker; then this needs no shuffle."""
-        if not self.spec.key:
-            return F.lit(False)
-        repeated = F.count("*").over(Window.partitionBy(*self.spec.key)) > 1
-        return reduce(Column.__or__, [F.col(name).isNull() for name in self.spec.key], repeated)
+    def _with_key_check(self, rows: DataFrame) -> DataFrame:
+        """The same rows, but failing at a null or repeated key.
+
+        Most batches arrive partitioned by their key or ticker; then this needs no shuffle.
+        """
+        key = self.spec.key
+        if not key:
+            return rows
+        repeated = F.count("*").over(Window.partitionBy(*key)) > 1
+        is_bad = reduce(Column.__or__, [F.col(name).isNull() for name in key], repeated)
+        complaint = F.lit(f"null or repeated key for {self.spec.name}: ")
+        refusal = F.raise_error(F.concat(complaint, F.struct(*key).cast("string")))
+        passes = F.when(F.col("_bad_key"), refusal).otherwise(True)
+        return rows.withColumn("_bad_key", is_bad).where(passes).drop("_bad_key")
 
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The table's columns of ``rows`` in table order; types are never converted."""
