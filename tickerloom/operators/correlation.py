@@ -159,8 +159,8 @@ def _centred(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     A constant row becomes exactly zero, so all its correlations are 0/0.
     """
     known = ~np.isnan(values)
-    middle = [[np.median(row[has]) if has.any() else 0.0] for row, has in zip(values, known)]
-    return np.where(known, values - middle, 0.0), known.astype(float)
+    medians = [np.median(row[has]) if has.any() else 0.0 for row, has in zip(values, known)]
+    return np.where(known, values - np.reshape(medians, (-1, 1)), 0.0), known.astype(float)
 
 
 def _two_pass_pearson(x: np.ndarray, y: np.ndarray) -> float:
