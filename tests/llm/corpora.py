@@ -25,8 +25,8 @@ ODD_TEXTS = (
 )
 
 # Names that the operators use for their own working and result columns.
-CLASHING_COLUMNS = """row key size pool weight copies count route packed others known member document
-    runs edit fingerprint label draw score sketch ids n_tokens deleted_runs a.b""".split()
+CLASHING_COLUMNS = """row key size pool weight copies count route packed others known member
+    document runs edit fingerprint label draw score sketch ids n_tokens deleted_runs a.b""".split()
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va".split()
 

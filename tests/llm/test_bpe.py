@@ -52,7 +52,9 @@ def test_very_long_texts_without_word_starts(encoder, library):
 
 def test_a_passage_falls_into_the_same_chunks_wherever_it_stands():
     passage = prose(1, 3000)
-    alone, embedded = (content_chunks(text.encode(), 256) for text in (passage, f"Été {passage} fin"))
+    alone, embedded = (
+        content_chunks(text.encode(), 256) for text in (passage, f"Été {passage} fin")
+    )
     assert b"".join(alone) == passage.encode()
     assert len(alone) > 30
     assert len(set(alone) - set(embedded)) <= 2
@@ -61,7 +63,9 @@ def test_a_passage_falls_into_the_same_chunks_wherever_it_stands():
 def test_each_shared_chunk_is_encoded_once_and_no_other(spark, vocabulary, encoder):
     texts = [f"{prose(n, 100)}\n{prose(99, 400)}" for n in range(30)]
     chunked = [set(content_chunks(text.encode(), 128)) for text in texts]
-    shared = {chunk for own in chunked for chunk in own if sum(chunk in other for other in chunked) > 1}
+    shared = {
+        chunk for own in chunked for chunk in own if sum(chunk in other for other in chunked) > 1
+    }
     table = bpe.ChunkedCorpus(documents(spark, enumerate(texts)), vocabulary, 128).shared_chunks()
     encoded = [np.frombuffer(row.tokens, np.uint16).tolist() for row in table.collect()]
     assert sorted(encoded) == sorted(map(encoder.encode, shared))
@@ -80,7 +84,13 @@ def test_odd_rows_make_the_round_trip_and_keep_their_columns(spark, vocabulary,
 
 
 def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
-    arrays = [None, [], [50256, 64], [64, None, -1, 60_000, 65], *np.random.default_rng(0).integers(0, 300, (50, 9)).tolist()]
+    arrays = [
+        None,
+        [],
+        [50256, 64],
+        [64, None, -1, 60_000, 65],
+        *np.random.default_rng(0).integers(0, 300, (50, 9)).tolist(),
+    ]
     frame = small_frame(spark, [(ids,) for ids in arrays], "ids array<int>")
     for ids, text in frame.select("ids", bpe.decode(F.col("ids"), vocabulary)).collect():
         usable = [number for number in ids or [] if number is not None and number >= 0]
@@ -96,5 +106,7 @@ def test_the_query_reports_the_digests_of_the_librarys_ids(spark, medium_dir, li
     expected = set()
     for row in read_table(spark, medium_dir, "documents").collect():
         ids = np.array(library.encode(row.text, add_special_tokens=False).ids, "<u4")
-        expected.add((row.doc_id, len(ids), sha256(ids).hexdigest(), sha256(row.text.encode()).hexdigest()))
+        expected.add(
+            (row.doc_id, len(ids), sha256(ids).hexdigest(), sha256(row.text.encode()).hexdigest())
+        )
     assert set(map(tuple, bpe_round_trip(spark, medium_dir).collect())) == expected

@@ -31,7 +31,10 @@ def deduplicated(texts: list[str], min_chars: int) -> list[str]:
     for number, start, length in earlier_runs(lines):
         if sum(map(len, lines[number][start : start + length])) >= min_chars:
             deleted.update((number, line) for line in range(start, start + length))
-    return ["\n".join(x for at, x in enumerate(own) if (n, at) not in deleted) for n, own in enumerate(lines)]
+    return [
+        "\n".join(x for at, x in enumerate(own) if (n, at) not in deleted)
+        for n, own in enumerate(lines)
+    ]
 
 
 def random_sequences(seed: int) -> list[list[int]]:
@@ -43,7 +46,9 @@ def test_the_array_sorts_distinct_suffixes_and_measures_their_common_prefixes(sp
     sequences = random_sequences(0)
     array = suffix_array(named_suffixes(small_frame(spark, enumerate(sequences), SEQUENCES)))
     in_order = sorted({tuple(own[at:]) for own in sequences for at in range(len(own))})
-    expected = [(here, len(commonprefix([here, before]))) for here, before in zip(in_order, [(), *in_order])]
+    expected = [
+        (here, len(commonprefix([here, before]))) for here, before in zip(in_order, [(), *in_order])
+    ]
     assert [(tuple(sequences[n][at:]), lcp) for _, n, at, lcp in tuples(array)] == expected
 
 
@@ -63,7 +68,10 @@ def test_maximal_runs_go_and_first_copies_and_short_repeats_stay(spark):
         (4, "twice within the same text\nz\ntwice within the same text"),
         *((number, long) for number in range(10, 300)),
     ]
-    found = {row.doc_id: (row.text, row.deleted_runs) for row in delete_repeated_runs(documents(spark, rows)).collect()}
+    found = {
+        row.doc_id: (row.text, row.deleted_runs)
+        for row in delete_repeated_runs(documents(spark, rows)).collect()
+    }
     assert found == {
         1: (rows[2][1], []),
         2: ("x\ny\nfirst part", [(1, 3)]),
@@ -77,14 +85,19 @@ def test_odd_rows_without_copies_stay_as_they_are(spark):
     odd = odd_documents(spark)
     result = delete_repeated_runs(odd)
     assert result.columns == odd.columns
-    assert Counter(result.drop("deleted_runs").collect()) == Counter(odd.drop("deleted_runs").collect())
+    assert Counter(result.drop("deleted_runs").collect()) == Counter(
+        odd.drop("deleted_runs").collect()
+    )
     assert delete_repeated_runs(documents(spark, [])).collect() == []
 
 
 def test_a_very_long_copy_goes_as_one_run(spark):
     book = prose(1, 100_000, line_words=10)
     result = delete_repeated_runs(documents(spark, [(1, book), (2, f"before\n{book}\nafter")]))
-    assert tuples(result.select("doc_id", "text", "deleted_runs")) == [(1, book, []), (2, "before\nafter", [(1, 10_000)])]
+    assert tuples(result.select("doc_id", "text", "deleted_runs")) == [
+        (1, book, []),
+        (2, "before\nafter", [(1, 10_000)]),
+    ]
 
 
 def test_the_query_matches_direct_comparison(spark, medium_dir):

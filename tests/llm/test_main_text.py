@@ -17,7 +17,9 @@ from tickerloom.llm.queries import page_texts, read_table
 from tickerloom.session import small_frame
 
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(8))
-CHATTER = "".join(f'<div><a href="/u">user{n}</a><p>{prose(n, 25)}</p></div>' for n in range(20, 24))
+CHATTER = "".join(
+    f'<div><a href="/u">user{n}</a><p>{prose(n, 25)}</p></div>' for n in range(20, 24)
+)
 BLOCKS = ["A headline", prose(1, 60, 60), "Brief.", prose(2, 50, 50), prose(3, 70, 70)]
 HEADLINE, *PARAGRAPHS = f"<h1>{BLOCKS[0]}</h1>", *(f"<p>{block}</p>" for block in BLOCKS[1:])
 BODY = "".join(PARAGRAPHS)
@@ -29,7 +31,8 @@ ARTICLES = {
     "headline outside": f"<div>{HEADLINE}<div><div>{BODY}</div></div></div>",
     "wrapped headline": f"<div><div>{HEADLINE}</div><div>{BODY}</div></div>",
     "split by an advert": (
-        f'<div>{HEADLINE}<div class="part">{"".join(PARAGRAPHS[:2])}</div><div class="ad-slot">Buy now</div>'
+        f'<div>{HEADLINE}<div class="part">{"".join(PARAGRAPHS[:2])}</div>'
+        '<div class="ad-slot">Buy now</div>'
         f'<div class="part">{"".join(PARAGRAPHS[2:])}</div></div>'
     ),
     "links inside": f"<div>{HEADLINE}{BODY}<div>More<ul>{LINKS}</ul></div></div>",
@@ -39,7 +42,8 @@ ARTICLES = {
 SURROUNDINGS = {
     "nothing": "{}",
     "elements": (
-        f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main>{{}}</main><aside>{prose(9, 900)}</aside>"
+        f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main>{{}}</main>"
+        f"<aside>{prose(9, 900)}</aside>"
         f"<form><label>Mail</label><input></form><footer>{prose(8, 30)}</footer>"
     ),
     "labels": (
@@ -48,7 +52,8 @@ SURROUNDINGS = {
     ),
     "no labels": (
         f"<div><ul>{LINKS}</ul></div><div><p>{prose(7, 20)}</p></div>"
-        f"<div>{{}}<div><h3>Replies</h3>{CHATTER}</div><div><ul>{LINKS}</ul></div></div><p>Small print</p>"
+        f"<div>{{}}<div><h3>Replies</h3>{CHATTER}</div><div><ul>{LINKS}</ul></div></div>"
+        "<p>Small print</p>"
     ),
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{{}}<tr><td>Small print</table>",
     "form around all": "<form>{}</form>",
@@ -65,13 +70,17 @@ def test_the_article_is_found_whole_and_alone(article, surroundings):
 def test_the_density_of_a_hand_counted_node():
     body, division, *_ = parse('<div><p>0123456789</p><p>01234<a href="/">56789</a></p></div>01234')
     base = math.log(20 / 15 * 5 + 5 / 25 * 20 + math.e)
-    assert composite_density(division, body) == pytest.approx(20 / 3 * math.log(20 / 5 * 3 / 1, base))
+    assert composite_density(division, body) == pytest.approx(
+        20 / 3 * math.log(20 / 5 * 3 / 1, base)
+    )
 
 
 def test_markup_references_and_white_space():
     page = """<title>No</title><style>p{}</style><article><!-- <p>no --><script>"</p>no"</script>
-        <p> Fish &amp;\n\t<i>ch</i>ips&nbsp;&#233;&lt;b&gt;<br>next <a href="/">link</a><span hidden>no</span>
-        <ul><li>one<li>two</ul><div style="display: none">no</div><div><button>no</div>end</article>"""
+        <p> Fish &amp;\n\t<i>ch</i>ips&nbsp;&#233;&lt;b&gt;<br>next
+        <a href="/">link</a><span hidden>no</span>
+        <ul><li>one<li>two</ul><div style="display: none">no</div>
+        <div><button>no</div>end</article>"""
     assert main_text(page) == "Fish & chips é<b> next link\none\ntwo\nend"
 
 
@@ -81,7 +90,19 @@ def test_of_equal_subtrees_the_first_is_taken():
 
 
 @settings(max_examples=2000)
-@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>", "".join([*ARTICLES.values(), *SURROUNDINGS.values()])) + ["word ", "<", "<![", "&#", "<!--"] * 40)))
+@given(
+    st.lists(
+        st.sampled_from(
+            re.findall(r"<[^>]*>", "".join([*ARTICLES.values(), *SURROUNDINGS.values()])) + [
+                "word ",
+                "<",
+                "<![",
+                "&#",
+                "<!--",
+            ] * 40
+        )
+    )
+)
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert all(block == " ".join(block.split()) for block in text.split("\n"))
@@ -97,8 +118,12 @@ def test_odd_pages(spark):
         "<div>" * 20_000 + "deep down": "deep down",
         "<p>" + long.replace("\n", "<p>"): long,
     }
-    frame = small_frame(spark, [(None, page, "old") for page in pages] * 2, "page_id int, html string, text string")
-    assert [row.text for row in with_main_text(with_clashes(frame)).collect()] == [*pages.values()] * 2
+    frame = small_frame(
+        spark, [(None, page, "old") for page in pages] * 2, "page_id int, html string, text string"
+    )
+    assert [
+        row.text for row in with_main_text(with_clashes(frame)).collect()
+    ] == [*pages.values()] * 2
     assert with_main_text(frame.limit(0)).collect() == []
 
 
@@ -106,6 +131,8 @@ def test_the_query_returns_each_pages_article(spark, medium_dir):
     expected = set()
     for row in read_table(spark, medium_dir, "pages").collect():
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", row.html, re.DOTALL)[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        text = "\n".join(
+            " ".join(html.unescape(block).split()) for block in blocks if block.strip()
+        )
         expected.add((row.page_id, row.url, text, len(text)))
     assert set(map(tuple, page_texts(spark, medium_dir).collect())) == expected

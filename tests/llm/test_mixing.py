@@ -25,12 +25,19 @@ def test_the_excess_of_capped_sources_is_shared_out_until_none_is_above(spark):
     rows = [(n, "w " * size, source) for n, (source, size) in enumerate(sizes.items())]
     plan = mix_plan(documents(spark, rows), TRAINING_MIX)
     # Weights 3, 1, 2, 3 share 1,500 words; "B" and "é" stop at twice their sizes.
-    assert {row.source: row.target for row in plan.collect()} == {"B": 20, "a": 315, "é": 220, None: 945}
+    assert {row.source: row.target for row in plan.collect()} == {
+        "B": 20,
+        "a": 315,
+        "é": 220,
+        None: 945,
+    }
 
 
 def test_the_query_takes_what_one_sorted_pass_per_source_takes(spark, medium_dir):
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id", "text"), 12).alias("bits")
-    drawn = read_table(spark, medium_dir, "documents").select("*", bits, prose_weight().alias("weight"))
+    drawn = read_table(spark, medium_dir, "documents").select(
+        "*", bits, prose_weight().alias("weight")
+    )
     queues = defaultdict(list)
     for row in drawn.collect():
         key = -math.log((row.bits + 0.5) / 2**52) / row.weight
@@ -44,23 +51,33 @@ def test_the_query_takes_what_one_sorted_pass_per_source_takes(spark, medium_dir
         epochs, left = divmod(targets[source], total)
         for _, doc_id, size in sorted(queue):
             row = plan[doc_id]
-            assert (row.size, row.source_size, row.taken) == (size, total, size * (epochs + (size / 2 < left)))
+            assert (row.size, row.source_size, row.taken) == (
+                size,
+                total,
+                size * (epochs + (size / 2 < left)),
+            )
             assert row.copies <= 2
             left -= size
 
 
 def test_heavier_documents_are_drawn_in_proportion(spark):
-    recipe = Recipe(cycling_weights(1), total_share=0.05, quality=lambda: 1 + 3 * (F.col("doc_id") % 2))
+    recipe = Recipe(
+        cycling_weights(1), total_share=0.05, quality=lambda: 1 + 3 * (F.col("doc_id") % 2)
+    )
     mixed = mix_documents(documents(spark, [(n, "word") for n in range(8000)]), recipe).collect()
     assert len(mixed) == 400
     assert sum(row.doc_id % 2 for row in mixed) / 400 == pytest.approx(0.8, abs=0.06)
 
 
 def test_named_weights_leave_other_sources_out_and_odd_quality_weights_come_last(spark):
-    quality = F.array(*map(F.lit, [None, float("nan"), -1.0, 0.0, float("inf"), 1.0]))[F.col("doc_id") % 6]
+    quality = F.array(*map(F.lit, [None, float("nan"), -1.0, 0.0, float("inf"), 1.0]))[
+        F.col("doc_id") % 6
+    ]
     recipe = Recipe(named_weights({"kept": 1}), total_share=2 / 8, quality=lambda: quality)
     rows = [*((n, "word", "kept") for n in range(6)), (10, "word", "other"), (11, "word", None)]
-    assert sorted(row.doc_id for row in mix_documents(documents(spark, rows), recipe).collect()) == [4, 5]
+    assert sorted(
+        row.doc_id for row in mix_documents(documents(spark, rows), recipe).collect()
+    ) == [4, 5]
 
 
 def test_prose_weighs_more_than_junk(spark):

@@ -51,7 +51,9 @@ def test_features_of_a_hand_counted_text():
             "finished_line_share": 1,
         }
     )
-    repeats = text_features(pa.array(["a b c a b c a"]))[0, FEATURES.index("repeated_trigram_share")]
+    repeats = text_features(pa.array(["a b c a b c a"]))[
+        0, FEATURES.index("repeated_trigram_share")
+    ]
     assert repeats == 2 / 7
 
 
@@ -99,7 +101,9 @@ def test_the_sample_is_bounded_and_has_no_held_out_or_unusable_label(spark):
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_dir):
-    scored = quality_scores(spark, medium_dir).join(read_table(spark, medium_dir, "labels"), "doc_id")
+    scored = quality_scores(spark, medium_dir).join(
+        read_table(spark, medium_dir, "labels"), "doc_id"
+    )
     rows = scored.where("held_out").collect()
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
     assert np.mean([row.predicted == row.quality for row in rows]) >= 0.97

@@ -57,7 +57,9 @@ def test_crowds_and_chains_are_grouped_exactly(spark, max_distance, bucket_rows)
     prints = [centre ^ sum(1 << bit for bit in draw.sample(unstable, 4)) for _ in range(700)]
     prints += [centre] * 500 + [draw.getrandbits(64) for _ in range(200)]
     for _ in range(40):
-        prints.append(prints[-1] ^ sum(1 << bit for bit in draw.sample(range(64), draw.choice([3, 3, 3, 4]))))
+        prints.append(
+            prints[-1] ^ sum(1 << bit for bit in draw.sample(range(64), draw.choice([3, 3, 3, 4])))
+        )
     draw.shuffle(prints)
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     frame = small_frame(spark, enumerate(signed), "member bigint, fingerprint bigint")
@@ -67,7 +69,10 @@ def test_crowds_and_chains_are_grouped_exactly(spark, max_distance, bucket_rows)
 
 def test_odd_rows_are_grouped(spark):
     odd = odd_documents(spark)
-    expected = [(row.doc_id, voted(row.text), row.doc_id if split_words(row.text) else 0) for row in odd.collect()]
+    expected = [
+        (row.doc_id, voted(row.text), row.doc_id if split_words(row.text) else 0)
+        for row in odd.collect()
+    ]
     found = [(n, value % 2**64, group) for n, value, group in near_duplicate_groups(odd).collect()]
     assert Counter(found) == Counter(expected)
     assert near_duplicate_groups(documents(spark, [])).collect() == []

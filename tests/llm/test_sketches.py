@@ -19,11 +19,21 @@ def compared(spark, sketcher: Sketcher, pairs) -> list[tuple]:
     texts = small_frame(spark, pairs, "one string, other string")
     sketches = texts.select(*[sketcher.sketch(F.col(name)).alias(name) for name in texts.columns])
     both = F.col("one"), F.col("other")
-    return [tuple(row) for row in sketches.select(sketcher.containment(*both), sketcher.resemblance(*both)).collect()]
+    return [
+        tuple(row)
+        for row in sketches.select(
+            sketcher.containment(*both), sketcher.resemblance(*both)
+        ).collect()
+    ]
 
 
 def test_the_whole_fraction_gives_exact_measures(spark):
-    pairs = [(prose(1, 90), prose(1, 300)), (prose(1, 300), prose(1, 90)), ("a b", "a  b"), ("a b", "b a")]
+    pairs = [
+        (prose(1, 90), prose(1, 300)),
+        (prose(1, 300), prose(1, 90)),
+        ("a b", "a  b"),
+        ("a b", "b a"),
+    ]
     for (one, other), measured in zip(pairs, compared(spark, Sketcher(fraction=1), pairs)):
         one, other = shingles(one), shingles(other)
         assert measured == (len(one & other) / len(one), len(one & other) / len(one | other))

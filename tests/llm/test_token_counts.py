@@ -37,7 +37,9 @@ def test_of_equal_scores_the_longest_last_piece_wins_even_with_more_pieces():
 
 @settings(max_examples=1000)
 @given(
-    st.dictionaries(st.text("abé▁", min_size=1, max_size=3), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1),
+    st.dictionaries(
+        st.text("abé▁", min_size=1, max_size=3), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1
+    ),
     st.text("aabbé▁日", max_size=25),
     st.booleans(),
 )
@@ -55,4 +57,6 @@ def test_odd_rows_are_counted(spark, vocabulary, library_count):
 
 def test_the_query_counts_every_document(spark, medium_dir, library_count):
     rows = read_table(spark, medium_dir, "documents").collect()
-    assert dict(token_counts(spark, medium_dir).collect()) == {row.doc_id: library_count(row.text) for row in rows}
+    assert dict(token_counts(spark, medium_dir).collect()) == {
+        row.doc_id: library_count(row.text) for row in rows
+    }

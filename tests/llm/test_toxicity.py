@@ -84,14 +84,18 @@ def test_odd_rows_score_as_they_would_alone(spark, model):
         ([(3, 1), (50, 0)], 1000, 2 / 3),
     ],
 )
-def test_without_usable_texts_of_both_labels_the_score_is_their_share(spark, labels, max_bytes, score):
+def test_without_usable_texts_of_both_labels_the_score_is_their_share(
+    spark, labels, max_bytes, score
+):
     labels = small_frame(spark, labels, "doc_id bigint, label int")
     fitted = fit_toxicity(odd_documents(spark), labels, max_bytes=max_bytes, design=BRIEF)
     assert fitted.probabilities(pa.array(["any words"])) == pytest.approx([score])
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_dir):
-    scored = toxicity_scores(spark, medium_dir).join(read_table(spark, medium_dir, "labels"), "doc_id")
+    scored = toxicity_scores(spark, medium_dir).join(
+        read_table(spark, medium_dir, "labels"), "doc_id"
+    )
     rows = scored.where("held_out").collect()
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
     assert np.mean([row.predicted == row.toxic for row in rows]) >= 0.93

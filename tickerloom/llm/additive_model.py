@@ -48,7 +48,10 @@ class Term:
 
     def cells(self, rows: np.ndarray) -> np.ndarray:
         """Each row's place in the flattened table."""
-        bins = [np.searchsorted(cuts, rows[:, feature]) for feature, cuts in zip(self.features, self.edges)]
+        bins = [
+            np.searchsorted(cuts, rows[:, feature])
+            for feature, cuts in zip(self.features, self.edges)
+        ]
         return np.ravel_multi_index(bins, self.table.shape)
 
 

@@ -76,10 +76,16 @@ class ChunkedCorpus:
 
     def shared_chunks(self) -> DataFrame:
         """The ``digest`` and packed ``tokens`` of every chunk that several rows have."""
-        counted = self._uses.groupBy("digest").agg(F.min("route").alias("route"), F.count("*").alias("uses"))
-        duties = counted.where("uses > 1").groupBy("route").agg(F.collect_list("digest").alias("duties"))
+        counted = self._uses.groupBy("digest").agg(
+            F.min("route").alias("route"), F.count("*").alias("uses")
+        )
+        duties = counted.where("uses > 1").groupBy("route").agg(
+            F.collect_list("digest").alias("duties")
+        )
         encode_duties = partial(_encode_duties, *self._settings)
-        encoded = self._texts.join(duties, "route").mapInArrow(encode_duties, "digest binary, tokens binary")
+        encoded = self._texts.join(duties, "route").mapInArrow(
+            encode_duties, "digest binary, tokens binary"
+        )
         # Repeats of a row have its duties too.
         return encoded.dropDuplicates(["digest"])
 
@@ -87,7 +93,9 @@ class ChunkedCorpus:
         """The result of :func:`encode`."""
         known = F.collect_set(F.struct("digest", "tokens")).alias("known")
         deliveries = self._uses.join(self.shared_chunks(), "digest").groupBy("route").agg(known)
-        ids = apply_kernel(F.struct("packed", "known"), partial(_assembler, *self._settings), "array<int>")
+        ids = apply_kernel(
+            F.struct("packed", "known"), partial(_assembler, *self._settings), "array<int>"
+        )
         rows = self._texts.join(deliveries, "route", "left")
         return rows.select(F.col("row").withField("ids", ids).alias("row")).select("row.*")
 
@@ -98,7 +106,9 @@ def _digest(chunk: bytes) -> bytes:
 
 def _digests(mean_bytes: int, texts: pa.Array) -> pa.Array:
     chunked = (content_chunks(text, mean_bytes) for text in texts.cast("binary").to_pylist())
-    return pa.array([sorted(set(map(_digest, chunks))) for chunks in chunked], pa.list_(pa.binary()))
+    return pa.array(
+        [sorted(set(map(_digest, chunks))) for chunks in chunked], pa.list_(pa.binary())
+    )
 
 
 def _compressor() -> Kernel:
@@ -122,7 +132,9 @@ def _encode_duties(
     encoder, id_type = ChunkEncoder(vocabulary), _id_type(vocabulary)
     for rows in in_slices(batches):
         tokens = {}
-        for chunks, duties in zip(_unpacked_chunks(rows["packed"], mean_bytes), rows["duties"].to_pylist()):
+        for chunks, duties in zip(
+            _unpacked_chunks(rows["packed"], mean_bytes), rows["duties"].to_pylist()
+        ):
             own = {_digest(chunk): chunk for chunk in chunks}
             for digest in own.keys() & duties:
                 tokens[digest] = np.array(encoder.encode(own[digest]), id_type).tobytes()

@@ -54,7 +54,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
-        """Read a JSON file of the tokenizers library; refuse one that chunks could encode wrongly."""
+        """Read a JSON file of the tokenizers library; other kinds of tokenizer are refused."""
         definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(definition)
         if not _is_plain_byte_bpe(settings, Tokenizer.from_str(definition)):
@@ -62,9 +62,13 @@ class Vocabulary:
         byte_of = _spelt_bytes()
         added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         vocabulary = settings["model"]["vocab"].items()
-        pieces = {number: token.translate(byte_of).encode("latin-1") for token, number in vocabulary}
+        pieces = {
+            number: token.translate(byte_of).encode("latin-1") for token, number in vocabulary
+        }
         pieces |= {number: token.encode() for token, number in added.items()}
-        return cls(definition, [pieces.get(number, b"") for number in range(max(pieces) + 1)], added)
+        return cls(
+            definition, [pieces.get(number, b"") for number in range(max(pieces) + 1)], added
+        )
 
 
 class ChunkEncoder:
@@ -81,7 +85,9 @@ class ChunkEncoder:
         # on either side of such a token's start is encoded without regard to the other side.
         unsafe = _SPACE_LEADS + bytes(token.encode()[0] for token in vocabulary.added)
         self._begins_word = [
-            len(piece) > 1 and piece[0] == 0x20 and piece[1] not in unsafe for piece in vocabulary.pieces
+            len(
+                piece
+            ) > 1 and piece[0] == 0x20 and piece[1] not in unsafe for piece in vocabulary.pieces
         ]
 
     def encode(self, text: bytes) -> list[int]:

@@ -38,7 +38,8 @@ _RAW_TEXT_ENDS = {
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z)) | <[!?][^>]*>?
-    | <(?P<closes>/?) (?P<tag>[A-Za-z][^\s/>]*) (?P<inside>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*) >?""",
+    | <(?P<closes>/?) (?P<tag>[A-Za-z][^\s/>]*)
+      (?P<inside>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*) >?""",
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -106,7 +107,7 @@ def parse(html: str) -> list[Node]:
 
 
 def walk(roots: Sequence[Node], skips: Callable[[Node], bool] | None = None) -> Iterator[Node]:
-    """The subtrees in page order, less furniture, nodes without text and those that ``skips`` names."""
+    """The subtrees in page order, less furniture, empty nodes and those that ``skips`` names."""
     stack = list(reversed(roots))
     while stack:
         node = stack.pop()
@@ -116,7 +117,7 @@ def walk(roots: Sequence[Node], skips: Callable[[Node], bool] | None = None) ->
 
 
 def _mark_furniture(nodes: list[Node]) -> None:
-    """Believe the labels, except on wrappers of the whole article and on the article's own header."""
+    """Believe the labels, except on wrappers of the whole article and on its own header."""
 
     def holders(tags: Container[str]) -> set[Node]:
         found = set()
@@ -133,7 +134,10 @@ def _mark_furniture(nodes: list[Node]) -> None:
     wrappers |= holders({"main"})
     headed, in_article = holders(HEADINGS), set()
     for node in nodes[1:]:
-        if node.tag in ("article", "main") or node.parent in in_article or node.labels & _ARTICLE_WORDS:
+        if node.tag in (
+            "article",
+            "main",
+        ) or node.parent in in_article or node.labels & _ARTICLE_WORDS:
             in_article.add(node)
         if node.tag in _FURNITURE_TAGS or node.labels & _FURNITURE_WORDS:
             node.is_furniture |= node not in wrappers
@@ -233,7 +237,9 @@ class _TreeBuilder:
         while self._current.tag == "p" or self._current.tag in self._IMPLIED_ENDS.get(tag, ()):
             self._end_block()
         css_class, labels = attributes.get("class", ""), _labels(tag, attributes)
-        self._current = self._add(Node(tag, self._current, css_class, labels, _is_hidden(attributes)))
+        self._current = self._add(
+            Node(tag, self._current, css_class, labels, _is_hidden(attributes))
+        )
         self._open[tag] += 1
 
     def _end_block(self) -> str:

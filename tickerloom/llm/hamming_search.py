@@ -102,7 +102,9 @@ def nearest_codes(
     others = F.slice(F.filter("matches", lambda match: match["id"] != F.col("query_id")), 1, k)
     answered = queries.withColumnRenamed("id", "query_id").join(answers, "code")
     ranked = answered.select("query_id", F.posexplode(others).alias("place", "match"))
-    return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "match.id", "match.distance")
+    return ranked.select(
+        "query_id", (F.col("place") + 1).alias("rank"), "match.id", "match.distance"
+    )
 
 
 def _one_code_per_id(frame: DataFrame) -> DataFrame:
@@ -145,7 +147,9 @@ def _tables(
     shards = F.ceil(F.count("*") / (2 * cell_rows)).alias("shards")
     cells = broadcast_if_small(checkpointed(entries.groupBy("segment", "cell").agg(shards)))
     shard = F.pmod(F.xxhash64("id"), F.col("shards")).alias("shard")
-    return entries.join(cells, ["segment", "cell"]).select("segment", "cell", shard, "code", "id"), cells
+    return entries.join(cells, ["segment", "cell"]).select(
+        "segment", "cell", shard, "code", "id"
+    ), cells
 
 
 @dataclass(frozen=True)
@@ -157,14 +161,18 @@ class _Probe:
     k: int
 
 
-def _new_matches(pending: DataFrame, entries: DataFrame, cells: DataFrame, probe: _Probe) -> DataFrame:
+def _new_matches(
+    pending: DataFrame, entries: DataFrame, cells: DataFrame, probe: _Probe
+) -> DataFrame:
     """Per ``query``, the best ``new`` matches, which no smaller radius has met."""
     # A code that is first met in segment j at radius r lies at least m * r + j bits away.
     least_distance = len(probe.segments) * probe.radius + F.col("segment")
     visits = _in_cells(pending, probe.segments).where(least_distance <= F.col("bound"))
     flips = np.arange(1 << max(segment.cell_bits for segment in probe.segments))
     flips = flips[np.bitwise_count(flips) <= probe.radius]
-    visits = visits.withColumn("flip", F.explode(F.from_json(F.lit(str(flips.tolist())), "array<bigint>")))
+    visits = visits.withColumn(
+        "flip", F.explode(F.from_json(F.lit(str(flips.tolist())), "array<bigint>"))
+    )
     visits = visits.withColumn("cell", F.col("cell").bitwiseXOR(F.col("flip")))
     visits = visits.join(cells, ["segment", "cell"]).select(
         "segment",
@@ -177,7 +185,9 @@ def _new_matches(pending: DataFrame, entries: DataFrame, cells: DataFrame, probe
     )
     together = entries.unionByName(visits, allowMissingColumns=True).repartition(*_SHARD)
     in_order = together.sortWithinPartitions(*_SHARD, F.col("slot_radius").asc_nulls_first())
-    found = in_order.mapInArrow(partial(_probe_partition, probe), "query bigint, distance int, id bigint")
+    found = in_order.mapInArrow(
+        partial(_probe_partition, probe), "query bigint, distance int, id bigint"
+    )
     place = F.row_number().over(Window.partitionBy("query").orderBy("distance", "id"))
     best = found.withColumn("place", place).where(F.col("place") <= probe.k)
     return best.groupBy("query").agg(F.collect_list(F.struct("distance", "id")).alias("new"))
@@ -217,7 +227,7 @@ class _Table:
         self._starts = np.cumsum(self._sizes) - self._sizes
 
     def search(self, visits: pa.RecordBatch, slot_radius: int) -> Iterator[pa.RecordBatch]:
-        """The best verified matches of each visit, in blocks with a bounded number of candidates."""
+        """The best verified matches of each visit, a bounded number of candidates at a time."""
         flips = np.flatnonzero(np.bitwise_count(np.arange(len(self._sizes))) == slot_radius)
         most = len(flips) + min(len(flips) * self._sizes.max(), len(self._ids))
         block = max(1, _CANDIDATES_AT_ONCE // max(most, 1))
@@ -239,7 +249,9 @@ class _Table:
         kept = kept[np.lexsort((self._ids[entry[kept]], distance[kept], visit[kept]))]
         kept = kept[spread(np.bincount(visit[kept]))[1] < self._probe.k]
         query = visits["query"].take(visit[kept])
-        return pa.record_batch({"query": query, "distance": distance[kept], "id": self._ids[entry[kept]]})
+        return pa.record_batch(
+            {"query": query, "distance": distance[kept], "id": self._ids[entry[kept]]}
+        )
 
     def _first_turn(self, differences: np.ndarray) -> np.ndarray:
         """Tables take turns, radius by radius; only the turn that meets a pair first reports it."""

@@ -54,7 +54,9 @@ def delete_repeated_runs(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -
 
 def _repeated_stretches(documents: DataFrame, min_chars: int) -> DataFrame:
     """The unbroken stretches of lines that occur more than once, as sequences of line ids."""
-    split = documents.select(document_key().alias("document"), F.split(whole_text(), "\n").alias("lines"))
+    split = documents.select(
+        document_key().alias("document"), F.split(whole_text(), "\n").alias("lines")
+    )
     lines = split.select("document", F.posexplode("lines").alias("number", "line")).select(
         "document.*",
         "number",
@@ -63,7 +65,9 @@ def _repeated_stretches(documents: DataFrame, min_chars: int) -> DataFrame:
         F.xxhash64(F.lit(1), "line").alias("low"),
     )
     repeated = lines.groupBy("high", "low").count().where("count > 1")
-    line_ids = checkpointed(repeated.select("high", "low", F.monotonically_increasing_id().alias("symbol")))
+    line_ids = checkpointed(
+        repeated.select("high", "low", F.monotonically_increasing_id().alias("symbol"))
+    )
 
     in_order = Window.partitionBy("id", "content").orderBy("number")
     skipped = (F.col("number") - F.dense_rank().over(in_order)).alias("skipped")

@@ -120,7 +120,7 @@ class _Page:
         return parts
 
     def _continues(self, sibling: Node, part: Node) -> bool:
-        """Whether a sibling is dense enough, and either running text or a section of the same kind."""
+        """Whether a sibling is dense enough, and running text or a section of the same kind."""
         is_alike = (sibling.tag, sibling.css_class) == (part.tag, part.css_class)
         is_section = is_alike and (part.css_class != "" or part.tag == "section")
         is_text = sibling.tag in TEXT_TAGS and sibling.parent is not self._body

@@ -45,7 +45,9 @@ def named_weights(weights: Mapping[str, float], others: float = 0.0) -> SourceWe
     """Give sources their weights by name; null and unnamed sources weigh ``others``."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        entries = [F.lit(part) for name, weight in weights.items() for part in (name, float(weight))]
+        entries = [
+            F.lit(part) for name, weight in weights.items() for part in (name, float(weight))
+        ]
         named = F.try_element_at(F.create_map(*entries), "source").cast("double")
         return sources.withColumn("weight", F.coalesce(named, F.lit(float(others))))
 
@@ -108,7 +110,7 @@ def _source() -> Column:
 
 
 def _key(recipe: Recipe) -> Column:
-    """An exponential variate at the rate of the row's weight, drawn from a hash so retries agree."""
+    """An exponential variate at the rate of the row's weight, from a hash so that retries agree."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "text"), 12)
     weight = F.nanvl(recipe.quality().cast("double"), F.lit(LEAST_WEIGHT))
     weight = F.least(F.greatest(weight, F.lit(LEAST_WEIGHT)), F.lit(GREATEST_WEIGHT))
@@ -147,7 +149,9 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
         is_capped = cap <= F.col("weight") * level
         held = F.when(is_capped, cap).otherwise(0.0)
         left_over = F.sum("source_size") * recipe.total_share - F.sum(held)
-        (raised,) = sources.agg(F.try_divide(left_over, F.sum(F.when(~is_capped, F.col("weight"))))).first()
+        (raised,) = sources.agg(
+            F.try_divide(left_over, F.sum(F.when(~is_capped, F.col("weight"))))
+        ).first()
         if raised is None or raised <= level:
             return sources.withColumn("target", F.least(cap, F.col("weight") * level))
         level = raised

@@ -67,7 +67,9 @@ class Ring:
         masks, alive = self.masks, np.arange(len(differences))
         spent = np.zeros(len(differences), np.uint8)
         for link in range(self.size - 1):
-            spent += np.bitwise_count(differences[alive] & masks[(starts[alive] + link) % self.size])
+            spent += np.bitwise_count(
+                differences[alive] & masks[(starts[alive] + link) % self.size]
+            )
             within = spent <= self.budget(link + 1)
             alive, spent = alive[within], spent[within]
         return alive
@@ -83,7 +85,9 @@ def spanning_links(
     """
     ring = Ring(max_distance)
     keys = [
-        F.struct(F.lit(start).cast("tinyint").alias("start"), F.lit(mask).cast("bigint").alias("mask"))
+        F.struct(
+            F.lit(start).cast("tinyint").alias("start"), F.lit(mask).cast("bigint").alias("mask")
+        )
         for start, mask in ring.keys()
     ]
     keyed = fingerprints.select("fingerprint", F.inline(F.array(*keys)))
@@ -123,7 +127,9 @@ def _uncrowded(members: DataFrame, ring: Ring, bucket_rows: int) -> DataFrame:
 def _dealt_bits(bits: Column, hands: int) -> Column:
     """The set bits of a number, dealt in turn into so many masks."""
     zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-    powers = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda n: F.call_function("shiftleft", one, n))
+    powers = F.transform(
+        F.sequence(F.lit(0), F.lit(63)), lambda n: F.call_function("shiftleft", one, n)
+    )
     singles = F.filter(powers, lambda power: bits.bitwiseAND(power) != 0)
 
     def mask(hand: int) -> Column:

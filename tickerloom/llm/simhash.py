@@ -65,7 +65,9 @@ def drop_near_duplicates(
     leaders = leaders.select(F.col("leader").alias("member")).distinct()
     rows = documents.select(member, F.struct("*").alias("row"))
     # Repeats of a row are reduced before the shuffle, so no number of them can crowd a task.
-    single = rows.groupBy("member").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+    single = rows.groupBy("member").agg(
+        F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    )
     return single.join(leaders, "member", "left_semi").select("row.*")
 
 
@@ -85,7 +87,9 @@ def group_leaders(
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
-    packed = b"".join(_fingerprint(text, shingle_words) for text in texts.cast("binary").to_pylist())
+    packed = b"".join(
+        _fingerprint(text, shingle_words) for text in texts.cast("binary").to_pylist()
+    )
     return pa.array(np.frombuffer(packed, np.int64))
 
 

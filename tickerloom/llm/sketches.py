@@ -67,14 +67,18 @@ class Sketcher:
 
     def _retained(self, hashes: Column) -> Column:
         def sampled_or_least(values: Column) -> Column:
-            return F.array_union(self._sampled(values), F.array_compact(F.array(F.array_min(values))))
+            return F.array_union(
+                self._sampled(values), F.array_compact(F.array(F.array_min(values)))
+            )
 
         return F.sort_array(let(hashes, sampled_or_least))
 
 
 def as_hex(sketch: Column) -> Column:
     """A sketch as text, with 16 hexadecimal digits per hash."""
-    return F.lower(F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
+    return F.lower(
+        F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), "")
+    )
 
 
 def with_sketch(

@@ -39,15 +39,21 @@ def longest_earlier_runs(sequences: DataFrame, block_rows: int = BLOCK_ROWS) ->
     firsts = _deepest_shared_intervals(suffix_array(suffixes), block_rows)
     # A suffix that the array lacks equals an earlier one from start to end.
     length = F.coalesce("length", "remaining").alias("length")
-    return suffixes.join(firsts, ["sequence", "offset"], "left").select("sequence", "offset", length)
+    return suffixes.join(firsts, ["sequence", "offset"], "left").select(
+        "sequence", "offset", length
+    )
 
 
 def named_suffixes(sequences: DataFrame) -> DataFrame:
-    """Every suffix as ``sequence``, ``offset``, ``remaining`` symbols and the ``path`` it sorts by."""
+    """Every suffix as ``sequence``, ``offset``, ``remaining`` symbols and its ``path``."""
     sized = sequences.withColumn("size", F.size("symbols"))
     suffixes = sized.select("sequence", "size", F.posexplode("symbols").alias("offset", "symbol"))
     suffixes = suffixes.withColumns(
-        {"remaining": F.col("size") - F.col("offset"), "path": F.array("symbol"), "open": F.lit(True)}
+        {
+            "remaining": F.col("size") - F.col("offset"),
+            "path": F.array("symbol"),
+            "open": F.lit(True),
+        }
     )
     span, state = 1, _paired(suffixes, 1)
     settled = [state.where("NOT needed")]
@@ -66,7 +72,9 @@ def suffix_array(suffixes: DataFrame) -> DataFrame:
     distinct = suffixes.groupBy("path").agg(F.min(F.struct(*_SUFFIX[:-1])).alias("first"))
     array = with_position(distinct.select("first.*", "path"), ["path"])
     here = array.select("position", "sequence", "offset", F.struct(*_SUFFIX).alias("one"))
-    before = array.select((F.col("position") + 1).alias("position"), F.struct(*_SUFFIX).alias("other"))
+    before = array.select(
+        (F.col("position") + 1).alias("position"), F.struct(*_SUFFIX).alias("other")
+    )
     pairs = here.join(before, "position", "left").withColumn("lcp", F.lit(0))
     measured = []
     while True:
@@ -79,7 +87,7 @@ def suffix_array(suffixes: DataFrame) -> DataFrame:
 
 
 def _paired(suffixes: DataFrame, span: int) -> DataFrame:
-    """Add the two halves that name a prefix of twice ``span``, and whether a row is still needed."""
+    """Add the two halves that name a prefix of twice ``span``, and whether a row is needed."""
     in_order = Window.partitionBy("sequence").orderBy("offset")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     second_half = F.coalesce(F.lead("path", span).over(in_order), F.array().cast("array<bigint>"))
@@ -90,7 +98,10 @@ def _paired(suffixes: DataFrame, span: int) -> DataFrame:
 
 def _doubled(state: DataFrame, span: int) -> DataFrame:
     """Name the first ``span`` symbols of each open suffix by the sorted place of its two halves."""
-    spark, halves, unsettled = state.sparkSession, ["first_half", "second_half"], state.where("open")
+    spark, halves, unsettled = state.sparkSession, [
+        "first_half",
+        "second_half",
+    ], state.where("open")
     prefixes = unsettled.groupBy(*halves).agg((F.count("*") > 1).alias("shared"))
     names = prefixes.orderBy(*halves).withColumn("name", F.monotonically_increasing_id())
     # A written table has a true size. A checkpoint's estimate would be squared in every pass.

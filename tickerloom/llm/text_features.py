@@ -46,7 +46,9 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
 def _byte_features(texts: pa.Array) -> dict[str, np.ndarray]:
     data, sizes = flat_bytes(texts)
-    counts = np.array([np.bincount(text, minlength=256) for text in np.split(data, sizes.cumsum()[:-1])])
+    counts = np.array(
+        [np.bincount(text, minlength=256) for text in np.split(data, sizes.cumsum()[:-1])]
+    )
     totals = {name: counts[:, list(members)].sum(axis=1) for name, members in _BYTE_CLASSES.items()}
     totals["symbol_share"] = sizes - sum(totals.values())
     return {name: total / np.maximum(sizes, 1) for name, total in totals.items()}
@@ -73,7 +75,9 @@ def _word_features(texts: pa.Array) -> dict[str, np.ndarray]:
     return {
         "words": words,
         "mean_word_length": mean_length,
-        "word_length_spread": np.sqrt(np.maximum(per_word(text_of, lengths**2) - mean_length**2, 0)),
+        "word_length_spread": np.sqrt(
+            np.maximum(per_word(text_of, lengths**2) - mean_length**2, 0)
+        ),
         "short_word_share": per_word(text_of, lengths <= 3),
         "word_variety": np.log1p(types) / np.log1p(np.maximum(words, 1)),
         "top_word_share": top_uses / np.maximum(words, 1),

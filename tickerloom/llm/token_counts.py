@@ -80,7 +80,7 @@ class PieceCounter(dict):
         return tokens
 
     def _viterbi(self, word: str) -> int:
-        """Of equal scores the longest last piece wins: it comes first, and only a gain replaces it."""
+        """Of equal scores the longest last piece wins: it comes first, and is not beaten."""
         matches = self._automaton.iter(word)
         if not self._alphabet.issuperset(word):
             matches = sorted([*matches, *self._unknowns(word)], key=lambda match: match[0])

@@ -84,7 +84,9 @@ class Reading(NamedTuple):
         sizes = np.bincount(words.text_of, minlength=len(texts))
         slack = np.maximum(sizes - design.window, 0)
         text_of, places = spread(-(-slack // design.stride) + (sizes > 0))
-        steps = np.minimum(places * design.stride, slack[text_of]) + np.arange(design.window)[:, None]
+        steps = np.minimum(
+            places * design.stride, slack[text_of]
+        ) + np.arange(design.window)[:, None]
         numbers = words.numbers.take(steps + (np.cumsum(sizes) - sizes)[text_of], mode="clip")
         windows = np.where(steps < sizes[text_of], numbers, -1)
         return cls(*_spelling(words.distinct, design.buckets), windows, text_of)
@@ -106,7 +108,7 @@ class ToxicityModel:
         return sigmoid(worst)
 
     def vectors(self, reading: Reading) -> np.ndarray:
-        """Per distinct word, its own vector beside the maxima over its n-grams; then a blank row."""
+        """Per distinct word, its own vector beside the maxima of its n-grams; then a blank row."""
         starts = np.cumsum(reading.grams_per_word) - reading.grams_per_word
         pooled = np.maximum.reduceat(self.embeddings.take(reading.gram_rows, axis=0), starts)
         vectors = np.hstack([self.embeddings.take(reading.word_rows, axis=0), pooled])
@@ -115,7 +117,9 @@ class ToxicityModel:
     def logits(self, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The logit of every window, a bounded number of windows at a time."""
         blocks = np.array_split(windows, windows.shape[1] // _WINDOWS_AT_ONCE + 1, axis=1)
-        traces = (gru.forward(self.weights, vectors.take(block, axis=0), block >= 0) for block in blocks)
+        traces = (
+            gru.forward(self.weights, vectors.take(block, axis=0), block >= 0) for block in blocks
+        )
         return np.concatenate([trace.logits for trace in traces])
 
 
@@ -126,12 +130,14 @@ def fit_toxicity(
     max_bytes: int = EXAMPLE_BYTES,
     design: Design = Design(),
 ) -> ToxicityModel:
-    """Learn from at most ``per_class`` toxic and as many clean documents, by ``doc_id`` and ``label``.
+    """Learn from at most ``per_class`` documents of each ``label``, found by ``doc_id``.
 
     Whole texts are collected in the order of their draw, passing over those that have no words or
     would take the total beyond ``max_bytes``.
     """
-    sample = checkpointed(labelled_sample(documents, labels, per_class).where(F.col("text").rlike(WORD)))
+    sample = checkpointed(
+        labelled_sample(documents, labels, per_class).where(F.col("text").rlike(WORD))
+    )
     passed_over = []
     for draw, size in sorted(sample.select("draw", F.octet_length("text")).collect()):
         if size > max_bytes:
@@ -161,13 +167,17 @@ def train(texts: pa.Array, labels: np.ndarray, design: Design = Design()) -> Tox
     """
     random = np.random.default_rng(design.seed)
     weights = gru.initial_weights(2 * design.embedding, design.hidden, random)
-    model = ToxicityModel(design, np.zeros((2 * design.buckets, design.embedding), np.float32), weights)
+    model = ToxicityModel(
+        design, np.zeros((2 * design.buckets, design.embedding), np.float32), weights
+    )
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     if not all(map(len, classes)):
         weights["output"][:] = 0
         weights["output_bias"][:] = np.log((len(classes[1]) + 1) / (len(classes[0]) + 1))
         return model
-    model.embeddings[:, 0] = _leanings(*[_text_counts(texts.take(rows), design) for rows in classes])
+    model.embeddings[:, 0] = _leanings(
+        *[_text_counts(texts.take(rows), design) for rows in classes]
+    )
     optimiser = gru.Adam(weights)
     for step in range(design.steps):
         batch = np.concatenate([random.choice(rows, design.texts_per_class) for rows in classes])
@@ -215,7 +225,9 @@ def _learn(
 def _spelling(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The table rows of some words and of their n-grams, without case and outer punctuation."""
     bare = pc.utf8_trim(pc.utf8_lower(words), _PUNCTUATION).cast(pa.string())
-    data, sizes = flat_bytes(pc.ascii_rpad(pc.binary_join_element_wise(" ", bare, " ", ""), _GRAM_BYTES))
+    data, sizes = flat_bytes(
+        pc.ascii_rpad(pc.binary_join_element_wise(" ", bare, " ", ""), _GRAM_BYTES)
+    )
     counts = sizes - _GRAM_BYTES + 1
     word_of, places = spread(counts)
     starts = (np.cumsum(sizes) - sizes)[word_of] + places
@@ -232,7 +244,9 @@ def _text_counts(texts: pa.Array, design: Design) -> np.ndarray:
         numbers, text_of, distinct = Pieces.words(part)
         word_rows, gram_rows, counts = _spelling(distinct, design.buckets)
         use_of, places = spread(counts[numbers])
-        gram_uses = text_of[use_of] * size + gram_rows[(np.cumsum(counts) - counts)[numbers[use_of]] + places]
+        gram_uses = text_of[use_of] * size + gram_rows[
+            (np.cumsum(counts) - counts)[numbers[use_of]] + places
+        ]
         uses = np.sort(np.append(text_of * size + word_rows[numbers], gram_uses))
         np.add.at(totals, uses[np.diff(uses, prepend=-1) > 0] % size, 1)
     return totals
