@@ -48,7 +48,7 @@ def delete_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group of near duplicates, once even if it is repeated."""
+    """Keep the row with the least id of each group of near duplicates, once even if repeated."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
