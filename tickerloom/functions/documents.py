@@ -1,8 +1,12 @@
-"""Strictly typed access to the top-level keys of JSON documents."""
+"""Strictly typed access to the top-level keys of JSON documents.
+
+Fields are read as text, which no value can fail, and are typed afterwards. So whether a document is
+readable never depends on the fields that are wanted, and a bad field spoils only itself.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,46 +16,50 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_END = "_end_of_document"
-
-# For each column type, the JSON values it accepts, as a condition on the variant ``{0}``.
-# Only integer literals within 64 bits are typed BIGINT: 4.0 is a DECIMAL and 1e3 a DOUBLE.
-_ACCEPTS = {
-    "string": "schema_of_variant({0}) = 'STRING'",
-    "int": "schema_of_variant({0}) = 'BIGINT'",
-    "bigint": "schema_of_variant({0}) = 'BIGINT'",
-    "double": (
-        "substring_index(schema_of_variant({0}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-        " AND abs(try_cast({0} AS double)) < double('infinity')"
-    ),
+
+# Every string and key gets a mark before its first character. That tells "5" from 5 once both are
+# text, and keeps a document from spelling the unmarked keys that it is wrapped in.
+_STRING = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+")'
+_MARK = "s"
+
+# For each column type, the value of the field ``{0}`` if that type accepts it. Only integer
+# literals are integers: 4.0 and 1e3 are not.
+_READERS = {
+    "string": f"if(startswith({{0}}, '{_MARK}'), substr({{0}}, 2), NULL)",
+    "int": "if({0} RLIKE '^-?[0-9]+$', try_cast({0} AS int), NULL)",
+    "bigint": "if({0} RLIKE '^-?[0-9]+$', try_cast({0} AS bigint), NULL)",
+    "double": "if(abs(try_cast({0} AS double)) < double('inf'), try_cast({0} AS double), NULL)",
 }
 
 
-def parse_object(text: Column | str, keys: Iterable[str]) -> Column:
-    """A struct of the given keys as variants, or null unless the text is one JSON object.
+def parse_object(text: Column | str, keys: Sequence[str]) -> Column:
+    """A struct of the given keys for :func:`typed_value`; null unless the text is one JSON object.
 
     Other keys are checked for syntax and skipped. ``from_json`` ignores whatever follows the
     first value, so the text is parsed inside a list, where an end mark must come right after it.
     """
-    fields = ", ".join(f"`{key}`: variant" for key in keys)
-    schema = f"items array<struct<{fields}, {_END}: boolean>>, corrupt string"
-    listed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
 
-    def document(parsed: Column) -> Column:
-        items = parsed["items"]
-        whole = parsed["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END]
-        return F.when(whole, F.get(items, 0))
+    def fields(mark: str) -> str:
+        return "struct<" + "".join(f"`{mark}{key}`: string, " for key in keys) + "_end: boolean>"
+
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    listed = F.concat(F.lit('{"items":['), marked, F.lit(',{"_end":true}]}'))
+    parsed = F.from_json(listed, f"items array<{fields(_MARK)}>, corrupt string", _STRICT_JSON)
+
+    def document(wrapper: Column) -> Column:
+        items = wrapper["items"]
+        whole = wrapper["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)["_end"]
+        return F.when(whole, F.get(items, 0).cast(fields("")))
 
     # The lambda names the parsed value, so its four uses share one parse.
-    return F.get(F.transform(F.array(F.from_json(listed, schema, _STRICT_JSON)), document), 0)
+    return F.get(F.transform(F.array(parsed), document), 0)
 
 
-def typed_value(variant: str, column_type: str) -> Column:
-    """The named variant as ``column_type``, or null if it holds another JSON type."""
-    accepted = _ACCEPTS[column_type].format(variant)
-    return F.expr(f"CASE WHEN {accepted} THEN try_cast({variant} AS {column_type}) END")
+def typed_value(field: str, column_type: str) -> Column:
+    """The named field of a parsed object as ``column_type``; null if of another JSON type."""
+    return F.expr(_READERS[column_type].format(field))
 
 
-def is_absent(variant: str) -> Column:
-    """Whether the named variant stands for a missing key or a JSON null."""
-    return F.expr(f"{variant} IS NULL OR is_variant_null({variant})")
+def is_absent(field: str) -> Column:
+    """Whether the named field of a parsed object stands for a missing key or a JSON null."""
+    return F.col(field).isNull()

@@ -54,6 +54,7 @@ PROFILE_FIELDS = (
     ProfileField("overallRisk", "overall_risk", "int"),
 )
 PROFILE_COLUMNS = tuple(field.column for field in PROFILE_FIELDS)
+PITCH = ProfileField("longBusinessSummary", "pitch", "string")
 PROFILE_ORDER = ("fetched_at", "profile_id")
 
 
@@ -68,7 +69,7 @@ def with_document(
 
 def readable_profiles(profiles: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
     """The readable deliveries, with the given profile columns in place of ``info``."""
-    by_column = {field.column: field for field in PROFILE_FIELDS}
+    by_column = {field.column: field for field in (*PROFILE_FIELDS, PITCH)}
     fields = [by_column[column] for column in columns]
     return (
         with_document(profiles, fields)
@@ -79,5 +80,5 @@ def readable_profiles(profiles: DataFrame, columns: Sequence[str] = PROFILE_COLU
 
 def unreadable_profiles(profiles: DataFrame) -> DataFrame:
     """The deliveries, once each, whose ``info`` is null, cut off or not a JSON object."""
-    parsed = with_document(profiles, PROFILE_FIELDS[:1])
+    parsed = with_document(profiles, fields=())
     return parsed.where(F.col("document").isNull()).drop("document").distinct()
