@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.frames import closes, in_pandas, tuples
 from tickerloom.analytics.setups import similar_setups
-from tickerloom.operators.neighbours import STRETCH
+from tickerloom.operators import neighbours
+from tickerloom.operators.neighbours import CELL_ROWS
 from tickerloom.plans.datasets import features_with_labels
 from tickerloom.plans.market import Market
 from tickerloom.quality.datasets import yearly_quantiles
@@ -23,9 +24,9 @@ def examples(spark, medium_dir):
     return checkpointed(Market.at(spark, medium_dir).examples())
 
 
-def recall_of_setups(examples, stretch: int) -> float:
+def recall_of_setups(examples, cell_rows: int) -> float:
     """Check every match against brute force, and give the share that is among the true ten."""
-    found = in_pandas(similar_setups(examples, stretch=stretch), "ticker", "match_rank")
+    found = in_pandas(similar_setups(examples, cell_rows=cell_rows), "ticker", "match_rank")
     rows = in_pandas(examples, "ticker", "date")
     rows["row"] = rows.index
     points = rows[["bb_position", "rsi_14", "return", "volatility"]].to_numpy() * [1, 0.01, 10, 10]
@@ -45,21 +46,51 @@ def recall_of_setups(examples, stretch: int) -> float:
     return hits / len(found)
 
 
-@pytest.mark.parametrize("stretch", [STRETCH, 512])
-def test_nine_in_ten_setups_are_among_the_true_nearest(examples, stretch):
-    assert recall_of_setups(examples, stretch) >= 0.9
+@pytest.mark.parametrize("cell_rows", [CELL_ROWS, 512])
+def test_all_setups_are_among_the_true_nearest(examples, cell_rows):
+    assert recall_of_setups(examples, cell_rows) == 1
 
 
 def test_a_stock_with_hardly_any_past_gets_all_there_is(spark):
     walks = np.cumprod(1 + np.random.default_rng(1).normal(0, 0.02, (4, 700)), axis=1)
     bars = closes(spark, A=walks[0], B=walks[1], none=walks[2][:50], few=walks[3][:53])
-    assert recall_of_setups(checkpointed(features_with_labels(bars)), stretch=128) >= 0.9
+    assert recall_of_setups(checkpointed(features_with_labels(bars)), cell_rows=128) == 1
 
 
 def test_setups_among_many_copies_of_one_history(spark):
     cycle = [10, 11, 13, 12] * 40
     bars = closes(spark, **{f"T{number}": cycle for number in range(30)})
-    assert recall_of_setups(checkpointed(features_with_labels(bars)), stretch=64) == 1
+    assert recall_of_setups(checkpointed(features_with_labels(bars)), cell_rows=64) == 1
+
+
+@pytest.fixture(scope="module")
+def crowded_examples(spark):
+    """Histories that all but coincide, so that their setups crowd into four tiny clouds."""
+    noise = np.random.default_rng(2).normal(1, 1e-6, (100, 800))
+    histories = {f"T{n}": own * ([10, 11, 13, 12] * 200) for n, own in enumerate(noise)}
+    return checkpointed(features_with_labels(closes(spark, **histories)))
+
+
+def test_setups_that_crowd_together_are_told_apart(crowded_examples):
+    assert recall_of_setups(crowded_examples, cell_rows=1_000) == 1
+
+
+def test_cells_that_outgrow_the_tree_are_searched_in_shards(crowded_examples, monkeypatch):
+    monkeypatch.setattr(neighbours, "_MAX_DEPTH", 1)
+    assert recall_of_setups(crowded_examples, cell_rows=1_000) == 1
+
+
+def test_setups_do_not_depend_on_the_number_of_partitions(spark, tmp_path):
+    bars = closes(spark, **{f"T{n}": [10, 11, 13, 12 + n % 3] * 40 for n in range(30)})
+    features_with_labels(bars).write.parquet(str(tmp_path / "examples"))
+    results = []
+    for partitions in (2, 16):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        rows = session.read.parquet(str(tmp_path / "examples"))
+        results.append(tuples(similar_setups(rows, cell_rows=200)))
+    assert results[0] == results[1]
 
 
 def test_quantile_ranks_are_within_a_thousandth(examples):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.neighbours import AXES, STRETCH, nearest_earlier
+from tickerloom.operators.neighbours import AXES, CELL_ROWS, nearest_earlier
 from tickerloom.periods import DEFAULT_DATES, RunDates
 from tickerloom.plans.bars import BAR_KEY, by_date
 from tickerloom.plans.market import Market
@@ -18,9 +18,9 @@ SETUP_AXES = ("bb_position", "rsi_14 / 100", "10 * `return`", "10 * volatility")
 
 
 def similar_setups(
-    examples: DataFrame, matches: int = MATCHES, stretch: int = STRETCH
+    examples: DataFrame, matches: int = MATCHES, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
-    """For each ticker's latest feature row, near earlier labelled rows of other tickers."""
+    """For each ticker's latest feature row, the nearest earlier labelled rows of other tickers."""
     points = checkpointed(
         examples.select(
             *BAR_KEY,
@@ -30,7 +30,7 @@ def similar_setups(
         )
     )
     candidates = points.where(F.col("outcome").isNotNull()).drop("is_latest")
-    return nearest_earlier(points.where("is_latest"), candidates, matches, stretch).select(
+    return nearest_earlier(points.where("is_latest"), candidates, matches, cell_rows).select(
         *BAR_KEY,
         "match_rank",
         "match_ticker",

@@ -1,42 +1,37 @@
-"""Approximate nearest neighbours along shifted Z-order curves (Zhang, Li and Jestes, 2012).
+"""Exact nearest neighbours in four dimensions, in two passes over the cells of a k-d tree.
 
-Points that are close in space are mostly close on a space-filling curve. Probes and candidates
-are range-sorted along a few differently shifted curves, and a probe is measured against a fixed
-stretch of candidates on each. So the work is one sort, however the points crowd together.
+The tree halves a sample at its medians, so cells are small where points crowd. A probe first
+searches its own cell, which bounds the distance of its last match, and then only the cells whose
+boxes lie within that bound. The sample decides how the work is spread, never what is found.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from datetime import date
-from itertools import accumulate
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.session import send_with_tasks
+from tickerloom.operators.shards import probe_shards
+from tickerloom.session import checkpointed, send_with_tasks
 
 send_with_tasks(__name__)
 
 AXES = ("x0", "x1", "x2", "x3")
-CURVES = 3
-STRETCH = 4_096
-
-_TIER_GROWTH = 4
-_ROWS_PER_TASK = 100_000
-_ROWS_AT_ONCE = 500_000
-
-# Shifts and masks that move the bits of a grid coordinate four places apart.
-_GRID_BITS = 14
-_BIT_SPREAD = (
-    (24, 0x000000FF000000FF),
-    (12, 0x000F000F000F000F),
-    (6, 0x0303030303030303),
-    (3, 0x1111111111111111),
-)
+CELL_ROWS = 32_768
+
+# The depth bounds the collected sample, at half a million points, and the broadcast cells. A cell
+# that outgrows a few times its size is dealt into shards, which its probes all visit.
+_MAX_DEPTH = 14
+_SAMPLED_PER_CELL = 32
+_CELLS_PER_SHARD = 8
+
+_LEAF_ROWS = 256
+_PROBES_AT_ONCE = 256
 
 _MATCHES = (
     "ticker string, date date, match_ticker string, match_date date, "
@@ -45,151 +40,180 @@ _MATCHES = (
 
 
 def nearest_earlier(
-    probes: DataFrame, candidates: DataFrame, matches: int, stretch: int = STRETCH
+    probes: DataFrame, candidates: DataFrame, matches: int, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
-    """For each probe, near candidates of other tickers and earlier dates, ranked by distance.
+    """For each probe, the nearest candidates of other tickers and earlier dates, with their rank.
 
-    Both frames have ``ticker``, ``date`` and the four ``AXES``, scaled to spread over about a
-    unit; candidates also carry an ``outcome``, and should be cheap to read again. A probe gets
-    ``matches`` distinct rows, or all that qualify if there are fewer, with true distances.
+    Both frames have ``ticker``, ``date`` and the four ``AXES``, and should be cheap to read again;
+    candidates also carry an ``outcome``. A probe gets ``matches`` rows, or all that qualify if
+    there are fewer. Which of equally distant rows it gets is arbitrary, but the same in every run.
     """
-    # Only a count per calendar day and the small reserve leave the cluster.
-    daily = candidates.groupBy("date").count().orderBy("date").collect()
-    reserve = _reserve(candidates, matches)
-    points = candidates.withColumn("is_probe", F.lit(False)).unionByName(
-        probes.select("ticker", "date", *AXES, F.lit(True).alias("is_probe")),
-        allowMissingColumns=True,
-    )
-    tasks = min(
-        math.ceil(CURVES * sum(count for _, count in daily) / _ROWS_PER_TASK) or 1,
-        int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+    coins = F.xxhash64("ticker", "date").alias("coins")
+    candidates = candidates.select("ticker", "date", *AXES, "outcome", coins)
+    depth = min((candidates.count() // cell_rows).bit_length(), _MAX_DEPTH)
+    sample = candidates.orderBy("coins").limit(_SAMPLED_PER_CELL << depth).toArrow()
+    tree = _Tree.halving(_points(sample), depth)
+    candidates = checkpointed(tree.with_cell(candidates))
+    probes = checkpointed(tree.with_cell(probes.select("ticker", "date", *AXES, coins)))
+    cells = checkpointed(
+        candidates.groupBy("cell").agg(
+            F.ceil(F.count("*") / (_CELLS_PER_SHARD * cell_rows)).alias("shards"),
+            F.array(*map(F.min, AXES), F.unix_date(F.min("date"))).alias("low"),
+            F.array(*map(F.max, AXES)).alias("high"),
+        )
     )
-    # The hash mingles probes with candidates where many points coincide.
-    order = ("z", F.xxhash64("ticker", "date"))
-    lanes = _along_curves(points, _tier_ends(daily, stretch))
-    in_order = lanes.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("z")
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lane in _lane_pieces(batches):
-            yield from _search_lane(lane, reserve, matches, stretch).to_batches()
+    def search(visits: DataFrame) -> DataFrame:
+        shards = F.broadcast(cells.select("cell", "shards"))
+        dealt = F.pmod(F.xxhash64("coins"), F.col("shards"))
+        each = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+        entries = candidates.join(shards, "cell").withColumn("shard", dealt)
+        visits = visits.join(shards, "cell").withColumn("shard", each)
+        return probe_shards(entries, visits, ["cell", "shard"], partial(_Shard, matches), _MATCHES)
+
+    at_home = checkpointed(_nearest(search(probes.withColumn("bound", F.lit(np.inf))), matches))
+    last = at_home.where(F.col("match_rank") == matches).select("ticker", "date", "distance")
+    bound = F.coalesce("distance", F.lit(np.inf)).alias("bound")
+    bounded = probes.join(last, ["ticker", "date"], "left").select(*probes.columns, bound)
+    visits = bounded.mapInArrow(_Boxes(cells.toArrow(), depth).other_visits, bounded.schema)
+    return _nearest(at_home.drop("match_rank").union(search(visits)), matches)
 
-    nearest_first = Window.partitionBy("ticker", "date").orderBy(
+
+def _nearest(found: DataFrame, matches: int) -> DataFrame:
+    in_order = Window.partitionBy("ticker", "date").orderBy(
         "distance", "match_ticker", "match_date"
     )
-    return (
-        in_order.mapInArrow(search, _MATCHES)
-        .withColumn("match_rank", F.dense_rank().over(nearest_first))
-        .where(F.col("match_rank") <= matches)
-        .distinct()
-    )
+    ranked = found.withColumn("match_rank", F.row_number().over(in_order))
+    return ranked.where(F.col("match_rank") <= matches)
 
 
-def _reserve(candidates: DataFrame, matches: int) -> pa.Table:
-    """The first ``matches`` rows of the ``matches + 1`` oldest tickers.
+def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([rows[axis].to_numpy() for axis in AXES])
 
-    Among these every probe finds enough rows that qualify, or else all that do anywhere.
-    """
-    first_dates = candidates.groupBy("ticker").agg(F.min("date").alias("since"))
-    oldest = first_dates.orderBy("since", "ticker").limit(matches + 1)
-    return (
-        candidates.join(F.broadcast(oldest), "ticker", "left_semi")
-        .withColumn("place", F.row_number().over(Window.partitionBy("ticker").orderBy("date")))
-        .where(F.col("place") <= matches)
-        .select("ticker", "date", *AXES, "outcome")
-        .toArrow()
-    )
 
+def _days(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return rows["date"].cast(pa.int32()).to_numpy()
 
-def _tier_ends(daily_counts: list[tuple[date, int]], stretch: int) -> list[date]:
-    """Descending dates, each with at most a quarter as many candidates before it as the last.
 
-    A probe searches the smallest tier that holds its past. Otherwise that of a stock which was
-    delisted early would find its stretches filled with later rows, which do not qualify.
-    """
-    days = [day for day, _ in daily_counts]
-    *counts_before, size = accumulate((count for _, count in daily_counts), initial=0)
-    ends = []
-    for day, before in zip(reversed(days), reversed(counts_before)):
-        if size > stretch and before * _TIER_GROWTH <= size:
-            ends.append(day)
-            size = before
-    return ends
+def _gaps(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The distances from points to boxes, inside which they are zero."""
+    return np.linalg.norm(np.maximum(np.maximum(low - points, points - high), 0), axis=1)
 
 
-def _along_curves(points: DataFrame, tier_ends: list[date]) -> DataFrame:
-    """Each point once per ``lane``, a tier on a curve, and ``z`` to sort by.
+def _halves(points: np.ndarray, rows: np.ndarray) -> tuple[int, list[np.ndarray]]:
+    """The axis on which the middle half of these rows spreads most, and their halves along it."""
+    axis = int(np.ptp(np.quantile(points[rows], [0.25, 0.75], axis=0), axis=0).argmax())
+    return axis, np.array_split(rows[np.argsort(points[rows, axis], kind="stable")], 2)
 
-    ``z`` holds the lane above the position on the curve: one number sorts faster than two.
-    """
-    is_probe = F.col("is_probe")
-    newest_needed = F.date_sub("date", is_probe.cast("int"))
-    depth = sum(((newest_needed < end).cast("int") for end in tier_ends), F.lit(0))
-    first_lane = F.when(is_probe, depth * CURVES).otherwise(0)
-    lanes = points.withColumn("lane", F.explode(F.sequence(first_lane, (depth + 1) * CURVES - 1)))
-
-    # Irrational steps keep the curves' cuts apart; the arctangent fits outliers on the grid.
-    cells = {}
-    for axis, prime in zip(AXES, (2, 3, 5, 7)):
-        shift = ((F.col("lane") % CURVES + 1) * math.sqrt(prime)) % 1
-        share = F.atan((F.col(axis) - shift) / 2) / math.pi + 0.5
-        cells[f"{axis}_bits"] = F.floor(share * (2**_GRID_BITS - 1))
-    lanes = lanes.withColumns(cells)
-    for places, mask in _BIT_SPREAD:
-        lanes = lanes.withColumns(
-            {name: F.expr(f"({name} | shiftleft({name}, {places})) & {mask}L") for name in cells}
+
+@dataclass(frozen=True)
+class _Tree:
+    """The axis and the cut of every node, level by level."""
+
+    levels: list[tuple[np.ndarray, np.ndarray]]
+
+    @classmethod
+    def halving(cls, points: np.ndarray, depth: int) -> _Tree:
+        levels, nodes = [], [np.arange(len(points))]
+        for _ in range(depth):
+            axes, halves = zip(*[_halves(points, rows) for rows in nodes])
+            levels.append((np.array(axes), points[[lower[-1] for lower, _ in halves], axes]))
+            nodes = [half for pair in halves for half in pair]
+        return cls(levels)
+
+    def with_cell(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``cell``. Points on a cut toss a coin, so that copies spread out too."""
+
+        @F.arrow_udf("bigint")
+        def descend(placed: pa.Array) -> pa.Array:
+            batch = pa.RecordBatch.from_struct_array(placed)
+            points, coins, nodes = _points(batch), batch["coins"].to_numpy(), np.zeros(
+                len(batch), int
+            )
+            for level, (axes, cuts) in enumerate(self.levels):
+                values, cut = points[np.arange(len(batch)), axes[nodes]], cuts[nodes]
+                nodes = 2 * nodes + np.where(values == cut, coins >> level & 1, values > cut)
+            return pa.array(nodes)
+
+        return rows.withColumn("cell", descend(F.struct(*AXES, "coins")))
+
+
+class _Boxes:
+    """Level by level, the box around the candidates under each node, and their first day."""
+
+    def __init__(self, cells: pa.Table, depth: int) -> None:
+        low, high = np.full((2**depth, len(AXES) + 1), np.inf), np.full(
+            (2**depth, len(AXES)), -np.inf
         )
-    z = sum(F.shiftleft(name, place) for place, name in enumerate(cells))
-    lane = F.shiftleft(F.col("lane").cast("bigint"), len(AXES) * _GRID_BITS)
-    return lanes.withColumn("z", lane + z).drop(*cells)
-
-
-def _lane_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """A task's sorted rows in pieces of bounded size that each lie on one lane."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        lanes = batch["lane"].to_numpy()
-        starts = np.flatnonzero(np.diff(lanes, prepend=-1))
-        for start, stop in zip(starts, [*starts[1:], len(lanes)]):
-            is_full = sum(part.num_rows for part in held) >= _ROWS_AT_ONCE
-            if held and (is_full or held[0]["lane"][0].as_py() != lanes[start]):
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, stop - start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _search_lane(lane: pa.Table, reserve: pa.Table, matches: int, stretch: int) -> pa.Table:
-    """The best matches of a lane's probes, among the candidates around them and the reserve."""
-    is_probe = lane["is_probe"].to_numpy()
-    lane = lane.select(reserve.column_names)
-    rows = pa.concat_tables([lane, reserve], promote_options="permissive").combine_chunks()
-    points = np.column_stack([rows[axis].to_numpy() for axis in AXES])
-    days = rows["date"].cast(pa.int32()).to_numpy()
-    owners = rows["ticker"].combine_chunks().dictionary_encode().indices.to_numpy()
-    candidates, reserved = np.flatnonzero(~is_probe), np.arange(lane.num_rows, rows.num_rows)
-
-    asked, found, distances = [], [], []
-    for probe in np.flatnonzero(is_probe):
-        centred = np.searchsorted(candidates, probe) - stretch // 2
-        start = max(min(centred, len(candidates) - stretch), 0)
-        for pool in (candidates[start : start + stretch], reserved):
-            pool = pool[(days[pool] < days[probe]) & (owners[pool] != owners[probe])]
-            lengths = np.sqrt(np.square(points[pool] - points[probe]).sum(axis=1))
-            best = np.argsort(lengths, kind="stable")[:matches]
-            asked.extend([probe] * len(best))
-            found.extend(pool[best])
-            distances.extend(lengths[best])
-            if len(best) == matches:
+        for cell in cells.to_pylist():
+            low[cell["cell"]], high[cell["cell"]] = cell["low"], cell["high"]
+        self._levels = []
+        for _ in range(depth):
+            self._levels.insert(0, (low[:, :-1], high, low[:, -1]))
+            low, high = np.minimum(low[::2], low[1::2]), np.maximum(high[::2], high[1::2])
+
+    def other_visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each probe once for every cell but its own that may hold a match within its bound."""
+        for batch in batches:
+            for start in range(0, len(batch), _PROBES_AT_ONCE):
+                yield self._visits(batch[start : start + _PROBES_AT_ONCE])
+
+    def _visits(self, probes: pa.RecordBatch) -> pa.RecordBatch:
+        points, days, bounds = _points(probes), _days(probes), probes["bound"].to_numpy()
+        rows, nodes = np.arange(len(probes)), np.zeros(len(probes), int)
+        for low, high, first_day in self._levels:
+            rows, nodes = rows.repeat(2), (2 * nodes[:, None] + [0, 1]).ravel()
+            is_near = _gaps(points[rows], low[nodes], high[nodes]) < bounds[rows]
+            reached = is_near & (first_day[nodes] < days[rows])
+            rows, nodes = rows[reached], nodes[reached]
+        away = nodes != probes["cell"].to_numpy()[rows]
+        place = probes.schema.get_field_index("cell")
+        return probes.take(rows[away]).set_column(place, "cell", pa.array(nodes[away]))
+
+
+class _Shard:
+    """A shard's candidates in small leaves, which a probe visits by rising distance."""
+
+    def __init__(self, matches: int, rows: pa.Table) -> None:
+        self._matches, self._rows = matches, rows.sort_by("coins")
+        self._points, self._days = _points(self._rows), _days(self._rows)
+        self._tickers = self._rows["ticker"].to_numpy()
+        self._leaves = [np.arange(len(rows))]
+        while len(self._leaves[0]) > _LEAF_ROWS:
+            self._leaves = [
+                half for leaf in self._leaves for half in _halves(self._points, leaf)[1]
+            ]
+        self._low = np.array([self._points[leaf].min(axis=0) for leaf in self._leaves])
+        self._high = np.array([self._points[leaf].max(axis=0) for leaf in self._leaves])
+        self._first_days = np.array([self._days[leaf].min() for leaf in self._leaves])
+
+    def __call__(self, probes: pa.RecordBatch) -> list[pa.RecordBatch]:
+        points, bounds = _points(probes), probes["bound"].to_numpy()
+        found = list(map(self._best, points, _days(probes), probes["ticker"].to_pylist(), bounds))
+        asked, found = np.arange(len(probes)).repeat(list(map(len, found))), np.concatenate(found)
+        own, other = probes.take(asked), self._rows.take(found)
+        return pa.table(
+            {
+                "ticker": own["ticker"],
+                "date": own["date"],
+                "match_ticker": other["ticker"],
+                "match_date": other["date"],
+                "distance": np.linalg.norm(self._points[found] - points[asked], axis=1),
+                "outcome": other["outcome"],
+            }
+        ).to_batches()
+
+    def _best(self, point: np.ndarray, day: int, ticker: str, bound: float) -> np.ndarray:
+        gaps = np.where(self._first_days < day, _gaps(point, self._low, self._high), np.inf)
+        best = np.empty(0, int)
+        for number in np.argsort(gaps, kind="stable"):
+            if gaps[number] >= bound:
                 break
-    own, other = (rows.take(np.array(places, dtype=int)) for places in (asked, found))
-    return pa.table(
-        {
-            "ticker": own["ticker"],
-            "date": own["date"],
-            "match_ticker": other["ticker"],
-            "match_date": other["date"],
-            "distance": np.array(distances, dtype=float),
-            "outcome": other["outcome"],
-        }
-    )
+            leaf = self._leaves[number]
+            pool = np.append(best, leaf[(self._days[leaf] < day) & (self._tickers[leaf] != ticker)])
+            distances = np.linalg.norm(self._points[pool] - point, axis=1)
+            order = np.argsort(distances, kind="stable")[: self._matches]
+            best = pool[order]
+            if len(best) == self._matches:
+                bound = min(bound, distances[order[-1]])
+        return best
