@@ -23,7 +23,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) ->
 
     ``draw`` is a hash of the id, and the least draws are taken, so every run takes the same rows.
     Null ids and other labels are ignored; a repeated id counts once, with its greatest label and
-    text. Only the drawn ids are broadcast, and only their texts are shuffled.
+    text, and so do copies of a text. Only the drawn ids are broadcast, and only their texts
+    shuffled.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").cast("int").isin(0, 1))
     by_id = usable.groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label"))
@@ -32,4 +33,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) ->
         by_id.where(F.col("label") == label).orderBy("draw").limit(per_class) for label in (0, 1)
     )
     drawn = documents.select("doc_id", "text").join(F.broadcast(negative.union(positive)), "doc_id")
-    return drawn.groupBy("draw", "label").agg(F.max(whole_text()).alias("text"))
+    texts = drawn.groupBy("draw", "label").agg(F.max(whole_text()).alias("text"))
+    return texts.groupBy("label", "text").agg(F.min("draw").alias("draw"))

@@ -40,9 +40,6 @@ _GRAM_BYTES = 5
 _PUNCTUATION = string.punctuation + "“”‘’«»¿¡…"
 _WINDOWS_AT_ONCE = 1_024
 
-# The log likelihood ratio beyond which a feature's lean to toxic texts is not taken for chance.
-_SIGNIFICANT = 12.0
-
 # For this share of the steps the worst window is the one with the most suspect word. An untrained
 # network may rank that window last, and would then never learn from it.
 _WARM_UP = 0.25
@@ -60,8 +57,10 @@ class Design:
     steps: int = 300
     texts_per_class: int = 16
     learning_rate: float = 0.02
-    embedding_rate: float = 0.1
+    embedding_rate: float = 10.0
     word_dropout: float = 0.1
+    input_noise: float = 0.3
+    label_noise: float = 0.02
     seed: int = 0
 
 
@@ -205,8 +204,12 @@ def _learn(
         suspicion = model.logits(vectors, reading.windows)
     in_order = np.lexsort((suspicion, reading.text_of))
     worst = reading.windows[:, in_order[np.bincount(reading.text_of).cumsum() - 1]]
-    trace = gru.forward(model.weights, vectors[worst], worst >= 0, keep=True)
-    d_logits = (sigmoid(trace.logits) - labels).astype(np.float32) / len(labels)
+    # Noise on the inputs, and allowing for wrong labels, keep it from learning texts by heart.
+    inputs = random.normal(vectors[worst], design.input_noise).astype(np.float32)
+    trace = gru.forward(model.weights, inputs, worst >= 0, keep=True)
+    trust = np.log(1 / design.label_noise - 1) * (2 * labels - 1)
+    errors = sigmoid(trace.logits) - sigmoid(trace.logits + trust)
+    d_logits = errors.astype(np.float32) / len(labels)
     gradients, d_inputs = gru.backward(model.weights, trace, d_logits)
     optimiser.step(gradients, pace * design.learning_rate)
 
@@ -261,4 +264,6 @@ def _leanings(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     evidence = toxic * np.log(np.maximum(toxic, 1) / (total * share))
     evidence += clean * np.log(np.maximum(clean, 1) / (total * (1 - share)))
     ratio = np.log((toxic / share + 1) / (clean / (1 - share) + 1))
-    return np.where(evidence > _SIGNIFICANT, np.maximum(ratio, 0), 0)
+    # The log likelihood ratio that the luckiest of so many features would reach by chance.
+    chance = np.log1p((toxic > 1).sum())
+    return np.maximum(ratio, 0) * sigmoid(evidence - chance)
