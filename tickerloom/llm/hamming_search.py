@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.batches import spread
+from tickerloom.operators.shards import probe_shards
 from tickerloom.operators.skew import broadcast_if_small
 from tickerloom.session import checkpointed
 
@@ -183,33 +184,13 @@ def _new_matches(
         "bound",
         (probe.radius - F.bit_count("flip")).alias("slot_radius"),
     )
-    together = entries.unionByName(visits, allowMissingColumns=True).repartition(*_SHARD)
-    in_order = together.sortWithinPartitions(*_SHARD, F.col("slot_radius").asc_nulls_first())
-    found = in_order.mapInArrow(
-        partial(_probe_partition, probe), "query bigint, distance int, id bigint"
-    )
+    schema = "query bigint, distance int, id bigint"
+    found = probe_shards(entries, visits, _SHARD, partial(_Table, probe), schema)
     place = F.row_number().over(Window.partitionBy("query").orderBy("distance", "id"))
     best = found.withColumn("place", place).where(F.col("place") <= probe.k)
     return best.groupBy("query").agg(F.collect_list(F.struct("distance", "id")).alias("new"))
 
 
-def _probe_partition(probe: _Probe, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather the entries of one shard after the other, and probe them with the visits that follow."""
-    shard, entries, table = None, [], None
-    for batch in filter(len, batches):
-        keys = np.stack([batch[name].fill_null(-1).to_numpy() for name in (*_SHARD, "slot_radius")])
-        edges = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        for start, end in pairwise([0, *edges, len(batch)]):
-            *here, slot_radius = keys[:, start].tolist()
-            if here != shard:
-                shard, entries, table = here, [], None
-            if slot_radius < 0:
-                entries.append(batch[start:end])
-            elif entries:
-                table = table or _Table(probe, shard[0], pa.concat_batches(entries))
-                yield from table.search(batch[start:end], slot_radius)
-
-
 def _words(rows: pa.RecordBatch) -> np.ndarray:
     return rows["code"].flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
 
@@ -217,7 +198,8 @@ def _words(rows: pa.RecordBatch) -> np.ndarray:
 class _Table:
     """One shard of a segment's table: its codes, sorted by slot and addressed directly."""
 
-    def __init__(self, probe: _Probe, number: int, entries: pa.RecordBatch) -> None:
+    def __init__(self, probe: _Probe, shard: pa.Table) -> None:
+        (entries,), number = shard.to_batches(), shard["segment"][0].as_py()
         self._probe, self._segment = probe, probe.segments[number]
         self._turn = len(probe.segments) * probe.radius + number
         slots = self._slots(_words(entries))
@@ -226,7 +208,12 @@ class _Table:
         self._sizes = np.bincount(slots, minlength=1 << self._segment.slot_bits)
         self._starts = np.cumsum(self._sizes) - self._sizes
 
-    def search(self, visits: pa.RecordBatch, slot_radius: int) -> Iterator[pa.RecordBatch]:
+    def __call__(self, visits: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        radii = visits["slot_radius"].to_numpy()
+        for radius in np.unique(radii):
+            yield from self._search(visits.filter(radii == radius), radius)
+
+    def _search(self, visits: pa.RecordBatch, slot_radius: int) -> Iterator[pa.RecordBatch]:
         """The best verified matches of each visit, a bounded number of candidates at a time."""
         flips = np.flatnonzero(np.bitwise_count(np.arange(len(self._sizes))) == slot_radius)
         most = len(flips) + min(len(flips) * self._sizes.max(), len(self._ids))
