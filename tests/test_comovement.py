@@ -10,6 +10,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.frames import closes, in_pandas, tuples
 from tickerloom.analytics.comovement import closest_peers, factor_loadings, linked_groups
 from tickerloom.definitions import definition
+from tickerloom.operators.correlation import Tiling
 from tickerloom.plans.market import Market
 from tickerloom.session import checkpointed, small_frame
 
@@ -45,7 +46,8 @@ def assert_leading_direction(returns) -> None:
 )
 def test_an_industry_split_into_many_tiles_gives_the_same_rows(spark, medium_dir, plan, name):
     market = Market.at(spark, medium_dir)
-    rows = plan(market.daily_returns(), checkpointed(market.companies("industry")), block_series=3)
+    tiling = Tiling(block_values=2_000, tile_series=2)
+    rows = plan(market.daily_returns(), checkpointed(market.companies("industry")), tiling)
     assert_same_rows(rows, run_sql(medium_dir, definition(name)))
 
 
@@ -71,9 +73,9 @@ def test_equal_correlations_go_to_the_first_peers_by_name(spark):
     names = [f"T{number:02d}" for number in range(20)]
     returns = returns_of(spark, **dict.fromkeys(names, noise))
     companies = one_industry(spark, names)
-    best = closest_peers(returns, companies, block_series=4).where("ticker = 'T02'")
+    best = closest_peers(returns, companies, Tiling(400, 3)).where("ticker = 'T02'")
     assert [row.peer for row in best.orderBy("peer_rank").collect()] == names[:2] + names[3:6]
-    groups = linked_groups(returns, companies, block_series=4)
+    groups = linked_groups(returns, companies, Tiling(400, 3))
     assert tuples(groups) == [(name, "T00", 20, 19) for name in names]
 
 

@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.text import has_text
 from tickerloom.operators.components import component_roots
-from tickerloom.operators.correlation import (
-    BLOCK_SERIES,
-    best_partners,
-    grouped_series,
-    strong_links,
-)
+from tickerloom.operators.correlation import Tiling, best_partners, grouped_series, strong_links
 from tickerloom.operators.series import packed_series
 from tickerloom.operators.spectrum import leading_loadings
 from tickerloom.plans.market import Market
@@ -23,20 +18,16 @@ PEERS = 5
 LINK_CORRELATION = 0.6
 
 
-def closest_peers(
-    returns: DataFrame, companies: DataFrame, block_series: int = BLOCK_SERIES
-) -> DataFrame:
+def closest_peers(returns: DataFrame, companies: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """Each company's five most correlated competitors in its industry."""
-    best = best_partners(_by_industry(returns, companies), PEERS, MIN_RETURNS, block_series)
+    best = best_partners(_by_industry(returns, companies), PEERS, MIN_RETURNS, tiling)
     return best.withColumnRenamed("group", "industry")
 
 
-def linked_groups(
-    returns: DataFrame, companies: DataFrame, block_series: int = BLOCK_SERIES
-) -> DataFrame:
+def linked_groups(returns: DataFrame, companies: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """Every company with the group that chains of strong correlations tie it into."""
     series = _by_industry(returns, companies)
-    forests = checkpointed(strong_links(series, LINK_CORRELATION, MIN_RETURNS, block_series))
+    forests = checkpointed(strong_links(series, LINK_CORRELATION, MIN_RETURNS, tiling))
     roots = component_roots(forests.select("ticker", "root")).toDF("ticker", "group_id")
     followers = roots.groupBy("group_id").agg(F.count("*").alias("followers"))
     links = forests.groupBy("ticker").agg(F.sum("links").alias("links"))

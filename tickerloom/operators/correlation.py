@@ -1,13 +1,15 @@
 """Exact correlations among the series of a group, without a row for every pair.
 
-A group's series are dealt into blocks, and one task correlates two blocks by matrix products. It
-keeps only what the caller asks for: each series' best partners, or a spanning forest of the
-strong links. So a large group becomes many tasks of the same size, each with a small output.
+A group's series are dealt into blocks as large as a task's memory allows, since each series is
+shuffled once per block. One task correlates two blocks by matrix products, tile by tile, and keeps
+only what the caller asks for: each series' best partners, or a spanning forest of the strong links.
+So a large group becomes many tasks of the same size, each with a small output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.operators.series import dense_matrix, packed_series, shared_days
-from tickerloom.session import send_with_tasks
+from tickerloom.session import checkpointed, send_with_tasks
 
 send_with_tasks(__name__)
 
-BLOCK_SERIES = 512
+# The values in a block: 60 MB, or four years of 5,000 stocks.
+BLOCK_VALUES = 5_000_000
+TILE_SERIES = 512
 
 # Correlations are compared at this many decimals, so that float noise decides no order.
 DECIMALS = 9
@@ -29,16 +33,29 @@ DECIMALS = 9
 _CANCELLATION = 1e-5
 
 
+class Tiling(NamedTuple):
+    """How the work is cut up, on which no result depends."""
+
+    block_values: int = BLOCK_VALUES
+    tile_series: int = TILE_SERIES
+
+
 class _Tile(NamedTuple):
-    """The sorted tickers of two blocks, with NaN for the pairs that are not this tile's."""
+    """The correlations of some series, sorted by ticker, with others or with themselves."""
 
-    tickers: pa.Array
+    left: pa.Table
+    right: pa.Table
     correlation: np.ndarray
     common_days: np.ndarray
 
+    def sides(self) -> list[_Tile]:
+        """The tile as seen from each of its distinct sides."""
+        flipped = _Tile(self.right, self.left, self.correlation.T, self.common_days.T)
+        return [self] if self.left is self.right else [self, flipped]
+
 
 def best_partners(
-    series: DataFrame, partners: int, min_days: int, block_series: int = BLOCK_SERIES
+    series: DataFrame, partners: int, min_days: int, tiling: Tiling = Tiling()
 ) -> DataFrame:
     """Each ticker's most correlated ``peer`` tickers in its group, ranked from 1.
 
@@ -46,18 +63,20 @@ def best_partners(
     on which neither side is constant; ties go to the first peer by name.
     """
 
-    def best_in_tile(members: pa.Table) -> pa.Table:
-        tile = _correlate(members, min_days)
+    def best_in_tile(tile: _Tile) -> pa.Table:
+        return pa.concat_tables(map(best_of_left, tile.sides()))
+
+    def best_of_left(tile: _Tile) -> pa.Table:
         strength = np.round(tile.correlation, DECIMALS)
         leaders = np.argsort(-strength, axis=1, kind="stable")[:, :partners]
         own, place = np.nonzero(~np.isnan(np.take_along_axis(strength, leaders, axis=1)))
         peer = leaders[own, place]
         return pa.table(
             {
-                "ticker": tile.tickers.take(own),
-                "peer": tile.tickers.take(peer),
-                "group": members["group"].take(own),
-                "common_days": tile.common_days[own, peer],
+                "ticker": tile.left["ticker"].take(own),
+                "peer": tile.right["ticker"].take(peer),
+                "group": tile.left["group"].take(own),
+                "common_days": tile.common_days[own, peer].astype(np.int64),
                 "correlation": tile.correlation[own, peer],
                 "strength": strength[own, peer],
             }
@@ -69,7 +88,7 @@ def best_partners(
     )
     best_first = Window.partitionBy("ticker").orderBy(F.desc("strength"), "peer")
     return (
-        _per_tile(series, block_series, best_in_tile, schema)
+        _per_tile(series, tiling, min_days, best_in_tile, schema)
         .withColumn("peer_rank", F.row_number().over(best_first))
         .where(F.col("peer_rank") <= partners)
         .drop("strength")
@@ -77,7 +96,7 @@ def best_partners(
 
 
 def strong_links(
-    series: DataFrame, threshold: float, min_days: int, block_series: int = BLOCK_SERIES
+    series: DataFrame, threshold: float, min_days: int, tiling: Tiling = Tiling()
 ) -> DataFrame:
     """Per tile and ticker with links there: their number, and the ``root`` that they lead to.
 
@@ -85,56 +104,69 @@ def strong_links(
     connect the same tickers as all the links would, even where every pair is linked.
     """
 
-    def forest_of_tile(members: pa.Table) -> pa.Table:
-        tile = _correlate(members, min_days)
-        linked = np.round(tile.correlation, DECIMALS) >= threshold
+    def forest_of_tile(tile: _Tile) -> pa.Table:
+        tickers = pa.concat_tables(side.left for side in tile.sides())["ticker"]
+        linked = np.zeros((len(tickers), len(tickers)), bool)
+        is_strong = np.round(tile.correlation, DECIMALS) >= threshold
+        linked[: len(tile.left), -len(tile.right) :] = is_strong
+        linked |= linked.T
         own = np.flatnonzero(linked.any(axis=1))
         return pa.table(
             {
-                "ticker": tile.tickers.take(own),
-                "root": tile.tickers.take(_roots(linked)[own]),
+                "ticker": tickers.take(own),
+                "root": tickers.take(_roots(linked)[own]),
                 "links": linked.sum(axis=1)[own],
             }
         )
 
     schema = "ticker string, root string, links bigint"
-    return _per_tile(series, block_series, forest_of_tile, schema)
+    return _per_tile(series, tiling, min_days, forest_of_tile, schema)
 
 
 def grouped_series(rows: DataFrame, value: str, groups: DataFrame) -> DataFrame:
-    """One row per ticker of ``groups``, with its ``group``, that group's size and its values."""
-    sizes = groups.groupBy("group").agg(F.count("*").alias("group_size"))
-    return packed_series(rows, value).join(groups.join(sizes, "group"), "ticker")
+    """One row per ticker of ``groups``, with its values, its ``group`` and that group's values."""
+    series = checkpointed(packed_series(rows, value).join(groups, "ticker"))
+    sizes = series.groupBy("group").agg(F.sum(F.size("days")).alias("group_values"))
+    return series.join(sizes, "group")
 
 
 def _per_tile(
-    series: DataFrame, block_series: int, work: Callable[[pa.Table], pa.Table], schema: str
+    series: DataFrame, tiling: Tiling, min_days: int, work: Callable[[_Tile], pa.Table], schema: str
 ) -> DataFrame:
-    blocks = F.ceil(F.col("group_size") / block_series)
+    def each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for left, right in _tile_sides(pa.Table.from_batches(batches), tiling.tile_series):
+            yield from work(_correlate(left, right, min_days)).to_batches()
+
+    blocks = F.ceil(F.col("group_values") / tiling.block_values)
     return (
         series.withColumn("block", F.pmod(F.xxhash64("ticker"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .groupBy("group", "low", "high")
-        .applyInArrow(work, schema)
+        .applyInArrow(each_tile, schema)
     )
 
 
-def _correlate(members: pa.Table, min_days: int) -> _Tile:
-    members = members.sort_by("ticker")
-    values = dense_matrix(members, shared_days(members), fill=np.nan)
-    block = members["block"].to_numpy()
-    left, right = (np.flatnonzero(block == members[side][0].as_py()) for side in ("low", "high"))
-    correlation = np.full((len(block), len(block)), np.nan)
-    common_days = np.zeros(correlation.shape, dtype=np.int64)
-    pairs = np.ix_(left, right)
-    correlation[pairs], common_days[pairs] = _pearson(values[left], values[right], min_days)
-    np.fill_diagonal(correlation, np.nan)
-    return _Tile(
-        members["ticker"].combine_chunks(),
-        np.fmax(correlation, correlation.T),
-        np.maximum(common_days, common_days.T),
-    )
+def _tile_sides(members: pa.Table, size: int) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Pairs of runs of series that cover each pair between two blocks, or within one, once."""
+    low, high = (members[side][0].as_py() for side in ("low", "high"))
+
+    def runs(block: int) -> list[pa.Table]:
+        own = members.filter(members["block"].to_numpy() == block).sort_by("ticker")
+        return [own[start : start + size] for start in range(0, len(own), size)]
+
+    if low == high:
+        return combinations_with_replacement(runs(low), 2)
+    return product(runs(low), runs(high))
+
+
+def _correlate(left: pa.Table, right: pa.Table, min_days: int) -> _Tile:
+    calendar = shared_days(left if left is right else pa.concat_tables([left, right]))
+    values = (dense_matrix(side, calendar, fill=np.nan) for side in (left, right))
+    correlation, common_days = _pearson(*values, min_days)
+    if left is right:
+        np.fill_diagonal(correlation, np.nan)
+    return _Tile(left, right, correlation, common_days)
 
 
 def _pearson(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
