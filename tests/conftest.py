@@ -35,16 +35,23 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def generated(scale: str) -> str:
+    """The folder of the generated tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """A generated market of ten stocks."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A generated market of seventy stocks."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return generated("sf0.01")
 
 
 @pytest.fixture(scope="session")

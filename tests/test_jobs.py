@@ -5,7 +5,8 @@ The broken files and documents are made up for the tests.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
+from itertools import permutations
 from pathlib import Path
 
 import pandas as pd
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.frames import DAYS, closes, tuples
+from tests.markets import Feed, write_landing
 from tickerloom.catalog import all_jobs
 from tickerloom.definitions import definition, has_definition
 from tickerloom.jobs import exports, increments, ingest, loads, price_updates
+from tickerloom.jobs.as_known import features_as_known
 from tickerloom.jobs.loader import Loader
 from tickerloom.jobs.refresh import RefreshFailed, rebuild, refresh
 from tickerloom.periods import RunDates
@@ -74,6 +77,41 @@ def test_a_refresh_carries_on_past_failures_and_the_next_one_completes_it(
             assert_same_rows(warehouse.mirror(spec).read(), warehouse.read(spec))
 
 
+def test_a_failed_table_fails_its_dependants_until_the_next_refresh(spark, small_dir, warehouse):
+    missing = dict.fromkeys(["price_bars", "company_profiles"], f"{small_dir}/none")
+    first = refresh(Loader(Market(Landing(spark, small_dir, missing)), warehouse))
+    errors = {name: error for name, _, error in first if error}
+    assert len(errors) == 11 and "macro" not in errors
+    assert "needs prices" in errors["targets"] and "needs assets" in errors["sector_prices"]
+    second = refresh(Loader(Market.at(spark, small_dir), warehouse))
+    assert all(bool(added) == (name in errors) and not error for name, added, error in second)
+
+
+def test_a_refresh_recomputes_only_the_tickers_with_new_prices(spark, warehouse, tmp_path):
+    def recomputed(days: dict[str, int], watched: str) -> set[str]:
+        feed, seen = Feed(), set()
+        for ticker, count in days.items():
+            feed.series(ticker, DAYS, [10.0 + step * step % 7 for step in range(count)])
+        landing = write_landing(tmp_path, price_bars=feed.rows, watchlist=list(zip(watched)))
+        loader = Loader(Market.at(spark, landing), warehouse)
+
+        def step(prices) -> int:
+            seen.update(row.ticker for row in prices.collect())
+            return loader.targets(prices)
+
+        loader.prices()
+        loader.where_prices_are_newer(specs.TARGETS, step)
+        assert_same_rows(warehouse.read(specs.TARGETS), loader.market.targets())
+        return seen
+
+    assert recomputed({"A": 30, "B": 30}, "AB") == {"A", "B"}
+    assert recomputed({"A": 30, "B": 30}, "AB") == set()
+    assert recomputed({"A": 31, "B": 30}, "AB") == {"A"}
+    assert recomputed({"A": 31, "B": 30}, "ABC") == {"A", "B"}
+    warehouse.table(specs.TARGETS).truncate()
+    assert recomputed({"A": 31, "B": 30}, "ABC") == {"A", "B"}
+
+
 def test_a_mirror_that_lags_behind_its_table_is_completed(spark, small_dir, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Mirror, "catch_up", stop)
@@ -162,6 +200,21 @@ def test_an_increment_stopped_between_its_two_writes(spark, awkward_dir, warehou
         assert_same_rows(warehouse.read(spec), run_sql(awkward_dir, definition(name)))
 
 
+@pytest.mark.parametrize("names", [*permutations(["incremental_features", "incremental_targets"])])
+def test_both_increments_share_a_warehouse_in_either_order(spark, small_dir, warehouse, names):
+    for name in names:
+        result = all_jobs()[name](spark, small_dir, warehouse.root.path)
+        assert_same_rows(result, run_sql(small_dir, definition(name)))
+
+
+def test_features_known_after_the_last_fetch_are_the_current_ones(spark, small_dir, warehouse):
+    rebuilt = features_as_known(
+        spark, small_dir, warehouse.root.path, instants=[datetime(2099, 1, 1)]
+    )
+    assert_same_rows(rebuilt.drop("as_of"), run_sql(small_dir, definition("stock_features")))
+    assert (warehouse.root / "tables").names() == ["features_as_of_20990101_000000_000000"]
+
+
 @pytest.mark.parametrize(
     ("derivation", "first", "last"), [(FEATURE_ROWS, 100, 149), (TARGET_ROWS, 80, 100)]
 )

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import time
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,28 +13,39 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.markets import awkward_market, write_landing
 from tickerloom.definitions import definition
 from tickerloom.plans.market import Market
+from tickerloom.sources.landing import Landing
+from tickerloom.streaming import runner
 from tickerloom.streaming.bars import LIVE_KEYLESS_BARS, PriceStream
 from tickerloom.streaming.companies import LIVE_UNREADABLE_PROFILES
 from tickerloom.streaming.live import STREAMS, follow_feeds
-from tickerloom.streaming.monitor import FeedMonitor
+from tickerloom.streaming.monitor import FEED_LEDGER, FeedMonitor
 from tickerloom.warehouse import table as table_module
 
+HANDS = 3
 QUARANTINED = {
     "stream_prices": (LIVE_KEYLESS_BARS, 4),
     "stream_assets": (LIVE_UNREADABLE_PROFILES, 8),
 }
 
 
-def deal_into_files(source: str, inbox: Path, files: int = 3) -> str:
-    """Deal a table's rows out like cards, so that versions and copies end up in any order."""
-    rows = pq.read_table(source)
-    inbox.mkdir()
-    for hand in range(files):
-        pq.write_table(rows.take(list(range(hand, len(rows), files))), inbox / f"{hand}.parquet")
-    return str(inbox)
+def land_hands(market: Market, source_dir: str, hands: Iterable[int]) -> None:
+    """Land some hands of each feed, dealt out like cards so that versions come in any order."""
+    for feed, folder in market.landing.elsewhere.items():
+        rows = pq.read_table(f"{source_dir}/{feed}.parquet")
+        Path(folder).mkdir(exist_ok=True)
+        for hand in hands:
+            hidden = Path(folder, f"_{hand}")
+            pq.write_table(rows.take(list(range(hand, len(rows), HANDS))), hidden)
+            # Later files bear earlier times, as when a backlog is copied in.
+            os.utime(hidden, (10**9 - hand * 10**7,) * 2)
+            hidden.rename(f"{folder}/{hand}.parquet")
+
+
+def dealt_market(spark, source_dir: str, folder: Path, feeds: Iterable[str]) -> Market:
+    """A market whose feeds are still to land in ``folder``."""
+    return Market(Landing(spark, source_dir, {feed: str(folder / feed) for feed in feeds}))
 
 
 def crashing_after(job, last_batch_id: int):
@@ -48,16 +62,20 @@ def crashing_after(job, last_batch_id: int):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_arrival_and_a_repeated_batch(spark, awkward_dir, warehouse, tmp_path, name):
-    market, kind = Market.at(spark, awkward_dir), STREAMS[name]
-    inboxes = {
-        feed: deal_into_files(market.landing.path(feed), tmp_path / feed) for feed in kind.feeds
-    }
+def test_files_that_land_later_in_any_order_and_a_repeated_batch(
+    spark, awkward_dir, warehouse, tmp_path, name
+):
+    kind = STREAMS[name]
+    market = dealt_market(spark, awkward_dir, tmp_path, kind.feeds)
+    land_hands(market, awkward_dir, [0])
+    kind(market, warehouse).run()
+
+    land_hands(market, awkward_dir, [1, 2])
     doomed = crashing_after(kind(market, warehouse), last_batch_id=1)
     with pytest.raises(StreamingQueryException, match="staged outage"):
-        doomed.start(inboxes, files_per_batch=1).awaitTermination()
+        doomed.start(files_per_batch=1).awaitTermination()
 
-    restarted = kind(market, warehouse).start(inboxes, files_per_batch=1)
+    restarted = kind(market, warehouse).start(files_per_batch=1)
     restarted.awaitTermination()
     assert [progress.batchId for progress in restarted.recentProgress] == [1, 2]
     expected = run_sql(awkward_dir, definition(name))
@@ -67,46 +85,50 @@ def test_shuffled_arrival_and_a_repeated_batch(spark, awkward_dir, warehouse, tm
         assert warehouse.read(quarantine).count() == rows
 
 
-def test_a_stopped_backfill_is_finished_and_never_doubled(spark, awkward_dir, warehouse):
-    market = Market.at(spark, awkward_dir)
-    with pytest.raises(StreamingQueryException, match="staged outage"):
-        crashing_after(FeedMonitor(market, warehouse), last_batch_id=1).backfill()
+def test_a_backlog_is_cut_by_size_and_never_read_twice(
+    spark, awkward_dir, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", 1)
+    market = dealt_market(spark, awkward_dir, tmp_path, FeedMonitor.feeds)
+    land_hands(market, awkward_dir, range(HANDS))
     expected = run_sql(awkward_dir, definition("stream_feed_monitor"))
     for _ in range(2):
-        assert_same_rows(FeedMonitor(market, warehouse).backfill(), expected)
-
-
-def test_a_running_query_picks_up_files_as_they_land(spark, awkward_dir, warehouse, tmp_path):
-    market, inbox = Market.at(spark, awkward_dir), tmp_path / "inbox"
-    inbox.mkdir()
-    job = PriceStream(market, warehouse)
-    query = job.start({"price_bars": str(inbox)}, interval="100 milliseconds")
-    try:
-        query.processAllAvailable()
-        assert job.table.read().isEmpty()
-        deal_into_files(market.landing.path("price_bars"), tmp_path / "new")
-        (tmp_path / "new").rename(inbox / "new")
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    assert_same_rows(job.table.read(), run_sql(awkward_dir, definition("stream_prices")))
-
-
-def test_a_live_feed_carries_on_from_a_compacted_backfill(
+        assert_same_rows(FeedMonitor(market, warehouse).run(), expected)
+        assert len(warehouse.table(FEED_LEDGER).batches()) == HANDS
+
+
+def test_a_feed_that_has_not_landed_is_an_error(spark, warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError, match="price_bars"):
+        PriceStream(Market.at(spark, str(tmp_path)), warehouse).run()
+
+
+def test_a_followed_feed_picks_up_files_as_they_land(spark, awkward_dir, warehouse, tmp_path):
+    market = Market(Landing(spark, awkward_dir, {"price_bars": f"{tmp_path}/price_bars.parquet"}))
+    land_hands(market, awkward_dir, [])
+    arguments = spark, str(tmp_path), warehouse.root.path, "stream_prices", "100 milliseconds"
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(follow_feeds, *arguments)
+        while not (spark.streams.active or following.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert warehouse.read(PriceStream.output).isEmpty()
+            land_hands(market, awkward_dir, range(HANDS))
+            while sum(progress.numInputRows for progress in query.recentProgress) == 0:
+                query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(following.result(), run_sql(awkward_dir, definition("stream_prices")))
+
+
+def test_a_stream_carries_on_over_compacted_tables(
     spark, awkward_dir, warehouse, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(table_module, "FEW_BATCHES", 1)
-    tables = awkward_market()
-    earlier, later = tables["price_bars"][::2], tables["price_bars"][1::2]
-    landing = write_landing(tmp_path, **tables | {"price_bars": earlier})
-    STREAMS["stream_features"](Market.at(spark, landing), warehouse).backfill(waves=2)
-
-    write_landing(tmp_path, **tables | {"price_bars": later})
-    delayed = tmp_path / "inbox/price_bars/delayed.parquet"
-    delayed.parent.mkdir(parents=True)
-    delayed.write_bytes((tmp_path / "price_bars.parquet").read_bytes())
-    os.utime(delayed, (1, 1))
-    inbox = str(tmp_path / "inbox")
-    table = follow_feeds(spark, landing, warehouse.root.path, "stream_features", inbox)
+    market = dealt_market(spark, awkward_dir, tmp_path, ["price_bars"])
+    land_hands(market, awkward_dir, range(HANDS))
+    table = STREAMS["stream_features"](market, warehouse).run(files_per_batch=1)
     assert_same_rows(table, run_sql(awkward_dir, definition("stream_features")))
     assert "00000003-snapshot" in (warehouse.root / "tables/live_features_bars").names()

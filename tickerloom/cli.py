@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,19 +16,21 @@ from tickerloom.periods import DEFAULT_DATES, RunDates
 from tickerloom.session import build_session
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_INSTANT = {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"}
 
 # The flag and the argparse settings for each parameter that a job may have.
 _OPTIONS = {
     "data_dir": ("--data", {"help": "folder of the input"}),
     "warehouse_dir": ("--warehouse", {"help": "warehouse folder; a new one if left out"}),
-    "landing_dir": ("--landing", {"help": "landing folder to create"}),
+    "landing_dir": ("--landing", {"help": "landing folder to create or add to"}),
     "kinds": ("--kinds", {"nargs": "+", "help": "any of sector, industry and market"}),
     "sql": ("--sql", {"help": "a Spark SQL query over the stored tables"}),
     "cutoff": ("--cutoff", {**_DAY, "help": "first fetch day of the increment"}),
     "run_dates": ("--run-dates", {**_DAY, "nargs": "+", "help": "the runs to append"}),
-    "stream": ("--stream", {"help": "the stream's backfill job, such as stream_features"}),
-    "inbox_dir": ("--inbox", {"help": "folder with a subfolder of Parquet files per feed"}),
+    "stream": ("--stream", {"help": "the stream's job, such as stream_features"}),
     "interval": ("--interval", {"help": "time between micro-batches, such as '1 minute'"}),
+    "instants": ("--instants", {**_INSTANT, "nargs": "+", "help": "past instants, in UTC"}),
+    "ticker": ("--ticker", {"help": "show this company alone"}),
     "favoured_sectors": ("--favoured-sectors", {"nargs": "+", "help": "sectors to prefer"}),
 }
 _DATE_HELP = {

@@ -99,10 +99,16 @@ def _catch_up(
         deliveries = landing.read("price_bars").where(fetched)
         return bars_for(deliveries, landing.read("watchlist"), loader.market.dates.study)
 
+    increment, earlier = bars(~is_old), bars(is_old)
     if not prices.batches():
-        prices.replace(bars(is_old))
+        prices.replace(earlier)
+        earlier = loader.stored_prices()
+    else:
+        # The job of another derived table may already have applied the increment to the prices.
+        untouched = loader.stored_prices().join(increment, list(BAR_KEY), "left_anti")
+        earlier = untouched.unionByName(earlier.join(increment, list(BAR_KEY), "left_semi"))
     if not table.batches():
-        table.replace(derivation.annotate(loader.stored_prices()).where("present"))
+        table.replace(derivation.annotate(earlier).where("present"))
     old = table.read()
-    apply_increment(prices, table, derivation, bars(~is_old))
+    apply_increment(prices, table, derivation, increment)
     return old, table.read()

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.periods import DEFAULT_DATES, RunDates
 from tickerloom.plans import indicators, labels, macro, proxies
@@ -17,6 +18,7 @@ from tickerloom.session import side_by_side
 from tickerloom.sources.profiles import unreadable_profiles
 from tickerloom.warehouse import specs
 from tickerloom.warehouse.store import Warehouse
+from tickerloom.warehouse.table import SNAPSHOT, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +53,7 @@ class Loader:
 
     def prices(self) -> int:
         """Store the current bars of the watched stocks."""
-        return self.warehouse.append(specs.PRICES, self.market.prices())
+        return self._append_study(specs.PRICES, self.market.prices())
 
     def stored_prices(self) -> DataFrame:
         """This run's part of the prices table, which is cheaper to read than the feed."""
@@ -60,11 +62,33 @@ class Loader:
 
     def features(self, prices: DataFrame) -> int:
         """Store the indicators of ``prices``."""
-        return self.warehouse.append(specs.FEATURES, indicators.features(prices))
+        return self._append_study(specs.FEATURES, indicators.features(prices))
 
     def targets(self, prices: DataFrame) -> int:
         """Store the labels of ``prices``."""
-        return self.warehouse.append(specs.TARGETS, labels.targets(prices))
+        return self._append_study(specs.TARGETS, labels.targets(prices))
+
+    def where_prices_are_newer(self, spec: TableSpec, step: Callable[[DataFrame], int]) -> int:
+        """Run the step of ``spec`` on the stored prices of the tickers that have had new bars.
+
+        Each batch of prices is ticked off once it is done. Another period, another watchlist or a
+        rewritten table starts afresh.
+        """
+        prices, table = self.warehouse.table(specs.PRICES), self.warehouse.table(spec)
+        watched = self.market.landing.read("watchlist").select(F.xxhash64("ticker").alias("hash"))
+        (digest,) = watched.select(F.sum(F.col("hash").cast("decimal(20)"))).first()
+        snapshot = [name for name in table.batches() if name.endswith(SNAPSHOT)]
+        scope = "_".join(map(str, [*astuple(self.market.dates.study), digest, *snapshot]))
+        ticks = self.warehouse.root / f"progress/{spec.name}/{scope}"
+        done, added = ticks.names(), 0
+        if new := sorted({*prices.batches()} - {*done}):
+            stored = self.stored_prices()
+            added = step(listed_in(stored, prices.read_batches(new)) if done else stored)
+        for name in new:
+            (ticks / name).make()
+        if spec.mirrored and not new:
+            self.warehouse.mirror(spec).catch_up()
+        return added
 
     def fundamentals(self) -> int:
         """Store the daily snapshots of size and valuation."""
@@ -112,6 +136,9 @@ class Loader:
         undated = macro.undated_lines(self.market.landing.read("macro_series"))
         return self.warehouse.quarantine(specs.UNDATED_OBSERVATIONS, undated)
 
+    def _append_study(self, spec: TableSpec, rows: DataFrame) -> int:
+        return self.warehouse.append(spec, rows, within=self.market.dates.study.holds())
+
     def _of_stored_proxies(self, plan: Callable[..., DataFrame], kind: ProxyKind) -> DataFrame:
         deliveries = self.market.landing.read("proxy_bars")
         return plan(deliveries, self.warehouse.read(specs.ASSETS), kind, self.market.dates.proxies)

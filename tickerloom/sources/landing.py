@@ -28,6 +28,14 @@ SCHEMAS = {
     "market_dim": "line_no bigint, market string, ticker string",
 }
 
+# By default a stream skips a file that is a week older than the newest one. No bar is too late.
+MAX_FILE_AGE = "36500d"
+
+
+def columns_of(name: str) -> list[str]:
+    """The column names of a landed table."""
+    return [column.split()[0] for column in SCHEMAS[name].split(", ")]
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -46,5 +54,5 @@ class Landing:
         return Folder(self.spark, self.path(name)).exists()
 
     def read(self, name: str) -> DataFrame:
-        """A landed table, as delivered."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """A landed table, as delivered; subfolders such as ``batch=1`` add no column."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))[columns_of(name)]

@@ -25,6 +25,7 @@ LIVE_PRICES = TableSpec(
     f"{BAR_SCHEMA}, fetched_at timestamp_ntz, bar_id bigint",
     BAR_KEY,
     precedence=DELIVERY_ORDER,
+    ordered_by="date",
 )
 LIVE_KEYLESS_BARS = replace(specs.KEYLESS_BARS, name="quarantined_live_bars")
 
@@ -63,14 +64,14 @@ class DerivedStream(StreamJob):
 class FeatureStream(DerivedStream):
     """The twelve indicators."""
 
-    output = TableSpec("live_features", specs.FEATURES.schema, BAR_KEY)
+    output = replace(specs.FEATURES, name="live_features")
     derivation = FEATURE_ROWS
 
 
 class TargetStream(DerivedStream):
     """The labels, each released when its twentieth later bar has come."""
 
-    output = TableSpec("live_targets", specs.TARGETS.schema, BAR_KEY)
+    output = replace(specs.TARGETS, name="live_targets", mirrored=False)
     derivation = TARGET_ROWS
 
 
@@ -78,7 +79,7 @@ def stream_prices(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep a keyed prices table current from the feed of unfinished, corrected and late bars."""
-    return PriceStream(Market.at(spark, data_dir), Warehouse(spark, warehouse_dir)).backfill()
+    return PriceStream(Market.at(spark, data_dir), Warehouse(spark, warehouse_dir)).run()
 
 
 def stream_features(
@@ -89,7 +90,7 @@ def stream_features(
 ) -> DataFrame:
     """Maintain the indicators as bars arrive, repairing them after late or restated bars."""
     market = Market.at(spark, data_dir, dates)
-    return FeatureStream(market, Warehouse(spark, warehouse_dir)).backfill()
+    return FeatureStream(market, Warehouse(spark, warehouse_dir)).run()
 
 
 def stream_targets(
@@ -100,4 +101,4 @@ def stream_targets(
 ) -> DataFrame:
     """Release each day's labels after twenty more sessions, and correct them when bars change."""
     market = Market.at(spark, data_dir, dates)
-    return TargetStream(market, Warehouse(spark, warehouse_dir)).backfill()
+    return TargetStream(market, Warehouse(spark, warehouse_dir)).run()

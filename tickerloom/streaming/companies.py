@@ -29,6 +29,7 @@ class AssetStream(StreamJob):
         specs.ASSETS.key,
         precedence=PROFILE_ORDER,
     )
+    bookkeeping = PROFILE_ORDER
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         watchlist = self.market.landing.read("watchlist")
@@ -47,5 +48,4 @@ def stream_assets(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep the company table and its proxy symbols current as profile documents arrive."""
-    job = AssetStream(Market.at(spark, data_dir), Warehouse(spark, warehouse_dir))
-    return job.backfill().drop(*PROFILE_ORDER)
+    return AssetStream(Market.at(spark, data_dir), Warehouse(spark, warehouse_dir)).run()

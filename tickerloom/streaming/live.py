@@ -12,7 +12,7 @@ from tickerloom.streaming.monitor import FeedMonitor
 from tickerloom.streaming.moves import MarketRelative, SurgeAlerts
 from tickerloom.warehouse.store import Warehouse
 
-# Each stream, under the name of the job that backfills it.
+# Each stream, under the name of the job that brings it up to date once.
 STREAMS = {
     "stream_prices": PriceStream,
     "stream_features": FeatureStream,
@@ -29,17 +29,14 @@ def follow_feeds(
     data_dir: str,
     warehouse_dir: str,
     stream: str,
-    inbox_dir: str,
-    interval: str | None = None,
+    interval: str = "1 minute",
     dates: RunDates = DEFAULT_DATES,
 ) -> DataFrame:
-    """Run a stream over the Parquet files that land in the inbox, carrying on from its backfill.
+    """Keep a stream running until it is stopped, looking for newly landed files at each interval.
 
-    Each feed has its own subfolder, such as ``price_bars``. With an ``interval`` the job runs until
-    it is stopped; without one it reads the files that are there and returns the stream's table.
+    It shares its progress with the job of the stream's name, so either carries on from the other.
     """
     if stream not in STREAMS:
         raise ValueError(f"unknown stream {stream!r}; choose from {', '.join(STREAMS)}")
     job = STREAMS[stream](Market.at(spark, data_dir, dates), Warehouse(spark, warehouse_dir))
-    job.start({feed: f"{inbox_dir}/{feed}" for feed in job.feeds}, interval).awaitTermination()
-    return job.table.read()
+    return job.run(interval)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.operators.pruning import within_days_of
 from tickerloom.plans.bars import has_key
 from tickerloom.plans.market import Market
 from tickerloom.streaming.runner import StreamJob
@@ -13,9 +14,10 @@ from tickerloom.warehouse.table import TableSpec
 
 FEED_LEDGER = TableSpec(
     "feed_ledger",
-    "batch_id bigint, bar_id bigint, hour_start timestamp_ntz, ticker string, "
+    "batch_id bigint, bar_id bigint, fetch_day date, hour_start timestamp_ntz, ticker string, "
     "is_late boolean, is_keyless boolean, copies bigint",
     ("batch_id", "bar_id"),
+    ordered_by="fetch_day",
 )
 
 
@@ -26,6 +28,7 @@ def ledger_entries(deliveries: DataFrame) -> DataFrame:
     hour_start = F.timestamp_add("HOUR", F.hour("fetched_at"), day.cast("timestamp_ntz"))
     return deliveries.groupBy(
         "bar_id",
+        day.alias("fetch_day"),
         hour_start.alias("hour_start"),
         "ticker",
         (day > F.col("date")).alias("is_late"),
@@ -60,11 +63,14 @@ class FeedMonitor(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         ledger = self.own_table(FEED_LEDGER)
         ledger.compact_if_due()
-        ledger.append(ledger_entries(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        is_own = F.col("batch_id") == batch_id
+        own = ledger_entries(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        ledger.append(own, within=is_own)
         entries = ledger.read()
         # A year has 8,760 hours. Broadcasting them keeps a busy one from landing in a single task.
-        hours = entries.where(F.col("batch_id") == batch_id).select("hour_start").distinct()
-        touched = entries.join(F.broadcast(hours), "hour_start", "left_semi")
+        hours = entries.where(is_own).select("hour_start").distinct()
+        nearby = entries.where(within_days_of(entries.where(is_own), "fetch_day"))
+        touched = nearby.join(F.broadcast(hours), "hour_start", "left_semi")
         self.table.upsert(hourly_counts(touched))
 
 
@@ -72,4 +78,4 @@ def stream_feed_monitor(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Watch the bar feed hour by hour for volume, repeats, late bars and broken keys."""
-    return FeedMonitor(Market.at(spark, data_dir), Warehouse(spark, warehouse_dir)).backfill()
+    return FeedMonitor(Market.at(spark, data_dir), Warehouse(spark, warehouse_dir)).run()

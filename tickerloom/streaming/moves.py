@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import growth, positive
+from tickerloom.operators.pruning import not_before, within_days_of
 from tickerloom.operators.skew import broadcast_if_small
 from tickerloom.operators.versions import earliest, latest
 from tickerloom.plans.bars import BAR_KEY, DELIVERY_ORDER, has_key, is_surge
@@ -25,6 +26,7 @@ STOCK_MOVES = TableSpec(
     "ticker string, date date, move double, fetched_at timestamp_ntz, bar_id bigint",
     BAR_KEY,
     precedence=DELIVERY_ORDER,
+    ordered_by="date",
 )
 INDEX_MOVES = replace(STOCK_MOVES, name="live_index_moves")
 
@@ -45,6 +47,7 @@ class SurgeAlerts(StreamJob):
         precedence=("alerted_at", "bar_id"),
         keep_earliest=True,
     )
+    bookkeeping = ("bar_id",)
 
     def __init__(self, market: Market, warehouse: Warehouse) -> None:
         super().__init__(market, warehouse)
@@ -83,11 +86,22 @@ class MarketRelative(StreamJob):
             ],
         )
 
+        starts = stock_keys.groupBy("ticker").agg(F.min("date").alias("since"))
+        near_stocks, on_index_days, on_any_day = side_by_side(
+            self.warehouse.spark,
+            [
+                partial(not_before, starts),
+                partial(within_days_of, index_keys),
+                partial(within_days_of, stock_keys.union(index_keys)),
+            ],
+        )
+
         def reached(stocks: DataFrame) -> DataFrame:
             index_key = ["market_index", "date"]
             new_indices = index_keys.toDF(*index_key).withColumn("by_index", F.lit(True))
             return (
-                stocks.join(self._assets, "ticker")
+                stocks.where(near_stocks | on_index_days)
+                .join(self._assets, "ticker")
                 .join(stock_keys.withColumn("by_stock", F.lit(True)), list(BAR_KEY), "left")
                 .join(new_indices, index_key, "left")
                 .where("by_stock OR by_index")
@@ -95,9 +109,10 @@ class MarketRelative(StreamJob):
             )
 
         # Both sides are read back, as a row of the batch may be older than the stored one.
+        indices = self._indices.read(lambda moves: moves.where(on_any_day))
         pairs = paired_with_index(
             self._stocks.read(reached).selectExpr(*BAR_KEY, "move AS stock_move"),
-            self._indices.read().selectExpr(*BAR_KEY, "move AS market_move"),
+            indices.selectExpr(*BAR_KEY, "move AS market_move"),
             self._assets,
         )
         excess = F.col("stock_move") - F.col("market_move")
@@ -108,15 +123,14 @@ def stream_surge_alerts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Raise one alert per stock and day when its live bar stands 25 percent above its open."""
-    job = SurgeAlerts(Market.at(spark, data_dir), Warehouse(spark, warehouse_dir))
-    return job.backfill().drop("bar_id")
+    return SurgeAlerts(Market.at(spark, data_dir), Warehouse(spark, warehouse_dir)).run()
 
 
 def stream_market_relative(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Match the live stock and index feeds to show each stock's move against its market's."""
-    return MarketRelative(Market.at(spark, data_dir), Warehouse(spark, warehouse_dir)).backfill()
+    return MarketRelative(Market.at(spark, data_dir), Warehouse(spark, warehouse_dir)).run()
 
 
 def _store_moves(table: Table, deliveries: DataFrame) -> DataFrame:

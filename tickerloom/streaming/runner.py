@@ -1,44 +1,42 @@
-"""Running a stream job: over folders that a live feed drops files into, or as a backfill."""
+"""Running a stream job over the Parquet files of the landing folder, as they land."""
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.folders import Folder
 from tickerloom.plans.market import Market
-from tickerloom.session import side_by_side
-from tickerloom.sources.landing import SCHEMAS
+from tickerloom.sources.landing import MAX_FILE_AGE, SCHEMAS
 from tickerloom.warehouse.store import Warehouse
 from tickerloom.warehouse.table import Table, TableSpec
 
-BACKFILL_WAVES = 3
-
-# By default Spark skips a file that is a week older than the newest one. No bar is too late.
-MAX_FILE_AGE = "36500d"
+# A backlog is worked off in micro-batches of about this much Parquet for each core.
+BATCH_BYTES_PER_CORE = 32 * 2**20
 
 
 class StreamJob(ABC):
     """Keeps the table ``output`` current from the landed tables named in ``feeds``.
 
-    Fixed inputs, such as the watchlist, come from ``market``. Progress is saved in the warehouse,
-    under ``streams``, so a job that is started again carries on where it stopped.
+    Fixed inputs, such as the watchlist, come from ``market`` too. Spark notes the files that it has
+    read in the warehouse, under ``streams``, so a job that is started again reads just the others.
     """
 
     feeds: ClassVar[tuple[str, ...]] = ("price_bars",)
     output: ClassVar[TableSpec]
 
+    # Columns of ``output`` that only settle which version of a row counts.
+    bookkeeping: ClassVar[tuple[str, ...]] = ()
+
     def __init__(self, market: Market, warehouse: Warehouse) -> None:
         self.market = market
         self.warehouse = warehouse
         self.table = self.own_table(self.output)
-        self._folder = warehouse.root / f"streams/{self.output.name}"
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -51,64 +49,44 @@ class StreamJob(ABC):
         return table
 
     def start(
-        self,
-        inboxes: Mapping[str, str],
-        interval: str | None = None,
-        files_per_batch: int | None = None,
+        self, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Follow each feed's folder of Parquet files; rows say their feed in the column ``feed``.
+        """Follow each landed feed; rows say their feed in the column ``feed``.
 
         With an ``interval``, such as ``"1 minute"``, the query runs until it is stopped. Without
         one it ends when it has read the files that are there.
         """
+        spark, landing = self.warehouse.spark, self.market.landing
+        limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+        if files_per_batch:
+            limit = {"maxFilesPerTrigger": files_per_batch}
 
         def stream(feed: str) -> DataFrame:
-            reader = self.warehouse.spark.readStream.schema(SCHEMAS[feed])
-            reader = reader.option("maxFileAge", MAX_FILE_AGE)
-            if files_per_batch:
-                reader = reader.option("maxFilesPerTrigger", files_per_batch)
-            rows = reader.parquet(inboxes[feed], recursiveFileLookup=True)
+            if not landing.has(feed):
+                raise FileNotFoundError(f"{landing.path(feed)} has not landed")
+            reader = spark.readStream.schema(SCHEMAS[feed]).options(
+                maxFileAge=MAX_FILE_AGE, **limit
+            )
+            rows = reader.parquet(_as_pattern(landing.path(feed)), recursiveFileLookup=True)
             return rows.withColumn("feed", F.lit(feed))
 
+        progress = self.warehouse.root / f"streams/{self.output.name}/progress"
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             reduce(DataFrame.union, map(stream, self.feeds))
             .writeStream.foreachBatch(self.apply)
-            .option("checkpointLocation", f"{self._folder.path}/progress")
+            .option("checkpointLocation", progress.path)
             .trigger(**trigger)
             .start()
         )
 
-    def backfill(self, waves: int = BACKFILL_WAVES) -> DataFrame:
-        """Stream the landed feeds through the job in order of arrival, and return its table.
+    def run(self, interval: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+        """Start the job, wait for its end and return its table."""
+        self.start(interval, files_per_batch).awaitTermination()
+        return self.table.read().drop(*self.bookkeeping)
 
-        Each wave of deliveries is moved into the job's inbox and read by a query that restarts
-        from the saved progress. A warehouse is backfilled once: another call only finishes the
-        waves that are left.
-        """
-        pending = side_by_side(
-            self.warehouse.spark, [partial(self._split, feed, waves) for feed in self.feeds]
-        )
-        inboxes = {feed: self._folder / f"inbox/{feed}" for feed in self.feeds}
-        while True:
-            for source, inbox in zip(pending, inboxes.values()):
-                inbox.make()
-                for wave in source.names()[:1]:
-                    (source / wave).move_to(inbox / wave)
-            self.start({feed: inbox.path for feed, inbox in inboxes.items()}).awaitTermination()
-            if not any(source.names() for source in pending):
-                return self.table.read()
-
-    def _split(self, feed: str, waves: int) -> Folder:
-        """The folder of a feed's waves, which are cut at quantiles of the delivery number."""
-        pending = self._folder / f"pending/{feed}"
-        if not pending.exists():
-            rows = self.market.landing.read(feed)
-            number = rows.columns[0]
-            cuts = rows.approxQuantile(number, [step / waves for step in range(1, waves)], 0.01)
-            wave = sum(((F.col(number) > cut).cast("int") for cut in cuts), F.lit(0))
-            with self.warehouse.staging.draft() as draft:
-                numbered = rows.withColumn("wave", F.lpad(wave.cast("string"), 6, "0"))
-                numbered.write.partitionBy("wave").parquet(draft.path)
-                draft.move_to(pending)
-        return pending
+
+def _as_pattern(path: str) -> str:
+    """A pattern that matches just this path. A stream can read a single file only through one."""
+    folder, slash, name = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path).rpartition("/")
+    return f"{folder}{slash}{{{name}}}"

@@ -14,13 +14,14 @@ _FEATURES = ", ".join([_KEY, *[f"`{name}` double" for name in INDICATORS]])
 _PROFILE = ", ".join(f"{field.column} {field.type}" for field in PROFILE_FIELDS)
 _SYMBOLS = ", ".join(f"{kind.symbol_column} string" for kind in PROXY_KINDS)
 
-PRICES = TableSpec("prices", BAR_SCHEMA, BAR_KEY)
-FEATURES = TableSpec("features", _FEATURES, BAR_KEY)
+PRICES = TableSpec("prices", BAR_SCHEMA, BAR_KEY, ordered_by="date")
+FEATURES = TableSpec("features", _FEATURES, BAR_KEY, ordered_by="date")
 TARGETS = TableSpec(
     "targets",
     f"{_KEY}, future_return_5d double, future_return_20d double, target_5d int, target_20d int",
     BAR_KEY,
     mirrored=True,
+    ordered_by="date",
 )
 FUNDAMENTALS = TableSpec("fundamentals", f"{_KEY}, market_cap double, pe_ratio double", BAR_KEY)
 ASSETS = TableSpec(

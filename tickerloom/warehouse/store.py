@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tickerloom.folders import Folder
 from tickerloom.session import fresh_folder
@@ -54,9 +54,11 @@ class Warehouse:
         """A stored table as it is now."""
         return self.table(spec).read()
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> int:
+    def append(self, spec: TableSpec, rows: DataFrame, within: Column | None = None) -> int:
         """Add the rows with new keys, bring the mirror level with the table, and count them."""
-        added = self.table(spec).append(rows)
+        table = self.table(spec)
+        table.compact_if_due()
+        added = table.append(rows, within)
         log.info("%s: %d rows added", spec.name, added)
         if spec.mirrored:
             self.mirror(spec).catch_up()

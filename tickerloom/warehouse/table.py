@@ -36,7 +36,7 @@ Narrowing = Callable[[DataFrame], DataFrame]
 
 
 class KeyViolation(ValueError):
-    """A batch held a null or repeated key, so none of it reached the table."""
+    """A batch held a null, repeated or unexpected key, so none of it reached the table."""
 
 
 class SchemaMismatch(ValueError):
@@ -52,6 +52,9 @@ class TableSpec:
 
     Among upserts of a key the last one counts. If ``precedence`` names columns, the row that is
     greatest in them counts, or the least with ``keep_earliest``, whenever it was written.
+
+    Files are sorted by ``ordered_by``, and compaction also partitions them by its ranges, so that a
+    condition on that column skips the files, row groups and pages of other periods.
     """
 
     name: str
@@ -60,6 +63,7 @@ class TableSpec:
     mirrored: bool = False
     precedence: tuple[str, ...] = ()
     keep_earliest: bool = False
+    ordered_by: str | None = None
 
 
 class Table:
@@ -114,12 +118,17 @@ class Table:
         """The rows of some batches, as written."""
         return self._scan(names).drop(DELETED, "_batch")
 
-    def append(self, rows: DataFrame) -> int:
-        """Add the rows whose keys are not stored yet, and return their number."""
-        rows = self._conform(rows)
+    def append(self, rows: DataFrame, within: Column | None = None) -> int:
+        """Add the rows whose keys are not stored yet, and return their number.
+
+        ``within`` is a condition that the keys of all ``rows`` must meet, such as a range of dates.
+        Stored keys outside it are not read.
+        """
+        rows, within = self._conform(rows), F.lit(True) if within is None else within
         if self.spec.key and self.batches():
-            rows = rows.join(self.read(), list(self.spec.key), "left_anti").select(rows.columns)
-        return self._publish(APPEND, rows)
+            stored = self.read(lambda keys: keys.where(within))
+            rows = rows.join(stored, list(self.spec.key), "left_anti").select(rows.columns)
+        return self._publish(APPEND, self._with_key_check(rows, ~within))
 
     def upsert(self, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
         """Insert or replace rows by key, and remove those that are ``deleted``.
@@ -130,17 +139,21 @@ class Table:
             raise ValueError(f"table {self.spec.name} has no key to upsert by")
         self.compact_if_due()
         flag = F.lit(False) if deleted is None else deleted
-        written = self._publish(CHANGES, self._conform(rows.withColumn(DELETED, flag), DELETED))
+        changes = self._conform(rows.withColumn(DELETED, flag), DELETED)
+        written = self._publish(CHANGES, self._with_key_check(changes))
         log.info("%s: %d rows upserted", self.spec.name, written)
         return self.read_batches(self.batches()[-1:] if written else [])
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, and return their number."""
-        return self._publish(SNAPSHOT, self._conform(rows))
+        return self._publish(SNAPSHOT, self._with_key_check(self._conform(rows)))
 
     def compact(self) -> None:
         """Rewrite the table as one batch, so that reads have no changes to merge."""
-        self.replace(self.read())
+        rows = self.read()
+        if self.spec.ordered_by:
+            rows = rows.repartitionByRange(self.spec.ordered_by, *self.spec.key)
+        self._publish(SNAPSHOT, rows)
 
     def compact_if_due(self) -> None:
         """Compact a table of many batches, but never a large one for the sake of a few changes."""
@@ -169,9 +182,11 @@ class Table:
 
     def _publish(self, kind: str, rows: DataFrame) -> int:
         """Write a draft and make it the next batch; its rows are counted from the file footers."""
+        if self.spec.ordered_by:
+            rows = rows.sortWithinPartitions(self.spec.ordered_by)
         with self._staging.draft() as draft:
             try:
-                self._with_key_check(rows).write.parquet(draft.path)
+                rows.write.parquet(draft.path)
             except SparkRuntimeException as error:
                 if error.getCondition() != "USER_RAISED_EXCEPTION":
                     raise
@@ -182,8 +197,8 @@ class Table:
                 draft.move_to(self._next_batch(kind))
         return written
 
-    def _with_key_check(self, rows: DataFrame) -> DataFrame:
-        """The same rows, but failing at a null or repeated key.
+    def _with_key_check(self, rows: DataFrame, *faults: Column) -> DataFrame:
+        """The same rows, but failing at a null or repeated key, or one with other ``faults``.
 
         Most batches arrive partitioned by their key or ticker; then this needs no shuffle.
         """
@@ -191,8 +206,8 @@ class Table:
         if not key:
             return rows
         repeated = F.count("*").over(Window.partitionBy(*key)) > 1
-        is_bad = reduce(Column.__or__, [F.col(name).isNull() for name in key], repeated)
-        complaint = F.lit(f"null or repeated key for {self.spec.name}: ")
+        is_bad = reduce(Column.__or__, [repeated, *faults, *map(F.isnull, key)])
+        complaint = F.lit(f"null, repeated or unexpected key for {self.spec.name}: ")
         refusal = F.raise_error(F.concat(complaint, F.struct(*key).cast("string")))
         passes = F.when(F.col("_bad_key"), refusal).otherwise(True)
         return rows.withColumn("_bad_key", is_bad).where(passes).drop("_bad_key")
