@@ -7,12 +7,16 @@ from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import StreamingQueryException
 
 from tests.frames import DAYS, tuples
+from tests.markets import ODD_TICKERS
+from tickerloom.folders import Folder
+from tickerloom.jobs.downloads import land_downloads, with_origin
 from tickerloom.jobs.exports import training_dataset
-from tickerloom.jobs.ingest import land_downloads
 from tickerloom.plans.market import Market
+from tickerloom.sources.downloads import stamped_name
+from tickerloom.sources.landing import Landing
 
 DAY = date(2021, 4, 1)
 
@@ -56,5 +60,36 @@ def test_downloads_become_a_landing_folder_for_every_job(spark, downloads, tmp_p
     assert (row.momentum_5, row.market_cap, row.interest_rate, row.vix) == (5, 5000, 0.25, 17.5)
     assert (row.inflation, row.target_20d) == (pytest.approx(12), 1)
 
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        land_downloads(spark, downloads, landing)
+    bad = spark.read.parquet(f"{landing}/quarantined_price_bars.parquet").collect()
+    assert [(row.line_no, row.raw_text) for row in bad] == [(92, "cut,off")] * 2
+    assert all(row.path.endswith("/0042.OZ.csv") for row in bad)
+
+
+def test_reruns_land_new_files_once_even_after_a_stop(spark, downloads, tmp_path, monkeypatch):
+    landing, move_to = Landing(spark, str(tmp_path / "landing")), Folder.move_to
+    first = dict(tuples(land_downloads(spark, downloads, landing.folder)))
+    moment = datetime(2021, 3, 14, 2, 30, 0, 5)
+    added = [(-number, 2, ticker, moment) for number, ticker in enumerate([*ODD_TICKERS, "_a/+%"])]
+    for number, _, ticker, _ in added:
+        name = stamped_name(number, moment, ticker)
+        save(Path(downloads, f"price_bars/{name}.csv"), f"Date,Close\n{DAY},1")
+    Path(downloads, "price_bars/empty.csv").touch()
+    Path(downloads, "price_bars/broken.csv").write_bytes(b"\xff\xfe\n\x00\x80")
+
+    def fail_on_bars(draft: Folder, target: Folder) -> None:
+        if "/price_bars.parquet" in target.path:
+            raise ConnectionError("staged outage")
+        move_to(draft, target)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "move_to", fail_on_bars)
+        land_downloads(spark, downloads, landing.folder)
+    second, third = (dict(tuples(land_downloads(spark, downloads, landing.folder))) for _ in "23")
+    assert second == third
+    assert second["price_bars"] == first["price_bars"] + len(added)
+    assert second["quarantined_price_bars"] == first["quarantined_price_bars"] + 1
+    bars = with_origin(landing, "price_bars")
+    assert bars.select("bar_id").distinct().count() == second["price_bars"]
+    assert tuples(
+        bars.select("file_id", "line_no", "ticker", "fetched_at").dropna()
+    ) == sorted(added)

@@ -1,62 +1,71 @@
-"""A folder of files as the providers hand them out, read into the shapes of the landed tables.
+"""A folder of files as the providers hand them out. Any part of it may be missing.
 
-    price_bars/<ticker>.csv            proxy_bars/<symbol>.csv
-    company_profiles/<ticker>.json     macro_series/<series>.csv
+    price_bars/<name>.csv            proxy_bars/<name>.csv
+    company_profiles/<name>.json     macro_series/<series>.csv
     sector_dim.csv    industry_dim.csv    market_dim.csv    watchlist.txt
 
-The four folders may have subfolders, such as one per download. A file counts as fetched when it
-was last modified.
+The four folders may have subfolders, such as one per download. A name such as
+``17~2024-02-01T213000.5~BRK%2FB`` gives the file's number, its fetch time in UTC and its
+percent-encoded ticker. Any other name is the ticker itself, fetched when the file was last
+modified.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import datetime
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tickerloom.folders import Folder
 from tickerloom.functions.files import file_stem, modified_at
-from tickerloom.sources.bar_files import parse_lines
-from tickerloom.sources.landing import SCHEMAS
+from tickerloom.session import send_with_tasks
+from tickerloom.sources.landing import MAX_FILE_AGE, columns_of
 from tickerloom.sources.lookup_files import read_lookup_lines
 from tickerloom.sources.macro_files import read_series_records
 
+send_with_tasks(__name__)
 
-def read_downloads(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The tables that a refresh needs, and ``bar_files`` with the stock downloads as raw text.
+# The feeds that come as one file per ticker and fetch, with the files' extensions.
+TICKER_FEEDS = {"price_bars": "csv", "proxy_bars": "csv", "company_profiles": "json"}
 
-    Lines that give no bar are left out of the bars; ``bar_files`` keeps those of the stocks.
-    """
-    stock_files, proxy_files, profiles = (
-        _whole_files(spark, f"{folder}/{name}", pattern)
-        for name, pattern in [
-            ("price_bars", "*.csv"),
-            ("proxy_bars", "*.csv"),
-            ("company_profiles", "*.json"),
-        ]
-    )
-    tables = {
-        "bar_files": stock_files,
-        "price_bars": parse_lines(stock_files).where("status = 'ok'"),
-        "proxy_bars": parse_lines(proxy_files).where("status = 'ok'"),
-        "company_profiles": profiles.withColumnRenamed("content", "info"),
-        "macro_series": read_series_records(spark, f"{folder}/macro_series"),
-    }
-    landed = {name: _numbered(rows, _columns(name)) for name, rows in tables.items()}
-    for name in ("sector_dim", "industry_dim", "market_dim"):
-        landed[name] = read_lookup_lines(spark, f"{folder}/{name}.csv").toDF(*_columns(name))
-    return landed | {"watchlist": spark.read.text(f"{folder}/watchlist.txt").toDF("ticker")}
+FILES_PER_BATCH = 100_000
 
+_STAMPED = r"\A(-?\d+)~(\d{4}-\d\d-\d\dT\d\d)(\d\d)([\d.]+)~(.*)\z"
 
-def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    files = reader.text(folder, wholetext=True)
-    return files.select(file_stem(), modified_at(), "value").toDF("ticker", "fetched_at", "content")
 
+def stamped_name(file_id: int, fetched_at: datetime, ticker: str) -> str:
+    """The name, without extension, under which a downloader should save a file."""
+    return f"{file_id}~{fetched_at.isoformat().replace(':', '')}~{quote(ticker, safe='')}"
 
-def _numbered(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Fill the first column with delivery numbers, which rise with the lines of a file."""
-    return rows.select(F.monotonically_increasing_id().alias(columns[0]), *columns[1:])
+
+def ticker_files(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """A stream of one feed's files, each with its ``content`` and what its ``path`` says."""
+    reader = spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=MAX_FILE_AGE)
+    reader = reader.options(pathGlobFilter=f"*.{TICKER_FEEDS[feed]}", recursiveFileLookup=True)
+    number, *time, ticker = (F.regexp_extract(file_stem(), _STAMPED, part) for part in range(1, 6))
+    fetched_at = F.concat_ws(":", *time).try_cast("timestamp_ntz")
+    ticker = F.when(fetched_at.isNotNull(), F.try_url_decode(ticker))
+    return reader.text(f"{folder}/{feed}", wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        number.try_cast("bigint").alias("file_id"),
+        F.coalesce(ticker, file_stem()).alias("ticker"),
+        F.coalesce(fetched_at, modified_at()).alias("fetched_at"),
+        F.make_valid_utf8("value").alias("content"),
+    )
 
 
-def _columns(name: str) -> list[str]:
-    return StructType.fromDDL(SCHEMAS[name]).names
+def whole_tables(spark: SparkSession, folder: str) -> Iterator[tuple[str, DataFrame]]:
+    """The small tables that the folder has, whose files are edited or downloaded again in place."""
+    present = Folder(spark, folder).names()
+    if "macro_series" in present:
+        records = read_series_records(spark, f"{folder}/macro_series")
+        numbered = records.withColumn("obs_id", F.monotonically_increasing_id())
+        yield "macro_series", numbered.select(columns_of("macro_series"))
+    for name in ("sector_dim", "industry_dim", "market_dim"):
+        if f"{name}.csv" in present:
+            yield name, read_lookup_lines(spark, f"{folder}/{name}.csv").toDF(*columns_of(name))
+    if "watchlist.txt" in present:
+        yield "watchlist", spark.read.text(f"{folder}/watchlist.txt").toDF("ticker")
