@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import clip, growth
@@ -11,13 +11,16 @@ from tickerloom.periods import DEFAULT_DATES, RunDates
 from tickerloom.plans.bars import BAR_KEY, by_date, current_bars
 from tickerloom.plans.indicators import features
 from tickerloom.plans.market import Market
-from tickerloom.plans.proxies import PROXY_KINDS, ProxyKind, by_calendar_day, with_proxy_values
+from tickerloom.plans.proxies import PROXY_KINDS, by_calendar_day, proxy_links, with_proxy_values
 from tickerloom.session import checkpointed
 
 PROXY_INDICATORS = ("return", "volatility", "rsi_14", "bb_position")
 STRENGTH_SESSIONS = 20
 BETA_SESSIONS = 60
 
+# Under this rank correlation, a proxy explains less than a tenth of a stock's moves.
+GOOD_FIT = 0.3
+
 
 def excess_returns(
     closes: DataFrame, assets: DataFrame, proxy_closes: DataFrame, sessions: int = STRENGTH_SESSIONS
@@ -63,27 +66,46 @@ def rolling_betas(pairs: DataFrame, sessions: int = BETA_SESSIONS) -> DataFrame:
 
 
 def tracking(returns: DataFrame, assets: DataFrame, proxy_returns: DataFrame) -> DataFrame:
-    """Per company and kind of proxy with enough common days: how closely their returns agree."""
-    own = F.col("day_return")
-
-    def agreement(kind: ProxyKind) -> Column:
-        theirs = F.col(f"{kind.name}_day_return")
-        spread = F.sqrt(F.regr_sxx(own, theirs) * F.regr_syy(own, theirs))
-        return F.struct(
-            F.lit(kind.name).alias("kind"),
-            F.col(kind.symbol_column).alias("symbol"),
-            F.count(theirs).alias("common_days"),
-            F.try_divide(F.regr_sxy(own, theirs), spread).alias("correlation"),
+    """For every link from a company to a proxy: how closely their daily returns agree.
+
+    One bad print can decide ``correlation`` and ``tracking_error``, but hardly moves
+    ``rank_correlation``, so ``status`` goes by that: ``good``, ``poor``, or why it cannot be
+    judged.
+    """
+    own, theirs, link = F.col("day_return"), F.col("proxy_return"), ["ticker", "kind"]
+    links = checkpointed(proxy_links(assets, "ticker").drop("name").dropna())
+    proxies = proxy_returns.selectExpr("ticker AS symbol", "date", "day_return AS proxy_return")
+    proxies = checkpointed(proxies)
+
+    def mean_rank(value: Column) -> Column:
+        in_order = Window.partitionBy(*link).orderBy(value)
+        return (F.rank().over(in_order) + F.count("*").over(in_order)) / 2
+
+    def correlation(x: Column | str, y: Column | str) -> Column:
+        return F.try_divide(F.regr_sxy(x, y), F.sqrt(F.regr_sxx(x, y) * F.regr_syy(x, y)))
+
+    measures = (
+        returns.join(links, "ticker")
+        .join(proxies, ["symbol", "date"])
+        .withColumns({"own_rank": mean_rank(own), "their_rank": mean_rank(theirs)})
+        .groupBy(*link)
+        .agg(
+            F.count("*").alias("common_days"),
+            correlation(own, theirs).alias("correlation"),
+            correlation("own_rank", "their_rank").alias("rank_correlation"),
             F.stddev_samp(own - theirs).alias("tracking_error"),
         )
-
-    return (
-        with_proxy_values(returns, assets, proxy_returns.select(*BAR_KEY, own), how="inner")
-        .groupBy("ticker", *[kind.symbol_column for kind in PROXY_KINDS])
-        .agg(F.array(*map(agreement, PROXY_KINDS)).alias("kinds"))
-        .select("ticker", F.inline("kinds"))
-        .where(F.col("common_days") >= BETA_SESSIONS)
     )
+    traded = proxies.select("symbol", F.lit(True).alias("is_traded")).distinct()
+    status = (
+        F.when(F.col("is_traded").isNull(), "no_proxy_returns")
+        .when(F.col("common_days") < BETA_SESSIONS, "few_common_days")
+        .when(F.col("rank_correlation").isNull(), "constant_returns")
+        .when(F.col("rank_correlation") < GOOD_FIT, "poor")
+        .otherwise("good")
+    )
+    judged = links.join(measures, link, "left").fillna(0, "common_days")
+    return judged.join(traded, "symbol", "left").select(*judged.columns, status.alias("status"))
 
 
 def features_with_proxies(

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.huber import huber_lines
+from tickerloom.operators.huber import MAX_STEPS, huber_lines
 from tickerloom.operators.least_squares import least_squares
 from tickerloom.periods import DEFAULT_DATES, RunDates
 from tickerloom.plans.market import Market
+from tickerloom.session import checkpointed
+
+log = logging.getLogger(__name__)
 
 REGRESSORS = ("bb_position", "rsi_14", "return", "volatility")
 MIN_REGRESSION_ROWS = 100
@@ -25,12 +30,20 @@ def return_regressions(labelled: DataFrame) -> DataFrame:
     return fits.where(F.col("row_count") >= MIN_REGRESSION_ROWS)
 
 
-def robust_betas(pairs: DataFrame) -> DataFrame:
-    """Per ticker with enough pairs, the Huber line of its returns on those of its index."""
-    lines = huber_lines(
-        pairs, ["ticker", "market_index"], "index_return", "stock_return", OUTLIER_RESIDUAL
-    )
-    return lines.where(F.col("pairs") >= MIN_PAIRS)
+def robust_betas(pairs: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
+    """Per ticker with enough pairs, the Huber line of its returns on those of its index.
+
+    A fit that ``max_steps`` cut short keeps its best line so far, and is named in a warning.
+    """
+    group, axes = ["ticker", "market_index"], ("index_return", "stock_return")
+    lines = huber_lines(pairs, group, *axes, OUTLIER_RESIDUAL, max_steps)
+    lines = checkpointed(lines.where(F.col("pairs") >= MIN_PAIRS))
+    unfinished, example = lines.where("NOT converged").select(F.count("*"), F.min("ticker")).first()
+    if unfinished:
+        log.warning(
+            "%d fits, such as %s, reached the limit of %d steps", unfinished, example, max_steps
+        )
+    return lines.drop("converged")
 
 
 def ticker_return_regression(

@@ -14,38 +14,48 @@ from tickerloom.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-_MAX_STEPS = 200
+MAX_STEPS = 200
 
 # Outliers have no curvature. A trace of it keeps Newton's step defined when few rows are inliers.
 _OUTLIER_CURVATURE = 1e-8
 
 
 def huber_lines(
-    frame: DataFrame, group: Sequence[str], x: str, y: str, threshold: float
+    frame: DataFrame,
+    group: Sequence[str],
+    x: str,
+    y: str,
+    threshold: float,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Per group whose ``x`` varies: ``pairs``, the best ``alpha`` and ``beta``, and their ``loss``.
 
     The fit is iterative, so a group goes to one task: use it for series that the calendar bounds.
+    ``converged`` is false where the loss was still falling after ``max_steps``.
     """
 
     def fit(rows: pa.Table) -> pa.Table:
         xs, ys = rows[x].to_numpy(), rows[y].to_numpy()
-        lines = np.array([_fit_line(xs, ys, threshold)] if np.ptp(xs) else []).reshape(-1, 3)
+        lines = np.reshape([_fit_line(xs, ys, threshold, max_steps)] if np.ptp(xs) else [], (-1, 4))
         keys = {name: rows[name].slice(0, len(lines)) for name in group}
-        values = dict(zip(("alpha", "beta", "loss"), lines.T))
+        values = dict(zip(("alpha", "beta", "loss"), lines.T), converged=lines[:, 3] == 1)
         return pa.table({**keys, "pairs": np.full(len(lines), len(xs)), **values})
 
-    results = StructType.fromDDL("pairs bigint, alpha double, beta double, loss double")
+    results = StructType.fromDDL(
+        "pairs bigint, alpha double, beta double, loss double, converged boolean"
+    )
     schema = StructType([*frame.select(*group).schema, *results])
     return frame.select(*group, x, y).groupBy(*group).applyInArrow(fit, schema)
 
 
-def _fit_line(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[float, float, float]:
+def _fit_line(
+    x: np.ndarray, y: np.ndarray, threshold: float, max_steps: int
+) -> tuple[float, float, float, bool]:
     """Newton's method with exact line search, which ends after a few steps on this loss."""
     design = np.column_stack([np.ones(len(x)), (x - x.mean()) / x.std()])
     line = np.array([np.median(y), 0.0])
-    loss = _mean_loss(y - design @ line, threshold)
-    for _ in range(_MAX_STEPS):
+    loss, converged = _mean_loss(y - design @ line, threshold), False
+    for _ in range(max_steps):
         residuals = y - design @ line
         nearness = threshold / np.maximum(np.abs(residuals), threshold)
         curvature = np.where(nearness == 1, 1.0, _OUTLIER_CURVATURE * nearness)
@@ -53,11 +63,11 @@ def _fit_line(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[float, fl
         direction = np.linalg.lstsq((design.T * curvature) @ design, pull, rcond=None)[0]
         moved = line + direction * _best_step(residuals, design @ direction, threshold)
         moved_loss = _mean_loss(y - design @ moved, threshold)
-        if not moved_loss < loss:
+        if converged := not moved_loss < loss:
             break
         line, loss = moved, moved_loss
     beta = line[1] / x.std()
-    return line[0] - beta * x.mean(), beta, loss
+    return line[0] - beta * x.mean(), beta, loss, converged
 
 
 def _best_step(residuals: np.ndarray, change: np.ndarray, threshold: float) -> float:

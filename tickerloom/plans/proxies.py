@@ -74,7 +74,7 @@ def with_proxy(companies: DataFrame, kind: ProxyKind, lookup_lines: DataFrame) -
     return joined.select(*companies.columns, kind.symbol_column)
 
 
-def proxy_links(assets: DataFrame) -> DataFrame:
+def proxy_links(assets: DataFrame, *carried: str) -> DataFrame:
     """Three rows per company: ``kind``, the ``name`` looked up and the ``symbol`` found."""
     links = [
         F.struct(
@@ -84,7 +84,7 @@ def proxy_links(assets: DataFrame) -> DataFrame:
         )
         for kind in PROXY_KINDS
     ]
-    return assets.select(F.inline(F.array(*links)))
+    return assets.select(*carried, F.inline(F.array(*links)))
 
 
 def symbols_in_use(assets: DataFrame, kind: ProxyKind) -> DataFrame:

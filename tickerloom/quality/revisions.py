@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import positive
+from tickerloom.functions.numbers import positive, rounded
 from tickerloom.operators.ranking import rank_in_slices
 from tickerloom.operators.runs import starts_run
 from tickerloom.operators.skew import CROWDED_ROWS, by_group_size
 from tickerloom.operators.versions import latest
 from tickerloom.plans.bars import BAR_KEY, DELIVERY_ORDER, has_key, with_finite_values
+from tickerloom.session import checkpointed
 from tickerloom.sources.landing import BAR_VALUES, Landing
 from tickerloom.warehouse.store import Warehouse
 from tickerloom.warehouse.table import TableSpec
@@ -22,8 +25,8 @@ BAR_VERSIONS = TableSpec(
     (*BAR_KEY, "version"),
 )
 
-# Fewer changed closes in one day's downloads are corrections, not a restated history.
-RESTATED_BARS = 20
+# Restated closes are rounded again, so their ratios to the old ones agree only this closely.
+SAME_FACTOR = (0.999, 1.001)
 
 
 def bar_versions(deliveries: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
@@ -36,29 +39,60 @@ def bar_versions(deliveries: DataFrame, crowded_rows: int = CROWDED_ROWS) -> Dat
     return by_group_size(keyed, BAR_KEY, _versions_by_window, _versions_by_rank, crowded_rows)
 
 
-def restatements(deliveries: DataFrame, min_bars: int = RESTATED_BARS) -> DataFrame:
-    """The days on which many past closes of a ticker changed, and the typical ``factor``.
+def is_same_factor(ratio: Column, factor: Column | float) -> Column:
+    """Whether a ratio of closes is that factor, but for rounding."""
+    return rounded(F.try_divide(ratio, F.lit(factor)), 9).between(*SAME_FACTOR)
+
 
-    Each bar is first reduced to its last close of each fetch day, so the calendar bounds both the
-    window over a bar and the median over a day.
+def moved_together(moved: DataFrame, group: Sequence[str], *summaries: Column) -> DataFrame:
+    """Per group of dated ``ratio`` values: their lower median ``factor``, and the bars near it.
+
+    A group must lie within one ticker and hold a date once, so that the calendar bounds it.
     """
-    fetches = deliveries.where(has_key()).select(
-        *BAR_KEY, "close", *DELIVERY_ORDER, F.col("fetched_at").cast("date").alias("restated_on")
-    )
-    close = positive("close")
-    before = F.lag(close).over(Window.partitionBy(*BAR_KEY).orderBy("restated_on"))
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ratio)")
     return (
-        latest(fetches, (*BAR_KEY, "restated_on"), DELIVERY_ORDER)
-        .withColumn("factor", close / before)
-        .where(F.col("factor") != 1)
-        .groupBy("ticker", "restated_on")
+        moved.withColumn("factor", median.over(Window.partitionBy(*group)))
+        .where(is_same_factor(F.col("ratio"), F.col("factor")))
+        .groupBy(*group, "factor")
         .agg(
             F.count("*").alias("bars"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
-            F.median("factor").alias("factor"),
+            *summaries,
         )
-        .where(F.col("bars") >= min_bars)
+    )
+
+
+def is_restatement(history_bars: str) -> Column:
+    """Whether the ``bars`` that moved together are several, and most of the history up to them."""
+    return (F.col("bars") >= 2) & (2 * F.col("bars") > F.col(history_bars))
+
+
+def restatements(deliveries: DataFrame) -> DataFrame:
+    """The days on which most past closes of a ticker moved by one ``factor``, however few.
+
+    ``history_bars`` counts the closes, up to the last that moved, that were known before that day.
+    Each bar is first reduced to its last close of each fetch day, so the calendar bounds all
+    groups.
+    """
+    fetches = deliveries.where(has_key()).select(
+        *BAR_KEY,
+        positive("close").alias("close"),
+        *DELIVERY_ORDER,
+        F.col("fetched_at").cast("date").alias("restated_on"),
+    )
+    daily = latest(fetches, (*BAR_KEY, "restated_on"), DELIVERY_ORDER).dropna(subset="close")
+    before = F.lag("close").over(Window.partitionBy(*BAR_KEY).orderBy("restated_on"))
+    ratios = daily.select(*BAR_KEY, "restated_on", (F.col("close") / before).alias("ratio"))
+    ratios = checkpointed(ratios.where("ratio IS DISTINCT FROM 1"))
+    known = ratios.where("ratio IS NULL").selectExpr(*BAR_KEY, "restated_on AS known_on")
+    moves = moved_together(ratios.dropna(), ["ticker", "restated_on"]).where("bars > 1")
+    return (
+        moves.join(known, "ticker")
+        .where("date <= last_date AND known_on < restated_on")
+        .groupBy("ticker", "restated_on", "bars", "first_date", "last_date", "factor")
+        .agg(F.count("*").alias("history_bars"))
+        .where(is_restatement("history_bars"))
     )
 
 
