@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, run_sql
 from tests.frames import in_pandas, tuples
 from tickerloom.definitions import definition, with_includes
+from tickerloom.models import outlook
 from tickerloom.models.boosted import boost, model_dataset_classifier, with_probability
 from tickerloom.models.direction import direction_model_5d, fit_before
 from tickerloom.models.growth import forecast_growth, growth_ranking_48h
+from tickerloom.models.importance import indicator_importance, scores_without_each
 from tickerloom.models.outlook import backtest, outlook_examples, price_forecast_12m
-from tickerloom.models.records import load_model, metrics_table
+from tickerloom.models.records import exact_roc_areas, load_model, metrics_table
 from tickerloom.models.styles import TRAITS, assign_styles, stock_style_clusters
 from tickerloom.models.walk_forward import walk_forward, walk_forward_20d
 from tickerloom.plans.datasets import features_with_labels
+from tickerloom.plans.indicators import INDICATORS
 from tickerloom.plans.market import Market
 from tickerloom.session import checkpointed, small_frame
 
 CUTOFF = date(2023, 1, 1)
+YEAR_BEFORE = date(2022, 1, 1)
 
 LABEL_DATES = """
 SELECT labelled_on FROM ({labelled_examples}) JOIN (
@@ -69,7 +73,7 @@ def test_five_session_model(spark, medium_dir, warehouse, examples, label_dates)
     area = roc_area(rows.probability, rows.target_5d)
     reported = warehouse.read(metrics_table("direction_5d")).first()
     assert area >= 0.54
-    assert reported.roc_area == pytest.approx(area, abs=1e-4)
+    assert reported.approx_roc_area == pytest.approx(area, abs=1e-4)
     assert reported.accuracy == pytest.approx((rows.prediction == rows.target_5d).mean())
     assert reported.log_loss == pytest.approx(log_loss(rows.probability, rows.target_5d))
 
@@ -83,7 +87,7 @@ def test_walk_forward(spark, medium_dir, warehouse, examples, label_dates):
         assert set(rows.train_rows) == {(label_dates < start).sum()}
         areas[start] = roc_area(rows.probability, rows.target_20d)
     assert len(areas) == 8 and np.mean(list(areas.values())) >= 0.54
-    reported = warehouse.read(metrics_table("walk_forward_20d")).select("quarter_start", "roc_area")
+    reported = warehouse.read(metrics_table("walk_forward_20d"))["quarter_start", "approx_roc_area"]
     assert dict(tuples(reported)) == pytest.approx(areas, abs=1e-4)
 
 
@@ -191,6 +195,45 @@ def test_styles_of_few_distinct_points_with_many_copies(spark, levels):
     assert tuples(styles) == [("A000",), *[(f"B{level}",) for level in levels[1:4]]]
 
 
+def test_a_search_for_styles_that_is_cut_short_says_so(spark, caplog, monkeypatch):
+    monkeypatch.setattr("tickerloom.models.styles.MAX_UNEXPLAINED", 0.0)
+    traits = spark.range(200).selectExpr(
+        "string(id) AS ticker", *[f"double(hash(id, '{name}')) AS {name}" for name in TRAITS]
+    )
+    assert assign_styles(traits, max_starts=1, max_steps=1).count() == 200
+    assert "limit of 1 steps" in caplog.text and "limit of 1 starts" in caplog.text
+
+
+def test_importance_is_the_loss_of_exact_roc_area(
+    spark, medium_dir, warehouse, examples, label_dates
+):
+    rows = in_pandas(indicator_importance(spark, medium_dir, warehouse.root.path), "left_out")
+    models = dict(list(rows.groupby("left_out")))
+    areas = {name: roc_area(own.probability, own.target_5d) for name, own in models.items()}
+    assert set(models) == {"none", *INDICATORS} and areas["none"] >= 0.54
+    assert set(map(len, models.values())) == {examples.dropna().where("year(date) = 2023").count()}
+    assert set(rows.train_rows) == {(label_dates < CUTOFF).sum()}
+    np.testing.assert_allclose(rows.auc, rows.left_out.map(areas), atol=1e-12)
+    np.testing.assert_allclose(rows.importance, areas["none"] - rows.auc, atol=1e-12)
+    reported = in_pandas(warehouse.read(metrics_table("indicator_importance")), "place")
+    assert len(reported) == 12 and reported.importance.is_monotonic_decreasing
+
+
+def test_a_left_out_indicator_has_no_influence(examples):
+    labelled = examples.dropna()
+    honest, spoilt = (
+        scores_without_each(rows, CUTOFF).where("left_out = 'ma20'")
+        for rows in (labelled, labelled.withColumn("ma20", F.col("target_5d") - 0.5))
+    )
+    assert_same_rows(spoilt, honest)
+
+
+def test_exact_roc_areas_count_ties_half_and_need_both_classes(spark):
+    rows = [("A", 0.1, 0), ("A", 0.5, 0), ("A", 0.5, 1), ("A", 0.5 + 1e-12, 1), ("B", 0.5, 1)]
+    scored = small_frame(spark, rows, "model string, probability double, rose int")
+    assert tuples(exact_roc_areas(scored, "rose", ["model"])) == [("A", 0.875), ("B", None)]
+
+
 def test_yearly_forecasts_start_from_each_stocks_latest_row(spark, medium_dir, warehouse, examples):
     found = in_pandas(price_forecast_12m(spark, medium_dir, warehouse.root.path), "ticker")
     latest = in_pandas(examples.where("close > 0"), "ticker", "date").groupby("ticker").tail(1)
@@ -199,13 +242,25 @@ def test_yearly_forecasts_start_from_each_stocks_latest_row(spark, medium_dir, w
     np.testing.assert_allclose(found.forecast_price, found.close * (1 + found.forecast_return))
     assert ((0 < found.low_price) & (found.low_price < found.high_price)).all()
     assert 0 <= warehouse.read(metrics_table("outlook_12m")).first().trust <= 1
+    assert (found.is_stale == (found.date < date(2023, 11, 30))).all()
+    assert found.is_stale.any() and not found.is_stale.all()
+
+
+def test_every_label_of_the_yearly_backtest_is_known_before_its_first_forecast(
+    spark, small_dir, monkeypatch
+):
+    splits, split_at = [], outlook.split_at
+    monkeypatch.setattr(outlook, "split_at", lambda *a: splits.append(split_at(*a)) or splits[0])
+    price_forecast_12m(spark, small_dir)
+    ((training, validation),) = splits
+    assert training.agg(F.max("known_on")).first()[0] < validation.agg(F.min("date")).first()[0]
 
 
 @pytest.mark.parametrize(("later_sign", "trust"), [(1, 1), (-1, 0)])
 def test_a_pattern_is_trusted_only_if_it_lasts(spark, small_dir, later_sign, trust):
     rows = outlook_examples(Market.at(spark, small_dir)).where("known_on IS NOT NULL")
-    sign = F.when(F.col("known_on") < CUTOFF, 1).otherwise(later_sign)
+    sign = F.when(F.col("known_on") < YEAR_BEFORE, 1).otherwise(later_sign)
     planted = rows.withColumn("outcome", sign * (F.col("bb_position") - 0.5))
-    verdict = backtest(checkpointed(planted), CUTOFF)
+    verdict = backtest(checkpointed(planted), YEAR_BEFORE)
     assert verdict.trust == trust
     assert (verdict.model_error < verdict.no_change_error) == bool(trust)

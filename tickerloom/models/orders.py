@@ -24,10 +24,11 @@ class Sleeve(NamedTuple):
     orders: int
 
 
+# The growth sleeve buys in the favoured sectors.
 SLEEVES = {
     "trading": Sleeve(share=0.6, orders=18),
-    "favoured_sectors": Sleeve(share=0.3, orders=9),
-    "small_caps": Sleeve(share=0.1, orders=3),
+    "growth": Sleeve(share=0.3, orders=9),
+    "small_cap": Sleeve(share=0.1, orders=3),
 }
 LEADING_SECTORS = 3
 
@@ -48,8 +49,8 @@ def suggest_orders(
     else:
         rows = rows.join(_leading_sectors(rows), ["date", "market_sector"], "left")
     sleeve = (
-        F.when(is_small_cap(), "small_caps")
-        .when(F.col("is_favoured"), "favoured_sectors")
+        F.when(is_small_cap(), "small_cap")
+        .when(F.col("is_favoured"), "growth")
         .otherwise("trading")
     )
     best_first = Window.partitionBy("date", "sleeve").orderBy(F.desc("predicted_return"), "ticker")
@@ -90,6 +91,15 @@ def order_outcomes(orders: DataFrame) -> DataFrame:
     )
 
 
+def forecasts_and_orders(
+    market: Market, favoured_sectors: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The growth forecasts for the study's last year, and the orders that follow from them."""
+    _, forecasts = forecast_growth(market.prices(), market.dates.holdout_start)
+    snapshots = market.profile_history(("market_sector", "market_cap"))
+    return forecasts, suggest_orders(forecasts, snapshots, favoured_sectors)
+
+
 def daily_order_suggestions(
     spark: SparkSession,
     data_dir: str,
@@ -97,7 +107,8 @@ def daily_order_suggestions(
     favoured_sectors: Sequence[str] = (),
 ) -> DataFrame:
     """Suggest up to 30 buys a day: 60% of the fund to trade, 30% in favoured sectors, 10% small."""
-    return _orders(Market.at(spark, data_dir, dates), favoured_sectors).drop("actual_return")
+    _, orders = forecasts_and_orders(Market.at(spark, data_dir, dates), favoured_sectors)
+    return orders.drop("actual_return")
 
 
 def order_backtest(
@@ -107,13 +118,8 @@ def order_backtest(
     favoured_sectors: Sequence[str] = (),
 ) -> DataFrame:
     """Show by month and sleeve how the suggested orders would have done, before costs."""
-    return order_outcomes(_orders(Market.at(spark, data_dir, dates), favoured_sectors))
-
-
-def _orders(market: Market, favoured_sectors: Sequence[str]) -> DataFrame:
-    _, forecasts = forecast_growth(market.prices(), market.dates.holdout_start)
-    snapshots = market.profile_history(("market_sector", "market_cap"))
-    return suggest_orders(forecasts, snapshots, favoured_sectors)
+    _, orders = forecasts_and_orders(Market.at(spark, data_dir, dates), favoured_sectors)
+    return order_outcomes(orders)
 
 
 def _leading_sectors(rows: DataFrame) -> DataFrame:

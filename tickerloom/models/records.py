@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import clip
+from tickerloom.operators.ranking import with_mean_rank
 from tickerloom.warehouse.store import Warehouse
 from tickerloom.warehouse.table import TableSpec
 
@@ -22,7 +23,7 @@ ROC_STEPS = 100_000
 def classifier_metrics(
     scored: DataFrame, label: str, by: Sequence[str], weight: Column | None = None
 ) -> DataFrame:
-    """Row count, accuracy, log loss and area under the ROC curve of each group's labelled rows.
+    """Row count, accuracy, log loss and approximate ROC area of each group's labelled rows.
 
     Rows are first summed per step of probability, so the ROC window has a bounded size.
     """
@@ -39,6 +40,7 @@ def classifier_metrics(
             F.sum(-weight * F.log(chance_of_truth)).alias("loss"),
         )
     )
+    area = "try_divide(sum(rises * falls_below), sum(rises) * sum(falls))"
     falls_so_far = F.sum("falls").over(Window.partitionBy(*by).orderBy("step"))
     return (
         steps.withColumn("falls_below", falls_so_far - F.col("falls") / 2)
@@ -47,11 +49,22 @@ def classifier_metrics(
             F.expr("bigint(sum(rises + falls)) AS row_count"),
             F.expr("sum(hits) / sum(rises + falls) AS accuracy"),
             F.expr("sum(loss) / sum(rises + falls) AS log_loss"),
-            F.expr("try_divide(sum(rises * falls_below), sum(rises) * sum(falls)) AS roc_area"),
+            F.expr(area).alias("approx_roc_area"),
         )
     )
 
 
+def exact_roc_areas(scored: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
+    """Each group's exact ``auc``, with ties counting half; null unless both classes occur.
+
+    It follows from the mean rank of the rises, which is found without a group meeting in one task.
+    """
+    rows = scored.select(*by, "probability", label, F.xxhash64(*scored.columns).alias("spread"))
+    rises, rank_sum = F.sum(label).cast("double"), F.sum(F.col("rank") * F.col(label))
+    area = F.try_divide(rank_sum - rises * (rises + 1) / 2, rises * (F.count("*") - rises))
+    return with_mean_rank(rows, by, "probability", "spread").groupBy(*by).agg(area.alias("auc"))
+
+
 def metrics_table(name: str) -> TableSpec:
     """The table that holds the latest metrics of a model."""
     return TableSpec(f"{name}_metrics")

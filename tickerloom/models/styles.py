@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,8 @@ from tickerloom.periods import DEFAULT_DATES, RunDates
 from tickerloom.plans.market import Market
 from tickerloom.session import checkpointed
 
+log = logging.getLogger(__name__)
+
 STYLES = 4
 MIN_FEATURE_ROWS = 60
 TRAITS = {"median_return": "return", "median_volatility": "volatility", "median_rsi": "rsi_14"}
@@ -19,6 +23,7 @@ TRAITS = {"median_return": "return", "median_volatility": "volatility", "median_
 # more than this share of the variance is left within the styles.
 MAX_UNEXPLAINED = 0.6
 MAX_STARTS = 10
+MAX_STEPS = 300
 
 
 def stock_traits(features: DataFrame) -> DataFrame:
@@ -28,14 +33,16 @@ def stock_traits(features: DataFrame) -> DataFrame:
     return traits.where(F.col("rows") >= MIN_FEATURE_ROWS).drop("rows")
 
 
-def assign_styles(traits: DataFrame) -> DataFrame:
-    """Add ``cluster_id``, the first ticker of the stock's style."""
+def assign_styles(
+    traits: DataFrame, max_starts: int = MAX_STARTS, max_steps: int = MAX_STEPS
+) -> DataFrame:
+    """Add ``cluster_id``, the first ticker of the stock's style; reaching a limit is logged."""
     traits = checkpointed(traits)
     if traits.select(*TRAITS).distinct().limit(STYLES + 1).count() <= STYLES:
         styled = traits.withColumn("style", F.struct(*TRAITS))
     else:
         points, dimensions = _standardised(traits)
-        styled = _best_division(points, dimensions).transform(points)
+        styled = _best_division(points, dimensions, max_starts, max_steps).transform(points)
     names = styled.groupBy("style").agg(F.min("ticker").alias("cluster_id"))
     # There are four names at most.
     return styled.join(F.broadcast(names), "style").select(*traits.columns, "cluster_id")
@@ -61,15 +68,24 @@ def _standardised(traits: DataFrame) -> tuple[DataFrame, int]:
     return traits.withColumn("features", array_to_vector(F.array(*scores))), len(scores)
 
 
-def _best_division(points: DataFrame, dimensions: int) -> KMeansModel:
+def _best_division(points: DataFrame, dimensions: int, starts: int, steps: int) -> KMeansModel:
     tried = []
-    for seed in range(MAX_STARTS):
-        kmeans = KMeans(k=STYLES, seed=seed, initSteps=2 + seed, maxIter=300, predictionCol="style")
-        model = kmeans.fit(points)
+    for seed in range(starts):
+        kmeans = KMeans(k=STYLES, seed=seed, initSteps=2 + seed, maxIter=steps)
+        model = kmeans.setPredictionCol("style").fit(points)
+        if model.summary.numIter >= steps:
+            log.warning("k-means reached the limit of %d steps in start %d", steps, seed + 1)
         sizes = model.summary.clusterSizes
         empty_styles = STYLES - sum(size > 0 for size in sizes)
         unexplained = model.summary.trainingCost / (dimensions * sum(sizes))
         if not empty_styles and unexplained <= MAX_UNEXPLAINED:
             return model
         tried.append((empty_styles, unexplained, seed, model))
-    return min(tried)[-1]
+    empty_styles, unexplained, _, model = min(tried)
+    log.warning(
+        "k-means reached the limit of %d starts: %d styles are empty and %.0f%% is unexplained",
+        starts,
+        empty_styles,
+        100 * unexplained,
+    )
+    return model

@@ -1,20 +1,14 @@
-"""A fresh twenty-session direction model for every quarter, all fitted in one pass.
-
-The models are linear discriminants: logistic in form, but found from each class's means and
-covariance instead of by iteration. Those follow from sums, and sums add up over time, so eight
-quarters cost no more than one.
-"""
+"""A fresh twenty-session direction model for every quarter, all fitted in one pass."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
 
-import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.models.linear import INDICATOR_INPUTS, RIDGE, clipped_terms, logistic
+from tickerloom.models.discriminant import class_sums, fit_sums, probability, with_terms
 from tickerloom.models.records import classifier_metrics, report_metrics
 from tickerloom.periods import DEFAULT_DATES, RunDates
 from tickerloom.plans.bars import BAR_KEY
@@ -24,35 +18,22 @@ from tickerloom.warehouse.store import Warehouse
 
 WALK_FORWARD_YEARS = 2
 
-# With a constant as the first term, the sums of products also hold the count and the plain sums.
-_TERMS = {f"x{place}": term for place, term in enumerate(["1D", *clipped_terms(INDICATOR_INPUTS)])}
-_PAIRS = np.triu_indices(len(_TERMS))
-
 
 def walk_forward(labelled: DataFrame, quarter_starts: Sequence[date]) -> DataFrame:
     """Score each quarter's rows with a model of the labels that were known before it began."""
-    terms = [f"{term} AS {name}" for name, term in _TERMS.items()]
-    rows = checkpointed(labelled.selectExpr(*BAR_KEY, "target_20d", "labelled_on", *terms))
-    products = ", ".join(f"sum(x{left} * x{right})" for left, right in zip(*_PAIRS))
+    rows = checkpointed(with_terms(labelled, *BAR_KEY, "target_20d", "labelled_on"))
     # Two rows per calendar quarter are collected, and one per scored quarter is broadcast.
-    quarters = (
-        rows.groupBy(F.trunc("labelled_on", "quarter").alias("known_in"), "target_20d")
-        .agg(F.expr(f"array({products})").alias("products"))
-        .collect()
-    )
+    quarters = class_sums(rows, "target_20d", F.trunc("labelled_on", "quarter").alias("known_in"))
 
     def model(start: date) -> tuple[date, int, list[float]]:
-        known = [quarter for quarter in quarters if quarter.known_in < start]
-        falls, rises = (_sums_of_products(known, label) for label in (0, 1))
-        return start, int(falls[0, 0] + rises[0, 0]), _discriminant(falls, rises).tolist()
+        return start, *fit_sums([quarter for quarter in quarters if quarter.known_in < start])
 
     schema = "quarter_start date, train_rows bigint, weights array<double>"
     models = F.broadcast(small_frame(rows.sparkSession, map(model, quarter_starts), schema))
-    margin = " + ".join(f"weights[{place}] * {name}" for place, name in enumerate(_TERMS))
     return (
         rows.withColumn("quarter_start", F.trunc("date", "quarter"))
         .join(models, "quarter_start")
-        .withColumn("probability", F.expr(logistic(margin)))
+        .withColumn("probability", probability())
         .select(*BAR_KEY, "quarter_start", "train_rows", "target_20d", "probability")
     )
 
@@ -71,26 +52,3 @@ def walk_forward_20d(
     metrics = classifier_metrics(scored, "target_20d", ["quarter_start"])
     report_metrics(Warehouse(spark, warehouse_dir), "walk_forward_20d", metrics)
     return scored
-
-
-def _sums_of_products(quarters: Sequence[Row], label: int) -> np.ndarray:
-    """One class's sums over some quarters, as a symmetric matrix."""
-    sums = np.zeros((len(_TERMS), len(_TERMS)))
-    own = [np.array(quarter.products) for quarter in quarters if quarter.target_20d == label]
-    sums[_PAIRS] = sums.T[_PAIRS] = sum(own)
-    return sums
-
-
-def _discriminant(falls: np.ndarray, rises: np.ndarray) -> np.ndarray:
-    """The weight of each term in the log odds of a rise; all zero unless both classes occur."""
-    fall_rows, rise_rows = falls[0, 0], rises[0, 0]
-    if not (fall_rows and rise_rows):
-        return np.zeros(len(_TERMS))
-    fall_mean, rise_mean = falls[0, 1:] / fall_rows, rises[0, 1:] / rise_rows
-    explained = np.outer(falls[0, 1:], fall_mean) + np.outer(rises[0, 1:], rise_mean)
-    covariance = ((falls + rises)[1:, 1:] - explained) / (fall_rows + rise_rows)
-    # The floor keeps a constant input, whose variance is mere rounding noise, without weight.
-    steadied = covariance + np.diag(RIDGE * covariance.diagonal() + 1e-10)
-    weights = np.linalg.solve(steadied, rise_mean - fall_mean)
-    intercept = np.log(rise_rows / fall_rows) - weights @ (rise_mean + fall_mean) / 2
-    return np.append(intercept, weights)
