@@ -35,6 +35,9 @@ ARTICLES = {
         '<div class="ad-slot">Buy now</div>'
         f'<div class="part">{"".join(PARAGRAPHS[2:])}</div></div>'
     ),
+    "paragraphs as divisions": f"<div>{HEADLINE}{BODY.replace('p>', 'div>')}</div>",
+    "wrapped paragraphs": f"<div>{HEADLINE}<div>{'</div><div>'.join(PARAGRAPHS)}</div></div>",
+    "misleading wrapper": f'<div class="sidebar-right"><article>{HEADLINE}{BODY}</article></div>',
     "links inside": f"<div>{HEADLINE}{BODY}<div>More<ul>{LINKS}</ul></div></div>",
     "line breaks": f"<div>{HEADLINE}{'<br><br>'.join(BLOCKS[1:])}</div>",
     "open paragraphs": f"<div>{HEADLINE}{BODY.replace('</p>', '<b>')}</div>",

@@ -131,7 +131,7 @@ def _mark_furniture(nodes: list[Node]) -> None:
         plain[node] = 0 if node.tag in HEADINGS else plain[node] + node.chars - node.link_chars
         plain[node.parent] += plain[node]
     wrappers = {node for node in holders({"h1"}) if 2 * plain[node] > plain[nodes[0]]}
-    wrappers |= holders({"main"})
+    wrappers |= holders({"main"}) | (holders({"article"}) & holders({"h1"}))
     headed, in_article = holders(HEADINGS), set()
     for node in nodes[1:]:
         if node.tag in (

@@ -67,6 +67,7 @@ class _Page:
         self._density = {node: composite_density(node, self._body) for node in nodes}
         self._content = list(walk([self._body]))
         self._headline, lead = self._headline_and_lead()
+        self._titled = set(self._headline.path() if self._headline else ())
 
         def density_sum(node: Node) -> float:
             total = sum(self._density[child] for child in node.children)
@@ -103,10 +104,9 @@ class _Page:
         articles = [node for node in self._path if node.tag == "article"]
         if articles:
             return articles[:1]
-        titled = set(self._headline.path() if self._headline else ())
         parts = self._path[:1]
         for inner, outer in pairwise(self._path):
-            if inner in titled:
+            if inner in self._titled:
                 break
             siblings, here = outer.children, outer.children.index(inner)
             taken = [place for place, node in enumerate(siblings) if self._continues(node, inner)]
@@ -115,16 +115,22 @@ class _Page:
                 first -= 1
             parts = siblings[first:here] + parts + siblings[here + 1 : last + 1]
             opening = next(node for node in walk(parts) if node.text)
-            if titled.intersection(siblings[:first]) and opening.parent.tag not in HEADINGS:
+            if self._titled.intersection(siblings[:first]) and opening.parent.tag not in HEADINGS:
                 parts.insert(0, self._headline)
         return parts
 
     def _continues(self, sibling: Node, part: Node) -> bool:
-        """Whether a sibling is dense enough, and running text or a section of the same kind."""
-        is_alike = (sibling.tag, sibling.css_class) == (part.tag, part.css_class)
-        is_section = is_alike and (part.css_class != "" or part.tag == "section")
-        is_text = sibling.tag in TEXT_TAGS and sibling.parent is not self._body
-        return (is_section or is_text) and self._density[sibling] >= self._threshold
+        """Whether a sibling carries on a part: as dense text, or as a section of the same kind.
+
+        Under the headline, such a section may be brief if it holds nothing but running text.
+        """
+        is_dense = self._density[sibling] >= self._threshold
+        is_inner = sibling.parent is not self._body
+        if (sibling.tag, sibling.css_class) != (part.tag, part.css_class):
+            return is_dense and is_inner and sibling.tag in TEXT_TAGS
+        is_flat = all(child.tag in TEXT_TAGS or child.text for child in sibling.children)
+        is_named = part.css_class != "" or part.tag == "section"
+        return (is_dense and is_named) or (is_flat and is_inner and sibling.parent in self._titled)
 
 
 def _section_of(node: Node) -> Node:
