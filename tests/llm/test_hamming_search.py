@@ -37,6 +37,14 @@ def test_clusters_copies_and_ties_in_many_cells(spark, bits, cell_rows):
     assert tuples(found) == brute_force(dict(enumerate(vectors > 0)), range(0, 600, 7), 5)
 
 
+def test_a_query_that_is_far_from_everything_grows_to_the_widest_radius(spark):
+    vectors = np.random.default_rng(0).normal(2.2, 1, (3000, 64))
+    vectors[0] = -1
+    codes = coded(spark, enumerate(vectors.tolist()), 64)
+    found = nearest_codes(codes, codes.where("id < 2"), 64, 3)
+    assert tuples(found) == brute_force(dict(enumerate(vectors > 0)), [0, 1], 3)
+
+
 def test_odd_rows_and_fewer_rows_than_wanted(spark):
     rows = [(1, [1, 1]), (1, [1, 1]), (2, [1, -1]), (2, [1, 1]), (3, [0, 0]), (None, [1, 1])]
     rows += [(4, None), (5, []), (6, [1, None]), (7, [1, float("nan")]), (8, [1, 1, 1])]

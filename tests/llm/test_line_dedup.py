@@ -100,6 +100,11 @@ def test_a_very_long_copy_goes_as_one_run(spark):
     ]
 
 
+def test_one_line_over_and_over_stays_once(spark):
+    result = delete_repeated_runs(documents(spark, [(1, "\n".join(["again"] * 3000))]))
+    assert tuples(result.select("text", "deleted_runs")) == [("again", [(1, 2999)])]
+
+
 def test_the_query_matches_direct_comparison(spark, medium_dir):
     rows = read_table(spark, medium_dir, "documents").orderBy("doc_id").collect()
     found = deduplicated_lines(spark, medium_dir).orderBy("doc_id").collect()

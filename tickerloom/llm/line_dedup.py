@@ -70,11 +70,13 @@ def _repeated_stretches(documents: DataFrame, min_chars: int) -> DataFrame:
     )
 
     in_order = Window.partitionBy("id", "content").orderBy("number")
-    skipped = (F.col("number") - F.dense_rank().over(in_order)).alias("skipped")
-    known = lines.join(line_ids, ["high", "low"]).select("*", skipped)
-    stretches = known.groupBy("id", "content", "skipped").agg(
+    skipped = (F.col("number") - F.row_number().over(in_order)).alias("skipped")
+    # Repeats of a row are reduced first, so that a window holds the lines of one document once.
+    known = lines.join(line_ids, ["high", "low"]).drop("high", "low").distinct()
+    unbroken = known.select("*", skipped).groupBy("id", "content", "skipped")
+    stretches = unbroken.agg(
         F.min("number").alias("first_line"),
-        F.sort_array(F.collect_set(F.struct("number", "symbol", "chars"))).alias("lines"),
+        F.sort_array(F.collect_list(F.struct("number", "symbol", "chars"))).alias("lines"),
     )
     chars = F.aggregate("lines.chars", F.lit(0), lambda total, more: total + more)
     sequence = F.struct("id", "content", "first_line").alias("sequence")
