@@ -1,6 +1,6 @@
 """BPE encoding that encodes each chunk shared by several documents once, and decoding.
 
-A first pass counts the digests of all content-defined chunks. Each shared chunk is encoded by one
+A first pass counts the hashes of all content-defined chunks. Each shared chunk is encoded by one
 of its documents and sent to the others, which encode their own chunks and repair the joins. A
 chunk in a third of all documents is one row per task after partial aggregation, and nothing is
 broadcast but the vocabulary. Texts are shuffled once, compressed.
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from hashlib import blake2b
+from hashlib import blake2b, sha256
 from itertools import accumulate, chain
 
 import numpy as np
@@ -19,10 +19,12 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tickerloom.llm.batches import Kernel, apply_kernel, in_slices
 from tickerloom.llm.byte_pairs import ChunkEncoder, Vocabulary, content_chunks
 from tickerloom.llm.texts import whole_text
+from tickerloom.session import checkpointed
 
 MEAN_CHUNK_BYTES = 512
 
@@ -35,6 +37,7 @@ def encode(
     The ids are those of the tokenizers library without special tokens put around them; an added
     token that the text spells out is recognised. A null or empty text has no ids. Other columns
     stay, unless named ``ids``, and null ids and repeated rows are encoded like any other.
+    Nothing is truncated, and no rows give no rows.
     """
     return ChunkedCorpus(documents, vocabulary, mean_chunk_bytes).encoded()
 
@@ -48,51 +51,59 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return apply_kernel(ids, partial(_decoder, vocabulary.pieces), "string")
 
 
-def as_uint32_bytes(ids: Column) -> Column:
-    """Ids as training jobs read them from disk: little-endian unsigned 32-bit integers."""
+def round_trip(ids: Column, vocabulary: Vocabulary) -> Column:
+    """A struct of ``n_tokens`` and the hexadecimal ``ids_sha256`` and ``decoded_sha256``.
 
-    def pack(arrays: pa.ListArray) -> pa.Array:
-        return pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in arrays], "binary")
+    Ids are digested as training jobs read them: as little-endian unsigned 32-bit integers.
+    """
+
+    def prepare(pieces: list[bytes]) -> Kernel:
+        decode_arrays = _decoder(pieces)
+
+        def digest(arrays: pa.ListArray) -> pa.Array:
+            packed = (row.values.to_numpy().astype("<u4") for row in arrays)
+            texts = (text.as_buffer() for text in decode_arrays(arrays))
+            sums = [[sha256(data).hexdigest() for data in column] for column in (packed, texts)]
+            names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+            return pa.StructArray.from_arrays([arrays.value_lengths().cast("int64"), *sums], names)
 
-    return apply_kernel(ids, lambda: pack, "binary")
+        return digest
+
+    schema = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return apply_kernel(ids, partial(prepare, vocabulary.pieces), schema)
 
 
 class ChunkedCorpus:
     """The plans that share chunks between the documents of one frame.
 
-    Tokens travel to a document by its ``route`` and are picked there by digest, so documents that
-    happen to have the same route only receive more than they need.
+    Tokens travel by two short hashes, a chunk's ``label`` and a document's ``route``, and are
+    picked on arrival by a cryptographic digest. So a clash of hashes only wastes a delivery.
     """
 
     def __init__(self, documents: DataFrame, vocabulary: Vocabulary, mean_bytes: int) -> None:
         self._settings = vocabulary, mean_bytes
         route = F.xxhash64("doc_id", "text").alias("route")
-        digests = apply_kernel(whole_text(), lambda: partial(_digests, mean_bytes), "array<binary>")
-        chunked = documents.select(route, digests.alias("digests"))
-        self._uses = chunked.select("route", F.explode_outer("digests").alias("digest"))
-        self._uses = self._uses.where(F.col("digest").isNotNull())
+        labels = apply_kernel(whole_text(), lambda: partial(_labels, mean_bytes), "array<bigint>")
+        chunked = checkpointed(documents.select(route, labels.alias("labels")))
+        self._uses = chunked.select("route", F.explode("labels").alias("label"))
         packed = apply_kernel(whole_text(), _compressor, "binary").alias("packed")
         self._texts = documents.select(route, F.struct("*").dropFields("text").alias("row"), packed)
 
     def shared_chunks(self) -> DataFrame:
-        """The ``digest`` and packed ``tokens`` of every chunk that several rows have."""
-        counted = self._uses.groupBy("digest").agg(
+        """The ``label``, ``digest`` and packed ``tokens`` of every chunk that several rows have."""
+        owners = self._uses.groupBy("label").agg(
             F.min("route").alias("route"), F.count("*").alias("uses")
         )
-        duties = counted.where("uses > 1").groupBy("route").agg(
-            F.collect_list("digest").alias("duties")
-        )
-        encode_duties = partial(_encode_duties, *self._settings)
-        encoded = self._texts.join(duties, "route").mapInArrow(
-            encode_duties, "digest binary, tokens binary"
-        )
+        duties = owners.where("uses > 1").groupBy("route").agg(F.collect_list("label").alias("own"))
+        schema = "label bigint, digest binary, tokens binary"
+        owning = self._texts.join(duties, "route")
         # Repeats of a row have its duties too.
-        return encoded.dropDuplicates(["digest"])
+        return owning.mapInArrow(partial(_encode_duties, *self._settings), schema).distinct()
 
     def encoded(self) -> DataFrame:
         """The result of :func:`encode`."""
         known = F.collect_set(F.struct("digest", "tokens")).alias("known")
-        deliveries = self._uses.join(self.shared_chunks(), "digest").groupBy("route").agg(known)
+        deliveries = self._uses.join(self.shared_chunks(), "label").groupBy("route").agg(known)
         ids = apply_kernel(
             F.struct("packed", "known"), partial(_assembler, *self._settings), "array<int>"
         )
@@ -104,11 +115,13 @@ def _digest(chunk: bytes) -> bytes:
     return blake2b(chunk, digest_size=16).digest()
 
 
-def _digests(mean_bytes: int, texts: pa.Array) -> pa.Array:
+def _label(chunk: bytes) -> int:
+    return xxh3_64_intdigest(chunk) >> 1
+
+
+def _labels(mean_bytes: int, texts: pa.Array) -> pa.Array:
     chunked = (content_chunks(text, mean_bytes) for text in texts.cast("binary").to_pylist())
-    return pa.array(
-        [sorted(set(map(_digest, chunks))) for chunks in chunked], pa.list_(pa.binary())
-    )
+    return pa.array([sorted(set(map(_label, chunks))) for chunks in chunked], pa.list_(pa.int64()))
 
 
 def _compressor() -> Kernel:
@@ -131,15 +144,18 @@ def _encode_duties(
     """Encode the shared chunks that each of these documents is responsible for."""
     encoder, id_type = ChunkEncoder(vocabulary), _id_type(vocabulary)
     for rows in in_slices(batches):
-        tokens = {}
-        for chunks, duties in zip(
-            _unpacked_chunks(rows["packed"], mean_bytes), rows["duties"].to_pylist()
-        ):
-            own = {_digest(chunk): chunk for chunk in chunks}
-            for digest in own.keys() & duties:
-                tokens[digest] = np.array(encoder.encode(own[digest]), id_type).tobytes()
-        columns = [pa.array(list(values), pa.binary()) for values in (tokens, tokens.values())]
-        yield pa.record_batch(columns, ["digest", "tokens"])
+        chunked = zip(
+            _unpacked_chunks(rows["packed"], mean_bytes), map(set, rows["own"].to_pylist())
+        )
+        duties = {chunk for chunks, own in chunked for chunk in chunks if _label(chunk) in own}
+        tokens = (np.array(encoder.encode(chunk), id_type).tobytes() for chunk in duties)
+        yield pa.record_batch(
+            {
+                "label": pa.array(map(_label, duties), pa.int64()),
+                "digest": pa.array(map(_digest, duties), pa.binary()),
+                "tokens": pa.array(tokens, pa.binary()),
+            }
+        )
 
 
 def _assembler(vocabulary: Vocabulary, mean_bytes: int) -> Kernel:

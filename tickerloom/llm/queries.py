@@ -98,14 +98,9 @@ def bpe_round_trip(
 def encoded_with_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encoded rows, with ``n_tokens`` and the SHA-256 of their ids and of their decoded text."""
     vocabulary = Vocabulary.load(tokenizer_path(BPE_FILE, tokenizer_dir))
-    ids = F.col("ids")
-    return bpe.encode(documents, vocabulary).withColumns(
-        {
-            "n_tokens": F.size(ids).cast("bigint"),
-            "ids_sha256": F.sha2(bpe.as_uint32_bytes(ids), 256),
-            "decoded_sha256": F.sha2(bpe.decode(ids, vocabulary), 256),
-        }
-    )
+    encoded = bpe.encode(documents, vocabulary)
+    digested = encoded.withColumn("digests", bpe.round_trip(F.col("ids"), vocabulary))
+    return digested.select("*", "digests.*").drop("digests")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
