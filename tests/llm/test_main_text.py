@@ -61,6 +61,7 @@ SURROUNDINGS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{{}}<tr><td>Small print</table>",
     "form around all": "<form>{}</form>",
 }
+TAGS = re.findall("<[^>]*>", "".join([*ARTICLES.values(), *SURROUNDINGS.values()]))
 
 
 @pytest.mark.parametrize("article", ARTICLES)
@@ -93,19 +94,7 @@ def test_of_equal_subtrees_the_first_is_taken():
 
 
 @settings(max_examples=2000)
-@given(
-    st.lists(
-        st.sampled_from(
-            re.findall(r"<[^>]*>", "".join([*ARTICLES.values(), *SURROUNDINGS.values()])) + [
-                "word ",
-                "<",
-                "<![",
-                "&#",
-                "<!--",
-            ] * 40
-        )
-    )
-)
+@given(st.lists(st.sampled_from(TAGS) | st.sampled_from(["word ", "<", "<![", "&#", "<!--"])))
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert all(block == " ".join(block.split()) for block in text.split("\n"))
@@ -124,9 +113,8 @@ def test_odd_pages(spark):
     frame = small_frame(
         spark, [(None, page, "old") for page in pages] * 2, "page_id int, html string, text string"
     )
-    assert [
-        row.text for row in with_main_text(with_clashes(frame)).collect()
-    ] == [*pages.values()] * 2
+    rows = with_main_text(with_clashes(frame)).collect()
+    assert [row.text for row in rows] == [*pages.values()] * 2
     assert with_main_text(frame.limit(0)).collect() == []
 
 

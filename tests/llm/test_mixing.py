@@ -75,9 +75,8 @@ def test_named_weights_leave_other_sources_out_and_odd_quality_weights_come_last
     ]
     recipe = Recipe(named_weights({"kept": 1}), total_share=2 / 8, quality=lambda: quality)
     rows = [*((n, "word", "kept") for n in range(6)), (10, "word", "other"), (11, "word", None)]
-    assert sorted(
-        row.doc_id for row in mix_documents(documents(spark, rows), recipe).collect()
-    ) == [4, 5]
+    mixed = mix_documents(documents(spark, rows), recipe).collect()
+    assert sorted(row.doc_id for row in mixed) == [4, 5]
 
 
 def test_prose_weighs_more_than_junk(spark):

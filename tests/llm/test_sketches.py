@@ -19,12 +19,7 @@ def compared(spark, sketcher: Sketcher, pairs) -> list[tuple]:
     texts = small_frame(spark, pairs, "one string, other string")
     sketches = texts.select(*[sketcher.sketch(F.col(name)).alias(name) for name in texts.columns])
     both = F.col("one"), F.col("other")
-    return [
-        tuple(row)
-        for row in sketches.select(
-            sketcher.containment(*both), sketcher.resemblance(*both)
-        ).collect()
-    ]
+    return sketches.select(sketcher.containment(*both), sketcher.resemblance(*both)).collect()
 
 
 def test_the_whole_fraction_gives_exact_measures(spark):

@@ -85,9 +85,8 @@ class ChunkEncoder:
         # on either side of such a token's start is encoded without regard to the other side.
         unsafe = _SPACE_LEADS + bytes(token.encode()[0] for token in vocabulary.added)
         self._begins_word = [
-            len(
-                piece
-            ) > 1 and piece[0] == 0x20 and piece[1] not in unsafe for piece in vocabulary.pieces
+            len(piece) > 1 and piece[0] == 0x20 and piece[1] not in unsafe
+            for piece in vocabulary.pieces
         ]
 
     def encode(self, text: bytes) -> list[int]:

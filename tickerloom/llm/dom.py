@@ -134,10 +134,8 @@ def _mark_furniture(nodes: list[Node]) -> None:
     wrappers |= holders({"main"}) | (holders({"article"}) & holders({"h1"}))
     headed, in_article = holders(HEADINGS), set()
     for node in nodes[1:]:
-        if node.tag in (
-            "article",
-            "main",
-        ) or node.parent in in_article or node.labels & _ARTICLE_WORDS:
+        is_article = node.tag in ("article", "main") or node.labels & _ARTICLE_WORDS
+        if is_article or node.parent in in_article:
             in_article.add(node)
         if node.tag in _FURNITURE_TAGS or node.labels & _FURNITURE_WORDS:
             node.is_furniture |= node not in wrappers

@@ -93,7 +93,8 @@ def nearest_codes(
 
     Both frames have an integer ``id`` and a ``code`` of ``bits`` bits; other columns are ignored.
     Equal distances rank by id, and a query does not find its own id. Rows with a null id or code
-    neither search nor are found, and a repeated id counts once, with its least code.
+    neither search nor are found, and a repeated id counts once, with its least code. With fewer
+    than ``k`` other rows a query gets them all, and without rows or queries the result is empty.
     """
     rows, queries = _one_code_per_id(rows), checkpointed(_one_code_per_id(queries))
     # Ties rank by id, so no query can reach beyond the first k + 1 copies of a code.
@@ -148,9 +149,8 @@ def _tables(
     shards = F.ceil(F.count("*") / (2 * cell_rows)).alias("shards")
     cells = broadcast_if_small(checkpointed(entries.groupBy("segment", "cell").agg(shards)))
     shard = F.pmod(F.xxhash64("id"), F.col("shards")).alias("shard")
-    return entries.join(cells, ["segment", "cell"]).select(
-        "segment", "cell", shard, "code", "id"
-    ), cells
+    dealt = entries.join(cells, ["segment", "cell"]).select("segment", "cell", shard, "code", "id")
+    return dealt, cells
 
 
 @dataclass(frozen=True)

@@ -36,6 +36,7 @@ def delete_repeated_runs(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -
     ``deleted_runs`` lists each run's ``first_line``, from 0, and ``n_lines``; runs may overlap. It
     replaces a column of that name, and other columns stay. A text without such runs stays as it
     is, even null. Rows that are equal in id and text are one document, and all get its result.
+    Texts and runs may be of any length, and no rows give no rows.
     """
     runs = _copied_runs(_repeated_stretches(documents, min_chars))
     by_document = runs.groupBy("document").agg(

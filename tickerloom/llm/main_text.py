@@ -29,7 +29,8 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     """Add the :func:`main_text` of each row's ``html`` as ``text``, replacing any such column.
 
     Null, empty and contentless pages give an empty text. Rows are read one by one, with no shuffle,
-    so nulls elsewhere and repeated rows make no difference.
+    so nulls elsewhere and repeated rows make no difference. Pages of any length or depth are read
+    whole, and no rows give no rows.
     """
 
     def extract(sources: pa.Array) -> pa.Array:

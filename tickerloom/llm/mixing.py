@@ -58,10 +58,12 @@ def prose_weight() -> Column:
     """A quality weight from 0 to 1 that favours varied words with few capitals and symbols."""
     text = whole_text()
     plain = 1 - F.try_divide(F.regexp_count(text, F.lit(r"[!-@A-Z\[-`{-~]")), F.length(text))
-    variety = let(words(text), lambda all_words: F.try_divide(
-        F.log1p(F.size(F.array_distinct(all_words))), F.log1p(F.size(all_words))
-    ))
-    return F.pow(plain * variety, 4)
+
+    def variety(all_words: Column) -> Column:
+        distinct = F.array_distinct(all_words)
+        return F.try_divide(F.log1p(F.size(distinct)), F.log1p(F.size(all_words)))
+
+    return F.pow(plain * let(words(text), variety), 4)
 
 
 @dataclass(frozen=True)
@@ -90,6 +92,7 @@ def mix_plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     Null is a source like any other, and so is a null id. A text without words is never taken.
     Rows that are equal in id, text and weight all count, but tie, and are taken or left together.
+    Texts of any length are counted in full, and no rows give no rows.
     """
     measured = _measured(documents, recipe)
     planned = _with_copies(measured, _budgets(measured, recipe), F.col("size") > 0)
@@ -149,9 +152,8 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
         is_capped = cap <= F.col("weight") * level
         held = F.when(is_capped, cap).otherwise(0.0)
         left_over = F.sum("source_size") * recipe.total_share - F.sum(held)
-        (raised,) = sources.agg(
-            F.try_divide(left_over, F.sum(F.when(~is_capped, F.col("weight"))))
-        ).first()
+        free_weight = F.sum(F.when(~is_capped, F.col("weight")))
+        (raised,) = sources.agg(F.try_divide(left_over, free_weight)).first()
         if raised is None or raised <= level:
             return sources.withColumn("target", F.least(cap, F.col("weight") * level))
         level = raised

@@ -40,7 +40,8 @@ def fit_quality(
 def quality_score(model: AdditiveModel, text: str = "text") -> Column:
     """The probability that a whole text is good; 0 if it is null or has no words.
 
-    It depends on that text alone, so no other column, tie or repeated row can affect it.
+    It depends on that text alone, however long, so no other column, tie or repeated row can affect
+    it. Being a column, it clashes with no name, and an empty frame stays empty.
     """
 
     def score(texts: pa.Array) -> pa.Array:

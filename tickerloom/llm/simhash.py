@@ -41,7 +41,7 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits, and a group is named by the
     least id that links reach. Texts without words have fingerprint zero and link like any other.
     Rows with a null id link too, but name no group. Repeated rows each get their row, and other
-    columns are ignored.
+    columns are ignored. All shingles of a text vote, however long it is, and no rows give no rows.
     """
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
     prints = checkpointed(documents.select(F.col("doc_id").alias("member"), fingerprint))

@@ -87,6 +87,7 @@ def with_sketch(
     """Add the sketch of each row's text, replacing any column of that name.
 
     Rows are sketched one by one, with no shuffle, so nulls elsewhere and repeated rows make no
-    difference. Equal texts get equal sketches, and texts without words an empty one.
+    difference. Equal texts get equal sketches, which grow with their length, and null texts or
+    those without words an empty one. No rows give no rows.
     """
     return documents.withColumn(into, sketcher.sketch(whole_text(text)))

@@ -98,10 +98,8 @@ def _paired(suffixes: DataFrame, span: int) -> DataFrame:
 
 def _doubled(state: DataFrame, span: int) -> DataFrame:
     """Name the first ``span`` symbols of each open suffix by the sorted place of its two halves."""
-    spark, halves, unsettled = state.sparkSession, [
-        "first_half",
-        "second_half",
-    ], state.where("open")
+    spark, unsettled = state.sparkSession, state.where("open")
+    halves = ["first_half", "second_half"]
     prefixes = unsettled.groupBy(*halves).agg((F.count("*") > 1).alias("shared"))
     names = prefixes.orderBy(*halves).withColumn("name", F.monotonically_increasing_id())
     # A written table has a true size. A checkpoint's estimate would be squared in every pass.

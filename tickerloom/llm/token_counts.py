@@ -108,7 +108,8 @@ def with_token_count(documents: DataFrame, vocabulary: UnigramVocabulary) -> Dat
     """Add ``n_tokens``, replacing any column of that name; a null or empty text has none.
 
     Rows are counted one by one, with no shuffle, so nulls elsewhere and repeated rows make no
-    difference. Scores add up in double precision, as in the tokenizers library.
+    difference. Scores add up in double precision, and tie, as in the tokenizers library. Texts of
+    any length are counted in full, and no rows give no rows.
     """
 
     def prepare():

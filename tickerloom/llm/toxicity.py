@@ -83,9 +83,8 @@ class Reading(NamedTuple):
         sizes = np.bincount(words.text_of, minlength=len(texts))
         slack = np.maximum(sizes - design.window, 0)
         text_of, places = spread(-(-slack // design.stride) + (sizes > 0))
-        steps = np.minimum(
-            places * design.stride, slack[text_of]
-        ) + np.arange(design.window)[:, None]
+        steps = np.minimum(places * design.stride, slack[text_of])
+        steps = steps + np.arange(design.window)[:, None]
         numbers = words.numbers.take(steps + (np.cumsum(sizes) - sizes)[text_of], mode="clip")
         windows = np.where(steps < sizes[text_of], numbers, -1)
         return cls(*_spelling(words.distinct, design.buckets), windows, text_of)
@@ -150,7 +149,8 @@ def fit_toxicity(
 def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
     """The probability that some part of a whole text is toxic; 0 if it is null or has no words.
 
-    It depends on that text alone, so no other column, tie or repeated row can affect it.
+    It depends on that text alone, however long, so no other column, tie or repeated row can affect
+    it. Being a column, it clashes with no name, and an empty frame stays empty.
     """
 
     def score(texts: pa.Array) -> pa.Array:
