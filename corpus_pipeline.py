@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all
 that the stage before it kept. All but the last return ``DOCUMENT_COLUMNS``, and leave out any other
-column. A null text counts as empty, nulls in other columns pass through, and no rows give no rows.
+column, whatever its name. In every stage a null text counts as empty, a long one is read whole,
+nulls in other columns pass through, and no rows give no rows.
 
     spark-submit corpus_pipeline.py <corpus folder> <new output folder>
 """
