@@ -90,6 +90,5 @@ def test_reruns_land_new_files_once_even_after_a_stop(spark, downloads, tmp_path
     assert second["quarantined_price_bars"] == first["quarantined_price_bars"] + 1
     bars = with_origin(landing, "price_bars")
     assert bars.select("bar_id").distinct().count() == second["price_bars"]
-    assert tuples(
-        bars.select("file_id", "line_no", "ticker", "fetched_at").dropna()
-    ) == sorted(added)
+    stamped = bars.select("file_id", "line_no", "ticker", "fetched_at").dropna()
+    assert tuples(stamped) == sorted(added)

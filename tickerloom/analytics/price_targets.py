@@ -41,9 +41,9 @@ def target_outcomes(snapshots: DataFrame, closes: DataFrame) -> DataFrame:
         return F.try_element_at(bars_between(days - CLOSE_LIFE_DAYS, days), F.lit(-1))["close"]
 
     low, implied, high = (growth(target, "current_price") for target in TARGET_INPUTS[1:])
-    actual, towards = growth("later", "base"), F.when(
-        F.expr("target_mean_price < current_price"), -1
-    ).otherwise(1)
+    actual = growth("later", "base")
+    in_range = actual.between(low - RETURN_TOLERANCE, high + RETURN_TOLERANCE)
+    towards = F.expr("if(target_mean_price < current_price, -1, 1)")
 
     def reaches(bar: Column) -> Column:
         return towards * (growth(bar["close"], "base") - implied) >= -RETURN_TOLERANCE
@@ -58,11 +58,7 @@ def target_outcomes(snapshots: DataFrame, closes: DataFrame) -> DataFrame:
             *BAR_KEY,
             implied.alias("implied_return"),
             actual.alias("actual_return"),
-            F.when(
-                (low + high).isNotNull(), actual.between(
-                    low - RETURN_TOLERANCE, high + RETURN_TOLERANCE
-                )
-            ).alias("in_range"),
+            F.when((low + high).isNotNull(), in_range).alias("in_range"),
             F.get(F.filter(bars_between(1, TARGET_DAYS), reaches), 0)["date"].alias("reached_on"),
         )
     )
