@@ -9,7 +9,7 @@ import pytest
 
 from tickerloom.catalog import all_jobs
 from tickerloom.definitions import has_definition
-from tickerloom.plans.datasets import features_with_labels
+from tickerloom.plans.datasets import features_with_labels, model_table
 from tickerloom.plans.market import Market
 
 READ_ONLY_JOBS = {
@@ -64,6 +64,13 @@ def test_the_period_and_the_columns_reach_the_scan(large, small_dir, plan_of):
     assert "close:double" in scan and "open:double" not in scan
 
 
+def test_the_model_table_shuffles_its_bars_once(large, small_dir, plan_of):
+    bars = Market.at(large, small_dir).landing.read("stored_prices")
+    targets = bars.selectExpr("ticker", "date", "int(close > open) AS target_5d")
+    snapshots = bars.selectExpr("ticker", "date", "high AS market_cap", "low AS pe_ratio")
+    assert shuffle_keys(plan_of(model_table(bars, snapshots, targets))) == ["ticker, month"] * 2
+
+
 def test_each_profile_is_parsed_once(large, small_dir, plan_of):
     assert plan_of(Market.at(large, small_dir).assets()).count("from_json(") == 1
 

@@ -59,18 +59,31 @@ def model_table(prices: DataFrame, fundamentals: DataFrame, targets: DataFrame)
     Snapshots are matched by ticker alone, so earlier bars see later fundamentals. Use
     :func:`point_in_time_table` for backtests, where that would be looking ahead.
     """
-    return with_every_snapshot(prices.join(targets, list(BAR_KEY)), fundamentals)
+    values = ("close", "volume", "target_5d")
+    stacked = prices.select(*BAR_KEY, *values[:2]).unionByName(
+        targets.select(*BAR_KEY, *values[2:]), allowMissingColumns=True
+    )
+    # Pairing bars and labels by an aggregate lets the join with the snapshots reuse its shuffle.
+    paired = (
+        stacked.withColumn("month", F.month("date"))
+        .repartition("ticker", "month")
+        .groupBy(*BAR_KEY, "month")
+        .agg(*[F.max(name).alias(name) for name in values], F.count("*").alias("sides"))
+    )
+    return _join_snapshots(paired.where("sides = 2"), fundamentals)
 
 
 def with_every_snapshot(labelled_bars: DataFrame, fundamentals: DataFrame) -> DataFrame:
-    """The model table of bars that already carry their label.
+    """The model table of bars that already carry their label."""
+    return _join_snapshots(labelled_bars.withColumn("month", F.month("date")), fundamentals)
+
+
+def _join_snapshots(bars: DataFrame, fundamentals: DataFrame) -> DataFrame:
+    """Each bar, which has its ``month``, with every snapshot of its ticker.
 
     A ticker's rows multiply, bars times snapshots, which adaptive execution cannot foresee from
     the size of the inputs. Joining on the bar's month as well splits a ticker in twelve.
     """
     months = F.explode(F.sequence(F.lit(1), F.lit(12)))
-    return (
-        labelled_bars.withColumn("month", F.month("date"))
-        .join(fundamentals.drop("date").withColumn("month", months), ["ticker", "month"])
-        .select(*MODEL_COLUMNS)
-    )
+    snapshots = fundamentals.drop("date").withColumn("month", months)
+    return bars.join(snapshots, ["ticker", "month"]).select(*MODEL_COLUMNS)
