@@ -8,11 +8,14 @@ from typing import NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 
+# Spark's default suits short rows. With texts, it fills buffers that both sides then keep.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 Kernel = Callable[[pa.Array], pa.Array]
 
@@ -27,7 +30,13 @@ def in_slices(batches: Iterable[Rows]) -> Iterator[Rows]:
 
 
 def apply_kernel(column: Column, prepare: Callable[[], Kernel], result_type: str) -> Column:
-    """Map a column slice by slice, through the function that ``prepare`` builds once per task."""
+    """Map a column slice by slice, through the function that ``prepare`` builds once per task.
+
+    A session that has no limit of its own on the bytes of an Arrow batch is given a small one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, 3 * SLICE_BYTES)
 
     @F.arrow_udf(result_type)
     def kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

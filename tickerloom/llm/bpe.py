@@ -51,11 +51,15 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return apply_kernel(ids, partial(_decoder, vocabulary.pieces), "string")
 
 
-def round_trip(ids: Column, vocabulary: Vocabulary) -> Column:
+def round_trip(ids: Column, vocabulary: Vocabulary, keep_ids: bool = False) -> Column:
     """A struct of ``n_tokens`` and the hexadecimal ``ids_sha256`` and ``decoded_sha256``.
 
-    Ids are digested as training jobs read them: as little-endian unsigned 32-bit integers.
+    Ids are digested as training jobs read them: as little-endian unsigned 32-bit integers. With
+    ``keep_ids`` the struct has the ``ids`` too. Taking them from there lets Spark run the encoding
+    and this step in one Python worker.
     """
+    fields = {"n_tokens": "bigint", "ids_sha256": "string", "decoded_sha256": "string"}
+    fields |= {"ids": "array<int>"} if keep_ids else {}
 
     def prepare(pieces: list[bytes]) -> Kernel:
         decode_arrays = _decoder(pieces)
@@ -64,12 +68,12 @@ def round_trip(ids: Column, vocabulary: Vocabulary) -> Column:
             packed = (row.values.to_numpy().astype("<u4") for row in arrays)
             texts = (text.as_buffer() for text in decode_arrays(arrays))
             sums = [[sha256(data).hexdigest() for data in column] for column in (packed, texts)]
-            names = ["n_tokens", "ids_sha256", "decoded_sha256"]
-            return pa.StructArray.from_arrays([arrays.value_lengths().cast("int64"), *sums], names)
+            columns = [arrays.value_lengths().cast("int64"), *sums, arrays]
+            return pa.StructArray.from_arrays(columns[: len(fields)], list(fields))
 
         return digest
 
-    schema = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    schema = ", ".join(map(" ".join, fields.items()))
     return apply_kernel(ids, partial(prepare, vocabulary.pieces), schema)
 
 

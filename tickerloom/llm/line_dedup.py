@@ -47,7 +47,9 @@ def delete_repeated_runs(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -
     edit = apply_kernel(
         F.struct(touched, "runs"), lambda: partial(_edits, min_chars), f"text string, runs {_RUNS}"
     )
-    edited = rows.join(by_document, "document", "left").select("row", edit.alias("edit"))
+    # Filters are not pushed through a generator, so each text is edited exactly once.
+    once = F.explode(F.array(edit)).alias("edit")
+    edited = rows.join(by_document, "document", "left").select("row", once)
     row = F.col("row").withField("text", F.coalesce("edit.text", "row.text"))
     row = row.withField("deleted_runs", F.col("edit.runs"))
     return edited.select(row.alias("row")).select("row.*")

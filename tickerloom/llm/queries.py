@@ -92,15 +92,17 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and report its tokens' count and both digests."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return encoded_with_digests(documents, tokenizer_dir).drop("ids")
+    return encoded_with_digests(documents, tokenizer_dir, keep_ids=False)
 
 
-def encoded_with_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def encoded_with_digests(
+    documents: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = True
+) -> DataFrame:
     """Encoded rows, with ``n_tokens`` and the SHA-256 of their ids and of their decoded text."""
     vocabulary = Vocabulary.load(tokenizer_path(BPE_FILE, tokenizer_dir))
     encoded = bpe.encode(documents, vocabulary)
-    digested = encoded.withColumn("digests", bpe.round_trip(F.col("ids"), vocabulary))
-    return digested.select("*", "digests.*").drop("digests")
+    digested = encoded.withColumn("digests", bpe.round_trip(F.col("ids"), vocabulary, keep_ids))
+    return digested.drop("ids").select("*", "digests.*").drop("digests")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
