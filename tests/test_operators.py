@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.frames import DAYS, closes, in_pandas, tuples
+from tickerloom.operators import skew
 from tickerloom.operators.asof import asof_join
 from tickerloom.operators.components import component_roots
 from tickerloom.operators.ranking import ranked_median, with_mean_rank, with_position, with_rank
@@ -25,8 +26,9 @@ from tickerloom.session import small_frame
 
 @pytest.fixture(scope="module")
 def sliced(spark):
-    """A session that keeps even tiny shuffles in eight pieces."""
+    """A session that shuffles even tiny frames, and keeps them in eight pieces."""
     session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
@@ -137,7 +139,23 @@ def test_positions_number_the_whole_frame(sliced):
     assert tuples(numbered) == [(number, 1000 - number) for number in range(1000)]
 
 
-def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_gives_the_plain_rows_and_spreads_a_crowded_key(sliced, monkeypatch, how):
+    monkeypatch.setattr(skew, "CROWDED_ROWS", 50)
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 50 > 0, F.col("id") % 400)
+    rows = sliced.range(0, 3000, 1, 20).select(key.alias("key"), "id")
+    values = [(None, "null"), (-1, "again"), *((n, str(n)) for n in range(-2, 300))]
+    table = small_frame(sliced, values, "key bigint, value string")
+    joined = skew.salted_join(rows, table, ["key"], how)
+    assert tuples(joined) == tuples(rows.join(table, "key", how))
+
+    placed = in_pandas(joined.withColumn("task", F.spark_partition_id()), "id")
+    assert placed[placed.key == -1].task.value_counts(normalize=True).max() < 1 / 3
+
+
+@pytest.mark.parametrize("crowded_rows", [3, skew.CROWDED_ROWS])
+def test_components_of_a_long_chain_a_hub_and_a_loop(spark, monkeypatch, crowded_rows):
+    monkeypatch.setattr(skew, "CROWDED_ROWS", crowded_rows)
     chain = np.random.default_rng(5).permutation(150).tolist()
     edges = [*zip(chain, chain[1:]), *[(999, spoke) for spoke in range(200, 300)], (7000, 7000)]
     roots = component_roots(small_frame(spark, edges + edges[:9], "a int, b int"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.skew import salted_join
 from tickerloom.session import checkpointed
 
 
@@ -12,7 +13,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of two-column edges to the least node of its component, its ``root``.
 
     Roots themselves get no row. The number of passes grows with the logarithm of the longest
-    chain, and a node's neighbours are only ever aggregated or joined, never collected.
+    chain, and a node's neighbours are only ever aggregated or joined in slices, never collected.
     """
     ends = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     links = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
@@ -29,14 +30,14 @@ def _least_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link past its root, at the least node that the root itself points at."""
     onward = _least_roots(links).withColumnRenamed("node", "root")
-    moved = links.join(onward, "root", "left")
+    moved = salted_join(links, onward, ["root"], "left")
     return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node, and the other roots that it had, at the least of its roots."""
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    moved = links.join(_least_roots(links), "node")
+    moved = salted_join(links, _least_roots(links), ["node"])
     return moved.select(node.alias("node"), F.col("least").alias("root")).distinct()
 
 

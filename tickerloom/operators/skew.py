@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.session import checkpointed
@@ -14,6 +15,10 @@ BROADCAST_ROWS = 500_000
 
 _SAMPLED_PER_CROWD = 100
 
+# A join salts so many keys at most, which bounds its broadcast, into so many slices at most. Any
+# other key holds under one part in this many of the rows, and is joined as it is.
+_SALTED_PARTS = 10_000
+
 Route = Callable[[DataFrame], DataFrame]
 
 
@@ -31,10 +36,8 @@ def by_group_size(
     a pass over ``frame``, so it should be a scan or a checkpoint.
     """
     key = F.struct(*group)
-    share = min(1.0, _SAMPLED_PER_CROWD / crowded_rows)
-    sizes = frame.select(*group).sample(share, seed=0).groupBy(*group).count()
-    large = sizes.where(F.col("count") >= crowded_rows * share).select(key.alias("_crowd"))
-    large = checkpointed(large)
+    sizes = sampled_sizes(frame, group, crowded_rows)
+    large = checkpointed(sizes.where(F.col("count") >= crowded_rows).select(key.alias("_crowd")))
     if large.isEmpty():
         return ordinary(frame)
     large, is_large = broadcast_if_small(large), key == F.col("_crowd")
@@ -43,9 +46,54 @@ def by_group_size(
     )
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """``rows.join(table, key, how)``, with each crowded key of ``rows`` spread over many tasks.
+
+    Such a key is cut into slices, each with its own copy of the key's few rows of ``table``. A
+    row's slice follows from the partition that it lies in, so a repeated task deals it alike.
+    Unlike adaptive execution, this works whatever the two sides are computed from.
+
+    ``sizes`` gives the ``count`` of rows per key. By default it is estimated, which takes a pass
+    over ``rows``, so they should then be a scan or a checkpoint. No result row depends on it.
+    """
+    key = list(key)
+    sizes = sampled_sizes(rows, key, CROWDED_ROWS) if sizes is None else sizes
+    crowded = sizes.where(F.col("count") > CROWDED_ROWS)
+    if crowded.isEmpty():
+        return rows.join(table, key, how)
+    wanted = F.least(F.ceil(F.col("count") / CROWDED_ROWS), F.lit(_SALTED_PARTS)).alias("_salt")
+    largest = checkpointed(crowded.orderBy(F.desc("count")).limit(_SALTED_PARTS))
+    largest, slices = F.broadcast(largest.select(*key, wanted)), F.coalesce("_salt", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(largest, key, "left").withColumn("_salt", salt)
+
+    dealt = salted(rows, F.spark_partition_id() % slices)
+    copied = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def sampled_sizes(frame: DataFrame, group: Sequence[str], crowded_rows: int) -> DataFrame:
+    """The ``count`` of rows per group, from a sample that suffices for groups of that size."""
+    share = min(1.0, _SAMPLED_PER_CROWD / crowded_rows)
+    sample = frame.select(*group).sample(share, seed=0)
+    return sample.groupBy(*group).agg((F.count("*") / share).alias("count"))
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether a count shows that a checkpointed frame of narrow rows may be broadcast."""
+    return frame.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark a checkpointed frame of narrow rows for broadcast, if a count shows that it fits.
 
     Adaptive execution would find that out too, but only after shuffling the other side.
     """
-    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+    return F.broadcast(frame) if is_small(frame) else frame
