@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.batches import apply_kernel
 from tickerloom.llm.suffix_array import longest_earlier_runs
 from tickerloom.llm.texts import document_key, whole_text
+from tickerloom.operators.skew import salted_join
 from tickerloom.session import checkpointed
 
 # Shorter runs, such as a blank line, a closing brace or "Yes.", recur without being copies.
@@ -67,15 +68,15 @@ def _repeated_stretches(documents: DataFrame, min_chars: int) -> DataFrame:
         F.xxhash64("line").alias("high"),
         F.xxhash64(F.lit(1), "line").alias("low"),
     )
-    repeated = lines.groupBy("high", "low").count().where("count > 1")
-    line_ids = checkpointed(
-        repeated.select("high", "low", F.monotonically_increasing_id().alias("symbol"))
-    )
+    digest = ["high", "low"]
+    repeated = lines.groupBy(*digest).count().where("count > 1")
+    line_ids = checkpointed(repeated.withColumn("symbol", F.monotonically_increasing_id()))
 
     in_order = Window.partitionBy("id", "content").orderBy("number")
     skipped = (F.col("number") - F.row_number().over(in_order)).alias("skipped")
+    known = salted_join(lines, line_ids.drop("count"), digest, sizes=line_ids)
     # Repeats of a row are reduced first, so that a window holds the lines of one document once.
-    known = lines.join(line_ids, ["high", "low"]).drop("high", "low").distinct()
+    known = known.drop(*digest).distinct()
     unbroken = known.select("*", skipped).groupBy("id", "content", "skipped")
     stretches = unbroken.agg(
         F.min("number").alias("first_line"),

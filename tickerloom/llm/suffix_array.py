@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickerloom.folders import Folder
 from tickerloom.operators.ranking import with_position
+from tickerloom.operators.skew import salted_join
 from tickerloom.session import checkpointed, shared_folder
 
 BLOCK_ROWS = 2_048
@@ -105,7 +106,7 @@ def _doubled(state: DataFrame, span: int) -> DataFrame:
     # A written table has a true size. A checkpoint's estimate would be squared in every pass.
     with Folder(spark, shared_folder(spark)).draft() as folder:
         names.write.parquet(folder.path)
-        named = unsettled.join(spark.read.schema(names.schema).parquet(folder.path), halves)
+        named = salted_join(unsettled, spark.read.schema(names.schema).parquet(folder.path), halves)
         is_open = F.col("shared") & (F.col("remaining") >= span)
         named = named.withColumns({"path": F.array_append("path", F.col("name")), "open": is_open})
         waiting = state.where("needed AND NOT open")
