@@ -15,6 +15,7 @@ from tickerloom.llm.batches import apply_kernel
 from tickerloom.llm.pigeonring import BUCKET_ROWS, spanning_links
 from tickerloom.llm.texts import document_key, whole_text
 from tickerloom.operators.components import component_roots
+from tickerloom.operators.skew import salted_join
 from tickerloom.session import checkpointed
 
 SHINGLE_WORDS = 3
@@ -45,7 +46,7 @@ def near_duplicate_groups(
     """
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
     prints = checkpointed(documents.select(F.col("doc_id").alias("member"), fingerprint))
-    grouped = prints.join(group_leaders(prints, max_distance), "fingerprint")
+    grouped = salted_join(prints, group_leaders(prints, max_distance), ["fingerprint"])
     return grouped.select(
         F.col("member").alias("doc_id"), "fingerprint", F.col("leader").alias("component_id")
     )
@@ -83,7 +84,7 @@ def group_leaders(
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
     rooted = checkpointed(rooted.withColumn("root", F.coalesce("root", "fingerprint")).drop("node"))
     leaders = checkpointed(rooted.groupBy("root").agg(F.min("member").alias("leader")))
-    return rooted.join(leaders, "root").select("fingerprint", "leader")
+    return salted_join(rooted, leaders, ["root"]).select("fingerprint", "leader")
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
