@@ -2,8 +2,8 @@
 
 A first pass counts the hashes of all content-defined chunks. Each shared chunk is encoded by one
 of its documents and sent to the others, which encode their own chunks and repair the joins. A
-chunk in a third of all documents is one row per task after partial aggregation, and nothing is
-broadcast but the vocabulary. Texts are shuffled once, compressed.
+chunk in a third of all documents is one row per task after partial aggregation, and its tokens are
+handed out by a salted join. Texts are shuffled once, compressed.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from xxhash import xxh3_64_intdigest
 from tickerloom.llm.batches import Kernel, apply_kernel, in_slices
 from tickerloom.llm.byte_pairs import ChunkEncoder, Vocabulary, content_chunks
 from tickerloom.llm.texts import whole_text
+from tickerloom.operators.skew import salted_join
 from tickerloom.session import checkpointed
 
 MEAN_CHUNK_BYTES = 512
@@ -107,7 +108,8 @@ class ChunkedCorpus:
     def encoded(self) -> DataFrame:
         """The result of :func:`encode`."""
         known = F.collect_set(F.struct("digest", "tokens")).alias("known")
-        deliveries = self._uses.join(self.shared_chunks(), "label").groupBy("route").agg(known)
+        addressed = salted_join(self._uses, self.shared_chunks(), ["label"])
+        deliveries = addressed.groupBy("route").agg(known)
         ids = apply_kernel(
             F.struct("packed", "known"), partial(_assembler, *self._settings), "array<int>"
         )

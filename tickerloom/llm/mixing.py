@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.texts import WORD, let, whole_text, words
 from tickerloom.operators.ranking import rank_in_slices
-from tickerloom.operators.skew import broadcast_if_small
+from tickerloom.operators.skew import is_small, salted_join
 from tickerloom.session import checkpointed
 
 # Quality weights are held to this range, which bounds the number of key bands.
@@ -127,11 +127,12 @@ def _measured(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _budgets(measured: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source: its ``target``, its complete ``epochs`` and the ``last_key`` of the next one."""
-    sizes = checkpointed(measured.groupBy("source").agg(F.sum("size").alias("source_size")))
+    totals = (F.sum("size").alias("source_size"), F.count("*").alias("count"))
+    sizes = checkpointed(measured.groupBy("source").agg(*totals))
     targets = _with_targets(checkpointed(recipe.source_weights(sizes)), recipe)
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     pool = F.struct("source").alias("pool")
-    targets = targets.select(pool, "source_size", "target", epochs.alias("epochs"))
+    targets = targets.select(pool, "count", "source_size", "target", epochs.alias("epochs"))
 
     narrow = F.floor(F.log("key") * _WIDE_BANDS_PER_UNIT * _NARROW_BANDS_PER_WIDE)
     wide = F.floor(narrow / _NARROW_BANDS_PER_WIDE)
@@ -139,7 +140,7 @@ def _budgets(measured: DataFrame, recipe: Recipe) -> DataFrame:
     queue = _prefix_sums(banded, ["pool", "wide", "narrow", "key"])
     remainder = F.col("target") - F.col("epochs") * F.col("source_size")
     fits = F.col("before") + F.col("size") / 2 < remainder
-    chosen = queue.join(broadcast_if_small(targets), "pool").where(fits)
+    chosen = _with_pool_values(queue, targets).where(fits)
     cutoffs = chosen.groupBy("pool").agg(F.max("key").alias("last_key"))
     return checkpointed(targets.join(cutoffs, "pool", "left"))
 
@@ -173,7 +174,14 @@ def _prefix_sums(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
     return totals.join(starts, outer).withColumn("before", F.col("before") + within)
 
 
+def _with_pool_values(rows: DataFrame, pools: DataFrame) -> DataFrame:
+    """Give each row its source's values: by broadcast, or among very many sources by salting."""
+    if is_small(pools):
+        return rows.join(F.broadcast(pools), "pool", "left")
+    return salted_join(rows, pools, ["pool"], "left", sizes=pools)
+
+
 def _with_copies(rows: DataFrame, budgets: DataFrame, has_words: Column) -> DataFrame:
-    joined = rows.join(broadcast_if_small(budgets), F.struct("source") == F.col("pool"), "left")
+    joined = _with_pool_values(rows.withColumn("pool", F.struct("source")), budgets)
     once_more = F.when(F.col("key") <= F.col("last_key"), 1).otherwise(0)
     return joined.withColumn("copies", F.when(has_words, F.col("epochs") + once_more).otherwise(0))
