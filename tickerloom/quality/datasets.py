@@ -11,6 +11,7 @@ from tickerloom.periods import DEFAULT_DATES, RunDates
 from tickerloom.plans.bars import BAR_KEY
 from tickerloom.plans.indicators import INDICATORS
 from tickerloom.plans.market import Market
+from tickerloom.session import checkpointed
 
 PREVIEW_ROWS = 5
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -20,14 +21,21 @@ QUANTILE_ACCURACY = 2_500
 
 
 def preview(table: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows by ticker and date, numbered, with the shape of the whole table."""
-    head = table.orderBy(*BAR_KEY).limit(rows).select(F.struct("*").alias("row"))
+    """The first rows by ticker and date, numbered, with the shape of the whole table.
+
+    One pass counts the rows of every ticker. The values are then computed for the first tickers
+    only, whose names reach the scan.
+    """
+    sizes = checkpointed(table.groupBy("ticker").count())
+    tickers = [size.ticker for size in sizes.orderBy("ticker").take(rows)]
+    leading = table.where(F.col("ticker").isin(tickers))
+    head = leading.orderBy(*BAR_KEY).limit(rows).select(F.struct("*").alias("row"))
     by_key = F.struct(*[f"row.{name}" for name in BAR_KEY], "row")
     numbered = head.select(F.posexplode(F.sort_array(F.collect_list(by_key))))
     return numbered.select(
         (F.col("pos") + 1).alias("position"),
         "col.row.*",
-        table.select(F.count("*")).scalar().alias("total_rows"),
+        sizes.select(F.sum("count")).scalar().alias("total_rows"),
         F.lit(len(table.columns)).alias("total_columns"),
     )
 
