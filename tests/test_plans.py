@@ -7,10 +7,15 @@ import re
 
 import pytest
 
+from tests.frames import tuples
 from tickerloom.catalog import all_jobs
 from tickerloom.definitions import has_definition
+from tickerloom.operators import skew
 from tickerloom.plans.datasets import features_with_labels, model_table
 from tickerloom.plans.market import Market
+from tickerloom.plans.proxies import PROXY_KINDS, with_proxy_values
+from tickerloom.quality.datasets import dataset_preview
+from tickerloom.session import checkpointed
 
 READ_ONLY_JOBS = {
     name: job
@@ -71,6 +76,27 @@ def test_the_model_table_shuffles_its_bars_once(large, small_dir, plan_of):
     assert shuffle_keys(plan_of(model_table(bars, snapshots, targets))) == ["ticker, month"] * 2
 
 
+def test_the_preview_computes_values_for_its_first_tickers_only(large, small_dir, plan_of):
+    plan = plan_of(dataset_preview(large, small_dir))
+    (scan,) = [line for line in plan.splitlines() if "price_bars" in line]
+    assert "In(ticker, [" in scan
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_stock_rows_meet_their_three_proxies_in_one_shuffle_at_most(
+    large, awkward_dir, plan_of, monkeypatch, how
+):
+    market = Market.at(large, awkward_dir)
+    sides = market.traded_closes(), market.proxies(*PROXY_KINDS), market.traded_closes("proxy_bars")
+    sides = [checkpointed(side) for side in sides]
+    few = with_proxy_values(*sides, how)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    many = with_proxy_values(*sides, how)
+    assert set(shuffle_keys(plan_of(few))) == {"ticker"}
+    assert shuffle_keys(plan_of(many))[:4] == ["trio, date", "ticker", "ticker", "trio, date"]
+    assert many.columns == few.columns and tuples(many) == tuples(few)
+
+
 def test_each_profile_is_parsed_once(large, small_dir, plan_of):
     assert plan_of(Market.at(large, small_dir).assets()).count("from_json(") == 1
 

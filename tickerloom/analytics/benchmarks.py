@@ -114,7 +114,7 @@ def features_with_proxies(
     """Put the indicators of each stock's sector fund, industry fund and index beside its own."""
     market = Market.at(spark, data_dir, dates)
     proxy_bars = current_bars(market.landing.read("proxy_bars").where(dates.proxies.holds()))
-    proxy_rows = checkpointed(features(proxy_bars).select(*BAR_KEY, *PROXY_INDICATORS))
+    proxy_rows = features(proxy_bars).select(*BAR_KEY, *PROXY_INDICATORS)
     return with_proxy_values(market.features(), market.proxies(*PROXY_KINDS), proxy_rows)
 
 

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import trimmed_or_null
+from tickerloom.operators.skew import is_small
 from tickerloom.periods import Period
 from tickerloom.plans.bars import BAR_KEY, bars_for, by_date
 from tickerloom.plans.indicators import features
+from tickerloom.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -123,10 +125,25 @@ def with_proxy_values(
 
     A column ``x`` of ``proxy_rows`` becomes ``sector_x``, ``industry_x`` and ``market_x``.
     With ``how="inner"``, stocks that are not among ``assets`` are left out.
+
+    ``proxy_rows`` are computed once, and broadcast if they are few. Otherwise the three proxies of
+    each combination in use are lined up first, so that the stock rows meet them in one shuffle.
     """
+    symbols = [kind.symbol_column for kind in PROXY_KINDS]
+    rows = stock_rows.join(assets.select("ticker", *symbols), "ticker", how)
+    proxy_rows = checkpointed(proxy_rows)
+    if is_small(proxy_rows):
+        return _with_each_kind(rows, F.broadcast(proxy_rows))
+    members = assets.select(*symbols).distinct().withColumn("ticker", F.explode(F.array(*symbols)))
+    days = members.join(proxy_rows, "ticker").select(*symbols, "date").distinct()
+    trio = F.struct(*symbols).alias("trio")
+    lined_up = _with_each_kind(days, proxy_rows).select(trio, "*").drop(*symbols)
+    joined = rows.select(trio, "*").join(lined_up, ["trio", "date"], "left")
+    return joined.select(*rows.columns, *lined_up.drop("trio", "date").columns)
+
+
+def _with_each_kind(rows: DataFrame, proxy_rows: DataFrame) -> DataFrame:
     values = proxy_rows.drop(*BAR_KEY).columns
-    symbols = assets.select("ticker", *[kind.symbol_column for kind in PROXY_KINDS])
-    rows = stock_rows.join(symbols, "ticker", how)
     for kind in PROXY_KINDS:
         names = [f"{kind.name}_{value}" for value in values]
         key = [kind.symbol_column, "date"]
