@@ -21,6 +21,7 @@ from tickerloom.llm.main_text import with_main_text
 from tickerloom.llm.mixing import Recipe, cycling_weights, mix_plan
 from tickerloom.llm.quality import QUALITY_THRESHOLD, fit_quality, quality_score
 from tickerloom.llm.simhash import near_duplicate_groups
+from tickerloom.llm.sketches import with_sketch
 from tickerloom.llm.token_counts import UnigramVocabulary, with_token_count
 from tickerloom.llm.toxicity import TOXICITY_THRESHOLD, fit_toxicity, toxicity_score
 
@@ -75,6 +76,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_plan(read_table(spark, data_dir, "documents"), TRAINING_MIX)
 
 
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's sketch, from which its overlap with any other text can be estimated."""
+    return with_sketch(read_table(spark, data_dir, "documents")).select("doc_id", "sketch")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that occurred earlier, and the runs that it lost."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
