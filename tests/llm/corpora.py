@@ -6,6 +6,8 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,3 +76,11 @@ def odd_documents(spark: SparkSession) -> DataFrame:
     rows = [*enumerate(ODD_TEXTS), (50, prose(50, 60_000), None), (None, prose(51, 40))]
     rows += [(60, prose(60, 40)), (60, prose(60, 40)), (60, prose(61, 40))]
     return with_clashes(documents(spark, rows))
+
+
+def sql_over(sql: str, **frames: DataFrame) -> pa.Table:
+    """The result of a DuckDB query in which the frames go by the given names."""
+    with duckdb.connect() as connection:
+        for name, frame in frames.items():
+            connection.register(name, frame.toArrow())
+        return pa.table(connection.sql(sql))

@@ -11,7 +11,7 @@ TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 NOTHING_SHA256 = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
 
@@ -27,6 +27,8 @@ NULL_RESULTS = {
     queries.simhash_groups: [(None, "0" * 16, None)],
     queries.deduplicated_lines: [(None, None, [], None)],
     queries.token_counts: [(None, 0)],
+    queries.secret_spans: [(None, 0, 0, 0, NOTHING_SHA256, "", 0)],
+    queries.training_triples: [],
 }
 
 

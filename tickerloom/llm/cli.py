@@ -12,10 +12,13 @@ JOBS = (
     queries.page_texts,
     queries.quality_scores,
     queries.toxicity_scores,
+    queries.secret_spans,
+    queries.filter_interactions,
     queries.deduplicated_lines,
     queries.simhash_groups,
     queries.document_sketches,
     queries.hamming_neighbours,
+    queries.training_triples,
     queries.source_mix,
     queries.token_counts,
     queries.bpe_round_trip,

@@ -2,7 +2,7 @@
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``labels.parquet``
 (doc_id, quality, toxic), ``pages.parquet`` (page_id, url, html) and ``embeddings.parquet`` (vec_id,
-embedding). Tokenizer files lie in ``tokenizer_dir``, by default the folder in TOKENIZER_DIR.
+embedding, label). Tokenizer files lie in ``tokenizer_dir``, by default the folder in TOKENIZER_DIR.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm import bpe
 from tickerloom.llm.byte_pairs import Vocabulary
+from tickerloom.llm.filter_audit import audit_filters
 from tickerloom.llm.hamming_search import nearest_codes, sign_code
+from tickerloom.llm.hard_negatives import mine_hard_negatives
 from tickerloom.llm.labelled import is_held_out, training_labels
 from tickerloom.llm.line_dedup import delete_repeated_runs
 from tickerloom.llm.main_text import with_main_text
 from tickerloom.llm.mixing import Recipe, cycling_weights, mix_plan
 from tickerloom.llm.quality import QUALITY_THRESHOLD, fit_quality, quality_score
+from tickerloom.llm.secret_scan import RANDOM, SHAPES, find_secrets, spelt_out
 from tickerloom.llm.simhash import near_duplicate_groups
 from tickerloom.llm.sketches import with_sketch
 from tickerloom.llm.token_counts import UnigramVocabulary, with_token_count
@@ -29,6 +32,7 @@ BPE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 NEIGHBOURS = 10
 QUERY_STRIDE = 20
+ANCHOR_STRIDE = 50
 TRAINING_MIX = Recipe(cycling_weights(3, 1, 2), total_share=1.5, max_epochs=2)
 
 
@@ -124,6 +128,40 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.select("doc_id", "n_tokens")
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the five standard filters removes from each source, in all their orders."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_filters(documents, labels)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, how many per kind, and a digest of the known shapes."""
+    found = find_secrets(read_table(spark, data_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter("secrets", lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("bigint").alias(f"n_{kind}")
+
+    of_known_shape = F.filter("secrets", lambda span: span["kind"] != RANDOM)
+    return found.select(
+        "doc_id",
+        *[count(shape.kind) for shape in SHAPES],
+        F.sha2(spelt_out(of_known_shape), 256).alias("base_sha256"),
+        spelt_out(F.col("secrets")).alias("spans"),
+        count(RANDOM),
+    )
+
+
+def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positives and hard negatives for every fiftieth embedding."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), is_anchor())
+
+
+def is_anchor() -> Column:
+    """Whether negatives are mined for an embedding."""
+    return F.col("vec_id") % ANCHOR_STRIDE == 0
+
+
 def _verdicts(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = documents.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
