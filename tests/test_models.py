@@ -219,13 +219,15 @@ def test_importance_is_the_loss_of_exact_roc_area(
     assert len(reported) == 12 and reported.importance.is_monotonic_decreasing
 
 
-def test_a_left_out_indicator_has_no_influence(examples):
-    labelled = examples.dropna()
+@pytest.mark.parametrize("indicator", INDICATORS)
+def test_an_indicator_sways_every_model_but_the_one_that_leaves_it_out(examples, indicator):
+    labelled = examples.dropna().where("hash(ticker) % 4 = 0")
+    telltale = labelled.withColumn(indicator, F.col(indicator) * (1 + F.col("target_5d") / 20))
     honest, spoilt = (
-        scores_without_each(rows, CUTOFF).where("left_out = 'ma20'")
-        for rows in (labelled, labelled.withColumn("ma20", F.col("target_5d") - 0.5))
+        dict(scores_without_each(rows, CUTOFF).groupBy("left_out").sum("probability").collect())
+        for rows in (labelled, telltale)
     )
-    assert_same_rows(spoilt, honest)
+    assert [name for name in honest if abs(honest[name] - spoilt[name]) < 1e-7] == [indicator]
 
 
 def test_exact_roc_areas_count_ties_half_and_need_both_classes(spark):

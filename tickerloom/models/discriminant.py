@@ -12,49 +12,52 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tickerloom.models.linear import INDICATOR_INPUTS, RIDGE, clipped_terms, logistic
+from tickerloom.models.linear import INDICATOR_INPUTS, RIDGE, Inputs, clipped_terms, logistic
 
-# With a constant as the first term, the sums of products also hold the count and the plain sums.
-TERMS = {f"x{place}": term for place, term in enumerate(["1D", *clipped_terms(INDICATOR_INPUTS)])}
-_PAIRS = np.triu_indices(len(TERMS))
 
+def with_terms(examples: DataFrame, *carried: str, inputs: Inputs = INDICATOR_INPUTS) -> DataFrame:
+    """Some columns of the examples, and the terms ``x0``, ``x1`` and so on.
 
-def with_terms(examples: DataFrame, *carried: str) -> DataFrame:
-    """Some columns of the examples, and the ``TERMS``."""
-    return examples.selectExpr(*carried, *[f"{term} AS {name}" for name, term in TERMS.items()])
+    With a constant as the first term, the sums of products also hold the count and the plain sums.
+    """
+    terms = enumerate(["1D", *clipped_terms(inputs)])
+    return examples.selectExpr(*carried, *[f"{term} AS x{place}" for place, term in terms])
 
 
-def class_sums(rows: DataFrame, label: str, *by: Column) -> list[Row]:
+def class_sums(
+    rows: DataFrame, label: str, *by: Column, inputs: Inputs = INDICATOR_INPUTS
+) -> list[Row]:
     """The sums of ``products`` per ``label`` and value of ``by``, which must have few values."""
-    products = ", ".join(f"sum(x{left} * x{right})" for left, right in zip(*_PAIRS))
+    pairs = zip(*np.triu_indices(len(inputs) + 1))
+    products = ", ".join(f"sum(x{left} * x{right})" for left, right in pairs)
     groups = rows.groupBy(F.col(label).alias("label"), *by)
     return groups.agg(F.expr(f"array({products})").alias("products")).collect()
 
 
 def fit_sums(
-    sums: Sequence[Row], used: Sequence[int] = range(len(TERMS))
+    sums: Sequence[Row], inputs: Inputs = INDICATOR_INPUTS, without: str | None = None
 ) -> tuple[int, list[float]]:
     """The rows behind some sums, and the weight of each term in the log odds of a rise.
 
-    Only the ``used`` terms, the constant among them, get a weight, and none unless both classes
-    occur.
+    The input ``without`` gets no weight, and nor does any term unless both classes occur.
     """
-    falls, rises = (_matrix(sums, label)[np.ix_(used, used)] for label in (0, 1))
-    weights = np.zeros(len(TERMS))
+    used = [0, *[place for place, formula in enumerate(inputs, 1) if formula != without]]
+    weights = np.zeros(len(inputs) + 1)
+    falls, rises = (_matrix(sums, label, len(weights))[np.ix_(used, used)] for label in (0, 1))
     if falls[0, 0] and rises[0, 0]:
         weights[used] = _discriminant(falls, rises)
     return int(falls[0, 0] + rises[0, 0]), weights.tolist()
 
 
-def probability() -> Column:
+def probability(inputs: Inputs = INDICATOR_INPUTS) -> Column:
     """The chance of a rise, from a row's terms and its array of ``weights``."""
-    return F.expr(logistic(" + ".join(f"weights[{n}] * {name}" for n, name in enumerate(TERMS))))
+    return F.expr(logistic(" + ".join(f"weights[{n}] * x{n}" for n in range(len(inputs) + 1))))
 
 
-def _matrix(sums: Sequence[Row], label: int) -> np.ndarray:
-    matrix = np.zeros((len(TERMS), len(TERMS)))
+def _matrix(sums: Sequence[Row], label: int, terms: int) -> np.ndarray:
+    matrix, pairs = np.zeros((terms, terms)), np.triu_indices(terms)
     own = [np.array(row.products) for row in sums if row.label == label]
-    matrix[_PAIRS] = matrix.T[_PAIRS] = sum(own)
+    matrix[pairs] = matrix.T[pairs] = sum(own)
     return matrix
 
 

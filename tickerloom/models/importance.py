@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.models.discriminant import TERMS, class_sums, fit_sums, probability, with_terms
+from tickerloom.models.discriminant import class_sums, fit_sums, probability, with_terms
 from tickerloom.models.records import exact_roc_areas, report_metrics
 from tickerloom.periods import DEFAULT_DATES, RunDates
 from tickerloom.plans.bars import BAR_KEY
@@ -19,20 +18,36 @@ from tickerloom.warehouse.store import Warehouse
 
 FULL_MODEL = "none"
 
+# Each indicator's one input, which no other indicator enters, and the size at which it is clipped.
+# Prices are taken relative to the bar's close.
+OWN_INPUTS = {
+    "ma20": ("try_divide(close, ma20) - 1", 0.25),
+    "ma50": ("try_divide(close, ma50) - 1", 0.4),
+    "bb_upper": ("try_divide(bb_upper, close) - 1", 0.5),
+    "bb_lower": ("try_divide(bb_lower, close) - 1", 0.5),
+    "bb_position": ("bb_position - 0.5", 1.0),
+    "ma20_diff": ("try_divide(ma20_diff, close)", 0.25),
+    "momentum_5": ("try_divide(momentum_5, close)", 0.2),
+    "return": ("`return`", 0.1),
+    "volatility": ("volatility", 0.1),
+    "rsi_14": ("rsi_14 / 100 - 0.5", 0.5),
+    "close_lag_1": ("try_divide(close_lag_1, close) - 1", 0.1),
+    "close_lag_2": ("try_divide(close_lag_2, close) - 1", 0.15),
+}
+
 
 def scores_without_each(labelled: DataFrame, cutoff: date) -> DataFrame:
     """The rows from ``cutoff`` on, scored by thirteen models of the labels known before it.
 
-    Each model but the full one lacks every input that is computed from its ``left_out`` indicator.
+    Each model but the full one lacks its ``left_out`` indicator, and has the other eleven.
     """
-    rows = checkpointed(with_terms(labelled, *BAR_KEY, "target_5d", "labelled_on"))
-    sums = class_sums(rows.where(F.col("labelled_on") < cutoff), "target_5d")
+    inputs = dict(OWN_INPUTS.values())
+    rows = checkpointed(with_terms(labelled, *BAR_KEY, "target_5d", "labelled_on", inputs=inputs))
+    sums = class_sums(rows.where(F.col("labelled_on") < cutoff), "target_5d", inputs=inputs)
 
     def model(left_out: str) -> tuple[str, int, list[float]]:
-        used = [
-            n for n, term in enumerate(TERMS.values()) if left_out not in re.findall(r"\w+", term)
-        ]
-        return left_out, *fit_sums(sums, used)
+        formula, _ = OWN_INPUTS.get(left_out, (None, None))
+        return left_out, *fit_sums(sums, inputs, without=formula)
 
     models = [
         F.struct(
@@ -43,7 +58,7 @@ def scores_without_each(labelled: DataFrame, cutoff: date) -> DataFrame:
         for left_out, train_rows, weights in map(model, (FULL_MODEL, *INDICATORS))
     ]
     scored = rows.where(F.col("date") >= cutoff).select("*", F.inline(F.array(*models)))
-    chance = probability().alias("probability")
+    chance = probability(inputs).alias("probability")
     return scored.select("left_out", *BAR_KEY, "train_rows", "target_5d", chance)
 
 
