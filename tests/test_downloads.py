@@ -7,18 +7,20 @@ from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.frames import DAYS, tuples
 from tests.markets import ODD_TICKERS
 from tickerloom.folders import Folder
 from tickerloom.jobs.downloads import land_downloads, with_origin
 from tickerloom.jobs.exports import training_dataset
+from tickerloom.jobs.nightly import refresh_from_downloads
 from tickerloom.plans.market import Market
-from tickerloom.sources.downloads import stamped_name
+from tickerloom.sources.downloads import needs_ticker_file, stamped_name
 from tickerloom.sources.landing import Landing
+from tickerloom.warehouse import specs
 
 DAY = date(2021, 4, 1)
+HEADER = "Date,Open,High,Low,Close,Volume"
 
 
 def save(path: Path, text: str, hour: int = 1) -> None:
@@ -33,7 +35,7 @@ def downloads(tmp_path) -> str:
     folder = tmp_path / "downloads"
     for hour, scale in [(2, 1), (1, 4)]:
         bars = [f"{day},1,1,1,{scale * close},9" for close, day in enumerate(DAYS[:90], 1)]
-        text = "\n".join(["Date,Open,High,Low,Close,Volume", *bars, "cut,off"])
+        text = "\n".join([HEADER, *bars, "cut,off"])
         save(folder / f"price_bars/download{scale}/0042.OZ.csv", text, hour)
     save(folder / "proxy_bars/^VIX.csv", f"Price,Close\nTicker,^VIX\nDate,\n{DAY} 00:00:00,17.5")
     save(folder / "company_profiles/0042.OZ.json", '{\n"sector": "Mills",\n"marketCap": 5000\n}')
@@ -69,10 +71,13 @@ def test_reruns_land_new_files_once_even_after_a_stop(spark, downloads, tmp_path
     landing, move_to = Landing(spark, str(tmp_path / "landing")), Folder.move_to
     first = dict(tuples(land_downloads(spark, downloads, landing.folder)))
     moment = datetime(2021, 3, 14, 2, 30, 0, 5)
-    added = [(-number, 2, ticker, moment) for number, ticker in enumerate([*ODD_TICKERS, "_a/+%"])]
+    tickers = [*ODD_TICKERS, "_a/+%", "@1", "株" * 26, "株" * 5000]
+    added = [(-number, 2, ticker, moment) for number, ticker in enumerate(tickers)]
     for number, _, ticker, _ in added:
         name = stamped_name(number, moment, ticker)
         save(Path(downloads, f"price_bars/{name}.csv"), f"Date,Close\n{DAY},1")
+        if needs_ticker_file(ticker):
+            save(Path(downloads, f"price_bars/{name}.ticker"), ticker)
     Path(downloads, "price_bars/empty.csv").touch()
     Path(downloads, "price_bars/broken.csv").write_bytes(b"\xff\xfe\n\x00\x80")
 
@@ -81,7 +86,7 @@ def test_reruns_land_new_files_once_even_after_a_stop(spark, downloads, tmp_path
             raise ConnectionError("staged outage")
         move_to(draft, target)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Folder, "move_to", fail_on_bars)
         land_downloads(spark, downloads, landing.folder)
     second, third = (dict(tuples(land_downloads(spark, downloads, landing.folder))) for _ in "23")
@@ -92,3 +97,42 @@ def test_reruns_land_new_files_once_even_after_a_stop(spark, downloads, tmp_path
     assert bars.select("bar_id").distinct().count() == second["price_bars"]
     stamped = bars.select("file_id", "line_no", "ticker", "fetched_at").dropna()
     assert tuples(stamped) == sorted(added)
+
+
+def test_every_file_that_gives_no_row_is_reported(spark, tmp_path, caplog):
+    folder, landing = tmp_path / "a +%20b/price_bars", tmp_path / "landing"
+    bars, unspelt = f"Date,Close\n{DAY},1", stamped_name(1, datetime(2021, 1, 1), "株" * 26)
+    files = {
+        "_GSPC.csv": (bars, "hidden_name"),
+        "deep/er/.A.csv": (bars, "hidden_name"),
+        "e mpty+%41.csv": ("", "empty"),
+        "A.xlsx": (bars, "other_extension"),
+        "B.csv": ("Request limit reached", "no_rows"),
+        f"{unspelt}.csv": (bars, "unknown_ticker"),
+        "DAMAGED.csv": (bars, "unreadable"),
+    }
+    # Hadoop keeps a checksum of what it writes, which the file saved over it then fails.
+    Folder(spark, str(folder)).write_text("DAMAGED.csv", bars[::-1])
+    for name, (text, _) in (files | {"é +%41[1].CSV": (bars, None)}).items():
+        save(folder / name, text)
+    land_downloads(spark, str(folder.parent), str(landing))
+    passed_over = spark.read.parquet(f"{landing}/passed_over_price_bars.parquet").collect()
+    assert dict(passed_over) == {f"file:{folder}/{name}": why for name, (_, why) in files.items()}
+    assert "7 files passed over" in caplog.text
+    landed = Landing(spark, str(landing)).read("price_bars")
+    assert tuples(landed.select("ticker")) == [("é +%41[1]",)]
+
+
+def test_a_download_saved_under_its_old_name_corrects_the_warehouse(spark, warehouse, tmp_path):
+    def refreshed(hour: int, prices: list[int]) -> list[int]:
+        lines = [f"{day},1,1,1,{close},9" for day, close in zip(DAYS, prices)]
+        save(tmp_path / "price_bars/ACME.csv", "\n".join([HEADER, *lines]), hour)
+        paths = str(tmp_path), f"{tmp_path}/watchlist.txt", warehouse.root.path
+        return [row.rows_changed for row in refresh_from_downloads(spark, *paths).collect()]
+
+    save(tmp_path / "watchlist.txt", "ACME")
+    assert refreshed(1, list(range(10, 70))) == [60, 11, 40]
+    assert refreshed(2, [*range(10, 69), 99]) == [1, 1, 1]
+    assert refreshed(2, [*range(10, 69), 99]) == [0, 0, 0]
+    assert warehouse.read(specs.PRICES).where("close = 99").count() == 1
+    assert Landing(spark, f"{warehouse.root.path}/landing").read("price_bars").count() == 120

@@ -5,6 +5,7 @@ The broken files and documents are made up for the tests.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 from itertools import permutations
 from pathlib import Path
@@ -20,6 +21,7 @@ from tickerloom.catalog import all_jobs
 from tickerloom.definitions import definition, has_definition
 from tickerloom.jobs import exports, increments, ingest, loads, price_updates
 from tickerloom.jobs.as_known import features_as_known
+from tickerloom.jobs.catch_up import CatchUp
 from tickerloom.jobs.loader import Loader
 from tickerloom.jobs.refresh import RefreshFailed, rebuild, refresh
 from tickerloom.periods import RunDates
@@ -40,6 +42,9 @@ NOT_ON_LANDED_TABLES = (
     "export_datasets",
     "query_warehouse",
     "follow_feeds",
+    "nightly_refresh",
+    "refresh_from_downloads",
+    "publish_sql_catalog",
 )
 
 
@@ -95,12 +100,12 @@ def test_a_refresh_recomputes_only_the_tickers_with_new_prices(spark, warehouse,
         landing = write_landing(tmp_path, price_bars=feed.rows, watchlist=list(zip(watched)))
         loader = Loader(Market.at(spark, landing), warehouse)
 
-        def step(prices) -> int:
+        def annotate(prices):
             seen.update(row.ticker for row in prices.collect())
-            return loader.targets(prices)
+            return TARGET_ROWS.annotate(prices)
 
         loader.prices()
-        loader.where_prices_are_newer(specs.TARGETS, step)
+        CatchUp(loader).from_prices(specs.TARGETS, replace(TARGET_ROWS, annotate=annotate))
         assert_same_rows(warehouse.read(specs.TARGETS), loader.market.targets())
         return seen
 
@@ -112,6 +117,24 @@ def test_a_refresh_recomputes_only_the_tickers_with_new_prices(spark, warehouse,
     assert recomputed({"A": 31, "B": 30}, "ABC") == {"A", "B"}
 
 
+def test_a_refresh_refills_tables_and_batches_that_were_lost(spark, small_dir, warehouse):
+    loader = Loader(Market.at(spark, small_dir), warehouse)
+    first = {name: rows for name, rows, _ in refresh(loader)}
+    for lost in ("features", "targets", "fundamentals/00000001-append"):
+        (warehouse.root / f"tables/{lost}").move_to(warehouse.root / f"lost/{lost}")
+    second = {name: error or rows for name, rows, error in refresh(loader) if error or rows}
+    assert second == {name: first[name] for name in ("features", "targets", "fundamentals")}
+    assert warehouse.mirror(specs.TARGETS).read().count() == 2 * first["targets"]
+
+
+def test_a_proxy_load_needs_only_its_own_lookup(spark, small_dir, warehouse, tmp_path):
+    for name in ("proxy_bars", "company_profiles", "watchlist", "industry_dim"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small_dir}/{name}.parquet")
+    loaded = loads.load_industry_prices(spark, str(tmp_path), warehouse.root.path)
+    assert_same_rows(loaded, run_sql(small_dir, definition("load_industry_prices")))
+    assert not warehouse.table(specs.ASSETS).exists()
+
+
 def test_a_mirror_that_lags_behind_its_table_is_completed(spark, small_dir, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Mirror, "catch_up", stop)

@@ -62,6 +62,16 @@ def test_deliveries_are_reduced_before_they_are_shuffled_by_ticker(large, small_
     assert "partial_max" in bars_side
 
 
+def test_a_long_watchlist_drops_other_tickers_before_the_first_shuffle(large, small_dir, plan_of):
+    session = large.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", 0)
+    prices = Market.at(session, small_dir).prices()
+    plan = plan_of(prices)
+    assert plan.index("partial_max") < plan.index("might_contain") < plan.index("bar_id:bigint")
+    assert tuples(prices) == tuples(Market.at(large, small_dir).prices())
+
+
 def test_the_period_and_the_columns_reach_the_scan(large, small_dir, plan_of):
     plan = plan_of(Market.at(large, small_dir).targets())
     (scan,) = [line for line in plan.splitlines() if "price_bars" in line]

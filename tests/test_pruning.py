@@ -103,5 +103,5 @@ def test_compaction_leaves_files_of_consecutive_periods(session, tmp_path):
 def test_tickers_that_reach_far_back_are_named_or_widen_the_bound(spark, named_tickers, firsts):
     starts = [("A", None), ("B", DAYS[2]), ("C", DAYS[8])]
     recent = not_before(small_frame(spark, starts, "ticker string, since date"), named_tickers)
-    passed = closes(spark, **dict.fromkeys("ABCD", range(10))).where(recent)
+    passed = closes(spark, **dict.fromkeys("ABCD", range(10))).transform(recent)
     assert tuples(passed.groupBy("ticker").min("close")) == list(zip("ABCD", firsts))

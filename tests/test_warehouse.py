@@ -11,7 +11,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.frames import tuples
+from tests.frames import closes, tuples
+from tests.markets import ODD_TICKERS
+from tickerloom.operators import sorting
 from tickerloom.session import small_frame
 from tickerloom.warehouse import table as table_module
 from tickerloom.warehouse.store import Warehouse
@@ -155,3 +157,27 @@ def test_an_export_replaces_the_last_one_and_keeps_its_order(spark, warehouse):
 def test_sql_sees_the_stored_tables_by_name(warehouse, notes):
     warehouse.append(NOTES, notes(("A", "x"), ("B", "x")))
     assert tuples(warehouse.sql("SELECT note, count(*) FROM notes GROUP BY 1", NOTES)) == [("x", 2)]
+
+
+def test_sql_binds_its_arguments_and_leaves_the_callers_views_alone(spark):
+    session = spark.newSession()
+    warehouse = Warehouse(session)
+    warehouse.append(NOTES, small_frame(session, [("A", "x' OR '{1}"), ("B", "y")], NOTES.schema))
+    for name in ("notes", "own"):
+        session.range(2).createTempView(name)
+    query = """WITH picked AS (SELECT ticker FROM notes WHERE note = :note) -- no ; here
+        SELECT ticker, id FROM picked, own ORDER BY id DESC;"""
+    answer = warehouse.sql(query, NOTES, args={"note": "x' OR '{1}"})
+    assert answer.collect() == [("A", 1), ("A", 0)]
+    assert tuples(session.table("notes")) == [(0,), (1,)]
+    assert session.sql("SHOW VIEWS").count() == 2
+
+
+def test_a_sort_by_stored_keys_computes_its_rows_once_and_in_order(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sorting, "MIN_SLICE_ROWS", 10)
+    tickers = [*ODD_TICKERS, *map(str, range(200))]
+    keys, calls = closes(spark, **dict.fromkeys(tickers, [1, 2])), spark.sparkContext.accumulator(0)
+    rows = keys.withColumn("close", F.udf(lambda _: calls.add(1), "double")("close"))
+    parts = sorting.sorted_by_ticker(rows, keys, "date").rdd.glom().collect()
+    assert len(parts) == 8 and all(parts) and calls.value == 2 * len(tickers)
+    assert [row[:2] for part in parts for row in part] == tuples(keys.drop("close"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -25,6 +26,10 @@ _OPTIONS = {
     "landing_dir": ("--landing", {"help": "landing folder to create or add to"}),
     "kinds": ("--kinds", {"nargs": "+", "help": "any of sector, industry and market"}),
     "sql": ("--sql", {"help": "a Spark SQL query over the stored tables"}),
+    "args": ("--args", {"type": json.loads, "help": "the query's :markers, as a JSON object"}),
+    "database": ("--database", {"help": "where to publish; else the current database"}),
+    "watchlist_path": ("--watchlist", {"help": "Parquet table or .txt file of the tickers"}),
+    "take_over": ("--take-over", {"action": "store_true", "help": "the input has all history"}),
     "cutoff": ("--cutoff", {**_DAY, "help": "first fetch day of the increment"}),
     "run_dates": ("--run-dates", {**_DAY, "nargs": "+", "help": "the runs to append"}),
     "stream": ("--stream", {"help": "the stream's job, such as stream_features"}),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -16,11 +18,15 @@ class Folder:
         context = spark.sparkContext
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = context._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path_class = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(self.path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        child._path = self._path_class(child.path)
+        return child
 
     def exists(self) -> bool:
         """Whether anything lies at this path."""
@@ -36,6 +42,23 @@ class Folder:
         """The bytes of all files under this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def modified(self) -> int:
+        """When an entry was last added or removed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
+    def as_pattern(self) -> str:
+        """A glob pattern for just this folder, which holds from any working directory."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._files.makeQualified(self._path).toString())
+
+    def hidden_paths(self) -> list[str]:
+        """The files and folders, at any depth, that Spark's readers skip for their name."""
+        hidden, level = [], Folder(self.spark, self.as_pattern())
+        while self._files.globStatus((level / "*")._path):
+            entries = self._files.globStatus((level / "[_.]*")._path)
+            hidden += [entry.getPath().toString() for entry in entries]
+            level /= "*"
+        return hidden
+
     def make(self) -> None:
         """Create the folder and its parents, if absent."""
         self._files.mkdirs(self._path)

@@ -8,12 +8,25 @@ from pyspark.sql import functions as F
 
 def file_stem() -> Column:
     """The file's name without its last extension."""
-    # Names come percent-encoded, but with plus signs left as they are.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(name, r"\.[^.]*\z", "")
+    return without_extension(unescaped("_metadata.file_name"))
 
 
 def modified_at() -> Column:
-    """When the file was last modified, in UTC whatever the session's time zone."""
-    since_epoch = F.unix_micros("_metadata.file_modification_time")
+    """When the file was last modified."""
+    return in_utc("_metadata.file_modification_time")
+
+
+def without_extension(name: Column) -> Column:
+    """A file name up to its last full stop."""
+    return F.regexp_replace(name, r"\.[^.]*\z", "")
+
+
+def unescaped(uri: Column | str) -> Column:
+    """The text of a path as Spark reports it: percent-encoded, but with plus signs as they are."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def in_utc(instant: Column | str) -> Column:
+    """An instant as a time in UTC, whatever the session's time zone."""
+    since_epoch = F.unix_micros(instant)
     return F.timestamp_add("MICROSECOND", since_epoch, F.expr("TIMESTAMP_NTZ '1970-01-01'"))

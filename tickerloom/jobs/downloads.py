@@ -1,96 +1,163 @@
-"""From a folder of downloads to the landing folder, taking each file exactly once.
+"""From a folder of downloads to the landing folder, taking each saved version of a file once.
 
-Spark's file stream remembers which files it has seen. Each micro-batch adds one subfolder to each
-landed table, by a rename, and a batch that is repeated after a stop skips the subfolders it has.
+What is new follows from the landed list of files itself. All tables of a batch are written into
+one parcel, which a rename seals. They then move to their places, the list of files last, so a run
+that finds a sealed parcel after a stop only has to finish the moves.
 """
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerloom.folders import Folder
 from tickerloom.operators.ranking import with_position
 from tickerloom.session import checkpointed, side_by_side, small_frame
 from tickerloom.sources.bar_files import parse_lines
-from tickerloom.sources.downloads import FILES_PER_BATCH, TICKER_FEEDS, ticker_files, whole_tables
-from tickerloom.sources.landing import Landing, columns_of
+from tickerloom.sources.downloads import (
+    MAX_FILE_BYTES,
+    TICKER_FEEDS,
+    VERSION,
+    list_downloads,
+    read_downloads,
+    whole_tables,
+)
+from tickerloom.sources.landing import SCHEMAS, Landing, columns_of
+from tickerloom.warehouse.journal import fetch_days, last_batch, next_batch, write_by_fetch_day
 from tickerloom.warehouse.store import Warehouse
 
-# A delivery's number is its file's ``file_no`` times this, plus its line number.
-LINES_PER_FILE = 10**7
+log = logging.getLogger(__name__)
 
+# A delivery's number is its file's ``file_no`` times this, plus its line number. No file that can
+# be read has so many lines.
+LINES_PER_FILE = MAX_FILE_BYTES + 1
+
+_ORIGINS = (
+    "file_no bigint, file_id bigint, path string, modified_at timestamp_ntz, length bigint, "
+    "deliveries bigint"
+)
 _SUFFIX = ".parquet"
 
 
 def land_downloads(spark: SparkSession, data_dir: str, landing_dir: str) -> DataFrame:
     """Add the new CSV and JSON files of a download folder to a landing folder, and count its rows.
 
-    Beside each feed, ``<feed>_origins`` lists its files and ``quarantined_<feed>`` has the lines
-    that gave no bar. Macro series, lookups and the watchlist are landed anew each time.
+    Macro series, lookups and the watchlist are landed anew each time.
     """
     landing, present = Warehouse(spark, landing_dir), Folder(spark, data_dir).names()
 
-    def follow(feed: str) -> None:
-        writer = ticker_files(spark, data_dir, feed).writeStream.trigger(availableNow=True)
-        writer = writer.option("checkpointLocation", f"{landing_dir}/_progress/{feed}")
-        writer.foreachBatch(partial(_land_batch, landing, feed)).start().awaitTermination()
-
     def replace(name: str, rows: DataFrame) -> None:
         with landing.overwriting(name + _SUFFIX) as draft:
             rows.write.parquet(draft.path)
 
     def count(name: str) -> tuple[str, int]:
-        return name.removesuffix(_SUFFIX), spark.read.parquet(f"{landing_dir}/{name}").count()
+        rows = spark.read.schema(StructType()).parquet(f"{landing_dir}/{name}")
+        return name.removesuffix(_SUFFIX), rows.count()
 
-    steps = [partial(follow, feed) for feed in TICKER_FEEDS if feed in present]
+    feeds = [feed for feed in TICKER_FEEDS if feed in present]
+    steps = [partial(land_feed, landing, data_dir, feed) for feed in feeds]
     steps += [partial(replace, *table) for table in whole_tables(spark, data_dir)]
     side_by_side(spark, steps)
     counts = [partial(count, name) for name in landing.root.names() if name.endswith(_SUFFIX)]
     return small_frame(spark, side_by_side(spark, counts), "table_name string, row_count bigint")
 
 
+def land_feed(landing: Warehouse, data_dir: str, feed: str) -> None:
+    """Land the files of one feed that are new, or were saved again since they landed.
+
+    Beside the feed, ``<feed>_origins`` lists its files, ``quarantined_<feed>`` has the lines that
+    gave no bar, and ``passed_over_<feed>`` says why a file now in the folder gave no row at all.
+    Files that could not be read are tried again in the next run.
+    """
+    downloads = Folder(landing.spark, f"{data_dir}/{feed}")
+    tables = Landing(landing.spark, landing.root.path)
+    _unpack(landing, feed)
+    listed = checkpointed(list_downloads(downloads, TICKER_FEEDS[feed]))
+    landed = origins(tables, feed)
+    new = listed.where("problem IS NULL").join(landed, VERSION, "left_anti")
+    (last_file,) = landed.select(F.zeroifnull(F.max("file_no"))).first()
+    numbered = with_position(new, ["file_id", "path"]).withColumn(
+        "file_no", F.col("position") + last_file
+    )
+    if not numbered.isEmpty():
+        _pack(landing, feed, checkpointed(read_downloads(downloads, numbered)))
+        _unpack(landing, feed)
+    _report_passed_over(landing, feed, listed.join(origins(tables, feed), VERSION, "left"))
+
+
+def origins(landing: Landing, feed: str) -> DataFrame:
+    """Every landed version of a feed's files, with its number of ``deliveries``."""
+    if not landing.has(f"{feed}_origins"):
+        return small_frame(landing.spark, [], _ORIGINS)
+    files = landing.spark.read.schema(_ORIGINS).parquet(landing.path(f"{feed}_origins"))
+    return files.drop("batch")
+
+
 def with_origin(landing: Landing, feed: str) -> DataFrame:
     """A landed feed, with the ``path``, ``file_id`` and ``line_no`` of each delivery."""
-    number = columns_of(feed)[0]
-    places = {
-        "file_no": F.expr(f"{number} DIV {LINES_PER_FILE}"),
-        "line_no": (F.col(number) % LINES_PER_FILE).cast("int"),
-    }
-    origins = landing.spark.read.parquet(landing.path(f"{feed}_origins")).drop("batch")
-    return landing.read(feed).withColumns(places).join(origins, "file_no").drop("file_no")
-
-
-def _land_batch(landing: Warehouse, feed: str, files: DataFrame, batch_id: int) -> None:
-    placed = with_position(checkpointed(files), ["file_id", "path"])
-    numbered = placed.withColumn("file_no", batch_id * FILES_PER_BATCH + F.col("position"))
-
-    def publish(name: str, rows: DataFrame) -> None:
-        part = landing.root / f"{name}{_SUFFIX}/batch={batch_id}"
-        if not part.exists():
-            with landing.staging.draft() as draft:
-                rows.write.parquet(draft.path)
-                draft.move_to(part)
-
-    side_by_side(
-        landing.spark, [partial(publish, *table) for table in _tables(feed, numbered).items()]
-    )
+    line_no = (F.col(columns_of(feed)[0]) % LINES_PER_FILE).cast("int").alias("line_no")
+    files = origins(landing, feed).select("file_no", "file_id", "path")
+    placed = landing.read(feed).select("*", _file_no(feed), line_no)
+    return placed.join(files, "file_no").drop("file_no")
+
+
+def _file_no(feed: str) -> Column:
+    return F.expr(f"{columns_of(feed)[0]} DIV {LINES_PER_FILE}").alias("file_no")
 
 
-def _tables(feed: str, files: DataFrame) -> dict[str, DataFrame]:
+def _parcel(landing: Warehouse, feed: str) -> Folder:
+    batch = last_batch(landing.root / f"{feed}_origins{_SUFFIX}") + 1
+    return landing.root / f"_parcels/{feed}/{batch}"
+
+
+def _pack(landing: Warehouse, feed: str, files: DataFrame) -> None:
+    """Write all tables of a batch of files, and seal them as the feed's next parcel."""
+    spark, (_, last_day) = landing.spark, fetch_days(files)
+    if last_day is None:
+        return
+    deliveries, others = _tables(feed, files)
+    with landing.staging.draft() as draft:
+        steps = [partial(rows.write.parquet, (draft / name).path) for name, rows in others.items()]
+        steps.append(partial(write_by_fetch_day, deliveries, last_day, (draft / feed).path))
+        side_by_side(spark, steps)
+        written = spark.read.schema(SCHEMAS[feed]).parquet((draft / feed).path)
+        counts = written.groupBy(_file_no(feed)).agg(F.count("*").alias("deliveries"))
+        listed = files.select("file_no", "file_id", *VERSION).join(counts, "file_no", "left")
+        listed.fillna(0, "deliveries").write.parquet((draft / f"{feed}_origins").path)
+        draft.move_to(_parcel(landing, feed))
+
+
+def _unpack(landing: Warehouse, feed: str) -> None:
+    parcel = _parcel(landing, feed)
+    for name in sorted(parcel.names(), key=lambda name: name == f"{feed}_origins"):
+        (parcel / name).move_to(next_batch(landing.root / (name + _SUFFIX)))
+
+
+def _tables(feed: str, files: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The deliveries in some files, and the other tables that these add to."""
+
     def deliveries(rows: DataFrame, line_no: Column | int) -> DataFrame:
         number, *others = columns_of(feed)
         return rows.select((F.col("file_no") * LINES_PER_FILE + line_no).alias(number), *others)
 
-    tables = {f"{feed}_origins": files.select("file_no", "file_id", "path")}
     if feed == "company_profiles":
-        return tables | {feed: deliveries(files.withColumnRenamed("content", "info"), 1)}
+        return deliveries(files.withColumnRenamed("content", "info"), 1), {}
+    lines = parse_lines(files)
+    bad = lines.where("status != 'ok'").select("path", "file_id", "line_no", "status", "raw_text")
+    tables = {f"quarantined_{feed}": bad}
     if feed == "price_bars":
         tables["bar_files"] = files.withColumn("file_id", F.col("file_no"))[columns_of("bar_files")]
-    status = F.when(F.col("line_no") < LINES_PER_FILE, F.col("status")).otherwise("overlong_file")
-    lines = parse_lines(files).withColumn("status", status)
-    bad = lines.where("status != 'ok'").select("path", "file_id", "line_no", "status", "raw_text")
-    good = deliveries(lines.where("status = 'ok'"), F.col("line_no"))
-    return tables | {feed: good, f"quarantined_{feed}": bad}
+    return deliveries(lines.where("status = 'ok'"), F.col("line_no")), tables
+
+
+def _report_passed_over(landing: Warehouse, feed: str, files: DataFrame) -> None:
+    outcome = F.when(F.isnull("deliveries"), "unreadable").when(F.col("deliveries") == 0, "no_rows")
+    reasons = files.select("path", F.coalesce("problem", outcome).alias("reason")).dropna()
+    with landing.overwriting(f"passed_over_{feed}{_SUFFIX}") as draft:
+        reasons.write.parquet(draft.path)
+        if count := landing.spark.read.schema(reasons.schema).parquet(draft.path).count():
+            log.warning("%s: %d files passed over; see passed_over_%s", feed, count, feed)

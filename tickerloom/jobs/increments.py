@@ -33,6 +33,7 @@ def apply_increment(prices: Table, table: Table, derivation: Derivation, bars: D
     between the two writes, applying the same increment again completes it.
     """
     repair(table, derivation, prices, changed=prices.upsert(bars))
+    prices.shelve_if_due()
 
 
 def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -102,6 +103,7 @@ def _catch_up(
     increment, earlier = bars(~is_old), bars(is_old)
     if not prices.batches():
         prices.replace(earlier)
+        prices.shelve_if_due()
         earlier = loader.stored_prices()
     else:
         # The job of another derived table may already have applied the increment to the prices.

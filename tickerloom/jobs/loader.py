@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tickerloom.operators.pruning import Narrowing
 from tickerloom.periods import DEFAULT_DATES, RunDates
 from tickerloom.plans import indicators, labels, macro, proxies
 from tickerloom.plans.bars import has_key, listed_in
@@ -18,23 +18,31 @@ from tickerloom.session import side_by_side
 from tickerloom.sources.profiles import unreadable_profiles
 from tickerloom.warehouse import specs
 from tickerloom.warehouse.store import Warehouse
-from tickerloom.warehouse.table import SNAPSHOT, TableSpec
+from tickerloom.warehouse.table import TableSpec
 
 log = logging.getLogger(__name__)
 
 Step = Callable[[], int]
 
+# Each quarantine's feed, and the deliveries of it that no table can take.
+QUARANTINES: dict[TableSpec, tuple[str, Narrowing]] = {
+    specs.KEYLESS_BARS: ("price_bars", lambda deliveries: deliveries.where(~has_key()).distinct()),
+    specs.UNREADABLE_PROFILES: ("company_profiles", unreadable_profiles),
+    specs.UNDATED_OBSERVATIONS: ("macro_series", macro.undated_lines),
+}
+
 
 @dataclass(frozen=True)
 class Loader:
     """Appends a market's data products to a warehouse.
 
     Every step creates its table if need be, skips stored keys and returns the number of rows it
-    added, so it can be run again at any time.
+    added, so it can be run again at any time. Proxy symbols are read from the table ``companies``.
     """
 
     market: Market
     warehouse: Warehouse
+    companies: TableSpec = specs.ASSETS
 
     @classmethod
     def at(
@@ -53,11 +61,17 @@ class Loader:
 
     def prices(self) -> int:
         """Store the current bars of the watched stocks."""
+        if self.market.landing.only_days:
+            return self.warehouse.top_up(specs.PRICES, self.market.prices())
         return self._append_study(specs.PRICES, self.market.prices())
 
-    def stored_prices(self) -> DataFrame:
+    def stored_prices(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
         """This run's part of the prices table, which is cheaper to read than the feed."""
-        in_period = self.warehouse.read(specs.PRICES).where(self.market.dates.study.holds())
+        return self.of_this_run(self.warehouse.table(specs.PRICES).read(narrow))
+
+    def of_this_run(self, bars: DataFrame) -> DataFrame:
+        """The bars of the watched stocks in the study period."""
+        in_period = bars.where(self.market.dates.study.holds())
         return listed_in(in_period, self.market.landing.read("watchlist"))
 
     def features(self, prices: DataFrame) -> int:
@@ -68,28 +82,6 @@ class Loader:
         """Store the labels of ``prices``."""
         return self._append_study(specs.TARGETS, labels.targets(prices))
 
-    def where_prices_are_newer(self, spec: TableSpec, step: Callable[[DataFrame], int]) -> int:
-        """Run the step of ``spec`` on the stored prices of the tickers that have had new bars.
-
-        Each batch of prices is ticked off once it is done. Another period, another watchlist or a
-        rewritten table starts afresh.
-        """
-        prices, table = self.warehouse.table(specs.PRICES), self.warehouse.table(spec)
-        watched = self.market.landing.read("watchlist").select(F.xxhash64("ticker").alias("hash"))
-        (digest,) = watched.select(F.sum(F.col("hash").cast("decimal(20)"))).first()
-        snapshot = [name for name in table.batches() if name.endswith(SNAPSHOT)]
-        scope = "_".join(map(str, [*astuple(self.market.dates.study), digest, *snapshot]))
-        ticks = self.warehouse.root / f"progress/{spec.name}/{scope}"
-        done, added = ticks.names(), 0
-        if new := sorted({*prices.batches()} - {*done}):
-            stored = self.stored_prices()
-            added = step(listed_in(stored, prices.read_batches(new)) if done else stored)
-        for name in new:
-            (ticks / name).make()
-        if spec.mirrored and not new:
-            self.warehouse.mirror(spec).catch_up()
-        return added
-
     def fundamentals(self) -> int:
         """Store the daily snapshots of size and valuation."""
         return self.warehouse.append(specs.FUNDAMENTALS, self.market.fundamentals())
@@ -113,7 +105,7 @@ class Loader:
 
     def proxy_features(self, kind: ProxyKind) -> int:
         """Store the indicators of the proxies that the stored companies map to."""
-        symbols = proxies.symbols_in_use(self.warehouse.read(specs.ASSETS), kind)
+        symbols = proxies.symbols_in_use(self.warehouse.read(self.companies), kind)
         log.info("%d %s proxies in use", symbols.count(), kind.name)
         return self.warehouse.append(specs.PROXY_FEATURES[kind], self.proxy_indicators(kind))
 
@@ -123,22 +115,23 @@ class Loader:
 
     def keyless_bars(self) -> int:
         """Quarantine the bar deliveries that lack a ticker or a date."""
-        keyless = self.market.landing.read("price_bars").where(~has_key()).distinct()
-        return self.warehouse.quarantine(specs.KEYLESS_BARS, keyless)
+        return self._quarantine(specs.KEYLESS_BARS)
 
     def unreadable_profiles(self) -> int:
         """Quarantine the profiles that are not one JSON object."""
-        unreadable = unreadable_profiles(self.market.landing.read("company_profiles"))
-        return self.warehouse.quarantine(specs.UNREADABLE_PROFILES, unreadable)
+        return self._quarantine(specs.UNREADABLE_PROFILES)
 
     def undated_observations(self) -> int:
         """Quarantine the macro observations whose date is not a real day."""
-        undated = macro.undated_lines(self.market.landing.read("macro_series"))
-        return self.warehouse.quarantine(specs.UNDATED_OBSERVATIONS, undated)
+        return self._quarantine(specs.UNDATED_OBSERVATIONS)
+
+    def _quarantine(self, spec: TableSpec) -> int:
+        feed, unusable = QUARANTINES[spec]
+        return self.warehouse.quarantine(spec, unusable(self.market.landing.read(feed)))
 
     def _append_study(self, spec: TableSpec, rows: DataFrame) -> int:
         return self.warehouse.append(spec, rows, within=self.market.dates.study.holds())
 
     def _of_stored_proxies(self, plan: Callable[..., DataFrame], kind: ProxyKind) -> DataFrame:
-        deliveries = self.market.landing.read("proxy_bars")
-        return plan(deliveries, self.warehouse.read(specs.ASSETS), kind, self.market.dates.proxies)
+        deliveries, period = self.market.landing.read("proxy_bars"), self.market.dates.proxies
+        return plan(deliveries, self.warehouse.read(self.companies), kind, period)

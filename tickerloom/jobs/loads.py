@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs.loader import Loader
 from tickerloom.periods import DEFAULT_DATES, RunDates
-from tickerloom.plans.proxies import INDUSTRY, MARKET, SECTOR, ProxyKind, proxy_kind, stack_kinds
+from tickerloom.plans.proxies import (
+    INDUSTRY,
+    MARKET,
+    PROXY_KINDS,
+    SECTOR,
+    ProxyKind,
+    proxy_kind,
+    stack_kinds,
+)
 from tickerloom.warehouse import specs
 
 
@@ -144,6 +153,11 @@ def proxy_features(
 
 
 def _load_proxy_prices(loader: Loader, kind: ProxyKind) -> DataFrame:
-    loader.assets()
+    if all(loader.market.landing.has(other.lookup) for other in PROXY_KINDS):
+        loader.assets()
+    else:
+        # Later loads skip stored companies, so ``assets`` must take none with symbols missing.
+        loader = replace(loader, companies=specs.ASSETS_OF_KIND[kind])
+        loader.warehouse.append(loader.companies, loader.market.proxies(kind))
     loader.proxy_prices(kind)
     return loader.warehouse.read(specs.PROXY_PRICES[kind])

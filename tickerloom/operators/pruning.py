@@ -1,37 +1,54 @@
-"""Conditions with literal bounds, which let a scan of stored rows skip most of their history.
+"""Literal bounds, which let a scan of stored rows skip most of their history.
 
-A join can narrow stored rows only after they are read. These conditions are measured first, from a
+A join can narrow stored rows only after they are read. These bounds are measured first, from a
 small frame, and reach the Parquet statistics. They may pass more rows than needed, never fewer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # So many tickers may be named one by one, rather than drag everyone's bound into the past.
 NAMED_TICKERS = 200
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def within_days_of(frame: DataFrame, column: str = "date") -> Column:
     """Whether ``column`` lies between its first and its last day in ``frame``."""
     first, last = frame.select(F.unix_date(F.min(column)), F.unix_date(F.max(column))).first()
-    return F.lit(False) if first is None else F.col(column).between(_day(first), _day(last))
+    return F.lit(False) if first is None else F.col(column).between(day(first), day(last))
 
 
-def not_before(starts: DataFrame, named_tickers: int = NAMED_TICKERS) -> Column:
-    """A condition met by each ``ticker``'s rows from its ``since`` on, or by all if that is null.
+def not_before(starts: DataFrame, named_tickers: int = NAMED_TICKERS) -> Narrowing:
+    """Keep each ``ticker``'s rows from its ``since`` on, or all of them if that is null.
 
-    The tickers that reach back furthest, such as restated or newly listed ones, are named.
+    Most tickers are read under one bound. Those that reach back furthest are named, and get their
+    earlier rows from a scan of their own, since no statistics can skip by an either-or condition.
     """
     days = starts.select("ticker", F.unix_date("since").alias("day"))
     furthest = days.orderBy(F.asc_nulls_first("day")).limit(named_tickers + 1).collect()
     if not furthest or furthest[-1].day is None:
-        return F.lit(bool(furthest))
-    bound = furthest[-1].day
+        return lambda rows: rows.where(F.lit(bool(furthest)))
+    floor, bound = furthest[0].day, furthest[-1].day
     named = [row.ticker for row in furthest if row.day != bound]
-    return (F.col("date") >= _day(bound)) | F.col("ticker").isin(named)
+    is_recent = F.col("date") >= day(bound)
+    if not named:
+        return lambda rows: rows.where(is_recent)
+    is_reached = F.lit(True) if floor is None else F.col("date") >= day(floor)
+    is_named = ~is_recent & is_reached & is_among(named)
+    return lambda rows: rows.where(is_recent).union(rows.where(is_named))
+
+
+def is_among(tickers: Sequence[str]) -> Column:
+    """Whether ``ticker`` is one of these. As one text, thousands of them cost one JVM call."""
+    listed = ", ".join(f"string(X'{ticker.encode().hex()}')" for ticker in tickers)
+    return F.expr(f"ticker IN ({listed})" if tickers else "false")
 
 
-def _day(since_1970: int) -> Column:
+def day(since_1970: int) -> Column:
+    """A literal date, also beyond the years that Python knows."""
     return F.date_from_unix_date(F.lit(since_1970))

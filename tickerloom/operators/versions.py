@@ -1,8 +1,9 @@
-"""Choosing one row among the versions of a key."""
+"""Choosing one row among the versions of a key, and telling the versions of a table apart."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,17 @@ def earliest(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return _extreme_row(frame, key, order, F.min)
 
 
+def content_digest(*frames: DataFrame) -> str:
+    """A text that changes with the rows of any of the frames, but not with their order."""
+    hashes = [rows.select(row_hash(F.lit(n), *rows.columns)) for n, rows in enumerate(frames)]
+    return str(reduce(DataFrame.union, hashes).select(F.sum("hash")).first()[0])
+
+
+def row_hash(*columns: Column | str) -> Column:
+    """A ``hash`` of some values, nulls included, that can be summed over any number of rows."""
+    return F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(20)").alias("hash")
+
+
 def _extreme_row(
     frame: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:

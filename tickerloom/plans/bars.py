@@ -66,9 +66,12 @@ def bars_for(
     """The current bars of some symbols in a period.
 
     The symbols are matched after the reduction, so a much polled ticker never skews the join.
-    Spark moves the match down to the scan whenever the list is small enough to broadcast.
+    Spark moves the match down to the scan whenever the list is small enough to broadcast. From a
+    longer list it builds a Bloom filter, which drops most other tickers before the shuffle.
     """
-    return listed_in(current_bars(deliveries.where(period.holds()), values), symbols)
+    # Spark builds that filter only from a side that has a comparison; this one just drops nulls.
+    compared = symbols.where(F.col("ticker") >= "")
+    return listed_in(current_bars(deliveries.where(period.holds()), values), compared)
 
 
 def traded_closes(deliveries: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -24,6 +26,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "64MB",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "33554432",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3MB",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -84,6 +90,17 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
         return [future.result() for future in [pool.submit(step) for step in wrapped]]
 
 
+def once(step: Callable[..., Result]) -> Callable[..., Result]:
+    """A step that runs when some arguments are first given, and hands all threads that result."""
+    lock, remembered = Lock(), cache(step)
+
+    def run(*arguments: object) -> Result:
+        with lock:
+            return remembered(*arguments)
+
+    return run
+
+
 def send_with_tasks(module_name: str) -> None:
     """Pickle a module's functions by value, so executors run them without this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -6,23 +6,26 @@
 
 The four folders may have subfolders, such as one per download. A name such as
 ``17~2024-02-01T213000.5~BRK%2FB`` gives the file's number, its fetch time in UTC and its
-percent-encoded ticker. Any other name is the ticker itself, fetched when the file was last
-modified.
+percent-encoded ticker. A ticker that is too long for that is named by ``@`` and its SHA-256, and
+spelt out in a ``.ticker`` file of the same feed. Any other name is the ticker itself, fetched when
+the file was last modified.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import datetime
+from hashlib import sha256
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.folders import Folder
-from tickerloom.functions.files import file_stem, modified_at
-from tickerloom.session import send_with_tasks
-from tickerloom.sources.landing import MAX_FILE_AGE, columns_of
+from tickerloom.functions.files import in_utc, unescaped, without_extension
+from tickerloom.operators.skew import broadcast_if_small
+from tickerloom.session import send_with_tasks, small_frame
+from tickerloom.sources.landing import SCHEMAS, columns_of
 from tickerloom.sources.lookup_files import read_lookup_lines
 from tickerloom.sources.macro_files import read_series_records
 
@@ -31,30 +34,86 @@ send_with_tasks(__name__)
 # The feeds that come as one file per ticker and fetch, with the files' extensions.
 TICKER_FEEDS = {"price_bars": "csv", "proxy_bars": "csv", "company_profiles": "json"}
 
-FILES_PER_BATCH = 100_000
+# What tells one saved version of a file from any other.
+VERSION = ["path", "modified_at", "length"]
 
+# Spark can read no larger file as one value.
+MAX_FILE_BYTES = 2**31 - 1
+
+_MAX_TICKER_CHARS = 160
 _STAMPED = r"\A(-?\d+)~(\d{4}-\d\d-\d\dT\d\d)(\d\d)([\d.]+)~(.*)\z"
 
 
 def stamped_name(file_id: int, fetched_at: datetime, ticker: str) -> str:
     """The name, without extension, under which a downloader should save a file."""
-    return f"{file_id}~{fetched_at.isoformat().replace(':', '')}~{quote(ticker, safe='')}"
-
-
-def ticker_files(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """A stream of one feed's files, each with its ``content`` and what its ``path`` says."""
-    reader = spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=MAX_FILE_AGE)
-    reader = reader.options(pathGlobFilter=f"*.{TICKER_FEEDS[feed]}", recursiveFileLookup=True)
-    number, *time, ticker = (F.regexp_extract(file_stem(), _STAMPED, part) for part in range(1, 6))
-    fetched_at = F.concat_ws(":", *time).try_cast("timestamp_ntz")
-    ticker = F.when(fetched_at.isNotNull(), F.try_url_decode(ticker))
-    return reader.text(f"{folder}/{feed}", wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"),
+    spelt = quote(ticker, safe="")
+    if needs_ticker_file(ticker):
+        spelt = f"@{sha256(ticker.encode()).hexdigest()}"
+    return f"{file_id}~{fetched_at.isoformat().replace(':', '')}~{spelt}"
+
+
+def needs_ticker_file(ticker: str) -> bool:
+    """Whether a downloader must also save the ticker's text, as ``<name>.ticker``."""
+    return len(quote(ticker, safe="")) > _MAX_TICKER_CHARS
+
+
+def list_downloads(folder: Folder, extension: str) -> DataFrame:
+    """The ``VERSION`` of every file, what its name says, and any ``problem`` that keeps it out.
+
+    No download is opened.
+    """
+    files = _binary_files(folder)
+    spells_ticker = F.col("path").endswith(".ticker")
+    spellings = _binary_files(folder, pathGlobFilter="*.ticker").select(
+        F.concat(F.lit("@"), F.sha2("content", 256)).alias("spelt"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("long_ticker"),
+    )
+    stem = without_extension(F.substring_index("path", "/", -1))
+    number, *time, spelt = (F.regexp_extract(stem, _STAMPED, part) for part in range(1, 6))
+    stamp = F.concat_ws(":", *time).try_cast("timestamp_ntz")
+    ticker = (
+        F.when(stamp.isNull(), stem)
+        .when(spelt.startswith("@"), F.col("long_ticker"))
+        .otherwise(F.try_url_decode(spelt))
+    )
+    problem = (
+        F.when(~F.lower("path").endswith(f".{extension}"), "other_extension")
+        .when(F.col("length") > MAX_FILE_BYTES, "too_large")
+        .when(ticker.isNull(), "unknown_ticker")
+    )
+    named = files.where(~spells_ticker).withColumn("spelt", spelt)
+    listed = named.join(spellings.distinct(), "spelt", "left").select(
+        *_version(),
         number.try_cast("bigint").alias("file_id"),
-        F.coalesce(ticker, file_stem()).alias("ticker"),
-        F.coalesce(fetched_at, modified_at()).alias("fetched_at"),
-        F.make_valid_utf8("value").alias("content"),
+        ticker.alias("ticker"),
+        stamp.alias("stamp"),
+        problem.alias("problem"),
     )
+    return listed.unionByName(_unlisted(folder, files), allowMissingColumns=True)
+
+
+def read_downloads(folder: Folder, wanted: DataFrame) -> DataFrame:
+    """Some checkpointed rows of the listing, with their file's ``content`` and ``fetched_at``.
+
+    Files older than all of them stay unopened, and one that cannot be read is left out. A file
+    that was saved again since the listing comes with the ``VERSION`` that was really read.
+    """
+    since_1970 = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', modified_at)")
+    (oldest,) = wanted.select(F.min(since_1970)).first()
+    files = _binary_files(folder).where(
+        F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest))
+    )
+    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+    names = broadcast_if_small(wanted.drop("modified_at", "length"))
+    read = files.select(*_version(), content).join(names, "path")
+    return read.withColumn("fetched_at", F.coalesce("stamp", "modified_at"))
+
+
+def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
+    """The tickers of a Parquet table, or the lines of a ``.txt`` file."""
+    if path.endswith(".txt"):
+        return spark.read.text(path).toDF("ticker")
+    return spark.read.schema(SCHEMAS["watchlist"]).parquet(path).select("ticker")
 
 
 def whole_tables(spark: SparkSession, folder: str) -> Iterator[tuple[str, DataFrame]]:
@@ -68,4 +127,24 @@ def whole_tables(spark: SparkSession, folder: str) -> Iterator[tuple[str, DataFr
         if f"{name}.csv" in present:
             yield name, read_lookup_lines(spark, f"{folder}/{name}.csv").toDF(*columns_of(name))
     if "watchlist.txt" in present:
-        yield "watchlist", spark.read.text(f"{folder}/watchlist.txt").toDF("ticker")
+        yield "watchlist", read_watchlist(spark, f"{folder}/watchlist.txt")
+
+
+def _binary_files(folder: Folder, **options: str) -> DataFrame:
+    reader = folder.spark.read.format("binaryFile").options(**options)
+    reader = reader.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
+    return reader.load(folder.path, ignoreMissingFiles=True)
+
+
+def _version() -> list[Column]:
+    return [F.col("path"), in_utc("modificationTime").alias("modified_at"), F.col("length")]
+
+
+def _unlisted(folder: Folder, files: DataFrame) -> DataFrame:
+    """What a scan silently skips: empty files, and names that begin with ``_`` or a full stop."""
+    spark = folder.spark
+    known = small_frame(spark, zip(files.inputFiles()), "uri string")
+    paths = known.select(F.regexp_replace(unescaped("uri"), r"\A(\w+):///", "$1:/").alias("path"))
+    empty = paths.subtract(files.select("path")).withColumn("problem", F.lit("empty"))
+    hidden = [(path, "hidden_name") for path in folder.hidden_paths()]
+    return empty.union(small_frame(spark, hidden, "path string, problem string"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.folders import Folder
+from tickerloom.operators.versions import row_hash
 
 BAR_VALUES = ("open", "high", "low", "close", "volume")
 BAR_SCHEMA = ", ".join(["ticker string", "date date", *[f"{name} double" for name in BAR_VALUES]])
@@ -28,6 +30,9 @@ SCHEMAS = {
     "market_dim": "line_no bigint, market string, ticker string",
 }
 
+# A feed may have partition folders of this name, such as ``fetch_day=2024-02-01``.
+FETCH_DAY = "fetch_day"
+
 # By default a stream skips a file that is a week older than the newest one. No bar is too late.
 MAX_FILE_AGE = "36500d"
 
@@ -39,11 +44,16 @@ def columns_of(name: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Landing:
-    """Reads landed tables with their declared schemas. ``elsewhere`` relocates single tables."""
+    """Reads landed tables with their declared schemas.
+
+    ``elsewhere`` relocates single tables, and ``only_days`` narrows feeds to some of their
+    :meth:`partitions`.
+    """
 
     spark: SparkSession
     folder: str
     elsewhere: Mapping[str, str] = field(default_factory=dict)
+    only_days: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         """The Parquet file or folder of a table."""
@@ -55,4 +65,21 @@ class Landing:
 
     def read(self, name: str) -> DataFrame:
         """A landed table, as delivered; subfolders such as ``batch=1`` add no column."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))[columns_of(name)]
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if name in self.only_days:
+            rows = rows.where(_partition(rows).isin(*self.only_days[name]))
+        return rows[columns_of(name)]
+
+    def partitions(self, name: str) -> dict[str, str]:
+        """Per fetch day, a digest of its files' names, sizes and times. No file is opened.
+
+        A feed that is not partitioned by fetch day has one entry, under the empty text.
+        """
+        files = self.spark.read.format("binaryFile").load(self.path(name))
+        digest = F.sum(row_hash("path", "length", F.unix_micros("modificationTime")))
+        return dict(files.groupBy(_partition(files)).agg(digest.cast("string")).collect())
+
+
+def _partition(rows: DataFrame) -> Column:
+    day = F.col(FETCH_DAY) if FETCH_DAY in rows.columns else F.lit(None)
+    return F.coalesce(day.cast("string"), F.lit(""))

@@ -26,6 +26,7 @@ LIVE_PRICES = TableSpec(
     BAR_KEY,
     precedence=DELIVERY_ORDER,
     ordered_by="date",
+    history=True,
 )
 LIVE_KEYLESS_BARS = replace(specs.KEYLESS_BARS, name="quarantined_live_bars")
 

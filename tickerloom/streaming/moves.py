@@ -100,7 +100,8 @@ class MarketRelative(StreamJob):
             index_key = ["market_index", "date"]
             new_indices = index_keys.toDF(*index_key).withColumn("by_index", F.lit(True))
             return (
-                stocks.where(near_stocks | on_index_days)
+                stocks.where(on_index_days)
+                .union(near_stocks(stocks.where(~on_index_days)))
                 .join(self._assets, "ticker")
                 .join(stock_keys.withColumn("by_stock", F.lit(True)), list(BAR_KEY), "left")
                 .join(new_indices, index_key, "left")

@@ -1,4 +1,4 @@
-"""Headerless CSV copies of appended rows, for tools that cannot read Parquet and for recovery."""
+"""Headerless CSV copies of written rows, for tools that cannot read Parquet and for recovery."""
 
 from __future__ import annotations
 
@@ -7,32 +7,34 @@ from pyspark.sql import DataFrame
 from tickerloom.folders import Folder
 from tickerloom.operators.versions import latest
 from tickerloom.warehouse.csv import read_csv, write_csv
-from tickerloom.warehouse.table import APPEND, Table, batch_number
+from tickerloom.warehouse.table import APPEND, CHANGES, Table, batch_number
 
 
 class Mirror:
-    """One CSV folder for each batch ever appended to a table, under the batch's name.
+    """One CSV folder for each batch ever appended or upserted, under the batch's name.
 
     The names alone tell which batches are still to be copied. A rebuild empties the table but
-    not its mirror, which therefore gathers a key once per rebuild.
+    not its mirror, which therefore gathers a key once per rebuild or correction. Removals leave no
+    record.
     """
 
-    def __init__(self, table: Table, folder: Folder, staging: Folder) -> None:
-        self.folder = folder
+    def __init__(self, table: Table, staging: Folder) -> None:
+        self.folder = table.mirror_folder
         self._table = table
         self._staging = staging
 
     def pending(self) -> list[str]:
-        """The table's appended batches that the mirror lacks."""
+        """The table's appends and upserts that the mirror lacks."""
         copied = set(self.folder.names())
         written = self._table.folder.names()
-        return [name for name in written if name.endswith(APPEND) and name not in copied]
+        return [name for name in written if name.endswith((APPEND, CHANGES)) and name not in copied]
 
     def catch_up(self) -> None:
         """Copy the pending batches, leaving earlier records untouched."""
         for name in self.pending():
             with self._staging.draft() as draft:
-                write_csv(self._table.read_batches([name]), draft.path, header=False)
+                rows = self._table.read_batches([name], deletions=False)
+                write_csv(rows, draft.path, header=False)
                 draft.move_to(self.folder / name)
 
     def read(self) -> DataFrame:

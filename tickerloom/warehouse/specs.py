@@ -14,14 +14,15 @@ _FEATURES = ", ".join([_KEY, *[f"`{name}` double" for name in INDICATORS]])
 _PROFILE = ", ".join(f"{field.column} {field.type}" for field in PROFILE_FIELDS)
 _SYMBOLS = ", ".join(f"{kind.symbol_column} string" for kind in PROXY_KINDS)
 
-PRICES = TableSpec("prices", BAR_SCHEMA, BAR_KEY, ordered_by="date")
-FEATURES = TableSpec("features", _FEATURES, BAR_KEY, ordered_by="date")
+PRICES = TableSpec("prices", BAR_SCHEMA, BAR_KEY, ordered_by="date", history=True)
+FEATURES = TableSpec("features", _FEATURES, BAR_KEY, ordered_by="date", history=True)
 TARGETS = TableSpec(
     "targets",
     f"{_KEY}, future_return_5d double, future_return_20d double, target_5d int, target_20d int",
     BAR_KEY,
     mirrored=True,
     ordered_by="date",
+    history=True,
 )
 FUNDAMENTALS = TableSpec("fundamentals", f"{_KEY}, market_cap double, pe_ratio double", BAR_KEY)
 ASSETS = TableSpec(
@@ -55,6 +56,20 @@ REFRESHED_TABLES = (
     *PROXY_FEATURES.values(),
 )
 
+# The tickers that the nightly refresh keeps rows for. Their batches tell who came and went.
+WATCHLIST = TableSpec("watchlist", "ticker string", ("ticker",))
+PROXY_SYMBOLS = {
+    kind: TableSpec(f"{kind.name}_symbols", "ticker string", ("ticker",)) for kind in PROXY_KINDS
+}
+
+# The companies with one kind of symbol, for a load that has only that kind's lookup.
+ASSETS_OF_KIND = {
+    kind: TableSpec(
+        f"{kind.name}_assets", f"ticker string, {kind.symbol_column} string", ("ticker",)
+    )
+    for kind in PROXY_KINDS
+}
+
 PROFILE_HISTORY = TableSpec("profile_history", f"{_KEY}, {_PROFILE}", BAR_KEY)
 
 # Deliveries that no table can take are kept whole, under their delivery number.

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,6 +14,7 @@ from tickerloom.folders import Folder
 from tickerloom.session import fresh_folder
 from tickerloom.warehouse.csv import read_csv, write_csv
 from tickerloom.warehouse.mirror import Mirror
+from tickerloom.warehouse.progress import Progress
 from tickerloom.warehouse.table import Table, TableSpec
 
 log = logging.getLogger(__name__)
@@ -40,7 +42,8 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table of that declaration, which need not exist yet."""
-        return Table(spec, self.root / f"tables/{spec.name}", self.staging)
+        folders = (self.root / f"{part}/{spec.name}" for part in ("tables", "mirrors"))
+        return Table(spec, *folders, self.staging)
 
     def existing(self, specs: Iterable[TableSpec]) -> list[TableSpec]:
         """Those of the tables that have been created."""
@@ -48,7 +51,16 @@ class Warehouse:
 
     def mirror(self, spec: TableSpec) -> Mirror:
         """The CSV mirror of a table."""
-        return Mirror(self.table(spec), self.root / f"mirrors/{spec.name}", self.staging)
+        return Mirror(self.table(spec), self.staging)
+
+    def update_mirror(self, spec: TableSpec) -> None:
+        """Bring a table's mirror level with it, if it has one."""
+        if spec.mirrored:
+            self.mirror(spec).catch_up()
+
+    def progress(self, spec: TableSpec, job: str) -> Progress:
+        """A job's note on what a table has absorbed."""
+        return Progress(self.table(spec), job, self.staging)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A stored table as it is now."""
@@ -58,11 +70,13 @@ class Warehouse:
         """Add the rows with new keys, bring the mirror level with the table, and count them."""
         table = self.table(spec)
         table.compact_if_due()
-        added = table.append(rows, within)
-        log.info("%s: %d rows added", spec.name, added)
-        if spec.mirrored:
-            self.mirror(spec).catch_up()
-        return added
+        return self._appended(spec, table.append(rows, within))
+
+    def top_up(self, spec: TableSpec, rows: DataFrame) -> int:
+        """:meth:`append` for rows that are few beside the table, such as those of one day."""
+        table = self.table(spec)
+        table.compact_if_due()
+        return self._appended(spec, table.top_up(rows))
 
     def quarantine(self, spec: TableSpec, rows: DataFrame) -> int:
         """Set unusable rows aside, with a warning, and count those that were written.
@@ -76,11 +90,22 @@ class Warehouse:
             log.warning("%s: %d rows set aside", spec.name, added)
         return added
 
-    def sql(self, text: str, *specs: TableSpec) -> DataFrame:
-        """Answer a Spark SQL query in which the given stored tables go by their names."""
-        for spec in specs:
-            self.read(spec).createOrReplaceTempView(spec.name)
-        return self.spark.sql(text)
+    def sql(self, text: str, *specs: TableSpec, args: Mapping | None = None) -> DataFrame:
+        """Answer a Spark SQL query in which the given stored tables go by their names.
+
+        The names hold in this query alone, so the session's own views and tables are left as they
+        are. ``args`` gives the values of markers such as ``:ticker``, which are never read as SQL.
+        """
+        views = {spec.name: f"{spec.name}_{uuid.uuid4().hex}" for spec in specs}
+        scope = ", ".join(f"{name} AS (SELECT * FROM {view})" for name, view in views.items())
+        query = text.strip().removesuffix(";")
+        try:
+            for spec in specs:
+                self.read(spec).createTempView(views[spec.name])
+            return self.spark.sql(f"WITH {scope} ({query}\n)" if specs else query, dict(args or {}))
+        finally:
+            for view in views.values():
+                self.spark.catalog.dropTempView(view)
 
     def export_csv(self, name: str, rows: DataFrame) -> Export:
         """Overwrite ``exports/<name>`` with CSV part files, each with a header."""
@@ -105,3 +130,8 @@ class Warehouse:
                 edition = max(map(int, archive.names()), default=0) + 1
                 target.move_to(archive / f"{edition:08d}")
             draft.move_to(target)
+
+    def _appended(self, spec: TableSpec, added: int) -> int:
+        log.info("%s: %d rows added", spec.name, added)
+        self.update_mirror(spec)
+        return added

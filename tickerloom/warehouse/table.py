@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import takewhile
@@ -15,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.folders import Folder
+from tickerloom.operators.pruning import Narrowing
+from tickerloom.operators.shelves import RECENT, SHELF, spans_of, within_spans, write_shelved
 from tickerloom.operators.versions import earliest, latest
-from tickerloom.session import small_frame
+from tickerloom.session import checkpointed, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -24,15 +25,21 @@ APPEND = "append"
 CHANGES = "changes"
 SNAPSHOT = "snapshot"
 
+# Snapshots that only rewrite the rows which the table had already.
+COMPACTED = f"{SNAPSHOT}-compacted"
+SHELVED = f"{SNAPSHOT}-shelved"
+
 DELETED = "_deleted"
 
 # Between these numbers of batches, a table is compacted once it has grown by half.
 FEW_BATCHES = 16
 MANY_BATCHES = 512
 
-_SCHEMA_FILE = "_schema.json"
+# A history is shelved once its loose batches reach this size, and this share of the shelved one.
+SHELVING_BYTES = 32 * 2**20
+SHELVING_SHARE = 1 / 8
 
-Narrowing = Callable[[DataFrame], DataFrame]
+_SCHEMA_FILE = "_schema.json"
 
 
 class KeyViolation(ValueError):
@@ -54,7 +61,8 @@ class TableSpec:
     greatest in them counts, or the least with ``keep_earliest``, whenever it was written.
 
     Files are sorted by ``ordered_by``, and compaction also partitions them by its ranges, so that a
-    condition on that column skips the files, row groups and pages of other periods.
+    condition on that column skips the files, row groups and pages of other periods. A ``history``
+    of tickers and dates is compacted onto shelves instead; see :mod:`operators.shelves`.
     """
 
     name: str
@@ -64,6 +72,7 @@ class TableSpec:
     precedence: tuple[str, ...] = ()
     keep_earliest: bool = False
     ordered_by: str | None = None
+    history: bool = False
 
 
 class Table:
@@ -72,11 +81,16 @@ class Table:
     Spark writes a batch to the staging folder and one rename publishes it, so a stopped job
     leaves all of a batch or none. Batches never change: an upsert costs as much as its own rows,
     and a DataFrame from :meth:`read` keeps its content whatever is written later.
+
+    Numbers go on from those in ``mirror_folder``, so a table that was lost reuses none of them.
     """
 
-    def __init__(self, spec: TableSpec, folder: Folder, staging: Folder) -> None:
+    def __init__(
+        self, spec: TableSpec, folder: Folder, mirror_folder: Folder, staging: Folder
+    ) -> None:
         self.spec = spec
         self.folder = folder
+        self.mirror_folder = mirror_folder
         self._staging = staging
         self._spark = folder.spark
 
@@ -98,7 +112,7 @@ class Table:
     def batches(self) -> list[str]:
         """The batches that make up the table, oldest first: its last snapshot and all after it."""
         names = self.folder.names()
-        snapshots = [place for place, name in enumerate(names) if name.endswith(SNAPSHOT)]
+        snapshots = [place for place, name in enumerate(names) if SNAPSHOT in name]
         return names[max(snapshots, default=0) :]
 
     def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
@@ -109,14 +123,18 @@ class Table:
         batches = self.batches()
         settled = list(takewhile(lambda name: not name.endswith(CHANGES), batches))
         if settled == batches:
-            return narrow(self.read_batches(batches))
+            return narrow(self._scan(batches).drop(DELETED, "_batch")).drop(SHELF)
         older, newer = (narrow(self._scan(names)) for names in (settled, batches[len(settled) :]))
-        merged = self._merge(older, newer)
-        return merged.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, "_batch")
+        return _undeleted(self._merge(older.drop(SHELF), newer)).drop(DELETED, "_batch")
+
+    def around(self, keys: DataFrame) -> DataFrame:
+        """At least the stored rows of some keys: of a history, those in each ticker's span."""
+        return self.read(within_spans(spans_of(keys))) if self.spec.history else self.read()
 
-    def read_batches(self, names: list[str]) -> DataFrame:
-        """The rows of some batches, as written."""
-        return self._scan(names).drop(DELETED, "_batch")
+    def read_batches(self, names: list[str], deletions: bool = True) -> DataFrame:
+        """The rows of some batches, as written; perhaps without those that remove their key."""
+        rows = self._scan(names)
+        return (rows if deletions else _undeleted(rows)).drop(DELETED, "_batch", SHELF)
 
     def append(self, rows: DataFrame, within: Column | None = None) -> int:
         """Add the rows whose keys are not stored yet, and return their number.
@@ -130,6 +148,12 @@ class Table:
             rows = rows.join(stored, list(self.spec.key), "left_anti").select(rows.columns)
         return self._publish(APPEND, self._with_key_check(rows, ~within))
 
+    def top_up(self, rows: DataFrame) -> int:
+        """:meth:`append` for rows that are few beside the table, which is read only around them."""
+        rows = checkpointed(self._conform(rows))
+        new = rows.join(self.around(rows), list(self.spec.key), "left_anti").select(rows.columns)
+        return self._publish(APPEND, self._with_key_check(new))
+
     def upsert(self, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
         """Insert or replace rows by key, and remove those that are ``deleted``.
 
@@ -151,9 +175,20 @@ class Table:
     def compact(self) -> None:
         """Rewrite the table as one batch, so that reads have no changes to merge."""
         rows = self.read()
-        if self.spec.ordered_by:
-            rows = rows.repartitionByRange(self.spec.ordered_by, *self.spec.key)
-        self._publish(SNAPSHOT, rows)
+        # A partitioned write of no rows would leave no file to tell of the snapshot.
+        if self.spec.history and not rows.isEmpty():
+            self._publish(SHELVED, rows)
+        elif self.spec.ordered_by:
+            self._publish(COMPACTED, rows.repartitionByRange(self.spec.ordered_by, *self.spec.key))
+        else:
+            self._publish(COMPACTED, rows)
+
+    def shelve_if_due(self) -> None:
+        """Compact a history of which much lies outside the shelves, as after its first load."""
+        sizes = {name: (self.folder / name).size() for name in self.batches() if self.spec.history}
+        shelved = sum(size for name, size in sizes.items() if name.endswith(SHELVED))
+        if sum(sizes.values()) - shelved > max(SHELVING_BYTES, SHELVING_SHARE * shelved):
+            self.compact()
 
     def compact_if_due(self) -> None:
         """Compact a table of many batches, but never a large one for the sake of a few changes."""
@@ -167,7 +202,7 @@ class Table:
         """Empty the table."""
         self.create()
         if self.batches():
-            self._next_batch(SNAPSHOT).make()
+            self._publish(SNAPSHOT, self.read_batches([]))
 
     def _merge(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
         """The row that counts for each key. While changes are few, they alone are shuffled."""
@@ -182,21 +217,27 @@ class Table:
 
     def _publish(self, kind: str, rows: DataFrame) -> int:
         """Write a draft and make it the next batch; its rows are counted from the file footers."""
-        if self.spec.ordered_by:
-            rows = rows.sortWithinPartitions(self.spec.ordered_by)
         with self._staging.draft() as draft:
             try:
-                rows.write.parquet(draft.path)
+                self._write(kind, rows, draft.path)
             except SparkRuntimeException as error:
                 if error.getCondition() != "USER_RAISED_EXCEPTION":
                     raise
                 raise KeyViolation(error.getMessageParameters()["errorMessage"]) from None
             written = self._spark.read.schema(rows.schema).parquet(draft.path).count()
-            if written or kind == SNAPSHOT:
+            if written or SNAPSHOT in kind:
                 self._declare(rows.drop(DELETED).schema)
                 draft.move_to(self._next_batch(kind))
         return written
 
+    def _write(self, kind: str, rows: DataFrame, path: str) -> None:
+        if kind == SHELVED:
+            write_shelved(rows, path)
+        elif self.spec.ordered_by:
+            rows.sortWithinPartitions(self.spec.ordered_by).write.parquet(path)
+        else:
+            rows.write.parquet(path)
+
     def _with_key_check(self, rows: DataFrame, *faults: Column) -> DataFrame:
         """The same rows, but failing at a null or repeated key, or one with other ``faults``.
 
@@ -237,7 +278,8 @@ class Table:
             )
 
     def _next_batch(self, kind: str) -> Folder:
-        numbers = [int(name.split("-")[0]) for name in self.folder.names()]
+        names = self.folder.names() + self.mirror_folder.names()
+        numbers = [int(name.split("-")[0]) for name in names]
         return self.folder / f"{max(numbers, default=0) + 1:08d}-{kind}"
 
     def _scan(self, batches: list[str]) -> DataFrame:
@@ -246,9 +288,17 @@ class Table:
         if not batches:
             return small_frame(self._spark, [], schema.add("_batch", "integer"))
         paths = [f"{self.folder.path}/{name}" for name in batches]
+        if batches[0].endswith(SHELVED):
+            shelves = self._spark.read.schema(schema.add(SHELF, "integer")).parquet(paths[0])
+            later = self._scan(batches[1:]).withColumn(SHELF, F.lit(RECENT))
+            return shelves.withColumn("_batch", F.lit(0)).unionByName(later)
         return self._spark.read.schema(schema).parquet(*paths).withColumn("_batch", batch_number())
 
 
+def _undeleted(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED).eqNullSafe(True))
+
+
 def batch_number() -> Column:
     """The number of the batch folder that a row was just read from."""
     folder = F.substring_index("_metadata.file_path", "/", -2)
