@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import math
+import random
 import re
 
 import pytest
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import prose, with_clashes
 from tickerloom.llm.dom import parse
-from tickerloom.llm.main_text import composite_density, main_text, with_main_text
+from tickerloom.llm.main_text import composite_density, densest_subtree, main_text, with_main_text
 from tickerloom.llm.queries import page_texts, read_table
 from tickerloom.session import small_frame
 
@@ -40,6 +41,8 @@ ARTICLES = {
     "misleading wrapper": f'<div class="sidebar-right"><article>{HEADLINE}{BODY}</article></div>',
     "links inside": f"<div>{HEADLINE}{BODY}<div>More<ul>{LINKS}</ul></div></div>",
     "line breaks": f"<div>{HEADLINE}{'<br><br>'.join(BLOCKS[1:])}</div>",
+    "page builder": f'<article>{HEADLINE}<div class="maker-widget-box">{BODY}</div></article>',
+    "comments inside": f"<article>{HEADLINE}<div>{BODY}</div><div>{CHATTER}</div></article>",
     "open paragraphs": f"<div>{HEADLINE}{BODY.replace('</p>', '<b>')}</div>",
 }
 SURROUNDINGS = {
@@ -71,6 +74,78 @@ def test_the_article_is_found_whole_and_alone(article, surroundings):
     assert main_text(page).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("surroundings", SURROUNDINGS)
+@pytest.mark.parametrize("whole", ["article", "div"])
+@pytest.mark.parametrize("naming", ["section id", "section class", "div id", "div class"])
+def test_sections_named_after_their_topics_stay(surroundings, whole, naming):
+    blocks, sections = [BLOCKS[0]], ""
+    for number, topic in enumerate(["intro", "related-work", "side-effects", "binary-search"]):
+        paragraphs = [prose(10 * number + n, 40, 40) for n in range(4)]
+        blocks += [topic, *paragraphs]
+        sections += f'<{naming}="{topic}"><h2>{topic}</h2><p>{"<p>".join(paragraphs)}</{naming}>'
+    page = SURROUNDINGS[surroundings].format(f"<{whole}>{HEADLINE}{sections}</{whole}>")
+    assert main_text(page).split("\n") == blocks
+
+
+@pytest.mark.parametrize("whole", ["article", "div"])
+@pytest.mark.parametrize("heading", ["h2", "h3"])
+@pytest.mark.parametrize(
+    "wrapper", ['div class="content-sidebar-wrap"', 'div class="widget Blog"', "form", "aside"]
+)
+def test_no_label_vetoes_the_densest_subtree(whole, heading, wrapper):
+    article = f"<{whole}>{HEADLINE.replace('h1', heading)}{BODY}</{whole}>"
+    sidebar = f'<div class="sidebar">{prose(5, 30)}</div>'
+    footer = f"<footer>{prose(6, 30)}</footer>"
+    page = f"<ul>{LINKS}</ul><{wrapper}>{article}{sidebar}</{wrapper}>{footer}"
+    assert main_text(page).split("\n") == BLOCKS
+
+
+def random_tree(draw: random.Random, depth: int) -> list | tuple[int, int]:
+    """A list of subtrees, or a paragraph's numbers of plain and of linked characters."""
+    if not depth or draw.random() < 0.3:
+        return draw.randint(2, 300), draw.choice([0, 0, draw.randint(1, 200)])
+    return [random_tree(draw, depth - 1) for _ in range(draw.randint(1, 4))]
+
+
+def as_html(tree: list | tuple[int, int], name: str, elements: dict[str, list[str]]) -> str:
+    """The markup of a tree. ``elements`` gathers that of each element's children, by its class."""
+    if isinstance(tree, tuple):
+        elements[name] = ["x" * tree[0] + (f"<a href=/>{'y' * tree[1]}</a>" if tree[1] else "")]
+    else:
+        elements[name] = [as_html(child, f"{name}-{n}", elements) for n, child in enumerate(tree)]
+    return f"<div class={name}>{''.join(elements[name])}</div>"
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_the_core_has_the_greatest_density_sum_counted_from_the_markup(seed):
+    elements = {}
+    page = as_html(random_tree(random.Random(seed), 4), "n", elements)
+
+    def density(markup: str) -> float:
+        plain, linked, links = map(markup.count, ["x", "y", "<a"])
+        chars, tags = plain + linked, max(links + markup.count("<div", 1), 1)
+        usual = max(page.count("y"), 1) / (page.count("x") + page.count("y")) * chars
+        base = math.log(max(chars / plain * linked + usual, 1) + math.e)
+        return chars / tags * math.log(max(chars / max(linked, 1) * tags / max(links, 1), 2), base)
+
+    sums = {name: sum(map(density, parts)) for name, parts in (elements | {"": [page]}).items()}
+    assert sums[densest_subtree(parse(page)).css_class] == pytest.approx(max(sums.values()))
+
+
+def test_density_finds_the_articles_once_all_labels_are_gone(spark, medium_dir, monkeypatch):
+    pages = [row.html for row in read_table(spark, medium_dir, "pages").collect()]
+    articles = {page: text for page in pages if len(text := main_text(page)) > 500}
+
+    def share_found() -> float:
+        bare = (re.sub(r"<(/?)(article|nav|footer|div)[^>]*", r"<\1div", page) for page in articles)
+        texts = (main_text(page.replace("h1>", "p>")) for page in bare)
+        return sum(map(str.__eq__, texts, articles.values())) / len(articles)
+
+    assert share_found() >= 0.99
+    monkeypatch.setattr("tickerloom.llm.main_text.composite_density", lambda *_: 1.0)
+    assert share_found() < 0.9
+
+
 def test_the_density_of_a_hand_counted_node():
     body, division, *_ = parse('<div><p>0123456789</p><p>01234<a href="/">56789</a></p></div>01234')
     base = math.log(20 / 15 * 5 + 5 / 25 * 20 + math.e)

@@ -1,13 +1,14 @@
-"""A forgiving reading of HTML as a tree of blocks, with the page's furniture marked.
+"""A forgiving reading of HTML as a tree of blocks, each with a weight from its labels.
 
-Furniture is what the page itself labels as a menu, footer, advert, comment and the like.
+Furniture is what stands around an article: menus, footers, adverts, comments and the like. Labels
+suggest it but can mislead, so they only lower the weight with which an element's text counts.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Container, Iterator, Sequence
+from collections.abc import Container
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -25,8 +26,8 @@ TEXT_TAGS = HEADINGS | _set_of(
 _LAYOUT_TAGS = _set_of(
     "article center details div fieldset hgroup legend main section td tfoot th thead tr"
 )
-_FURNITURE_TAGS = _set_of("aside dialog footer form menu nav search")
-_BLOCK_TAGS = TEXT_TAGS | _LAYOUT_TAGS | _FURNITURE_TAGS | {"header"}
+_FURNITURE_TAGS = _set_of("aside dialog footer menu nav search")
+_BLOCK_TAGS = TEXT_TAGS | _LAYOUT_TAGS | _FURNITURE_TAGS | {"form", "header"}
 
 # Elements whose content a reader never sees as text.
 _UNSEEN_TAGS = _set_of(
@@ -45,18 +46,34 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _OVERLONG_NUMBER = re.compile(r"&#\d{100,};?")
 
-# The roles, and the words in classes and ids, by which sites label the parts of a page.
+# The weight of an element that is plainly labelled as furniture, of one whose label sites also put
+# around whole articles, and of one whose name merely contains a telling word.
+FURNITURE, FRAME, DOUBTFUL = 0.01, 0.25, 0.5
+
+# Words in roles, classes and ids: those for furniture, those for frames, those that name furniture
+# only on their own, and those that add no meaning to a name.
 _FURNITURE_WORDS = _set_of(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
-    copyright dialog disclaimer disqus foot footer form gdpr masthead menu menubar modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply
-    respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar topnav trending widget"""
+    """ad ads adsense advert advertisement advertising adverts alertdialog breadcrumb breadcrumbs
+    comment commentlist comments complementary consent contentinfo cookie cookies disqus footer gdpr
+    masthead menubar nav navbar newsletter pagination popup promo signup sponsor sponsored subscribe
+    toolbar topbar topnav"""
+)
+_FRAME_WORDS = _set_of("form side sidebar widget")
+_VAGUE_WORDS = _set_of(
+    """alert banner copyright dialog disclaimer discussion foot menu modal navigation notice pager
+    recommended related replies reply respond search share sharing social trending"""
+)
+_FILLER_WORDS = _set_of(
+    """area article articles bar block bottom box buttons container content icons inner item left
+    links list main outer page panel post posts reader right section site slot stories top user wrap
+    wrapper"""
 )
+_TELLING_WORDS = _FURNITURE_WORDS | _FRAME_WORDS | _VAGUE_WORDS
 _HEADER_WORDS = _set_of("head header")
 _ARTICLE_WORDS = _set_of("article entry post story")
 
+_NAMING = _set_of("role class id")
+
 # Classes such as "has-sidebar", "tag-cookies" or the generated "x3ad9f" do not name an element.
 _NOT_A_NAME = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*|\b[a-z]*\d+[a-z]\w*")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -68,18 +85,18 @@ class Node:
     """A block element, or, with an empty ``tag``, the ``text`` between two block boundaries.
 
     Inline elements are part of that text, and only the links among them count as tags. The counts
-    cover the node's subtree. Text in furniture counts as link text, since it leads elsewhere too.
+    cover the node's subtree, once :func:`add_up` has run. A hidden element has no ``weight``.
     """
 
     tag: str
     parent: Node | None = None
     css_class: str = ""
     labels: frozenset[str] = frozenset()
-    is_furniture: bool = False
+    weight: float = 1.0
     children: list[Node] = field(default_factory=list)
     text: str = ""
     chars: int = 0
-    link_chars: int = 0
+    link_chars: float = 0
     tags: int = 0
     link_tags: int = 0
 
@@ -95,29 +112,25 @@ def parse(html: str) -> list[Node]:
     """All nodes in page order, starting with the body. Any text is accepted, at any depth."""
     builder = _TreeBuilder()
     builder.read(html.removeprefix("\N{BYTE ORDER MARK}"))
-    _mark_furniture(builder.nodes)
-    for node in builder.nodes[:0:-1]:
-        if node.is_furniture:
-            node.link_chars = node.chars
-        node.parent.chars += node.chars
-        node.parent.link_chars += node.link_chars
-        node.parent.tags += node.tags + bool(node.tag)
-        node.parent.link_tags += node.link_tags
+    _weigh_by_content(builder.nodes)
+    add_up(builder.nodes)
     return builder.nodes
 
 
-def walk(roots: Sequence[Node], skips: Callable[[Node], bool] | None = None) -> Iterator[Node]:
-    """The subtrees in page order, less furniture, empty nodes and those that ``skips`` names."""
-    stack = list(reversed(roots))
-    while stack:
-        node = stack.pop()
-        if node.chars and not node.is_furniture and not (skips and skips(node)):
-            yield node
-            stack += reversed(node.children)
+def add_up(nodes: list[Node]) -> None:
+    """Count each subtree. The text that a child's weight discounts is link text to its parent."""
+    for node in reversed(nodes):
+        if node.tag:
+            node.chars = node.link_chars = node.tags = node.link_tags = 0
+        for child in node.children:
+            node.chars += child.chars
+            node.link_chars += child.chars - child.weight * (child.chars - child.link_chars)
+            node.tags += child.tags + bool(child.tag)
+            node.link_tags += child.link_tags
 
 
-def _mark_furniture(nodes: list[Node]) -> None:
-    """Believe the labels, except on wrappers of the whole article and on its own header."""
+def _weigh_by_content(nodes: list[Node]) -> None:
+    """Ignore the labels on evident wrappers of the article, and discount the page's own header."""
 
     def holders(tags: Container[str]) -> set[Node]:
         found = set()
@@ -137,10 +150,11 @@ def _mark_furniture(nodes: list[Node]) -> None:
         is_article = node.tag in ("article", "main") or node.labels & _ARTICLE_WORDS
         if is_article or node.parent in in_article:
             in_article.add(node)
-        if node.tag in _FURNITURE_TAGS or node.labels & _FURNITURE_WORDS:
-            node.is_furniture |= node not in wrappers
-        elif node.tag == "header" or (node.tag == "div" and node.labels & _HEADER_WORDS):
-            node.is_furniture |= node not in headed or node not in in_article
+        is_header = node.tag == "header" or (node.tag == "div" and node.labels & _HEADER_WORDS)
+        if is_header and (node not in headed or node not in in_article):
+            node.weight = min(node.weight, FURNITURE)
+        if node.weight and node in wrappers:
+            node.weight = 1.0
 
 
 class _TreeBuilder:
@@ -234,10 +248,9 @@ class _TreeBuilder:
         self._end_text()
         while self._current.tag == "p" or self._current.tag in self._IMPLIED_ENDS.get(tag, ()):
             self._end_block()
-        css_class, labels = attributes.get("class", ""), _labels(tag, attributes)
-        self._current = self._add(
-            Node(tag, self._current, css_class, labels, _is_hidden(attributes))
-        )
+        node = Node(tag, self._current, attributes.get("class", ""))
+        node.labels, node.weight = _labels_and_weight(tag, attributes)
+        self._current = self._add(node)
         self._open[tag] += 1
 
     def _end_block(self) -> str:
@@ -247,11 +260,25 @@ class _TreeBuilder:
         return ended.tag
 
 
-def _labels(tag: str, attributes: dict[str, str]) -> frozenset[str]:
-    """The words of an element's role, class and id. A heading's id only repeats its text."""
-    keys = ("role", "class") if tag in HEADINGS else ("role", "class", "id")
-    names = _NOT_A_NAME.sub("", " ".join([attributes.get(key, "") for key in keys]))
-    return frozenset(map(str.lower, _LABEL_WORD.findall(names)))
+def _labels_and_weight(tag: str, attributes: dict[str, str]) -> tuple[frozenset[str], float]:
+    """The words of an element's role, classes and id. A heading's id only repeats its text."""
+    labels, weight = set(), FURNITURE if tag in _FURNITURE_TAGS else FRAME if tag == "form" else 1.0
+    for key in attributes.keys() & ({"role", "class"} if tag in HEADINGS else _NAMING):
+        for name in _NOT_A_NAME.sub("", attributes[key]).split():
+            words = set(map(str.lower, _LABEL_WORD.findall(name)))
+            labels |= words
+            weight = min(weight, _weight_of_name(words, may_be_topic=key == "id"))
+    return frozenset(labels), 0.0 if _is_hidden(attributes) else weight
+
+
+def _weight_of_name(words: set[str], may_be_topic: bool) -> float:
+    if not words & _TELLING_WORDS:
+        return 1.0
+    if words <= _FRAME_WORDS | _FILLER_WORDS:
+        return FRAME
+    if words <= _TELLING_WORDS | _FILLER_WORDS or (words & _FURNITURE_WORDS and not may_be_topic):
+        return FURNITURE
+    return DOUBTFUL
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -4,24 +4,31 @@ A node's density is its characters per tag, discounted for its links. The node w
 the greatest sum of densities is the core of the article. The least density on the path from the
 body to that core is the threshold: parts beside the core must reach it to be taken, and lists of
 links inside it go if they miss it.
+
+Labels scale the sums, but any subtree that is dense enough becomes the core, and the labels on the
+path to it are then taken to be wrong.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickerloom.llm.batches import apply_kernel
-from tickerloom.llm.dom import HEADINGS, TEXT_TAGS, Node, parse, walk
+from tickerloom.llm.dom import DOUBTFUL, FRAME, FURNITURE, HEADINGS, TEXT_TAGS, Node, add_up, parse
 from tickerloom.llm.texts import whole_text
 
 # The text under the headline counts this many times, or a brief note would lose to its comments.
 LEAD_WEIGHT = 4.0
 
+# Furniture with less plain text than this is no article, even on a page that has nothing else.
+MIN_MISLABELLED_CHARS = 400
+
 _LINK_LIST_TAGS = frozenset({"center", "div", "dl", "ol", "section", "table", "td", "ul"})
 
 
@@ -45,38 +52,66 @@ def main_text(html: str) -> str:
     Of subtrees that tie for the greatest sum, the first in the page is taken.
     """
     nodes = parse(html)
-    return "\n".join(_Page(nodes).blocks()) if nodes[0].chars > nodes[0].link_chars else ""
+    core = densest_subtree(nodes)
+    return "\n".join(_Article(nodes, _section_of(core)).blocks()) if core else ""
 
 
 def composite_density(node: Node, body: Node) -> float:
     """Characters per tag, times a logarithm that shrinks as links take over the node."""
     chars, tags = node.chars, max(node.tags, 1)
-    if chars == node.link_chars:
+    if chars <= node.link_chars:
         return 0.0
     own_links = chars / (chars - node.link_chars) * node.link_chars
     usual_links = max(body.link_chars, 1) / body.chars * chars
     base = math.log(max(own_links + usual_links, 1) + math.e)
     rarity = chars / max(node.link_chars, 1) * tags / max(node.link_tags, 1)
-    return chars / tags * math.log(rarity, base)
-
-
-class _Page:
-    """A page that has some plain text, with its densities, its core and its threshold."""
-
-    def __init__(self, nodes: list[Node]) -> None:
-        self._body = nodes[0]
-        self._density = {node: composite_density(node, self._body) for node in nodes}
-        self._content = list(walk([self._body]))
-        self._headline, lead = self._headline_and_lead()
+    return chars / tags * math.log(max(rarity, 2), base)
+
+
+def densest_subtree(nodes: list[Node]) -> Node | None:
+    """The node with the greatest weighted sum of its children's densities, if any has text."""
+    body, trust = nodes[0], {None: 1.0}
+    for node in nodes:
+        trust[node] = trust[node.parent] * node.weight
+    lead = _lead(nodes, trust)
+
+    def density_sum(node: Node) -> float:
+        if trust[node] <= FURNITURE and node.chars - node.link_chars < MIN_MISLABELLED_CHARS:
+            return 0.0
+        children = (child for child in node.children if child.weight > FURNITURE)
+        total = sum(trust[child] * composite_density(child, body) for child in children)
+        return total * LEAD_WEIGHT if node is lead else total
+
+    core = max(nodes, key=density_sum)
+    return core if density_sum(core) > 0 else None
+
+
+def _lead(nodes: list[Node], trust: dict[Node | None, float]) -> Node | None:
+    """The section of the first plain text after the last of the most trusted top headings."""
+    headings = [node for node in reversed(nodes) if node.tag == "h1" and trust[node] > FURNITURE]
+    headline = max(headings, key=trust.get, default=None)
+    for node in nodes[nodes.index(headline) :] if headline else ():
+        is_plain = node.text and node.chars > 2 * node.link_chars
+        if is_plain and node.parent.tag not in HEADINGS and trust[node] > trust[headline] * FRAME:
+            return _section_of(node)
+    return None
+
+
+class _Article:
+    """A core with its page's densities, its threshold and its headline."""
+
+    def __init__(self, nodes: list[Node], core: Node) -> None:
+        self._body, self._path = nodes[0], core.path()
+        if any(node.weight < 1 for node in self._path):
+            for node in self._path:
+                node.weight = 1.0
+            add_up(nodes)
+        self._content = list(_walk([self._body]))
+        self._threshold = min(map(self._density, self._path))
+        self._element = next((node for node in self._path if node.tag == "article"), None)
+        self._headline = self._find_headline()
         self._titled = set(self._headline.path() if self._headline else ())
 
-        def density_sum(node: Node) -> float:
-            total = sum(self._density[child] for child in node.children)
-            return total * LEAD_WEIGHT if node is lead else total
-
-        self._path = _section_of(max(self._content, key=density_sum)).path()
-        self._threshold = min(self._density[node] for node in self._path)
-
     def blocks(self) -> list[str]:
         """The texts of the article's blocks."""
         link_excess = Counter()
@@ -84,56 +119,86 @@ class _Page:
             link_excess[node] += 2 * node.link_chars - node.chars if node.text else 0
             link_excess[node.parent] += link_excess[node]
 
-        def is_link_list(node: Node) -> bool:
-            is_sparse = self._density[node] < self._threshold
-            return is_sparse and node.tag in _LINK_LIST_TAGS and link_excess[node] > 0
+        def is_noise(node: Node) -> bool:
+            if node.tag in _LINK_LIST_TAGS and link_excess[node] > 0:
+                return self._density(node) < self._threshold
+            is_doubted = node.weight < 1 and not _opening_heading(node)
+            return is_doubted and self._density(node) < self._threshold * (1 - node.weight)
+
+        return [node.text for node in _walk(self._parts(), is_noise) if node.text]
 
-        return [node.text for node in walk(self._parts(), is_link_list) if node.text]
+    def _density(self, node: Node) -> float:
+        return composite_density(node, self._body) if node.weight >= DOUBTFUL else 0.0
 
-    def _headline_and_lead(self) -> tuple[Node | None, Node | None]:
-        """The last top-level heading, and the section of the first plain text after it."""
-        headline = lead = None
-        for node in self._content:
-            if node.tag == "h1":
-                headline, lead = node, None
-            elif headline and not lead and node.text and node.parent.tag not in HEADINGS:
-                lead = _section_of(node) if node.chars > 2 * node.link_chars else None
-        return headline, lead
+    def _find_headline(self) -> Node | None:
+        """The top heading of the ``article`` element around the core, or the page's last ``h1``."""
+        if self._element:
+            own = (node for node in _walk([self._element]) if node.tag in HEADINGS)
+            return min(own, key=lambda node: node.tag, default=None)
+        return next((node for node in reversed(self._content) if node.tag == "h1"), None)
 
     def _parts(self) -> list[Node]:
-        """The core and what continues it, up to the end of its article or to its headline."""
-        articles = [node for node in self._path if node.tag == "article"]
-        if articles:
-            return articles[:1]
+        """The core and what continues it, up to its headline or the end of its ``article``."""
         parts = self._path[:1]
         for inner, outer in pairwise(self._path):
-            if inner in self._titled:
+            if inner is self._element or (inner in self._titled and not self._element):
                 break
             siblings, here = outer.children, outer.children.index(inner)
-            taken = [place for place, node in enumerate(siblings) if self._continues(node, inner)]
+            taken = [n for n, node in enumerate(siblings) if self._continues(node, inner, n < here)]
             first, last = min([here, *taken]), max([here, *taken])
             while first and siblings[first - 1].tag in HEADINGS:
                 first -= 1
             parts = siblings[first:here] + parts + siblings[here + 1 : last + 1]
-            opening = next(node for node in walk(parts) if node.text)
-            if self._titled.intersection(siblings[:first]) and opening.parent.tag not in HEADINGS:
+            if self._titled.intersection(siblings[:first]) and self._lacks_headline(parts):
                 parts.insert(0, self._headline)
         return parts
 
-    def _continues(self, sibling: Node, part: Node) -> bool:
+    def _lacks_headline(self, parts: list[Node]) -> bool:
+        """Outside an ``article``, parts with one opening heading have a title of their own."""
+        opening = _opening_heading(*parts)
+        alike = sum(node.tag == opening for node in _walk(parts)) if opening else 0
+        return self._element is not None or alike != 1
+
+    def _continues(self, sibling: Node, part: Node, is_earlier: bool) -> bool:
         """Whether a sibling carries on a part: as dense text, or as a section of the same kind.
 
-        Under the headline, such a section may be brief if it holds nothing but running text.
+        Under the headline, such a section may be brief if it holds nothing but running text. Inside
+        an ``article`` so may paragraphs, and whatever plain text leads up to the part.
         """
-        is_dense = self._density[sibling] >= self._threshold
+        if sibling.weight < DOUBTFUL or sibling.chars <= sibling.link_chars:
+            return False
+        is_dense = self._density(sibling) >= self._threshold
         is_inner = sibling.parent is not self._body
-        if (sibling.tag, sibling.css_class) != (part.tag, part.css_class):
-            return is_dense and is_inner and sibling.tag in TEXT_TAGS
         is_flat = all(child.tag in TEXT_TAGS or child.text for child in sibling.children)
+        if self._element and (sibling.tag in TEXT_TAGS or sibling.text or (is_earlier and is_flat)):
+            return sibling.chars > 2 * sibling.link_chars
+        if sibling.tag != part.tag:
+            return is_dense and is_inner and sibling.tag in TEXT_TAGS
+        heading = _opening_heading(sibling) if is_flat and is_inner else ""
+        if heading and heading == _opening_heading(part):
+            return True
+        if sibling.css_class != part.css_class and not (part.tag == "section" and is_flat):
+            return False
         is_named = part.css_class != "" or part.tag == "section"
         return (is_dense and is_named) or (is_flat and is_inner and sibling.parent in self._titled)
 
 
+def _walk(roots: Sequence[Node], skips: Callable[[Node], bool] | None = None) -> Iterator[Node]:
+    """The subtrees in page order, less furniture, frames, empty nodes and any that ``skips``."""
+    stack = list(reversed(roots))
+    while stack:
+        node = stack.pop()
+        if node.chars and node.weight >= DOUBTFUL and not (skips and skips(node)):
+            yield node
+            stack += reversed(node.children)
+
+
+def _opening_heading(*roots: Node) -> str:
+    """The tag of the heading that some subtrees begin with, or nothing."""
+    tag = next((node.parent.tag for node in _walk(roots) if node.text), "")
+    return tag if tag in HEADINGS else ""
+
+
 def _section_of(node: Node) -> Node:
     """The node itself, or for a paragraph, list or the like, the element that arranges it."""
     while not node.tag or node.tag in TEXT_TAGS or node.tag == "header":
