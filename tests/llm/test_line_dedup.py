@@ -8,7 +8,7 @@ from os.path import commonprefix
 
 from tests.frames import tuples
 from tests.llm.corpora import documents, odd_documents, prose
-from tickerloom.llm.line_dedup import MIN_RUN_CHARS, delete_repeated_runs
+from tickerloom.llm.line_dedup import delete_repeated_runs
 from tickerloom.llm.queries import deduplicated_lines, read_table
 from tickerloom.llm.suffix_array import longest_earlier_runs, named_suffixes, suffix_array
 from tickerloom.session import small_frame
@@ -26,10 +26,10 @@ def earlier_runs(sequences: list[list]) -> list[tuple[int, int, int]]:
     return runs
 
 
-def deduplicated(texts: list[str], min_chars: int) -> list[str]:
+def deduplicated(texts: list[str]) -> list[str]:
     lines, deleted = [text.split("\n") for text in texts], set()
     for number, start, length in earlier_runs(lines):
-        if sum(map(len, lines[number][start : start + length])) >= min_chars:
+        if "".join(lines[number][start : start + length]).strip():
             deleted.update((number, line) for line in range(start, start + length))
     return [
         "\n".join(x for at, x in enumerate(own) if (n, at) not in deleted)
@@ -70,7 +70,7 @@ def test_maximal_runs_go_and_first_copies_and_short_repeats_stay(spark):
     ]
     found = {
         row.doc_id: (row.text, row.deleted_runs)
-        for row in delete_repeated_runs(documents(spark, rows)).collect()
+        for row in delete_repeated_runs(documents(spark, rows), min_chars=20).collect()
     }
     assert found == {
         1: (rows[2][1], []),
@@ -81,6 +81,12 @@ def test_maximal_runs_go_and_first_copies_and_short_repeats_stay(spark):
     } | dict.fromkeys(range(10, 300), ("", [(0, 1)]))
 
 
+def test_by_default_a_short_copy_goes_and_only_blank_runs_stay(spark):
+    rows = [(n, f"first {n}\n \nsecond {n}\nAccept cookies\nthird {n}\n}}") for n in range(50)]
+    expected = [rows[0], *((n, f"first {n}\n \nsecond {n}\nthird {n}") for n in range(1, 50))]
+    assert tuples(delete_repeated_runs(documents(spark, rows)).select("doc_id", "text")) == expected
+
+
 def test_odd_rows_without_copies_stay_as_they_are(spark):
     odd = odd_documents(spark)
     result = delete_repeated_runs(odd)
@@ -108,4 +114,4 @@ def test_one_line_over_and_over_stays_once(spark):
 def test_the_query_matches_direct_comparison(spark, medium_dir):
     rows = read_table(spark, medium_dir, "documents").orderBy("doc_id").collect()
     found = deduplicated_lines(spark, medium_dir).orderBy("doc_id").collect()
-    assert [row.text for row in found] == deduplicated([row.text for row in rows], MIN_RUN_CHARS)
+    assert [row.text for row in found] == deduplicated([row.text for row in rows])

@@ -20,19 +20,17 @@ from tickerloom.llm.texts import document_key, whole_text
 from tickerloom.operators.skew import salted_join
 from tickerloom.session import checkpointed
 
-# Shorter runs, such as a blank line, a closing brace or "Yes.", recur without being copies.
-MIN_RUN_CHARS = 20
-
 _RUNS = "array<struct<first_line: int, n_lines: int>>"
 _ARROW_RUNS = pa.list_(pa.struct({"first_line": pa.int32(), "n_lines": pa.int32()}))
 
 
-def delete_repeated_runs(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def delete_repeated_runs(documents: DataFrame, min_chars: int = 1) -> DataFrame:
     """Every row with its ``text`` rid of the runs of lines that already occurred earlier.
 
     Lines end at line feeds and match exactly. Earlier means in a lesser ``doc_id``, null being
-    last, or starting further up in the same text. A run goes if it cannot be extended and has at
-    least ``min_chars`` characters besides line feeds, so the first copy of any line stays.
+    last, or starting further up in the same text. A run goes if it cannot be extended, so the
+    first copy of any line stays. Blank runs stay too, as they only set paragraphs apart. A greater
+    ``min_chars``, counted over trimmed lines, also spares short ones such as a closing brace.
 
     ``deleted_runs`` lists each run's ``first_line``, from 0, and ``n_lines``; runs may overlap. It
     replaces a column of that name, and other columns stay. A text without such runs stays as it
@@ -109,7 +107,7 @@ def _edits(min_chars: int, rows: pa.StructArray) -> pa.Array:
 def _edit(text: str, runs: list[dict], min_chars: int) -> dict:
     """The text without those of its sorted runs that are maximal and long enough, if any are."""
     lines = text.split("\n")
-    chars_before = [0, *accumulate(map(len, lines))]
+    chars_before = [0, *accumulate(len(line.strip()) for line in lines)]
     kept, deleted, reached = [], [], 0
     for run in runs:
         start, end = run["first_line"], run["first_line"] + run["n_lines"]
