@@ -1,13 +1,15 @@
-"""Salting a frequent line, chunk, fingerprint or source changes no result."""
+"""Salting a frequent line, chunk, fingerprint, code or source changes no result."""
 
 from __future__ import annotations
 
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.frames import tuples
 from tests.llm.corpora import documents, prose
+from tickerloom.llm.hamming_search import nearest_codes
 from tickerloom.llm.line_dedup import delete_repeated_runs
 from tickerloom.llm.mixing import mix_documents, mix_plan
 from tickerloom.llm.queries import TRAINING_MIX, encoded_with_digests
@@ -34,3 +36,14 @@ def test_salted_and_plain_joins_agree(spark, monkeypatch, name):
     monkeypatch.setattr(skew, "CROWDED_ROWS", 4)
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     assert tuples(OPERATORS[name](corpus)) == plain
+
+
+def test_the_queries_of_a_frequent_code_are_answered_by_many_tasks(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(skew, "CROWDED_ROWS", 20)
+    codes = session.range(300, numPartitions=8).withColumn("code", F.expr("array(5L)"))
+    found = nearest_codes(codes, codes, 4, 1).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in found) == [(n, 1, int(n == 0)) for n in range(300)]
+    assert len({row.task for row in found}) > 2

@@ -70,3 +70,11 @@ def test_the_query_searches_for_every_twentieth_embedding(spark, small_dir):
     signs = {row.vec_id: np.array(row.embedding) > 0 for row in rows}
     expected = brute_force(signs, [n for n in signs if n % 20 == 0], 10)
     assert tuples(hamming_neighbours(spark, small_dir)) == expected
+
+
+def test_embeddings_of_each_length_are_searched_among_themselves(spark, tmp_path):
+    rows = [(0, [1, 1]), (1, [1, -1]), (2, [1, 1]), (20, [1, 1, 1]), (21, [-1, -1, 1]), (22, [1])]
+    embeddings = small_frame(spark, rows, "vec_id bigint, embedding array<double>")
+    embeddings.write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = hamming_neighbours(spark, str(tmp_path))
+    assert tuples(found) == [(0, 1, 2, 0), (0, 2, 1, 1), (20, 1, 21, 2)]

@@ -21,7 +21,7 @@ NULL_RESULTS = {
     queries.hamming_neighbours: [],
     queries.quality_scores: [(None, False, 0, 0)],
     queries.source_mix: [(None, 0, 0, 0, 0, 0, None)],
-    queries.document_sketches: [(None, [])],
+    queries.document_sketches: [(None, [], False)],
     queries.bpe_round_trip: [(None, 0, NOTHING_SHA256, NOTHING_SHA256)],
     queries.page_texts: [(None, None, "", 0)],
     queries.simhash_groups: [(None, "0" * 16, None)],

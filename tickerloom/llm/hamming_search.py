@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.batches import spread
 from tickerloom.operators.shards import probe_shards
-from tickerloom.operators.skew import broadcast_if_small
+from tickerloom.operators.skew import broadcast_if_small, salted_join
 from tickerloom.session import checkpointed
 
 CELL_ROWS = 32_768
@@ -102,7 +102,7 @@ def nearest_codes(
     index = checkpointed(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
     answers = _search(index, queries.select("code").distinct(), bits, k + 1, cell_rows)
     others = F.slice(F.filter("matches", lambda match: match["id"] != F.col("query_id")), 1, k)
-    answered = queries.withColumnRenamed("id", "query_id").join(answers, "code")
+    answered = salted_join(queries.withColumnRenamed("id", "query_id"), answers, ["code"])
     ranked = answered.select("query_id", F.posexplode(others).alias("place", "match"))
     return ranked.select(
         "query_id", (F.col("place") + 1).alias("rank"), "match.id", "match.distance"

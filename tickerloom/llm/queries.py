@@ -8,6 +8,7 @@ embedding, label). Tokenizer files lie in ``tokenizer_dir``, by default the fold
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from tickerloom.llm.mixing import Recipe, cycling_weights, mix_plan
 from tickerloom.llm.quality import QUALITY_THRESHOLD, fit_quality, quality_score
 from tickerloom.llm.secret_scan import RANDOM, SHAPES, find_secrets, spelt_out
 from tickerloom.llm.simhash import near_duplicate_groups
-from tickerloom.llm.sketches import with_sketch
+from tickerloom.llm.sketches import Sketcher, with_sketch
 from tickerloom.llm.token_counts import UnigramVocabulary, with_token_count
 from tickerloom.llm.toxicity import TOXICITY_THRESHOLD, fit_toxicity, toxicity_score
 
@@ -56,16 +57,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other embeddings, by the signs of their components, of every twentieth id.
 
-    Codes have as many bits as most embeddings have components; the other embeddings have none.
+    A code has a bit per component, so embeddings of each length are searched among themselves.
     """
-    embeddings = read_table(spark, data_dir, "embeddings")
-    sizes = embeddings.groupBy(F.size("embedding").alias("bits")).count().where("bits > 0")
-    usual = sizes.orderBy(F.desc("count"), "bits").first()
-    bits = usual["bits"] if usual else 1
-    code = sign_code(F.col("embedding"), bits).alias("code")
-    codes = embeddings.select(F.col("vec_id").alias("id"), code)
-    found = nearest_codes(codes, codes.where(F.col("id") % QUERY_STRIDE == 0), bits, NEIGHBOURS)
-    return found.withColumnRenamed("id", "vec_id")
+    embeddings = read_table(spark, data_dir, "embeddings").selectExpr("vec_id AS id", "embedding")
+    is_query = F.col("id") % QUERY_STRIDE == 0
+    sizes = embeddings.where(is_query).select(F.size("embedding").alias("bits")).where("bits > 0")
+
+    def search(bits: int) -> DataFrame:
+        codes = embeddings.withColumn("code", sign_code(F.col("embedding"), bits))
+        return nearest_codes(codes, codes.where(is_query), bits, NEIGHBOURS)
+
+    lengths = [row.bits for row in sizes.distinct().collect()] or [1]
+    return reduce(DataFrame.union, map(search, lengths)).withColumnRenamed("id", "vec_id")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +85,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's sketch, from which its overlap with any other text can be estimated."""
-    return with_sketch(read_table(spark, data_dir, "documents")).select("doc_id", "sketch")
+    sketched = with_sketch(read_table(spark, data_dir, "documents")).select("doc_id", "sketch")
+    return sketched.withColumn("is_fallback", Sketcher().is_fallback(F.col("sketch")))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,10 @@ class Sketcher:
         """The sketch of all shingles of the sketched texts together."""
         return self._retained(F.concat(*sketches))
 
+    def is_fallback(self, sketch: Column) -> Column:
+        """Whether a sketch is just its text's least hash, so that likeness rests on that one."""
+        return F.size(sketch) > F.size(self._sampled(sketch))
+
     def containment(self, part: Column, whole: Column) -> Column:
         """Estimate the share of the shingles of ``part`` that ``whole`` has too.
 
