@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, junk, odd_documents, prose, split_words, with_clashes
-from tickerloom.llm.additive_model import Boosting, fit
+from tickerloom.llm.additive_model import Boosting, _line_tree, _plane_tree, fit
 from tickerloom.llm.labelled import labelled_sample, training_labels
 from tickerloom.llm.quality import fit_quality, quality_score
 from tickerloom.llm.queries import quality_scores, read_table
@@ -107,3 +108,35 @@ def test_the_query_is_accurate_on_held_out_documents(spark, medium_dir):
     rows = scored.where("held_out").collect()
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
     assert np.mean([row.predicted == row.quality for row in rows]) >= 0.97
+
+
+def test_a_score_is_the_sum_of_one_entry_of_each_table():
+    draw = np.random.default_rng(0)
+    rows = draw.normal(size=(300, 3))
+    fitted = fit(rows, (rows[:, 0] * rows[:, 1] > rows[:, 2]).astype(int), Boosting(10, 5))
+    for row, probability in zip(2 * rows, fitted.probabilities(2 * rows)):
+        logit = fitted.intercept
+        for term in fitted.terms:
+            bins = [sum(edges < row[feature]) for feature, edges in zip(term.features, term.edges)]
+            logit += term.table[tuple(bins)]
+        assert probability == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_trees_gain_as_much_as_an_exhaustive_search_of_their_cuts(seed):
+    draw = np.random.default_rng(seed)
+    sums = np.stack([draw.normal(size=(5, 5)), draw.uniform(0.1, 3, (5, 5))])
+
+    def gain(*leaves: np.ndarray) -> float:
+        return sum(leaf[0].sum() ** 2 / (leaf[1].sum() + 1) for leaf in leaves)
+
+    line = sums[:, 0]
+    first = max(range(6), key=lambda cut: gain(*np.split(line, [cut], 1)))
+    best = max(gain(*np.split(line, sorted([first, cut]), 1)) for cut in range(6))
+    assert line[0] @ _line_tree(line, 3) == pytest.approx(best)
+    best = max(
+        gain(*np.split(grid[:, :cut], [upper], 2), *np.split(grid[:, cut:], [lower], 2))
+        for grid in (sums, sums.transpose(0, 2, 1))
+        for cut, upper, lower in product(range(6), repeat=3)
+    )
+    assert (sums[0] * _plane_tree(sums)).sum() == pytest.approx(best)

@@ -31,6 +31,35 @@ def model():
     return train(pa.array(texts), np.repeat([1, 0], [100, 300]), BRIEF)
 
 
+def plain_logit(weights: gru.Weights, window: np.ndarray, words: int) -> float:
+    """One window through the textbook equations, a step and a direction at a time."""
+    passes = []
+    for side, order in enumerate((1, -1)):
+        w, u, b = (np.split(weights[name][side], 3) for name in ("input", "recurrent", "bias"))
+        state, states = np.zeros(len(u[0])), []
+        for x in window[::order]:
+            gates = [w[gate] @ x + u[gate] @ state + b[gate][:, 0] for gate in (0, 1)]
+            update, reset = 1 / (1 + np.exp(-np.array(gates)))
+            candidate = np.tanh(w[2] @ x + b[2][:, 0] + reset * (u[2] @ state))
+            states.append(state := (1 - update) * state + update * candidate)
+        passes.append(states[::order])
+    both = np.hstack(passes)[:words]
+    attention = np.exp(both @ weights["attention"])
+    return attention @ both @ weights["output"] / attention.sum() + weights["output_bias"][0]
+
+
+def test_a_score_is_that_of_the_worst_window_of_a_plain_network(model):
+    texts, size = [insulting(1), prose(2, 90), prose(3, 5), INSULTS[0]], model.design.window
+    for text, score in zip(texts, model.probabilities(pa.array(texts))):
+        alone = (Reading.of(pa.array([word]), model.design) for word in split_words(text))
+        vectors = np.array([model.vectors(reading)[0] for reading in alone])
+        last = max(len(vectors) - size, 0)
+        padded = np.pad(vectors, [(0, size), (0, 0)])
+        starts = [*range(0, last, model.design.stride), last]
+        worst = max(plain_logit(model.weights, padded[at:][:size], len(vectors)) for at in starts)
+        assert np.log(score / (1 - score)) == pytest.approx(worst, abs=1e-3)
+
+
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
     weights = {name: w.astype(np.float64) for name, w in gru.initial_weights(3, 2, draw).items()}
