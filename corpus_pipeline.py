@@ -5,7 +5,7 @@ that the stage before it kept. All but the last return ``DOCUMENT_COLUMNS``, and
 column, whatever its name. In every stage a null text counts as empty, a long one is read whole,
 nulls in other columns pass through, and no rows give no rows.
 
-    spark-submit corpus_pipeline.py <corpus folder> <new output folder>
+    spark-submit corpus_pipeline.py <corpus folder> <new output folder> [--work <folder>]
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.folders import Folder
 from tickerloom.llm.labelled import training_labels
 from tickerloom.llm.line_dedup import delete_repeated_runs
 from tickerloom.llm.mixing import mix_documents
@@ -54,12 +55,18 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row as often as the training mix says: not at all, once, or twice under one id."""
+    """Take each row as often as the training mix says: not at all, once, or twice under one id.
+
+    Repeated rows each count towards their source's size, tie in the draw, and share one fate.
+    """
     return mix_documents(docs.select(*DOCUMENT_COLUMNS), TRAINING_MIX)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token ``ids``, with digests of them and of their decoding."""
+    """Replace each row's text by its token ``ids``, with digests of them and of their decoding.
+
+    Nothing is ranked, so there are no ties, and each repeat of a row gets a row of its own.
+    """
     return encoded_with_digests(docs.select(*DOCUMENT_COLUMNS))
 
 
@@ -72,12 +79,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to the shared folder."""
-    docs, folder = read_table(spark, sf_dir, "documents"), fresh_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, writing each result to ``work_dir``.
+
+    That is a new shared folder by default. Given the one of a stopped run over the same corpus,
+    the stages that had finished are skipped.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    work = Folder(spark, work_dir or fresh_folder(spark, "corpus"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not (work / name).exists():
+            with (work / "_staging").draft() as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft.path)
+                draft.move_to(work / name)
+        docs = spark.read.parquet((work / name).path)
     return docs
 
 
@@ -85,5 +100,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new Parquet folder for the encoded mix")
+    parser.add_argument("--work", help="folder for the stages; name it again to resume a run")
     arguments = parser.parse_args()
-    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+    run(build_session(), arguments.corpus, arguments.work).write.parquet(arguments.output)
