@@ -99,3 +99,10 @@ def test_odd_rows_are_mixed_as_planned_and_keep_their_columns(spark):
 
 def test_an_empty_corpus_gives_an_empty_plan(spark):
     assert mix_plan(documents(spark, []), TRAINING_MIX).collect() == []
+
+
+@pytest.mark.parametrize(("share", "copies"), [(1.4, 1), (1.6, 2)])
+def test_rows_that_tie_at_the_cut_off_share_one_fate(spark, share, copies):
+    tied = documents(spark, [(1, prose(1, 10))] * 8)
+    plan = mix_plan(tied, Recipe(cycling_weights(1), share)).collect()
+    assert [row.copies for row in plan] == [copies] * 8

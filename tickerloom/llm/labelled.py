@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.texts import whole_text
+from tickerloom.session import checkpointed
 
 
 def is_held_out() -> Column:
@@ -24,7 +25,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) ->
     ``draw`` is a hash of the id, and the least draws are taken, so every run takes the same rows.
     Null ids and other labels are ignored; a repeated id counts once, with its greatest label and
     text, and so do copies of a text. Only the drawn ids are broadcast, and only their texts
-    shuffled.
+    shuffled, by draw, so that copies never meet in one task.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").cast("int").isin(0, 1))
     by_id = usable.groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label"))
@@ -33,5 +34,6 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) ->
         by_id.where(F.col("label") == label).orderBy("draw").limit(per_class) for label in (0, 1)
     )
     drawn = documents.select("doc_id", "text").join(F.broadcast(negative.union(positive)), "doc_id")
-    texts = drawn.groupBy("draw", "label").agg(F.max(whole_text()).alias("text"))
-    return texts.groupBy("label", "text").agg(F.min("draw").alias("draw"))
+    texts = checkpointed(drawn.groupBy("draw", "label").agg(F.max(whole_text()).alias("text")))
+    firsts = texts.groupBy("label", F.sha2("text", 256)).agg(F.min("draw").alias("draw"))
+    return texts.join(F.broadcast(firsts), "draw", "left_semi").select("label", "text", "draw")

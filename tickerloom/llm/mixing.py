@@ -89,9 +89,10 @@ def mix_plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
     The result has ``doc_id``, its ``size`` in words, the ``source_size`` and ``target`` of its
     source, the words ``taken`` from it, its ``copies`` and its ``source``; other columns are
     ignored. Documents stay whole, so a source misses its target by at most half a document.
+    Rows that are equal in id, text and weight all count, but tie, and are taken or left together;
+    at the cut-off they may widen that miss to half of their joint size.
 
     Null is a source like any other, and so is a null id. A text without words is never taken.
-    Rows that are equal in id, text and weight all count, but tie, and are taken or left together.
     Texts of any length are counted in full, and no rows give no rows.
     """
     measured = _measured(documents, recipe)
