@@ -106,7 +106,7 @@ def test_every_file_that_gives_no_row_is_reported(spark, tmp_path, caplog):
         "_GSPC.csv": (bars, "hidden_name"),
         "deep/er/.A.csv": (bars, "hidden_name"),
         "e mpty+%41.csv": ("", "empty"),
-        "A.xlsx": (bars, "other_extension"),
+        "NYSE:A.xlsx": (bars, "other_extension"),
         "B.csv": ("Request limit reached", "no_rows"),
         f"{unspelt}.csv": (bars, "unknown_ticker"),
         "DAMAGED.csv": (bars, "unreadable"),

@@ -131,4 +131,4 @@ def test_a_stream_carries_on_over_compacted_tables(
     land_hands(market, awkward_dir, range(HANDS))
     table = STREAMS["stream_features"](market, warehouse).run(files_per_batch=1)
     assert_same_rows(table, run_sql(awkward_dir, definition("stream_features")))
-    assert "00000003-snapshot" in (warehouse.root / "tables/live_features_bars").names()
+    assert "00000003-snapshot-shelved" in (warehouse.root / "tables/live_features_bars").names()

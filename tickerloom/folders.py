@@ -51,13 +51,18 @@ class Folder:
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._files.makeQualified(self._path).toString())
 
     def hidden_paths(self) -> list[str]:
-        """The files and folders, at any depth, that Spark's readers skip for their name."""
-        hidden, level = [], Folder(self.spark, self.as_pattern())
-        while self._files.globStatus((level / "*")._path):
-            entries = self._files.globStatus((level / "[_.]*")._path)
-            hidden += [entry.getPath().toString() for entry in entries]
-            level /= "*"
-        return hidden
+        """The files and folders, at any depth, that Spark's readers skip for their name.
+
+        The JVM lists a whole level at once, a file as itself, and hands over only these paths.
+        """
+        jvm, hidden = self.spark.sparkContext._jvm, set()
+        hadoop = jvm.org.apache.hadoop.fs
+        level, deeper = None, hadoop.FileUtil.stat2Paths(None, self._path)
+        while not jvm.java.util.Objects.deepEquals(level, deeper):
+            level, deeper = deeper, hadoop.FileUtil.stat2Paths(self._files.listStatus(deeper))
+            entries = self._files.listStatus(level, hadoop.GlobFilter("[_.]*"))
+            hidden.update(entry.getPath().toString() for entry in entries)
+        return sorted(hidden)
 
     def make(self) -> None:
         """Create the folder and its parents, if absent."""
