@@ -64,9 +64,9 @@ def prices(session):
 @pytest.mark.parametrize(
     ("changed", "sought", "share"),
     [
-        (f"date = '{TODAY}' AND ticker NOT LIKE '%MIDDLE'", 50_000, 0.2),
+        (f"date = '{TODAY}' AND ticker NOT LIKE '%MIDDLE'", 50_000, 0.1),
         (f"date = '{TODAY}' OR ticker LIKE '%MIDDLE'", 50_000, 0.55),
-        (f"ticker LIKE '%OLD' AND (date = '{TODAY}' OR hash(ticker) % 64 = 0)", 50_000, 0.25),
+        (f"ticker LIKE '%OLD' AND (date = '{TODAY}' OR hash(ticker) % 64 = 0)", 50_000, 0.2),
         (f"ticker LIKE '%OLD' AND (date = '{TODAY}' OR hash(ticker) % 64 = 0)", 0, 0.35),
     ],
     ids=["1000 young", "1000 restated", "few restated", "pruned by shelf alone"],

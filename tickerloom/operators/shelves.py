@@ -1,9 +1,10 @@
 """Laying out daily histories so that a day's work reads little of them, and reading spans back.
 
-Each ticker's last ``RECENT_ROWS`` rows lie in one partition, sorted by date. That is all that new
-bars need, whether their ticker is old or was listed last week. Older rows lie on shelves by the
-hash of their ticker, sorted by ticker, and are read only for restated and very late bars. The one
-row between the two has a partition of its own, which thus tells whose history goes on.
+Each ticker's last ``RECENT_ROWS`` rows lie in one partition, sorted by fortnight, which is all that
+new bars need. Older rows lie on shelves by the hash of their ticker, sorted by ticker, and are read
+only for restated and very late bars. The one row between the two has a partition of its own, which
+thus tells whose history goes on. Tickers too young for that lie apart, so any number of them can be
+read from their first bar without opening the others' rows.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from tickerloom.operators.skew import broadcast_if_small
 from tickerloom.session import checkpointed
 
 SHELF = "_shelf"
-RECENT, EDGE = -2, -1
+YOUNG, RECENT, EDGE = -3, -2, -1
 
 RECENT_ROWS = 100
 SHELVES = 16
@@ -32,10 +33,18 @@ IN_SPAN = "date BETWEEN nvl(since, date) AND nvl(until, date)"
 
 def write_shelved(history: DataFrame, path: str) -> None:
     """Write rows that are keyed by ticker and date as a new folder, partitioned by ``SHELF``."""
-    age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("date")))
-    shelf = F.when(age <= RECENT_ROWS, RECENT).when(age == RECENT_ROWS + 1, EDGE)
-    placed = history.withColumn(SHELF, shelf.otherwise(_home_shelf()))
-    order = [SHELF, F.when(F.col(SHELF) >= 0, F.col("ticker")), "date", "ticker"]
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    age = F.row_number().over(newest_first)
+    placed = history.withColumn(
+        SHELF,
+        F.when(F.count("*").over(whole) <= RECENT_ROWS, YOUNG)
+        .when(age <= RECENT_ROWS, RECENT)
+        .when(age == RECENT_ROWS + 1, EDGE)
+        .otherwise(_home_shelf()),
+    )
+    fortnight = F.when(F.col(SHELF) < 0, F.floor(F.unix_date("date") / 14))
+    order = [SHELF, fortnight, "ticker", "date"]
     writer = placed.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(SHELF)
     writer.option("parquet.block.row.count.limit", ROW_GROUP_ROWS).parquet(path)
 
@@ -55,7 +64,8 @@ def within_spans(spans: DataFrame, condition: str = IN_SPAN) -> Narrowing:
 
     def narrow(rows: DataFrame) -> DataFrame:
         if SHELF in rows.columns:
-            reached = recent(rows.where(F.col(SHELF) < 0)).unionByName(_older_rows(rows, spans))
+            young = recent(rows.where(F.col(SHELF) == YOUNG))
+            reached = young.unionByName(_of_long_histories(rows, spans))
         else:
             reached = recent(rows)
         return reached.join(spans, "ticker").where(condition)[rows.columns]
@@ -63,10 +73,17 @@ def within_spans(spans: DataFrame, condition: str = IN_SPAN) -> Narrowing:
     return narrow
 
 
-def _older_rows(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """At least the shelved rows of the tickers whose span begins before their edge."""
-    edges = rows.where(F.col(SHELF) == EDGE).join(spans, "ticker")
-    reaching = edges.where("since IS NULL OR since < date").select("ticker")
+def _of_long_histories(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """At least the rows in the spans of the tickers that have an edge."""
+    edges = checkpointed(
+        rows.where(F.col(SHELF) == EDGE).join(spans, "ticker").select("ticker", "date", "since")
+    )
+    recent = not_before(edges)(rows.where(F.col(SHELF).isin(RECENT, EDGE)))
+    reaching = edges.where("nvl(datediff(date, since), 1) > 0").select("ticker")
+    return recent.unionByName(_older_rows(rows, reaching))
+
+
+def _older_rows(rows: DataFrame, reaching: DataFrame) -> DataFrame:
     sought = [row.ticker for row in reaching.orderBy("ticker").limit(SOUGHT_TICKERS + 1).collect()]
     if len(sought) <= SOUGHT_TICKERS:
         rows = rows.where(is_among(sought))

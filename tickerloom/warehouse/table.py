@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tickerloom.folders import Folder
 from tickerloom.operators.pruning import Narrowing
-from tickerloom.operators.shelves import RECENT, SHELF, spans_of, within_spans, write_shelved
+from tickerloom.operators.shelves import SHELF, YOUNG, spans_of, within_spans, write_shelved
 from tickerloom.operators.versions import earliest, latest
 from tickerloom.session import checkpointed, small_frame
 
@@ -290,7 +290,7 @@ class Table:
         paths = [f"{self.folder.path}/{name}" for name in batches]
         if batches[0].endswith(SHELVED):
             shelves = self._spark.read.schema(schema.add(SHELF, "integer")).parquet(paths[0])
-            later = self._scan(batches[1:]).withColumn(SHELF, F.lit(RECENT))
+            later = self._scan(batches[1:]).withColumn(SHELF, F.lit(YOUNG))
             return shelves.withColumn("_batch", F.lit(0)).unionByName(later)
         return self._spark.read.schema(schema).parquet(*paths).withColumn("_batch", batch_number())
 
