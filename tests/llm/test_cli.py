@@ -16,13 +16,14 @@ def test_the_help_lists_every_job():
 
 
 def test_a_job_writes_its_result(spark, tmp_path):
-    texts = [prose(1, 200), prose(1, 200), prose(2, 200), None]
+    texts = [prose(1, 200), prose(1, 200), prose(2, 200), None, "one"]
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     line = ["document_sketches", "--data", str(tmp_path), "--output", f"{tmp_path}/out"]
     assert run(spark, build_parser().parse_args(line)) == 0
-    sketches = dict(tuples(spark.read.parquet(f"{tmp_path}/out")))
+    _, sketches, are_fallbacks = zip(*tuples(spark.read.parquet(f"{tmp_path}/out")))
     assert sketches[0] == sketches[1] != sketches[2]
     assert sketches[3] == []
+    assert are_fallbacks == (False, False, False, False, True) and sketches[4][0] >= 2**60
 
 
 def test_only_jobs_with_a_tokenizer_take_its_folder(spark, small_dir, tmp_path):
