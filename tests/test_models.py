@@ -219,15 +219,16 @@ def test_importance_is_the_loss_of_exact_roc_area(
     assert len(reported) == 12 and reported.importance.is_monotonic_decreasing
 
 
-@pytest.mark.parametrize("indicator", INDICATORS)
-def test_an_indicator_sways_every_model_but_the_one_that_leaves_it_out(examples, indicator):
+def test_an_indicator_sways_every_model_but_the_one_that_leaves_it_out(examples):
+    def totals(rows) -> dict[str, float]:
+        scored = scores_without_each(rows, CUTOFF)
+        return dict(scored.groupBy("left_out").sum("probability").collect())
+
     labelled = examples.dropna().where("hash(ticker) % 4 = 0")
-    telltale = labelled.withColumn(indicator, F.col(indicator) * (1 + F.col("target_5d") / 20))
-    honest, spoilt = (
-        dict(scores_without_each(rows, CUTOFF).groupBy("left_out").sum("probability").collect())
-        for rows in (labelled, telltale)
-    )
-    assert [name for name in honest if abs(honest[name] - spoilt[name]) < 1e-7] == [indicator]
+    honest = totals(labelled)
+    for name in INDICATORS:
+        spoilt = totals(labelled.withColumn(name, F.col(name) * (1 + F.col("target_5d") / 20)))
+        assert [model for model in honest if abs(honest[model] - spoilt[model]) < 1e-7] == [name]
 
 
 def test_exact_roc_areas_count_ties_half_and_need_both_classes(spark):
