@@ -19,6 +19,7 @@ from tickerloom.session import small_frame
 
 # Made-up fragments on which a tokenizer's splitting rules turn.
 FRAGMENTS = [*" \n\t'.1aé日🙂  ", "  ", "'ll", "'s", "ll", " the", "ing", "<|endoftext|>", "<|"]
+FRAGMENTS += [*"。，！?\r語𠀀", "\n\n", "..."]
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,18 @@ def test_very_long_texts_without_word_starts(encoder, library):
         assert encoder.join(chunks) == library.encode(text, add_special_tokens=False).ids
 
 
+def test_repairs_stay_local_in_a_script_without_spaces(encoder, library, monkeypatch):
+    # Made-up clauses of random Chinese characters.
+    clauses = np.random.default_rng(0).integers(0x4E00, 0x5E00, (2000, 9))
+    text = "".join("".join(map(chr, clause)) + "，。"[clause[0] % 2] for clause in clauses)
+    chunks = [encoder.encode(chunk) for chunk in content_chunks(text.encode(), 512)]
+    windows, encode = [], encoder.encode
+    monkeypatch.setattr(encoder, "encode", lambda window: windows.append(window) or encode(window))
+    assert encoder.join(chunks) == library.encode(text, add_special_tokens=False).ids
+    assert len(chunks) > 20
+    assert sum(map(len, windows)) < 0.1 * len(text.encode())
+
+
 def test_a_passage_falls_into_the_same_chunks_wherever_it_stands():
     passage = prose(1, 3000)
     alone, embedded = (

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate, chain, pairwise
 from pathlib import Path
+from unicodedata import ucd_3_2_0
 
 import numpy as np
 import tiktoken
@@ -24,6 +25,9 @@ _GEARS = scrambled(np.arange(256)).astype(np.uint16)
 # The first bytes, in UTF-8, of all white-space characters.
 _SPACE_LEADS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
 
+# Marks that end a line or clause, also in scripts that are written without spaces.
+_CLAUSE_MARKS = "\t\n\r,.:;!?、。，．：；！？།။។"
+
 # The fast encoder backtracks over runs of white space, on a stack of limited size.
 _FAST_ENCODER_BYTES = 100_000
 
@@ -88,6 +92,10 @@ class ChunkEncoder:
             len(piece) > 1 and piece[0] == 0x20 and piece[1] not in unsafe
             for piece in vocabulary.pieces
         ]
+        # The same holds for a mark after a letter, unless an added token could span the two.
+        self._marks = set(_CLAUSE_MARKS).difference(*vocabulary.added)
+        leads = {mark.encode()[:1] for mark in self._marks}
+        self._may_begin_mark = [piece[:1] in leads for piece in vocabulary.pieces]
 
     def encode(self, text: bytes) -> list[int]:
         """The tokens of a text on its own."""
@@ -107,16 +115,16 @@ class ChunkEncoder:
     def _repair(self, exact: list[int], loose: list[int], seam: int) -> int:
         """Extend ``exact`` across a seam, and return how far into ``loose`` it then reaches.
 
-        The window grows by a word on each side, and is re-encoded, until the new tokens agree
-        with the chunks' own at both of its ends.
+        The window grows by a word or clause on each side, and is re-encoded, until the new tokens
+        agree with the chunks' own at both of its ends.
         """
-        pieces, begins_word = self._vocabulary.pieces, self._begins_word
+        pieces = self._vocabulary.pieces
         start, stop = len(exact), seam
         while True:
             start, stop = max(start - 1, 0), min(stop + 1, len(loose))
-            while start and not begins_word[exact[start]]:
+            while start and not self._is_boundary(exact, start):
                 start -= 1
-            while stop < len(loose) and not begins_word[loose[stop]]:
+            while stop < len(loose) and not self._is_boundary(loose, stop):
                 stop += 1
             old = exact[start:] + loose[seam:stop]
             new = self.encode(b"".join([pieces[token] for token in old]))
@@ -124,6 +132,18 @@ class ChunkEncoder:
                 exact[start:] = new
                 return stop
 
+    def _is_boundary(self, tokens: list[int], place: int) -> bool:
+        """Whether a token begins at this place whatever text is put before and after these."""
+        token, pieces = tokens[place], self._vocabulary.pieces
+        if not self._may_begin_mark[token]:
+            return self._begins_word[token]
+        # A character spans four tokens at most.
+        before, after = (
+            b"".join([pieces[number] for number in side]).decode(errors="ignore")
+            for side in (tokens[max(place - 4, 0) : place], tokens[place : place + 4])
+        )
+        return after[0] in self._marks and _is_letter(before[-1])
+
     @cached_property
     def _general(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._vocabulary.definition)
@@ -132,6 +152,11 @@ class ChunkEncoder:
         return tokenizer
 
 
+def _is_letter(character: str) -> bool:
+    """Whether it is a letter in old and new editions of Unicode, whichever an encoder follows."""
+    return character.isalpha() and ucd_3_2_0.category(character).startswith("L")
+
+
 def _spelt_bytes() -> dict[int, int]:
     """Vocabularies spell the bytes that do not print, in order, as the code points from 256 on."""
     unprintable = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
