@@ -50,14 +50,14 @@ def session(spark):
     return verbose
 
 
-@pytest.fixture(scope="module")
-def prices(session):
+@pytest.fixture(scope="module", params=[0, 4], ids=["plain", "bucketed"])
+def prices(session, request):
     """Shelved prices of old tickers, a thousand young ones and a thousand in between."""
     kinds = [("OLD", OLD_TICKERS, OLD_DAYS), ("YOUNG", 1000, 10), ("MIDDLE", 1000, 110)]
     old, young, middle = (bars(session, *kind) for kind in kinds)
     table = Warehouse(session).table(specs.PRICES)
     table.append(old.union(young).union(middle))
-    table.compact()
+    table.compact(buckets=request.param)
     return table
 
 

@@ -28,6 +28,7 @@ _OPTIONS = {
     "sql": ("--sql", {"help": "a Spark SQL query over the stored tables"}),
     "args": ("--args", {"type": json.loads, "help": "the query's :markers, as a JSON object"}),
     "database": ("--database", {"help": "where to publish; else the current database"}),
+    "buckets": ("--buckets", {"type": int, "help": "number of buckets; else it follows the size"}),
     "watchlist_path": ("--watchlist", {"help": "Parquet table or .txt file of the tickers"}),
     "take_over": ("--take-over", {"action": "store_true", "help": "the input has all history"}),
     "cutoff": ("--cutoff", {**_DAY, "help": "first fetch day of the increment"}),

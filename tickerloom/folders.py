@@ -46,9 +46,13 @@ class Folder:
         """When an entry was last added or removed, in milliseconds since 1970."""
         return self._files.getFileStatus(self._path).getModificationTime()
 
+    def full_path(self) -> str:
+        """The path with its file system, which holds from any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def as_pattern(self) -> str:
         """A glob pattern for just this folder, which holds from any working directory."""
-        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._files.makeQualified(self._path).toString())
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.full_path())
 
     def hidden_paths(self) -> list[str]:
         """The files and folders, at any depth, that Spark's readers skip for their name.

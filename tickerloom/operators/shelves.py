@@ -9,7 +9,7 @@ read from their first bar without opening the others' rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from tickerloom.operators.pruning import Narrowing, is_among, not_before
@@ -19,6 +19,9 @@ from tickerloom.session import checkpointed
 SHELF = "_shelf"
 YOUNG, RECENT, EDGE = -3, -2, -1
 
+# The order of the rows within a partition. Those on the shelves have no fortnight.
+SHELF_ORDER = ("_fortnight", "ticker", "date")
+
 RECENT_ROWS = 100
 SHELVES = 16
 
@@ -33,6 +36,12 @@ IN_SPAN = "date BETWEEN nvl(since, date) AND nvl(until, date)"
 
 def write_shelved(history: DataFrame, path: str) -> None:
     """Write rows that are keyed by ticker and date as a new folder, partitioned by ``SHELF``."""
+    placed = with_shelf(history).repartitionByRange(SHELF, *SHELF_ORDER)
+    shelf_writer(placed.sortWithinPartitions(SHELF, *SHELF_ORDER).drop("_fortnight")).parquet(path)
+
+
+def with_shelf(history: DataFrame) -> DataFrame:
+    """The rows with their ``SHELF`` and all columns of ``SHELF_ORDER``."""
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
     whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     age = F.row_number().over(newest_first)
@@ -44,9 +53,12 @@ def write_shelved(history: DataFrame, path: str) -> None:
         .otherwise(_home_shelf()),
     )
     fortnight = F.when(F.col(SHELF) < 0, F.floor(F.unix_date("date") / 14))
-    order = [SHELF, fortnight, "ticker", "date"]
-    writer = placed.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(SHELF)
-    writer.option("parquet.block.row.count.limit", ROW_GROUP_ROWS).parquet(path)
+    return placed.withColumn("_fortnight", fortnight)
+
+
+def shelf_writer(placed: DataFrame) -> DataFrameWriter:
+    """A writer of one folder per shelf, in small row groups."""
+    return placed.write.partitionBy(SHELF).option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
 
 
 def spans_of(keys: DataFrame) -> DataFrame:

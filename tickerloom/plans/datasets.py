@@ -73,6 +73,17 @@ def model_table(prices: DataFrame, fundamentals: DataFrame, targets: DataFrame)
     return _join_snapshots(paired.where("sides = 2"), fundamentals)
 
 
+def model_table_in_place(
+    prices: DataFrame, fundamentals: DataFrame, targets: DataFrame
+) -> DataFrame:
+    """:func:`model_table` for tables in the same buckets, whose rows stay where they are.
+
+    One task makes all rows of a ticker, which has one bar and one snapshot a day at most.
+    """
+    labelled = prices.join(targets, list(BAR_KEY))
+    return labelled.join(fundamentals.drop("date"), "ticker").select(*MODEL_COLUMNS)
+
+
 def with_every_snapshot(labelled_bars: DataFrame, fundamentals: DataFrame) -> DataFrame:
     """The model table of bars that already carry their label."""
     return _join_snapshots(labelled_bars.withColumn("month", F.month("date")), fundamentals)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tickerloom.folders import Folder
 from tickerloom.session import fresh_folder
+from tickerloom.warehouse.buckets import joining_session
 from tickerloom.warehouse.csv import read_csv, write_csv
 from tickerloom.warehouse.mirror import Mirror
 from tickerloom.warehouse.progress import Progress
@@ -66,6 +67,17 @@ class Warehouse:
         """A stored table as it is now."""
         return self.table(spec).read()
 
+    def read_together(self, *specs: TableSpec) -> list[DataFrame]:
+        """Tables that are to be joined on their tickers, and perhaps on further columns.
+
+        If the first is bucketed, all come in its buckets. Those that lie so are not shuffled.
+        """
+        buckets = self.table(specs[0]).buckets()
+        if not buckets:
+            return [self.read(spec) for spec in specs]
+        twin = Warehouse(joining_session(self.spark), self.root.path)
+        return [twin.table(spec).read_in_buckets(buckets) for spec in specs]
+
     def append(self, spec: TableSpec, rows: DataFrame, within: Column | None = None) -> int:
         """Add the rows with new keys, bring the mirror level with the table, and count them."""
         table = self.table(spec)

@@ -15,9 +15,19 @@ from pyspark.sql.types import StructType
 
 from tickerloom.folders import Folder
 from tickerloom.operators.pruning import Narrowing
-from tickerloom.operators.shelves import SHELF, YOUNG, spans_of, within_spans, write_shelved
+from tickerloom.operators.shelves import (
+    SHELF,
+    SHELF_ORDER,
+    YOUNG,
+    shelf_writer,
+    spans_of,
+    with_shelf,
+    within_spans,
+    write_shelved,
+)
 from tickerloom.operators.versions import earliest, latest
 from tickerloom.session import checkpointed, small_frame
+from tickerloom.warehouse.buckets import bucket_count, read_bucketed, write_bucketed
 
 log = logging.getLogger(__name__)
 
@@ -127,6 +137,25 @@ class Table:
         older, newer = (narrow(self._scan(names)) for names in (settled, batches[len(settled) :]))
         return _undeleted(self._merge(older.drop(SHELF), newer)).drop(DELETED, "_batch")
 
+    def buckets(self) -> int:
+        """The number of buckets that its last snapshot lays the tickers out in, or 0."""
+        batches = self.batches()
+        return bucket_count(self.folder / batches[0]) if batches else 0
+
+    def read_in_buckets(self, buckets: int) -> DataFrame:
+        """The table as it is now, in so many partitions by ticker.
+
+        If it was compacted into that many buckets, only the rows written since are shuffled.
+        """
+        if self.buckets() != buckets:
+            return self.read().repartition(buckets, "ticker")
+        snapshot, *later = self.batches()
+        settled = read_bucketed(self.folder / snapshot, self.schema())
+        if not later:
+            return settled
+        settled = settled.withColumns({DELETED: F.lit(False), "_batch": F.lit(0)})
+        return _undeleted(self._merge(settled, self._scan(later), buckets)).drop(DELETED, "_batch")
+
     def around(self, keys: DataFrame) -> DataFrame:
         """At least the stored rows of some keys: of a history, those in each ticker's span."""
         return self.read(within_spans(spans_of(keys))) if self.spec.history else self.read()
@@ -172,12 +201,15 @@ class Table:
         """Make ``rows`` the whole table, and return their number."""
         return self._publish(SNAPSHOT, self._with_key_check(self._conform(rows)))
 
-    def compact(self) -> None:
-        """Rewrite the table as one batch, so that reads have no changes to merge."""
-        rows = self.read()
-        # A partitioned write of no rows would leave no file to tell of the snapshot.
-        if self.spec.history and not rows.isEmpty():
-            self._publish(SHELVED, rows)
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite the table as one batch, so that reads have no changes to merge.
+
+        Its tickers go into so many ``buckets``: by default as many as it has, and with 0 into none.
+        """
+        rows, buckets = self.read(), self.buckets() if buckets is None else buckets
+        # A partitioned or bucketed write of no rows would leave no file to tell of the snapshot.
+        if (self.spec.history or buckets) and not rows.isEmpty():
+            self._publish(SHELVED if self.spec.history else COMPACTED, rows, buckets)
         elif self.spec.ordered_by:
             self._publish(COMPACTED, rows.repartitionByRange(self.spec.ordered_by, *self.spec.key))
         else:
@@ -204,7 +236,7 @@ class Table:
         if self.batches():
             self._publish(SNAPSHOT, self.read_batches([]))
 
-    def _merge(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
+    def _merge(self, settled: DataFrame, changes: DataFrame, buckets: int = 0) -> DataFrame:
         """The row that counts for each key. While changes are few, they alone are shuffled."""
         key, rivals = list(self.spec.key), changes
         if self.spec.precedence:
@@ -212,14 +244,15 @@ class Table:
         # A key has one row per batch at most. Partitioning by its first column, the ticker, lets
         # the windows that usually follow reuse this shuffle.
         pick = earliest if self.spec.keep_earliest else latest
-        winners = pick(rivals.repartition(key[0]), key, self.spec.precedence or ["_batch"])
+        rivals = rivals.repartition(buckets, key[0]) if buckets else rivals.repartition(key[0])
+        winners = pick(rivals, key, self.spec.precedence or ["_batch"])
         return winners.unionByName(settled.join(changes, key, "left_anti"))
 
-    def _publish(self, kind: str, rows: DataFrame) -> int:
+    def _publish(self, kind: str, rows: DataFrame, buckets: int = 0) -> int:
         """Write a draft and make it the next batch; its rows are counted from the file footers."""
         with self._staging.draft() as draft:
             try:
-                self._write(kind, rows, draft.path)
+                self._write(kind, rows, draft, buckets)
             except SparkRuntimeException as error:
                 if error.getCondition() != "USER_RAISED_EXCEPTION":
                     raise
@@ -230,13 +263,18 @@ class Table:
                 draft.move_to(self._next_batch(kind))
         return written
 
-    def _write(self, kind: str, rows: DataFrame, path: str) -> None:
-        if kind == SHELVED:
-            write_shelved(rows, path)
+    def _write(self, kind: str, rows: DataFrame, draft: Folder, buckets: int) -> None:
+        if buckets and kind == SHELVED:
+            placed = with_shelf(rows.repartition(buckets, "ticker"))
+            write_bucketed(shelf_writer(placed), draft, buckets, SHELF_ORDER)
+        elif buckets:
+            write_bucketed(rows.repartition(buckets, "ticker").write, draft, buckets, self.spec.key)
+        elif kind == SHELVED:
+            write_shelved(rows, draft.path)
         elif self.spec.ordered_by:
-            rows.sortWithinPartitions(self.spec.ordered_by).write.parquet(path)
+            rows.sortWithinPartitions(self.spec.ordered_by).write.parquet(draft.path)
         else:
-            rows.write.parquet(path)
+            rows.write.parquet(draft.path)
 
     def _with_key_check(self, rows: DataFrame, *faults: Column) -> DataFrame:
         """The same rows, but failing at a null or repeated key, or one with other ``faults``.
