@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import json
+import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate, chain, pairwise
 from pathlib import Path
-from unicodedata import ucd_3_2_0
 
 import numpy as np
 import tiktoken
@@ -154,7 +154,7 @@ class ChunkEncoder:
 
 def _is_letter(character: str) -> bool:
     """Whether it is a letter in old and new editions of Unicode, whichever an encoder follows."""
-    return character.isalpha() and ucd_3_2_0.category(character).startswith("L")
+    return character.isalpha() and unicodedata.ucd_3_2_0.category(character).startswith("L")
 
 
 def _spelt_bytes() -> dict[int, int]:
