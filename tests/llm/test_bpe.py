@@ -84,6 +84,14 @@ def test_each_shared_chunk_is_encoded_once_and_no_other(spark, vocabulary, encod
     assert sorted(encoded) == sorted(map(encoder.encode, shared))
 
 
+def test_repeats_of_a_document_exchange_no_chunks_and_all_get_its_ids(spark, vocabulary, library):
+    texts = {number: prose(number, 300) for number in range(5)}
+    corpus = bpe.ChunkedCorpus(documents(spark, sorted([*texts.items()] * 3)), vocabulary, 512)
+    assert corpus.shared_chunks().isEmpty()
+    ids = [(n, library.encode(text, add_special_tokens=False).ids) for n, text in texts.items()]
+    assert sorted((row.doc_id, row.ids) for row in corpus.encoded().collect()) == sorted(ids * 3)
+
+
 def test_odd_rows_make_the_round_trip_and_keep_their_columns(spark, vocabulary, library):
     odd = odd_documents(spark).withColumn("original", F.col("text"))
     encoded = bpe.encode(odd, vocabulary, mean_chunk_bytes=32)

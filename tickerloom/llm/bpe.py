@@ -3,13 +3,14 @@
 A first pass counts the hashes of all content-defined chunks. Each shared chunk is encoded by one
 of its documents and sent to the others, which encode their own chunks and repair the joins. A
 chunk in a third of all documents is one row per task after partial aggregation, and its tokens are
-handed out by a salted join. Texts are shuffled once, compressed.
+handed out by a salted join. Texts are shuffled once, compressed. The repeats of one document, as
+in a mix of several epochs, need no such exchange: they arrive side by side and are encoded once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from hashlib import blake2b, sha256
 from itertools import accumulate, chain
 
@@ -95,11 +96,12 @@ class ChunkedCorpus:
         self._texts = documents.select(route, F.struct("*").dropFields("text").alias("row"), packed)
 
     def shared_chunks(self) -> DataFrame:
-        """The ``label``, ``digest`` and packed ``tokens`` of every chunk that several rows have."""
+        """The ``label``, ``digest`` and packed ``tokens`` of each chunk of several documents."""
         owners = self._uses.groupBy("label").agg(
-            F.min("route").alias("route"), F.count("*").alias("uses")
+            F.min("route").alias("route"), F.max("route").alias("last_route")
         )
-        duties = owners.where("uses > 1").groupBy("route").agg(F.collect_list("label").alias("own"))
+        shared = owners.where("route < last_route")
+        duties = shared.groupBy("route").agg(F.collect_list("label").alias("own"))
         schema = "label bigint, digest binary, tokens binary"
         owning = self._texts.join(duties, "route")
         # Repeats of a row have its duties too.
@@ -166,17 +168,23 @@ def _encode_duties(
 
 def _assembler(vocabulary: Vocabulary, mean_bytes: int) -> Kernel:
     encoder, id_type = ChunkEncoder(vocabulary), _id_type(vocabulary)
+    decompress = zstandard.ZstdDecompressor().decompress
 
     def tokens_of(chunk: bytes, known: dict[bytes, bytes]) -> list[int]:
         delivered = known.get(_digest(chunk)) if known else None
         return np.frombuffer(delivered, id_type).tolist() if delivered else encoder.encode(chunk)
 
+    @lru_cache(maxsize=1)
+    def ids_of(packed: bytes, delivered: frozenset[tuple[bytes, bytes]]) -> list[int]:
+        chunks, known = content_chunks(decompress(packed), mean_bytes), dict(delivered)
+        return encoder.join([tokens_of(chunk, known) for chunk in chunks])
+
     def assemble(rows: pa.StructArray) -> pa.Array:
         packed, deliveries = rows.flatten()
-        texts = []
-        for chunks, entries in zip(_unpacked_chunks(packed, mean_bytes), deliveries.to_pylist()):
-            known = {entry["digest"]: entry["tokens"] for entry in entries or ()}
-            texts.append(encoder.join([tokens_of(chunk, known) for chunk in chunks]))
+        texts = [
+            ids_of(text, frozenset((entry["digest"], entry["tokens"]) for entry in entries or ()))
+            for text, entries in zip(packed.to_pylist(), deliveries.to_pylist())
+        ]
         offsets = [0, *accumulate(map(len, texts))]
         return pa.ListArray.from_arrays(offsets, np.fromiter(chain(*texts), np.int32, offsets[-1]))
 
