@@ -79,6 +79,15 @@ def test_named_weights_leave_other_sources_out_and_odd_quality_weights_come_last
     assert sorted(row.doc_id for row in mixed) == [4, 5]
 
 
+def test_a_weight_may_read_columns_with_the_names_of_the_mixers_own(spark):
+    rows = documents(spark, [(n, "word " * (1 + n % 3), "abc"[n % 3]) for n in range(900)])
+    rows = rows.withColumns(dict.fromkeys(["draw", "last_key", "pool"], 1 + F.col("doc_id") % 7))
+    recipe = Recipe(cycling_weights(3, 1, 2), 1.1, quality=lambda: F.expr("draw * last_key * pool"))
+    planned = Counter({row.doc_id: row.copies for row in mix_plan(rows, recipe).collect()})
+    assert set(planned.values()) == {0, 1, 2}
+    assert Counter(row.doc_id for row in mix_documents(rows, recipe).collect()) == planned
+
+
 def test_prose_weighs_more_than_junk(spark):
     rows = enumerate([prose(0, 200), junk(0, 200), junk(1, 200), junk(2, 200)])
     good, *bad = (row[0] for row in documents(spark, rows).select(prose_weight()).collect())

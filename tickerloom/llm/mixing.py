@@ -8,6 +8,7 @@ What remains of all this is one cut-off key per source, so texts are never shuff
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -96,34 +97,52 @@ def mix_plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
     Texts of any length are counted in full, and no rows give no rows.
     """
     measured = _measured(documents, recipe)
-    planned = _with_copies(measured, _budgets(measured, recipe), F.col("size") > 0)
+    pooled = measured.withColumn("pool", F.struct("source"))
+    copies = _copies(F.col("size") > 0, F.col("epochs"), F.col("key") <= F.col("last_key"))
+    planned = _with_pool_values(pooled, _budgets(measured, recipe)).withColumn("copies", copies)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
 def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix itself: every row, with all its columns, as often as :func:`mix_plan` says."""
-    budgets = _budgets(_measured(documents, recipe), recipe)
-    rows = documents.select(F.struct("*").alias("row"), _source(), _key(recipe))
-    planned = _with_copies(rows, budgets, whole_text("row.text").rlike(WORD))
-    return planned.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+    """The mix itself: every row, with all its columns, as often as :func:`mix_plan` says.
+
+    Joining the plan to the texts would shuffle them, so each row works out its key again. It is
+    weighed for that only if its draw leaves it a chance in its source's fractional epoch.
+    """
+    measured = _measured(documents, recipe, _draw(recipe).alias("draw"))
+    budgets = _with_last_draw(_budgets(measured, recipe), measured)
+    rows = documents.select(F.struct("*").alias("row"), F.struct(_source()).alias("pool"))
+    # The weight may read any column of the documents, so the budget takes a name that none has.
+    name = f"budget_{uuid.uuid4().hex}"
+    budget, limits = F.col(name), F.struct("epochs", "last_key", "last_draw").alias(name)
+    planned = _with_pool_values(rows, budgets).select("row.*", limits)
+    is_chosen = F.when(_draw(recipe) <= budget.last_draw, _key(recipe) <= budget.last_key)
+    copies = _copies(whole_text().rlike(WORD), budget.epochs, is_chosen).cast("int")
+    counted = planned.select(F.struct("*").dropFields(name).alias("row"), copies.alias("copies"))
+    return counted.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
 def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
-def _key(recipe: Recipe) -> Column:
-    """An exponential variate at the rate of the row's weight, from a hash so that retries agree."""
+def _draw(recipe: Recipe) -> Column:
+    """A standard exponential variate, from a hash so that retries agree."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "text"), 12)
+    return -F.log((bits + 0.5) / 2.0**52)
+
+
+def _key(recipe: Recipe) -> Column:
+    """The row's draw at the rate of its weight."""
     weight = F.nanvl(recipe.quality().cast("double"), F.lit(LEAST_WEIGHT))
     weight = F.least(F.greatest(weight, F.lit(LEAST_WEIGHT)), F.lit(GREATEST_WEIGHT))
-    return (-F.log((bits + 0.5) / 2.0**52) / weight).alias("key")
+    return (_draw(recipe) / weight).alias("key")
 
 
-def _measured(documents: DataFrame, recipe: Recipe) -> DataFrame:
+def _measured(documents: DataFrame, recipe: Recipe, *further: Column) -> DataFrame:
     size = F.size(words(whole_text())).cast("bigint").alias("size")
-    return checkpointed(documents.select("doc_id", _source(), size, _key(recipe)))
+    return checkpointed(documents.select("doc_id", _source(), size, _key(recipe), *further))
 
 
 def _budgets(measured: DataFrame, recipe: Recipe) -> DataFrame:
@@ -146,6 +165,13 @@ def _budgets(measured: DataFrame, recipe: Recipe) -> DataFrame:
     return checkpointed(targets.join(cutoffs, "pool", "left"))
 
 
+def _with_last_draw(budgets: DataFrame, measured: DataFrame) -> DataFrame:
+    """Add the greatest ``draw`` in each source's fractional epoch, or null if it has none."""
+    rows = _with_pool_values(measured.withColumn("pool", F.struct("source")), budgets)
+    draws = rows.where("key <= last_key").groupBy("pool").agg(F.max("draw").alias("last_draw"))
+    return checkpointed(budgets.join(draws, "pool", "left"))
+
+
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Raise the words per unit of weight until the sources under their caps take up the excess."""
     cap = F.col("source_size") * float(recipe.max_epochs)
@@ -182,7 +208,5 @@ def _with_pool_values(rows: DataFrame, pools: DataFrame) -> DataFrame:
     return salted_join(rows, pools, ["pool"], "left", sizes=pools)
 
 
-def _with_copies(rows: DataFrame, budgets: DataFrame, has_words: Column) -> DataFrame:
-    joined = _with_pool_values(rows.withColumn("pool", F.struct("source")), budgets)
-    once_more = F.when(F.col("key") <= F.col("last_key"), 1).otherwise(0)
-    return joined.withColumn("copies", F.when(has_words, F.col("epochs") + once_more).otherwise(0))
+def _copies(has_words: Column, epochs: Column, is_chosen: Column) -> Column:
+    return F.when(has_words, epochs + F.when(is_chosen, 1).otherwise(0)).otherwise(0)
