@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerloom.folders import Folder
 from tickerloom.operators.versions import latest
+from tickerloom.session import small_frame
 from tickerloom.warehouse.csv import read_csv, write_csv
-from tickerloom.warehouse.table import APPEND, CHANGES, Table, batch_number
+from tickerloom.warehouse.table import APPEND, CHANGES, DELETED, Table, batch_number
+
+# Hidden and not CSV, so that no reader of the records takes a removed key for one of them.
+_REMOVED = "_removed"
 
 
 class Mirror:
     """One CSV folder for each batch ever appended or upserted, under the batch's name.
 
     The names alone tell which batches are still to be copied. A rebuild empties the table but
-    not its mirror, which therefore gathers a key once per rebuild or correction. Removals leave no
-    record.
+    not its mirror, which therefore gathers a key once per rebuild or correction. The keys that a
+    batch removed lie inside its folder as JSON lines, and are published by the same rename.
     """
 
     def __init__(self, table: Table, staging: Folder) -> None:
@@ -35,6 +41,8 @@ class Mirror:
             with self._staging.draft() as draft:
                 rows = self._table.read_batches([name], deletions=False)
                 write_csv(rows, draft.path, header=False)
+                if name.endswith(CHANGES):
+                    self._copy_removals(name, draft)
                 draft.move_to(self.folder / name)
 
     def read(self) -> DataFrame:
@@ -44,9 +52,33 @@ class Mirror:
         schema = spec.schema or self._table.schema()
         return read_csv(self.folder.spark, paths, schema, header=False, key=spec.key)
 
+    def current_rows(self) -> DataFrame:
+        """The newest record of each key, unless a later batch removed it; without a key, all.
+
+        A row that only went missing in a rebuild, or with a lost table, was never removed.
+        """
+        records, key = self.read(), self._table.spec.key
+        if not key or not self.folder.names():
+            return records
+        written = records.withColumns({"_batch": batch_number(), DELETED: F.lit(False)})
+        removed = self._removals(records.select(*key).schema).withColumn(DELETED, F.lit(True))
+        events = written.unionByName(removed, allowMissingColumns=True)
+        return latest(events, key, ["_batch"]).where(~F.col(DELETED))[records.columns]
+
     def restore_table(self) -> int:
-        """Replace the table with the newest record of each key, and return their number."""
-        records = self.read()
-        if key := self._table.spec.key:
-            records = latest(records.withColumn("_batch", batch_number()), key, ["_batch"])
-        return self._table.replace(records.drop("_batch"))
+        """Replace the table with the mirror's current rows, and return their number."""
+        return self._table.replace(self.current_rows())
+
+    def _copy_removals(self, name: str, draft: Folder) -> None:
+        keys = self._table.removed_keys([name])
+        if not keys.isEmpty():
+            keys.write.json((draft / _REMOVED).path)
+
+    def _removals(self, key: StructType) -> DataFrame:
+        """Every key that was ever removed, with the ``_batch`` that did so."""
+        folders = (self.folder / f"{name}/{_REMOVED}" for name in self.folder.names())
+        files = [f"{folder.as_pattern()}/*.json" for folder in folders if folder.exists()]
+        if not files:
+            return small_frame(self.folder.spark, [], key)
+        keys = self.folder.spark.read.schema(key).json(files, mode="FAILFAST")
+        return keys.withColumn("_batch", batch_number(subfolders=1))

@@ -165,6 +165,10 @@ class Table:
         rows = self._scan(names)
         return (rows if deletions else _undeleted(rows)).drop(DELETED, "_batch", SHELF)
 
+    def removed_keys(self, names: list[str]) -> DataFrame:
+        """The keys that some batches remove."""
+        return self._scan(names).where(DELETED).select(*self.spec.key)
+
     def append(self, rows: DataFrame, within: Column | None = None) -> int:
         """Add the rows whose keys are not stored yet, and return their number.
 
@@ -337,7 +341,7 @@ def _undeleted(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(DELETED).eqNullSafe(True))
 
 
-def batch_number() -> Column:
-    """The number of the batch folder that a row was just read from."""
-    folder = F.substring_index("_metadata.file_path", "/", -2)
+def batch_number(subfolders: int = 0) -> Column:
+    """The number of the batch folder that a row was just read from, so many ``subfolders`` down."""
+    folder = F.substring_index("_metadata.file_path", "/", -2 - subfolders)
     return F.substring_index(folder, "-", 1).cast("int")
