@@ -64,6 +64,7 @@ def test_a_stopped_copy_shows_as_drift_until_it_is_finished(spark, warehouse, mo
 
 
 def test_nulls_empty_text_and_empty_tables_are_no_drift(spark, warehouse):
+    warehouse.root.make()
     assert verify_mirrors(spark, warehouse.root.path).isEmpty()
     warehouse.table(specs.MACRO).create()
     warehouse.append(specs.ASSETS, small_frame(spark, [("A", ""), ("", None)], specs.ASSETS.schema))
@@ -85,3 +86,17 @@ def test_a_damaged_mirror_fails_alone_and_an_emptied_table_stays_empty(spark, wa
     assert macro[:2] == ("macro", 0) and macro[2]
     assert warehouse.table(specs.MACRO).batches() == []
     assert warehouse.read(specs.ASSETS).isEmpty()
+
+
+def test_a_table_that_was_lost_while_empty_is_created_again(spark, warehouse):
+    warehouse.table(specs.TARGETS).create()
+    lose(warehouse, specs.TARGETS)
+    assert restore_lost_tables(spark, warehouse.root.path).isEmpty()
+    assert warehouse.read(specs.TARGETS).dtypes == labels(spark, {}).dtypes
+
+
+@pytest.mark.parametrize("job", [restore_lost_tables, verify_mirrors])
+def test_a_path_without_a_warehouse_is_refused(spark, warehouse, job):
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
+        job(spark, warehouse.root.path)
+    assert not warehouse.root.exists()

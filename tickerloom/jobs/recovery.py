@@ -31,15 +31,18 @@ _DRIFT = {
 def restore_lost_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Rebuild each table that is gone from its CSV mirror alone, corrections and removals included.
 
-    A table that has any batch is left as it is, also one that was emptied on purpose. A damaged
-    mirror fails its own table and no other. Returns each lost table's rows, and any error.
+    A table that has any batch is left as it is, also one that was emptied on purpose, and one
+    without records is only created. A damaged mirror fails its own table and no other.
+
+    Returns the number of rows of each table that had records to restore, and any error.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    steps = {
-        spec: warehouse.mirror(spec).restore_table
-        for spec in MIRRORED_TABLES
-        if not warehouse.table(spec).batches() and warehouse.mirror(spec).folder.names()
-    }
+    warehouse, steps = _opened(spark, warehouse_dir), {}
+    for spec in MIRRORED_TABLES:
+        table, mirror = warehouse.table(spec), warehouse.mirror(spec)
+        if not mirror.folder.names():
+            table.create()
+        elif not table.batches():
+            steps[spec] = mirror.restore_table
     outcomes = fill_tables(warehouse, steps, {})
     return small_frame(spark, [outcomes[spec] for spec in steps], _RESTORED)
 
@@ -49,12 +52,20 @@ def verify_mirrors(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
     Nothing is written. ``pending_batches`` are those that the next refresh will still copy.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = _opened(spark, warehouse_dir)
     steps = [partial(_drift, warehouse, spec) for spec in warehouse.existing(MIRRORED_TABLES)]
     counts = ", ".join(f"{name} bigint" for name in ("pending_batches", *_DRIFT))
     return small_frame(spark, side_by_side(spark, steps), f"table_name string, {counts}")
 
 
+def _opened(spark: SparkSession, warehouse_dir: str) -> Warehouse:
+    """The warehouse at that path. A mistyped one must not pass for one with nothing amiss."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.root.exists():
+        raise FileNotFoundError(f"there is no warehouse at {warehouse_dir}")
+    return warehouse
+
+
 def _drift(warehouse: Warehouse, spec: TableSpec) -> tuple:
     mirror = warehouse.mirror(spec)
     stored = _packed(warehouse.read(spec), spec.key, "stored")
