@@ -39,6 +39,8 @@ NOT_ON_LANDED_TABLES = (
     "read_macro_files",
     "read_lookup_files",
     "restore_assets",
+    "restore_lost_tables",
+    "verify_mirrors",
     "export_datasets",
     "query_warehouse",
     "follow_feeds",
