@@ -12,7 +12,10 @@ from pyspark.sql import SparkSession
 
 
 class Scans(Counter):
-    """Rows read, by the description of the scanned files."""
+    """Rows read, by the description of the scanned files; and the tasks and their shuffled rows."""
+
+    tasks = 0
+    shuffled = 0
 
     def of(self, folder: str) -> int:
         """The rows read by all scans under a folder of that name."""
@@ -41,6 +44,10 @@ def counted_scans(spark: SparkSession, log_dir: Path) -> Iterator[Scans]:
     for event in map(json.loads, (log_dir / "events").read_bytes().splitlines()):
         locations.update(_row_counters(event.get("sparkPlanInfo", {})))
         ended = event["Task Info"] if event["Event"] == "SparkListenerTaskEnd" else {}
+        if ended and "Task Metrics" in event:
+            scans.tasks += 1
+            shuffle = event["Task Metrics"]["Shuffle Write Metrics"]
+            scans.shuffled += shuffle["Shuffle Records Written"]
         for counter in ended.get("Accumulables", ()):
             if counter.get("Name") == "number of output rows":
                 updates[counter["ID"]] += int(counter["Update"])
