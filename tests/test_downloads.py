@@ -10,6 +10,7 @@ import pytest
 
 from tests.frames import DAYS, tuples
 from tests.markets import ODD_TICKERS
+from tests.scans import counted_scans
 from tickerloom.folders import Folder
 from tickerloom.jobs.downloads import land_downloads, with_origin
 from tickerloom.jobs.exports import training_dataset
@@ -136,3 +137,17 @@ def test_a_download_saved_under_its_old_name_corrects_the_warehouse(spark, wareh
     assert refreshed(2, [*range(10, 69), 99]) == [0, 0, 0]
     assert warehouse.read(specs.PRICES).where("close = 99").count() == 1
     assert Landing(spark, f"{warehouse.root.path}/landing").read("price_bars").count() == 120
+
+
+def test_small_downloads_share_their_tasks(spark, tmp_path):
+    session, files = spark.newSession(), 600
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8MB")
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", 2)
+    for number in range(files):
+        save(tmp_path / f"downloads/price_bars/T{number}.csv", f"Date,Close\n{DAY},1")
+    settings = session.conf.getAll
+    with counted_scans(session, tmp_path / "log") as work:
+        counts = land_downloads(session, f"{tmp_path}/downloads", f"{tmp_path}/landing")
+    assert dict(tuples(counts))["price_bars"] == files
+    assert work.tasks < files / 2
+    assert session.conf.getAll == settings
