@@ -104,12 +104,19 @@ def _of_long_histories(rows: DataFrame, spans: DataFrame) -> DataFrame:
 
 def _older_rows(rows: DataFrame, reaching: DataFrame) -> DataFrame:
     sought = [row.ticker for row in reaching.orderBy("ticker").limit(SOUGHT_TICKERS + 1).collect()]
-    if len(sought) <= SOUGHT_TICKERS:
+    if _are_worth_naming(len(sought), rows):
         rows = rows.where(is_among(sought))
     # At most SHELVES rows, by which Spark prunes the partitions of the scan as it runs.
     shelves = reaching.select(_home_shelf().alias(SHELF)).distinct()
     return rows.where(F.col(SHELF) >= 0).join(F.broadcast(shelves), SHELF, "left_semi")
 
 
+def _are_worth_naming(sought: int, rows: DataFrame) -> bool:
+    """Parquet tests every name against every row group, so many pay only if they skip most."""
+    if sought > SOUGHT_TICKERS:
+        return False
+    return sought <= ROW_GROUP_ROWS or sought * SHELVES <= rows.where(F.col(SHELF) == EDGE).count()
+
+
 def _home_shelf() -> Column:
     return F.pmod(F.hash("ticker"), F.lit(SHELVES))
