@@ -140,8 +140,10 @@ class Table:
         settled = list(takewhile(lambda name: not name.endswith(CHANGES), batches))
         if settled == batches:
             return narrow(self._scan(batches).drop(DELETED, "_batch")).drop(SHELF)
-        older, newer = (narrow(self._scan(names)) for names in (settled, batches[len(settled) :]))
-        return _undeleted(self._merge(older.drop(SHELF), newer)).drop(DELETED, "_batch")
+        later = batches[len(settled) :]
+        older, newer = (narrow(self._scan(names)) for names in (settled, later))
+        merge = self._merge_by_ticker if self._is_much_changed(settled, later) else self._merge
+        return _undeleted(merge(older.drop(SHELF), newer)).drop(DELETED, "_batch")
 
     def buckets(self) -> int:
         """The number of buckets that its last snapshot lays the tickers out in, or 0."""
@@ -275,6 +277,20 @@ class Table:
         winners = pick(rivals, key, self.spec.precedence or ["_batch"])
         return winners.unionByName(settled.join(changes, key, "left_anti"))
 
+    def _is_much_changed(self, settled: list[str], later: list[str]) -> bool:
+        """Whether a history's changes are too many to spare its settled rows a shuffle."""
+        if not self.spec.history:
+            return False
+        return self._size(later) > min(SHELVING_BYTES, SHELVING_SHARE * self._size(settled))
+
+    def _merge_by_ticker(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
+        """:meth:`_merge` in one shuffle and sort of the columns in use, which windows reuse."""
+        direction = F.asc if self.spec.keep_earliest else F.desc
+        order = [direction(name) for name in (*self.spec.precedence, "_batch")]
+        place = F.row_number().over(Window.partitionBy(*self.spec.key).orderBy(*order))
+        rivals = changes.unionByName(settled).repartition("ticker")
+        return rivals.withColumn("_place", place).where("_place = 1").drop("_place")
+
     def _publish(self, kind: str, rows: DataFrame, buckets: int = 0) -> int:
         """Write a draft and make it the next batch; its rows are counted from the file footers."""
         with self._staging.draft() as draft:
