@@ -181,3 +181,10 @@ def test_a_sort_by_stored_keys_computes_its_rows_once_and_in_order(spark, wareho
     parts = sorting.sorted_by_ticker(rows, keys, "date").rdd.glom().collect()
     assert len(parts) == 8 and all(parts) and calls.value == 2 * len(tickers)
     assert [row[:2] for part in parts for row in part] == tuples(keys.drop("close"))
+
+
+def test_one_large_partition_is_exported_as_several_files_in_order(spark, warehouse):
+    export = warehouse.export_csv("numbers", spark.range(600_000, numPartitions=1))
+    files = csv_records(export.path)
+    assert len(files) > 2 and all(records[0] == ["id"] for records in files)
+    assert [int(number) for records in files for (number,) in records[1:]] == list(range(600_000))
