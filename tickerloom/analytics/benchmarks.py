@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import clip, growth
 from tickerloom.operators.rolling import Covariance, variance, with_rolling
+from tickerloom.operators.skew import broadcast_if_small
 from tickerloom.periods import DEFAULT_DATES, RunDates
 from tickerloom.plans.bars import BAR_KEY, by_date, current_bars
 from tickerloom.plans.indicators import features
@@ -21,6 +22,9 @@ BETA_SESSIONS = 60
 # Under this rank correlation, a proxy explains less than a tenth of a stock's moves.
 GOOD_FIT = 0.3
 
+# A task ranks the returns of about so many deliveries.
+RANKED_PER_TASK = 250_000
+
 
 def excess_returns(
     closes: DataFrame, assets: DataFrame, proxy_closes: DataFrame, sessions: int = STRENGTH_SESSIONS
@@ -85,8 +89,8 @@ def tracking(returns: DataFrame, assets: DataFrame, proxy_returns: DataFrame) ->
         return F.try_divide(F.regr_sxy(x, y), F.sqrt(F.regr_sxx(x, y) * F.regr_syy(x, y)))
 
     measures = (
-        returns.join(links, "ticker")
-        .join(proxies, ["symbol", "date"])
+        returns.join(broadcast_if_small(links), "ticker")
+        .join(broadcast_if_small(proxies), ["symbol", "date"])
         .withColumns({"own_rank": mean_rank(own), "their_rank": mean_rank(theirs)})
         .groupBy(*link)
         .agg(
@@ -134,6 +138,7 @@ def rolling_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 def proxy_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each stock tracks its three proxies, to find poor lines in the lookups."""
     market = Market.at(spark, data_dir)
-    return tracking(
-        market.daily_returns(), market.proxies(*PROXY_KINDS), market.daily_returns("proxy_bars")
-    )
+    # After its last shuffle a return is tripled and sorted twice, which adaptive execution cannot
+    # foresee from the shuffle's size.
+    returns = market.daily_returns(rows_per_task=RANKED_PER_TASK)
+    return tracking(returns, market.proxies(*PROXY_KINDS), market.daily_returns("proxy_bars"))
