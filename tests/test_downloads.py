@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.frames import DAYS, tuples
 from tests.markets import ODD_TICKERS
@@ -151,3 +152,15 @@ def test_small_downloads_share_their_tasks(spark, tmp_path):
     assert dict(tuples(counts))["price_bars"] == files
     assert work.tasks < files / 2
     assert session.conf.getAll == settings
+
+
+def test_spark_lists_a_feeds_downloads_once(spark, downloads, tmp_path, monkeypatch):
+    load, listed = DataFrameReader.load, []
+
+    def note_and_load(reader, path, **options):
+        listed.append(path)
+        return load(reader, path, **options)
+
+    monkeypatch.setattr(DataFrameReader, "load", note_and_load)
+    land_downloads(spark, downloads, str(tmp_path / "landing"))
+    assert listed.count(f"{downloads}/price_bars") == 1

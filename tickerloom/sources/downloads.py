@@ -21,7 +21,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.folders import Folder
+from tickerloom.folders import Folder, input_files
 from tickerloom.functions.files import in_utc, unescaped, without_extension
 from tickerloom.operators.skew import broadcast_if_small
 from tickerloom.session import send_with_tasks, small_frame
@@ -57,14 +57,21 @@ def needs_ticker_file(ticker: str) -> bool:
     return len(quote(ticker, safe="")) > _MAX_TICKER_CHARS
 
 
-def list_downloads(folder: Folder, extension: str) -> DataFrame:
+def scan_downloads(folder: Folder) -> DataFrame:
+    """The files under a folder. It is listed once, however often they are then queried."""
+    reader = folder.spark.read.format("binaryFile")
+    reader = reader.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
+    return reader.load(folder.path, ignoreMissingFiles=True)
+
+
+def list_downloads(folder: Folder, files: DataFrame, extension: str) -> DataFrame:
     """The ``VERSION`` of every file, what its name says, and any ``problem`` that keeps it out.
 
-    No download is opened.
+    ``files`` is the folder's scan. No download is opened.
     """
-    files = _binary_files(folder)
-    spells_ticker = F.col("path").endswith(".ticker")
-    spellings = _binary_files(folder, pathGlobFilter="*.ticker").select(
+    # Unlike a condition on ``path``, this one drops the other files from the scan.
+    spells_ticker = F.col("_metadata.file_name").endswith(".ticker")
+    spellings = files.where(spells_ticker).select(
         F.concat(F.lit("@"), F.sha2("content", 256)).alias("spelt"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("long_ticker"),
     )
@@ -81,7 +88,7 @@ def list_downloads(folder: Folder, extension: str) -> DataFrame:
         .when(F.col("length") > MAX_FILE_BYTES, "too_large")
         .when(ticker.isNull(), "unknown_ticker")
     )
-    named = files.where(~spells_ticker).withColumn("spelt", spelt)
+    named = files.where(~F.col("path").endswith(".ticker")).withColumn("spelt", spelt)
     listed = named.join(spellings.distinct(), "spelt", "left").select(
         *_version(),
         number.try_cast("bigint").alias("file_id"),
@@ -92,7 +99,7 @@ def list_downloads(folder: Folder, extension: str) -> DataFrame:
     return listed.unionByName(_unlisted(folder, files), allowMissingColumns=True)
 
 
-def read_downloads(folder: Folder, wanted: DataFrame) -> DataFrame:
+def read_downloads(files: DataFrame, wanted: DataFrame) -> DataFrame:
     """Some checkpointed rows of the listing, with their file's ``content`` and ``fetched_at``.
 
     Files older than all of them stay unopened, and one that cannot be read is left out. A file
@@ -100,9 +107,7 @@ def read_downloads(folder: Folder, wanted: DataFrame) -> DataFrame:
     """
     since_1970 = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', modified_at)")
     (oldest,) = wanted.select(F.min(since_1970)).first()
-    files = _binary_files(folder).where(
-        F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest))
-    )
+    files = files.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest)))
     content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
     names = broadcast_if_small(wanted.drop("modified_at", "length"))
     read = files.select(*_version(), content).join(names, "path")
@@ -130,12 +135,6 @@ def whole_tables(spark: SparkSession, folder: str) -> Iterator[tuple[str, DataFr
         yield "watchlist", read_watchlist(spark, f"{folder}/watchlist.txt")
 
 
-def _binary_files(folder: Folder, **options: str) -> DataFrame:
-    reader = folder.spark.read.format("binaryFile").options(**options)
-    reader = reader.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
-    return reader.load(folder.path, ignoreMissingFiles=True)
-
-
 def _version() -> list[Column]:
     return [F.col("path"), in_utc("modificationTime").alias("modified_at"), F.col("length")]
 
@@ -143,7 +142,7 @@ def _version() -> list[Column]:
 def _unlisted(folder: Folder, files: DataFrame) -> DataFrame:
     """What a scan silently skips: empty files, and names that begin with ``_`` or a full stop."""
     spark = folder.spark
-    known = small_frame(spark, zip(files.inputFiles()), "uri string")
+    known = input_files(files)
     paths = known.select(F.regexp_replace(unescaped("uri"), r"\A(\w+):///", "$1:/").alias("path"))
     empty = paths.subtract(files.select("path")).withColumn("problem", F.lit("empty"))
     hidden = [(path, "hidden_name") for path in folder.hidden_paths()]
