@@ -103,8 +103,9 @@ def _catch_up(
     increment, earlier = bars(~is_old), bars(is_old)
     if not prices.batches():
         prices.replace(earlier)
-        prices.shelve_if_due()
+        # This frame keeps to the plain batch, which is cheaper to read whole than the shelves.
         earlier = loader.stored_prices()
+        prices.shelve_if_due()
     else:
         # The job of another derived table may already have applied the increment to the prices.
         untouched = loader.stored_prices().join(increment, list(BAR_KEY), "left_anti")
