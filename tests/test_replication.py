@@ -9,6 +9,7 @@ import pytest
 
 from tests.comparison import run_sql
 from tests.frames import DAYS, closes, in_pandas
+from tests.scans import counted_scans
 from tickerloom.definitions import definition
 from tickerloom.models.replication import fund_replication, replicate
 from tickerloom.operators.simplex import nearest_mix
@@ -79,3 +80,19 @@ def test_every_fund_of_an_awkward_market_is_copied_as_well_as_it_can_be(spark, a
         assert (points @ gaps).min() >= gaps @ gaps - 1e-9
         assert set(mix.train_days + mix.test_days) == {len(fund)}
         np.testing.assert_allclose(mix.train_error, rms(gaps))
+
+
+def test_the_returns_of_all_stocks_are_not_shuffled_in_every_pass(spark, tmp_path):
+    session, rows = spark.newSession(), 200_000
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    returns = session.range(rows).selectExpr(
+        "string(id % 1000) AS ticker",
+        f"date_add('{DAYS[0]}', int(id DIV 1000)) AS date",
+        "hash(id) / 1e11 AS day_return",
+    )
+    links = [("sector", "0", ticker) for ticker in "123"]
+    links = small_frame(session, links, "kind string, symbol string, ticker string")
+    with counted_scans(session, tmp_path / "log") as work:
+        found = replicate(links, returns, returns.where("ticker = '0'"), DAYS[80]).collect()
+    assert sum(row.weight for row in found) == pytest.approx(1)
+    assert work.shuffled < rows / 2

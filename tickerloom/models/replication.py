@@ -107,10 +107,15 @@ def _best_weights(
         weights, entering = (rows.join(funds, _FUND, "left_semi") for rows in (weights, entering))
 
 
+def _returns_of(stocks: DataFrame, returns: DataFrame) -> DataFrame:
+    """Some stocks' rows with their returns, which are not shuffled unless the stocks are many."""
+    return returns.join(broadcast_if_small(checkpointed(stocks)), "ticker")
+
+
 def _gaps(weights: DataFrame, returns: DataFrame, days: DataFrame) -> DataFrame:
     """The funds' days, with the ``gap`` by which the mix's return exceeds the fund's."""
     mixed = F.sum(F.col("weight") * F.col("day_return")).alias("mix_return")
-    mixes = returns.join(weights, "ticker").groupBy(*_FUND, "date").agg(mixed)
+    mixes = _returns_of(weights, returns).groupBy(*_FUND, "date").agg(mixed)
     gap = F.zeroifnull("mix_return") - F.col("fund_return")
     return days.join(mixes, [*_FUND, "date"], "left").withColumn("gap", gap)
 
@@ -121,7 +126,7 @@ def _entering(
     """Per fund, the candidates of least ``slope``, whose returns run most against its gaps."""
     candidates = candidates.join(gaps.select(_FUND).distinct(), _FUND)
     daily = broadcast_if_small(checkpointed(gaps.select(*_FUND, "date", "gap")))
-    products = returns.join(candidates, "ticker").join(daily, [*_FUND, "date"])
+    products = _returns_of(candidates, returns).join(daily, [*_FUND, "date"])
     terms = products.select(*_FUND, "ticker", (F.col("day_return") * F.col("gap")).alias("slope"))
     # A candidate that shares no day with its fund has a slope of 0.
     terms = terms.unionByName(candidates.withColumn("slope", F.lit(0.0)))
@@ -151,7 +156,7 @@ def _improvable(funds: DataFrame, gaps: DataFrame, entering: DataFrame) -> DataF
 
 
 def _fitted(entering: DataFrame, held: DataFrame, returns: DataFrame, days: DataFrame) -> DataFrame:
-    working = entering.unionByName(held.drop("weight")).distinct().join(returns, "ticker")
+    working = _returns_of(entering.unionByName(held.drop("weight")).distinct(), returns)
     # Both sides stem from the candidates, so one needs columns of its own.
     fund_days = days.toDF(*days.columns).groupBy(_FUND)
     return working.groupBy(_FUND).cogroup(fund_days).applyInArrow(_fit_mix, _WEIGHTS)
