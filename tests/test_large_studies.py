@@ -5,6 +5,7 @@ from __future__ import annotations
 from tests.comparison import assert_same_rows
 from tests.scans import counted_scans
 from tickerloom.analytics import benchmarks
+from tickerloom.models.dossier import ticker_dossier
 from tickerloom.sources.landing import Landing
 
 
@@ -16,3 +17,11 @@ def test_the_tasks_that_rank_returns_grow_with_the_feed(spark, awkward_dir, tmp_
         fits = benchmarks.proxy_fit(spark, awkward_dir).toArrow()
     assert work.tasks > 200
     assert_same_rows(fits, expected)
+
+
+def test_the_dossier_reads_the_deliveries_once(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    with counted_scans(session, tmp_path / "log") as scans:
+        assert ticker_dossier(session, awkward_dir).collect()
+    assert 0 < scans.of("price_bars") <= Landing(spark, awkward_dir).read("price_bars").count()
