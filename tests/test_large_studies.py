@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.comparison import assert_same_rows
 from tests.scans import counted_scans
 from tickerloom.analytics import benchmarks
 from tickerloom.models.dossier import ticker_dossier
+from tickerloom.models.records import exact_roc_areas
 from tickerloom.sources.landing import Landing
 
 
@@ -25,3 +28,23 @@ def test_the_dossier_reads_the_deliveries_once(spark, awkward_dir, tmp_path):
     with counted_scans(session, tmp_path / "log") as scans:
         assert ticker_dossier(session, awkward_dir).collect()
     assert 0 < scans.of("price_bars") <= Landing(spark, awkward_dir).read("price_bars").count()
+
+
+def test_roc_areas_take_one_shuffle_with_ties_across_tasks_and_batches(spark, tmp_path):
+    session, rows = spark.newSession(), 30_000
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+    scored = session.range(rows).selectExpr(
+        "id",
+        "nullif(id % 3, 2) AS model",
+        "pmod(hash(id), array(1, 40, 100000)[id % 3]) / 1e5 AS probability",
+        "int(pmod(hash(id, 1), 3) = 0) AS rose",
+    )
+    with counted_scans(session, tmp_path / "log") as work:
+        areas = dict(exact_roc_areas(scored, "rose", ["model"]).collect())
+    assert work.shuffled < 1.1 * rows
+    table = scored.toArrow().to_pandas()
+    for model, (_, own) in zip([0, 1, None], table.groupby(table.id % 3)):
+        rises = own.rose.sum()
+        won = own.probability.rank() @ own.rose - rises * (rises + 1) / 2
+        assert areas[model] == pytest.approx(won / rises / (len(own) - rises), abs=1e-12)

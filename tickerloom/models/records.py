@@ -3,22 +3,31 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerloom.functions.numbers import clip
-from tickerloom.operators.ranking import with_mean_rank
+from tickerloom.session import send_with_tasks
 from tickerloom.warehouse.store import Warehouse
 from tickerloom.warehouse.table import TableSpec
 
+send_with_tasks(__name__)
+
 log = logging.getLogger(__name__)
 
 # Probabilities closer than one part in this many count as tied in the area under the ROC curve.
 ROC_STEPS = 100_000
 
+# Equal probabilities can be spread over so many tasks.
+_TIE_SLICES = 2**16
+
 
 def classifier_metrics(
     scored: DataFrame, label: str, by: Sequence[str], weight: Column | None = None
@@ -57,12 +66,50 @@ def classifier_metrics(
 def exact_roc_areas(scored: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
     """Each group's exact ``auc``, with ties counting half; null unless both classes occur.
 
-    It follows from the mean rank of the rises, which is found without a group meeting in one task.
+    One range sort spreads each group, and even one tie, over many tasks. These count the pairs
+    within their stretches of it, and the stretches' totals then give the pairs between them.
+    """
+    rows = scored.select(
+        *by,
+        F.coalesce("probability", F.lit(-np.inf)).alias("probability"),
+        F.zeroifnull(label).cast("double").alias("rose"),
+        F.pmod(F.xxhash64(*scored.columns), F.lit(_TIE_SLICES)).alias("spread"),
+    )
+    order = [*by, "probability"]
+    in_order = rows.repartitionByRange(*order, "spread").drop("spread").sortWithinPartitions(*order)
+    sums = StructType.fromDDL("probability double, rises double, falls double, lead double")
+    schema = StructType([*rows.select(*by).schema, *sums])
+    stretches = (
+        in_order.mapInArrow(partial(_stretches, list(by)), schema)
+        .groupBy(*order)
+        .agg(*[F.sum(name).alias(name) for name in ("rises", "falls", "lead")])
+    )
+    falls_so_far = F.sum("falls").over(Window.partitionBy(*by).orderBy("probability"))
+    area = "try_divide(sum(rises * falls_below + lead), sum(rises) * sum(falls))"
+    ranked = stretches.withColumn("falls_below", falls_so_far - F.col("falls") / 2)
+    return ranked.groupBy(*by).agg(F.expr(area).alias("auc"))
+
+
+def _stretches(by: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each group of a sorted batch into its lowest tie, its highest tie and all between.
+
+    Only those two ties can go on in other batches. A stretch has its lowest ``probability``, and
+    as ``lead`` the pairs of its own that the rise wins, less half of them all.
     """
-    rows = scored.select(*by, "probability", label, F.xxhash64(*scored.columns).alias("spread"))
-    rises, rank_sum = F.sum(label).cast("double"), F.sum(F.col("rank") * F.col(label))
-    area = F.try_divide(rank_sum - rises * (rises + 1) / 2, rises * (F.count("*") - rises))
-    return with_mean_rank(rows, by, "probability", "spread").groupBy(*by).agg(area.alias("auc"))
+    for batch in batches:
+        lists = [("probability", "list"), ("rose", "list")]
+        groups = pa.table(batch).group_by(by, use_threads=False).aggregate(lists)
+        for place in range(len(groups)):
+            chances, rose = (groups[f"{name}_list"][place].values.to_numpy() for name, _ in lists)
+            levels, tie = np.unique(chances, return_inverse=True)
+            rises, falls = np.bincount(tie, rose), np.bincount(tie, 1 - rose)
+            starts = sorted({0, min(1, len(levels) - 1), len(levels) - 1})
+            won = rises * (falls.cumsum() - falls / 2)
+            rises, falls, won = (np.add.reduceat(values, starts) for values in (rises, falls, won))
+            lead = won - rises * (falls.cumsum() - falls / 2)
+            group = {name: pa.repeat(groups[name][place], len(starts)) for name in by}
+            sums = {"probability": levels[starts], "rises": rises, "falls": falls, "lead": lead}
+            yield pa.record_batch(group | sums)
 
 
 def metrics_table(name: str) -> TableSpec:
