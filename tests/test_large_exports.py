@@ -8,8 +8,11 @@ import pandas as pd
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
+from tests.scans import counted_scans
 from tickerloom.definitions import definition
 from tickerloom.jobs import exports
+from tickerloom.plans.datasets import point_in_time_table
+from tickerloom.plans.market import Market
 from tickerloom.warehouse.store import Warehouse
 
 
@@ -36,3 +39,20 @@ def test_a_large_model_table_is_compressed(large, small_dir):
     records = unpacked(large, "exports/model_dataset")
     assert (list(records.columns), len(records)) == (rows.columns, len(expected))
     assert_same_rows(rows, expected)
+
+
+def assert_exported_in_order(warehouse: Warehouse, name: str, rows, data_dir: str) -> None:
+    expected, records = run_sql(data_dir, definition(name)), unpacked(warehouse, f"exports/{name}")
+    assert (list(records.columns), len(records)) == (rows.columns, len(expected))
+    assert records.set_index(["ticker", "date"]).index.is_monotonic_increasing
+    assert_same_rows(rows, expected)
+
+
+def test_the_point_in_time_table_is_not_shuffled_for_its_sort(large, small_dir, tmp_path):
+    market = Market.at(large.spark, small_dir)
+    with counted_scans(large.spark, tmp_path / "unsorted") as unsorted:
+        point_in_time_table(market.prices(), market.fundamentals(), market.daily_macro()).toArrow()
+    with counted_scans(large.spark, tmp_path / "log") as work:
+        rows = exports.point_in_time_dataset(large.spark, small_dir, large.root.path)
+    assert work.shuffled < unsorted.shuffled + rows.count() / 2
+    assert_exported_in_order(large, "point_in_time_dataset", rows, small_dir)
