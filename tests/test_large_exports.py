@@ -13,6 +13,7 @@ from tickerloom.definitions import definition
 from tickerloom.jobs import exports
 from tickerloom.plans.datasets import point_in_time_table
 from tickerloom.plans.market import Market
+from tickerloom.warehouse import specs
 from tickerloom.warehouse.store import Warehouse
 
 
@@ -56,3 +57,12 @@ def test_the_point_in_time_table_is_not_shuffled_for_its_sort(large, small_dir,
         rows = exports.point_in_time_dataset(large.spark, small_dir, large.root.path)
     assert work.shuffled < unsorted.shuffled + rows.count() / 2
     assert_exported_in_order(large, "point_in_time_dataset", rows, small_dir)
+
+
+def test_the_training_table_is_joined_and_sorted_in_one_shuffle(large, small_dir, tmp_path):
+    exports.training_dataset(large.spark, small_dir, large.root.path)
+    with counted_scans(large.spark, tmp_path / "log") as work:
+        export = exports.export_training_table(large)
+    joined = (specs.FEATURES, specs.TARGETS, specs.FUNDAMENTALS)
+    assert work.shuffled < 1.1 * sum(large.read(spec).count() for spec in joined)
+    assert_exported_in_order(large, "training_dataset", export.rows, small_dir)
