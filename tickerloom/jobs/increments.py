@@ -68,9 +68,11 @@ def incremental_features(
     Returns the features table; ``is_new`` marks the keys that it lacked before.
     """
     loader = Loader.at(spark, data_dir, warehouse_dir, dates)
-    old, new = _catch_up(loader, specs.FEATURES, FEATURE_ROWS, cutoff)
+    old = _catch_up(loader, specs.FEATURES, FEATURE_ROWS, cutoff)
+    untouched, others = loader.warehouse.table(specs.FEATURES).read_apart()
     known = old.select(*BAR_KEY, F.lit(False).alias("is_new"))
-    return new.join(known, list(BAR_KEY), "left").fillna(True, "is_new")
+    marked = others.join(known, list(BAR_KEY), "left").fillna(True, "is_new")
+    return marked.unionByName(untouched.withColumn("is_new", F.lit(False)))
 
 
 def incremental_targets(
@@ -82,13 +84,12 @@ def incremental_targets(
 ) -> DataFrame:
     """Apply the bars fetched since ``cutoff`` to the stored labels, and return what changed."""
     loader = Loader.at(spark, data_dir, warehouse_dir, dates)
-    return label_changes(*_catch_up(loader, specs.TARGETS, TARGET_ROWS, cutoff))
+    old = _catch_up(loader, specs.TARGETS, TARGET_ROWS, cutoff)
+    return label_changes(old, loader.warehouse.read(specs.TARGETS))
 
 
-def _catch_up(
-    loader: Loader, spec: TableSpec, derivation: Derivation, cutoff: date
-) -> tuple[DataFrame, DataFrame]:
-    """A derived table before and after the increment.
+def _catch_up(loader: Loader, spec: TableSpec, derivation: Derivation, cutoff: date) -> DataFrame:
+    """Apply the increment to a derived table, and return the table as it was before.
 
     Tables that were never written are first filled from the bars fetched before the cutoff.
     """
@@ -102,10 +103,9 @@ def _catch_up(
 
     increment, earlier = bars(~is_old), bars(is_old)
     if not prices.batches():
+        # Shelving follows the increment, which might outdate the shelves at once.
         prices.replace(earlier)
-        # This frame keeps to the plain batch, which is cheaper to read whole than the shelves.
         earlier = loader.stored_prices()
-        prices.shelve_if_due()
     else:
         # The job of another derived table may already have applied the increment to the prices.
         untouched = loader.stored_prices().join(increment, list(BAR_KEY), "left_anti")
@@ -114,4 +114,4 @@ def _catch_up(
         table.replace(derivation.annotate(earlier).where("present"))
     old = table.read()
     apply_increment(prices, table, derivation, increment)
-    return old, table.read()
+    return old

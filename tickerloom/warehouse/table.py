@@ -145,6 +145,20 @@ class Table:
         merge = self._merge_by_ticker if self._is_much_changed(settled, later) else self._merge
         return _undeleted(merge(older.drop(SHELF), newer)).drop(DELETED, "_batch")
 
+    def read_apart(self) -> tuple[DataFrame, DataFrame]:
+        """A history as it is now, in two parts: rows that no upsert came near, and the others.
+
+        Only the others, from each ticker's first to its last changed date, are shuffled and merged.
+        """
+        batches = self.batches()
+        settled = list(takewhile(lambda name: not name.endswith(CHANGES), batches))
+        older, newer = self._scan(settled).drop(SHELF), self._scan(batches[len(settled) :])
+        spans = spans_of(newer).withColumnRenamed("ticker", "_changed")
+        is_near = F.expr("ticker = _changed AND date BETWEEN since AND until")
+        merged = self._winners(newer.unionByName(older.join(spans, is_near, "left_semi")))
+        untouched, columns = older.join(spans, is_near, "left_anti"), self.schema().names
+        return untouched[columns], _undeleted(merged)[columns]
+
     def buckets(self) -> int:
         """The number of buckets that its last snapshot lays the tickers out in, or 0."""
         batches = self.batches()
@@ -285,10 +299,13 @@ class Table:
 
     def _merge_by_ticker(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
         """:meth:`_merge` in one shuffle and sort of the columns in use, which windows reuse."""
+        return self._winners(changes.unionByName(settled).repartition("ticker"))
+
+    def _winners(self, rivals: DataFrame) -> DataFrame:
+        """The row that counts for each key, among those of several batches."""
         direction = F.asc if self.spec.keep_earliest else F.desc
         order = [direction(name) for name in (*self.spec.precedence, "_batch")]
         place = F.row_number().over(Window.partitionBy(*self.spec.key).orderBy(*order))
-        rivals = changes.unionByName(settled).repartition("ticker")
         return rivals.withColumn("_place", place).where("_place = 1").drop("_place")
 
     def _publish(self, kind: str, rows: DataFrame, buckets: int = 0) -> int:
