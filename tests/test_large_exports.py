@@ -10,7 +10,7 @@ import pytest
 from tests.comparison import assert_same_rows, run_sql
 from tests.scans import counted_scans
 from tickerloom.definitions import definition
-from tickerloom.jobs import exports
+from tickerloom.jobs import bucketing, exports
 from tickerloom.plans.datasets import point_in_time_table
 from tickerloom.plans.market import Market
 from tickerloom.warehouse import specs
@@ -66,3 +66,13 @@ def test_the_training_table_is_joined_and_sorted_in_one_shuffle(large, small_dir
     joined = (specs.FEATURES, specs.TARGETS, specs.FUNDAMENTALS)
     assert work.shuffled < 1.1 * sum(large.read(spec).count() for spec in joined)
     assert_exported_in_order(large, "training_dataset", export.rows, small_dir)
+
+
+def test_first_loads_go_straight_into_their_buckets(large, small_dir):
+    for _ in range(2):
+        rows = bucketing.bucketed_training_dataset(large.spark, small_dir, large.root.path)
+    tables = [large.table(spec) for spec in (specs.PRICES, specs.FEATURES, specs.TARGETS)]
+    assert [len(table.folder.names()) for table in tables] == [1] * 3
+    assert {table.buckets() for table in tables} == {large.table(specs.FUNDAMENTALS).buckets()}
+    assert_same_rows(large.mirror(specs.TARGETS).read(), large.read(specs.TARGETS))
+    assert_exported_in_order(large, "training_dataset", rows, small_dir)
