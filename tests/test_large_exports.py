@@ -5,16 +5,20 @@ from __future__ import annotations
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.scans import counted_scans
 from tickerloom.definitions import definition
-from tickerloom.jobs import bucketing, exports
+from tickerloom.jobs import bucketing, exports, refresh
+from tickerloom.jobs.loader import Loader
 from tickerloom.plans.datasets import point_in_time_table
 from tickerloom.plans.market import Market
 from tickerloom.warehouse import specs
 from tickerloom.warehouse.store import Warehouse
+from tickerloom.warehouse.table import FILLED
+from tickerloom.warehouse.views import publish
 
 
 @pytest.fixture
@@ -76,3 +80,23 @@ def test_first_loads_go_straight_into_their_buckets(large, small_dir):
     assert {table.buckets() for table in tables} == {large.table(specs.FUNDAMENTALS).buckets()}
     assert_same_rows(large.mirror(specs.TARGETS).read(), large.read(specs.TARGETS))
     assert_exported_in_order(large, "training_dataset", rows, small_dir)
+
+
+def test_a_large_batch_and_its_mirror_are_compressed(large, small_dir):
+    loader = Loader(Market.at(large.spark, small_dir), large)
+    added = loader.targets(loader.market.prices())
+    assert len(unpacked(large, "mirrors/targets", names=large.read(specs.TARGETS).columns)) == added
+    assert_same_rows(large.mirror(specs.TARGETS).current_rows(), loader.market.targets())
+    files = map(pq.read_metadata, Path(large.root.path, "tables/targets").rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_a_large_rebuild_writes_each_history_once(large, small_dir, monkeypatch):
+    monkeypatch.setattr(refresh, "BUCKETING_BYTES", 0)
+    report = refresh.rebuild_warehouse(large.spark, small_dir, large.root.path)
+    assert_same_rows(report, run_sql(small_dir, definition("rebuild_warehouse")))
+    for spec in (specs.PRICES, specs.FEATURES, specs.TARGETS):
+        (batch,) = large.table(spec).batches()
+        assert batch.endswith(FILLED) and large.table(spec).buckets()
+    (view,) = publish(large, [specs.PRICES], "rebuilt")
+    assert_same_rows(large.spark.table(view), run_sql(small_dir, definition("load_prices")))
