@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import rounded
 from tickerloom.operators.asof import asof_join
 from tickerloom.operators.runs import with_run
-from tickerloom.operators.skew import CROWDED_ROWS
+from tickerloom.operators.skew import CROWDED_ROWS, is_small
 from tickerloom.operators.spearman import spearman
 from tickerloom.periods import DEFAULT_DATES, RunDates
-from tickerloom.plans.bars import BAR_KEY, by_date, is_surge
+from tickerloom.plans.bars import (
+    BAR_KEY,
+    by_date,
+    daily_returns,
+    is_surge,
+    listed_in,
+    traded_closes,
+)
 from tickerloom.plans.companies import is_small_cap
 from tickerloom.plans.indicators import INDICATORS, PRICE_NOISE
 from tickerloom.plans.market import Market
+from tickerloom.session import checkpointed
 
 # A close must pass a band by more than float noise to count as outside it.
 BAND_NOISE = 1e-9
@@ -117,4 +125,11 @@ def indicator_rank_correlation(
 def small_cap_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which a company worth under three billion gained at least 25 percent."""
     market = Market.at(spark, data_dir)
-    return surges(market.daily_returns(), market.fundamentals())
+    deliveries = market.landing.read("price_bars")
+    fundamentals = checkpointed(market.fundamentals())
+    ever_small = fundamentals.where(is_small_cap()).select("ticker").distinct()
+    # No other company can give a row, so its bars need no sort. Only a broadcast pays here: a
+    # shuffle would bring all deliveries of a much polled ticker to one task.
+    if is_small(ever_small):
+        deliveries = listed_in(deliveries, F.broadcast(ever_small))
+    return surges(daily_returns(traded_closes(deliveries)), fundamentals)
